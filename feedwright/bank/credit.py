@@ -48,10 +48,10 @@ def default_risks(history: DataFrame) -> DataFrame:
             "CASE WHEN defaulted IN (0, 1) THEN defaulted END AS defaulted",
             *(f"{feature} AS {name}" for name, feature in features.items()),
         ),
-        labelled=F.expr(f"count_if({_TRAINING})"),
-        defaults=F.expr(f"count_if({_TRAINING} AND defaulted = 1)"),
-        means=F.expr(per_feature("avg")),
-        spreads=F.expr(per_feature("stddev_pop")),
+        labelled=f"count_if({_TRAINING})",
+        defaults=f"count_if({_TRAINING} AND defaulted = 1)",
+        means=per_feature("avg"),
+        spreads=per_feature("stddev_pop"),
     )
     facts = customers.facts
     # A missing input counts as average, and a wild one as no more than five deviations out.

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 
 from feedwright.functions.values import ValueType
 from feedwright.operators.deliveries import Deliveries
+from feedwright.operators.mainframe import read_feed
 from feedwright.plans import loading
 from feedwright.schemas import PARTITION_COLUMNS
 from feedwright.site import Site
-
-HOST_ACCOUNT = "HOST_ACCOUNT"
-HOST_BILLING = "HOST_BILLING"
+from feedwright.sources.copybook import Layout
 
 
 @dataclass(frozen=True)
@@ -52,6 +51,20 @@ class Feed:
         return stored.selectExpr(*columns, *also)
 
 
+@dataclass(frozen=True)
+class HostFeed:
+    """A mainframe feed with the copybook last agreed with its sender, for when the definitions have none."""
+
+    name: str
+    agreed_copybook: str
+
+    def layout(self, site: Site) -> Layout:
+        return Layout.from_copybook(site.copybooks.get(self.name, self.agreed_copybook))
+
+    def rows(self, site: Site) -> DataFrame:
+        return read_feed(site.mainframe, self.name, self.layout(site))
+
+
 DEPOSIT_TXN = Feed(
     "DEPOSIT_TXN",
     "txn_id BIGINT, account_no STRING, posted_on TIMESTAMP, seq_no INT, txn_code STRING, amount DOUBLE, "
@@ -84,3 +97,38 @@ TRANSFER_ADVICE = Feed(
     "advice_id BIGINT, from_account STRING, to_account STRING, sent_on TIMESTAMP, amount DOUBLE, remark STRING",
 )
 CREDIT_HISTORY = Feed("CREDIT_HISTORY", "customer_no BIGINT, arrears_1 INT, defaulted INT")
+HOST_ACCOUNT = HostFeed(
+    "HOST_ACCOUNT",
+    """\
+       01 ACCT-REC.
+           03 BRANCH-ID PIC S9999.
+           03 ACCT-KEY.
+               05 ACCT-NO PIC 9(12).
+               05 PRODUCT-CD PIC XXX.
+           03 HOLDER-NAME PIC X(24).
+           03 ACCT-MONEY.
+               05 LEDGER-BAL PIC S9(11)V99 COMP-3.
+               05 ACCT-TERMS.
+                   07 INT-RATE PIC S9V9(4).
+                   07 OD-LIMIT PIC S9(7)V99 COMP-4.
+           03 DAYS-IDLE PIC S9(4) COMP-5.
+           03 OPEN-DATE PIC 9(8) COMP-3.
+           03 HOST-SEQ PIC S9(18) COMP-4.
+    """,
+)
+HOST_BILLING = HostFeed(
+    "HOST_BILLING",
+    """\
+       01 BILL-REC.
+           03 CARD-REF PIC X(14).
+           03 FILLER PIC XX.
+           03 CYCLE-TEXT PIC X(6).
+           03 CYCLE-NUM REDEFINES CYCLE-TEXT.
+               05 CYCLE-YEAR PIC 9(4).
+               05 CYCLE-MONTH PIC 99.
+           03 DUE-AMT OCCURS 3 TIMES PIC S9(7)V99 COMP-3.
+           03 POINTS PIC 9(9) COMP-4.
+           03 LATE-FEE PIC S9(3)V99 PACKED-DECIMAL.
+           03 FILLER PIC X(4).
+    """,
+)

@@ -82,7 +82,7 @@ def load_account_master(site: Site) -> DataFrame:
 
 def host_accounts_after_branch(site: Site, branch: str) -> DataFrame:
     """Ask the account files, in place and in SQL, for the records whose branch id sorts after ``branch`` as text."""
-    table = mainframe.register_text_table(site, feeds.HOST_ACCOUNT)
+    table = mainframe.register_text_table(site, feeds.HOST_ACCOUNT.name, feeds.HOST_ACCOUNT.layout(site))
     return site.spark.sql(f"SELECT * FROM {table} WHERE branch_id > :branch", args={"branch": branch})
 
 

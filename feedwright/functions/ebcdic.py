@@ -71,7 +71,9 @@ def decode_sql(field: str, picture: Picture) -> str:
     if picture.encoding is Encoding.BINARY:
         return _decode_binary_sql(nibbles, picture)
     if picture.encoding is Encoding.ZONED:
-        digits, sign = f"regexp_replace({nibbles}, '.(.)', '$1')", f"substr({nibbles}, -2, 1)"
+        low_nibbles = "".join(f"${place}" for place in range(1, picture.size + 1))
+        digits = f"regexp_replace({nibbles}, '{'.(.)' * picture.size}', '{low_nibbles}')"
+        sign = f"substr({nibbles}, -2, 1)"
     else:
         digits, sign = f"substr({nibbles}, 1, {picture.stored_digits})", f"substr({nibbles}, -1)"
     exponent = f"E-{picture.scale}" if picture.scale else ""
@@ -87,7 +89,7 @@ def text_form_sql(field: str, picture: Picture) -> str:
 def readable_sql(field: str, picture: Picture) -> str:
     """SQL that is true unless a zoned or packed field has a digit above 9 or a sign other than C, D or F."""
     if picture.encoding is Encoding.ZONED:
-        return f"hex({field}) RLIKE '^(?:.[0-9])*[CDF][0-9]$'"
+        return f"hex({field}) RLIKE '^{'.[0-9]' * (picture.size - 1)}[CDF][0-9]'"
     if picture.encoding is Encoding.PACKED:
         return f"hex({field}) RLIKE '^[0-9]*+[CDF]$'"
     return "true"

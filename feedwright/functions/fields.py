@@ -5,10 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from feedwright.functions.sql import identifier, literal, one_of
+from feedwright.functions.sql import literal, one_of
 
 DELIMITED, FIXED, XML = "delimited", "fixed", "xml"
 
@@ -23,24 +20,21 @@ _XML_OPTIONS = "map('ignoreSurroundingSpaces', 'false', 'excludeAttribute', 'tru
 _LONGEST_LINE = 2**31 - 1
 
 
-def file_kind(delimiter: str, file_format: str) -> Column:
-    """``'xml'``, ``'fixed'`` or ``'delimited'``, from the columns that hold the delimiter and the format's name."""
-    return F.expr(
-        f"""CASE WHEN {file_format} = 'XML' THEN '{XML}'
-                 WHEN {one_of(f"upper({delimiter})", FIXED_WIDTH_WORDS)} THEN '{FIXED}'
-                 ELSE '{DELIMITED}' END"""
-    )
+def file_kind_sql(delimiter: str, file_format: str) -> str:
+    """SQL for ``'xml'``, ``'fixed'`` or ``'delimited'``, given a delimiter and the name of a file format."""
+    is_fixed = one_of(f"upper({delimiter})", FIXED_WIDTH_WORDS)
+    return f"CASE WHEN {file_format} = 'XML' THEN '{XML}' WHEN {is_fixed} THEN '{FIXED}' ELSE '{DELIMITED}' END"
 
 
-def separator(delimiter: str) -> Column:
-    """The text that a delimiter column stands for: a named character, or else the delimiter itself."""
+def separator_sql(delimiter: str) -> str:
+    """SQL for the text that a delimiter stands for: a named character, or else the delimiter itself."""
     named = " ".join(f"WHEN '{word}' THEN {literal(text)}" for word, text in NAMED_DELIMITERS.items())
-    return F.expr(f"CASE upper({delimiter}) {named} ELSE {delimiter} END")
+    return f"CASE upper({delimiter}) {named} ELSE {delimiter} END"
 
 
-def separator_pattern(separator: Column | str) -> Column:
-    """A regular expression that matches exactly the separator."""
-    return F.regexp_replace(separator, r"[^\p{Alnum}]", r"\\$0")
+def separator_pattern_sql(separator: str) -> str:
+    """SQL for a regular expression that matches exactly the separator."""
+    return rf"regexp_replace({separator}, '[^0-9A-Za-z]', r'\\$0')"
 
 
 def delimited_pieces_sql(line: str, pattern: str) -> str:
@@ -74,12 +68,10 @@ def xml_pieces_sql(line: str, names: Sequence[str]) -> str:
     """SQL for the trimmed text of the named children of a ``<row>``; null unless the line is one well-formed row.
 
     Spark's parser stops after the first element, so the line is parsed inside an outer element, which also
-    rules out document type declarations.
+    rules out document type declarations. The children are read as a map, since a struct would ignore their case.
     """
-    children = ", ".join(f"{identifier(name)} STRING" for name in dict.fromkeys(names))
-    schema = literal(f"row ARRAY<STRUCT<{children}>>")
-    rows = f"from_xml(concat('<line>', {line}, '</line>'), {schema}, {_XML_OPTIONS}).row"
-    pieces = ", ".join(f"trim(parsed[0].{identifier(name)})" for name in names)
+    rows = f"from_xml(concat('<line>', {line}, '</line>'), 'row ARRAY<MAP<STRING, STRING>>', {_XML_OPTIONS}).row"
+    pieces = ", ".join(f"trim(parsed[0][{literal(name)}])" for name in names)
     only_row = f"transform(array({rows}), parsed -> CASE WHEN size(parsed) = 1 THEN array({pieces}) END)[0]"
     return f"CASE WHEN {line} RLIKE {_ONE_ROW_ELEMENT} THEN {only_row} END"
 

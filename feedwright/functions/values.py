@@ -95,7 +95,9 @@ class ValueType:
         if self.family is Family.WHOLE:
             return f"CASE WHEN {text} RLIKE {_WHOLE_NUMBER} THEN {cast} END"
         if self.family is Family.REAL:
-            return f"CASE WHEN {text} RLIKE {_ANY_NUMBER} AND abs({cast}) < double('Infinity') THEN {cast} END"
+            # A number out of range casts to infinity. Modulo infinity, that is NaN and every other number is itself.
+            finite = f"nanvl({cast} % CAST('Infinity' AS {self.sql_type}), NULL)"
+            return f"CASE WHEN {text} RLIKE {_ANY_NUMBER} THEN {finite} END"
         if self.family is Family.DECIMAL:
             # Rescaling a value such as 1E-999999999 would take the decimal cast a billion digits.
             rounded = f"try_cast(if(try_cast({text} AS DOUBLE) = 0, '0', {text}) AS {self.sql_type})"

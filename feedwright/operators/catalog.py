@@ -56,7 +56,7 @@ def load_statistics(deliveries: Deliveries, catalog: DataFrame) -> DataFrame:
         named.join(deliveries.definitions.targets.frame, "dataset").selectExpr(
             "sourceid", "tableid", f"{entity_column} AS column_id"
         ),
-        counted=F.expr("collect_set(CASE WHEN column_id IS NOT NULL THEN struct(tableid, column_id) END)"),
+        counted="collect_set(CASE WHEN column_id IS NOT NULL THEN struct(tableid, column_id) END)",
     )
     counted = {tuple(column) for column in entries.facts["counted"]}
     entities = (

@@ -13,13 +13,13 @@ However many targets are involved, the lines are scanned once and are not shuffl
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +48,7 @@ NUMBER_VALUE = "coalesce(real_value, CAST(whole_value AS DOUBLE), CAST(decimal_v
 
 ColumnFilter = Callable[[TableSpec, ColumnSpec], bool]
 
-_RECORD_SETTINGS = (*DELIVERY, "file_id", "path", "file_kind", "separator_pattern", "header_count", "footer_count")
+_NOT_NEEDED_PER_LINE = ("folder", *FEED, "table_name", "separator", "is_current", "modified_at")
 
 
 class Reading(NamedTuple):
@@ -83,7 +83,7 @@ class Deliveries:
 
     @classmethod
     def of_files(cls, files: DataFrame, zone: LandingZone, definitions: Definitions) -> Deliveries:
-        stored = Lookup.of(files, readings=F.collect_set(F.struct(*Reading._fields)))
+        stored = Lookup.of(files, readings=f"collect_set(struct({', '.join(Reading._fields)}))")
         return cls(stored, frozenset(Reading(*reading) for reading in stored.facts["readings"]), zone, definitions)
 
     @classmethod
@@ -98,7 +98,7 @@ class Deliveries:
         own_columns = [column for column in apart_by if column in requests.columns]
         latest = (
             with_feed(requests)
-            .groupBy(*FEED, F.col("destination_path").alias("folder"), "delimiter", *own_columns)
+            .groupBy(*FEED, F.expr("destination_path AS folder"), "delimiter", *own_columns)
             .agg(F.expr("max(unique_id) AS unique_id"))
         )
         targets = definitions.targets.where("size(columns) > 0").select(
@@ -107,12 +107,11 @@ class Deliveries:
         same_delivery = ", ".join(["tableid", "folder", *apart_by])
         files = (
             with_targets(latest, targets)
-            .join(zone.files.select("folder").distinct(), "folder", "left_semi")
+            .join(zone.files, "folder", "left_semi")
             .selectExpr("*", "unique_id = max(unique_id) OVER (PARTITION BY tableid) AS is_current")
             .selectExpr("*", f"unique_id = max(unique_id) OVER (PARTITION BY {same_delivery}) AS is_latest")
             .where("is_latest")
-            .drop("is_latest")
-            .withColumn("separator_pattern", fields.separator_pattern("separator"))
+            .selectExpr("* EXCEPT (is_latest)", f"{fields.separator_pattern_sql('separator')} AS separator_pattern")
             .join(zone.files.drop("file_name"), "folder")
         )
         return cls.of_files(files, zone, definitions)
@@ -215,8 +214,7 @@ class Deliveries:
         for spec in self.specs.values():
             for column in spec.columns:
                 if column.stored_name == stored_name:
-                    value = column.value_type.value_sql(fields.field_sql("pieces", column.index))
-                    tableids[f"CAST({value} AS {sql_type})"].append(spec.tableid)
+                    tableids[f"CAST({_column_value_sql(column)} AS {sql_type})"].append(spec.tableid)
         if [len(ids) for ids in tableids.values()] == [len(self.specs)]:
             return next(iter(tableids))
         return first_match(((one_of("tableid", ids), value) for value, ids in tableids.items()), sql_type)
@@ -226,8 +224,7 @@ class Deliveries:
 
         ``keep`` are expressions over ``pieces()`` that each cell of a record carries along.
         """
-        records = self.pieces().selectExpr(*DELIVERY, "pieces", *keep)
-        records, value_types = self._with_column_list(records, wanted)
+        column_list, value_types = self._column_list_sql(wanted)
         slots = []
         for slot, (sql_type, families) in VALUE_SLOTS.items():
             branches = [
@@ -237,14 +234,16 @@ class Deliveries:
             ]
             slots.append(f"{first_match(branches, sql_type)} AS {slot}")
         return (
-            records.selectExpr("* EXCEPT (column_list)", "inline(column_list)")
+            self.pieces()
+            .selectExpr(*DELIVERY, "pieces", *keep)
+            .selectExpr("*", f"inline({column_list})")
             .selectExpr("* EXCEPT (pieces, place, name)", f"{fields.field_sql('pieces', 'place')} AS field")
             .selectExpr("* EXCEPT (type_no)", *slots)
         )
 
     def with_misfits(self, pieces: DataFrame) -> DataFrame:
         """Add ``misfit_columns`` to rows of ``pieces()``: the names, in order, of the columns whose field misfits."""
-        records, value_types = self._with_column_list(pieces, lambda _, column: not column.value_type.is_text)
+        column_list, value_types = self._column_list_sql(lambda _, column: not column.value_type.is_text)
         misfit = first_match(
             (
                 (f"c.type_no = {number}", value_type.misfit_sql("get(pieces, c.place)"))
@@ -252,8 +251,8 @@ class Deliveries:
             ),
             "BOOLEAN",
         )
-        names = computed_once(f"filter(column_list, c -> {misfit}).name")
-        return records.selectExpr("* EXCEPT (column_list)", f"{names} AS misfit_columns")
+        names = computed_once(f"filter({column_list}, c -> {misfit}).name")
+        return pieces.selectExpr("*", f"{names} AS misfit_columns")
 
     def declared_columns(self) -> DataFrame:
         """One row per delivery and declared column: ``folder``, ``column_id``, ``column_name`` and ``type_name``."""
@@ -266,23 +265,30 @@ class Deliveries:
 
     @property
     def _chosen(self) -> Lookup:
-        """``files``, without the columns that need not travel with every line."""
-        return self.files.select(*(column for column in self.files.frame.columns if column in _RECORD_SETTINGS))
+        return self.files.derive(self.files.frame.drop(*_NOT_NEEDED_PER_LINE))
 
-    def _with_column_list(self, records: DataFrame, wanted: ColumnFilter | None) -> tuple[DataFrame, list[ValueType]]:
-        """Give each record its target's wanted columns as data, so that the plan grows with types, not columns."""
+    def _column_list_sql(self, wanted: ColumnFilter | None) -> tuple[str, list[ValueType]]:
+        """SQL for the list of a record's wanted columns, and the types that their ``type_no`` stands for.
+
+        The columns are constant data rather than expressions, so the plan grows with types and not with columns.
+        """
+        list_type = "ARRAY<STRUCT<place: INT, column_id: INT, type_no: INT, name: STRING>>"
         type_numbers: dict[ValueType, int] = {}
+
+        def entry(column: ColumnSpec) -> dict[str, int | str]:
+            type_no = type_numbers.setdefault(column.value_type, len(type_numbers))
+            return {"place": column.index, "column_id": column.column_id, "type_no": type_no, "name": column.name}
+
         lists = {
-            spec.tableid: [
-                (c.index, c.column_id, type_numbers.setdefault(c.value_type, len(type_numbers)), c.name)
-                for c in spec.columns
-                if wanted is None or wanted(spec, c)
-            ]
+            spec.tableid: [entry(column) for column in spec.columns if wanted is None or wanted(spec, column)]
             for spec in self.specs.values()
         }
-        entry = pa.struct({"place": pa.int32(), "column_id": pa.int32(), "type_no": pa.int32(), "name": pa.string()})
-        table = pa.table(
-            {"tableid": pa.array(lists, pa.int64()), "column_list": pa.array(lists.values(), pa.list_(entry))}
-        )
-        lookup = self.definitions.tables.derive(records.sparkSession.createDataFrame(table))
-        return lookup.attach(records, ["tableid"]), list(type_numbers)
+        keys = f"from_json('{list(lists)}', 'ARRAY<BIGINT>')"
+        values = f"from_json({literal(json.dumps(list(lists.values())))}, 'ARRAY<{list_type}>')"
+        return f"map_from_arrays({keys}, {values})[tableid]", list(type_numbers)
+
+
+def _column_value_sql(column: ColumnSpec) -> str:
+    if column.value_type.is_text:
+        return fields.field_sql("pieces", column.index)
+    return column.value_type.value_sql(f"get(pieces, {column.index})")

@@ -39,7 +39,7 @@ def failure_risks(requests: DataFrame, status: DataFrame, cutoff: datetime) -> D
             (F.col("run.ended_at") < wall_time(cutoff)).alias("known"),
             (F.col("run.started_at") >= wall_time(cutoff)).alias("scored"),
         ),
-        base_rate=F.expr("(count_if(known AND failed) + 1) / (count_if(known) + 2)"),
+        base_rate="(count_if(known AND failed) + 1) / (count_if(known) + 2)",
     )
     combinations = (
         runs.frame.groupBy(*TRAITS)

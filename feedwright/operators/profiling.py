@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from feedwright.functions.sql import first_match
 from feedwright.functions.values import ValueType
 from feedwright.operators.deliveries import COLUMN, DELIVERY, HAS_VALUE, NUMBER_VALUE, VALUE_SLOTS, Deliveries
+from feedwright.scale.lookup import checkpointed
+from feedwright.session import temporary_default
 
 # Types to propose for an untyped column, narrowest first.
 CANDIDATE_TYPES = ("INT", "BIGINT", "DOUBLE", "DATE")
@@ -17,6 +19,8 @@ CANDIDATE_TYPES = ("INT", "BIGINT", "DOUBLE", "DATE")
 SKETCH_LOG_SIZE = 14
 # The rank of a percentile is off by at most a thousandth of the column's values.
 QUANTILE_ACCURACY = 1000
+# How many columns a task may summarise at once before it has to sort its cells.
+SUMMARIES_PER_TASK = 1024
 
 
 def profile_columns(deliveries: Deliveries) -> DataFrame:
@@ -75,7 +79,7 @@ def distinct_sketches(deliveries: Deliveries) -> DataFrame:
             F.expr(f"hll_sketch_agg(value_hash, {SKETCH_LOG_SIZE}) AS sketch"),
         )
     )
-    return deliveries.declared_columns().select(*COLUMN, "folder").join(sketches, COLUMN, "left")
+    return deliveries.declared_columns().select(*COLUMN, "folder").join(_summarised(sketches), COLUMN, "left")
 
 
 def merge_distinct_sketches(sketches: DataFrame) -> DataFrame:
@@ -98,7 +102,7 @@ def numeric_quantiles(deliveries: Deliveries, percents: Sequence[int] = (1, 25,
         .withColumn("percent", F.lit(list(percents)))
         .selectExpr(*COLUMN, "value_count", "inline(arrays_zip(percent, estimate))")
     )
-    located = deliveries.listing().attach(summaries, DELIVERY)
+    located = deliveries.listing().attach(_summarised(summaries), DELIVERY)
     return located.select("tableid", "folder", "column_id", "percent", "value_count", "estimate")
 
 
@@ -108,7 +112,7 @@ def frequent_values(deliveries: Deliveries, share: float = 0.05) -> DataFrame:
     No such value is missed. One that falls short of ``share`` by less than a fifth of it may be listed too.
     """
     most_frequent = f"approx_top_k(field, {round(2 / share)}, {round(75 / share)})"
-    return (
+    return _summarised(
         deliveries.cells(lambda _, column: column.value_type.is_text)
         .where("field IS NOT NULL")
         .groupBy(*COLUMN)
@@ -117,3 +121,10 @@ def frequent_values(deliveries: Deliveries, share: float = 0.05) -> DataFrame:
         .where(f"count_estimate >= 0.9 * {share} * value_count")
         .select(*COLUMN, "frequent_value", "value_count", "count_estimate")
     )
+
+
+def _summarised(summaries: DataFrame) -> DataFrame:
+    """Compute sketches now, with room for a wide table's. By default Spark sorts a task's input beyond 128."""
+    threshold = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+    with temporary_default(summaries.sparkSession, threshold, SUMMARIES_PER_TASK):
+        return checkpointed(summaries)

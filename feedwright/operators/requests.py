@@ -23,13 +23,12 @@ def with_targets(requests: DataFrame, targets: Lookup) -> DataFrame:
 
     The request's delimiter wins over the target's, and a comma stands in if neither has one.
     """
-    delimiter = F.expr("coalesce(nullif(delimiter, ''), nullif(table_delimiter, ''), ',')")
+    separator = f"CASE WHEN file_kind = '{fields.DELIMITED}' THEN {fields.separator_sql('given')} END"
     return (
         targets.attach(requests, FEED, spread_by=["unique_id"])
-        .withColumn("delimiter", delimiter)
-        .withColumn("file_kind", fields.file_kind("delimiter", "file_format"))
-        .withColumn("separator", F.when(F.col("file_kind") == fields.DELIMITED, fields.separator("delimiter")))
-        .drop("delimiter", "table_delimiter", "file_format")
+        .selectExpr("*", "coalesce(nullif(delimiter, ''), nullif(table_delimiter, ''), ',') AS given")
+        .selectExpr("*", f"{fields.file_kind_sql('given', 'file_format')} AS file_kind")
+        .selectExpr("* EXCEPT (given, delimiter, table_delimiter, file_format)", f"{separator} AS separator")
     )
 
 

@@ -15,18 +15,23 @@ from itertools import takewhile
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, LongType, StructField, StructType
 
-from feedwright.functions.sql import identifier, literal
+from feedwright.functions.sql import identifier, literal, one_of
 from feedwright.operators.deliveries import Deliveries
 from feedwright.scale.concurrent import side_by_side
 from feedwright.schemas import PARTITION_COLUMNS
 from feedwright.sinks.partitioned import PartitionKey, partition_key
 from feedwright.sinks.warehouse import Warehouse
 from feedwright.sources.definitions import TableSpec
+from feedwright.sources.tables import no_rows
+from feedwright.storage import escape_glob
 
 # A curated table's database and name.
 TableName = tuple[str, str]
+# Where raw tables share a partition, its files say in this column which target each row came from. It is not part
+# of the table's schema.
+TARGET_COLUMN = "_tableid"
 
 
 class SchemaChangeRefused(Exception):
@@ -97,18 +102,23 @@ def data_types(schema: StructType) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in schema if column.name not in PARTITION_COLUMNS}
 
 
-def curated_rows(deliveries: Deliveries, schema: StructType, data_year: int | None, dataset: str) -> DataFrame:
-    """The deliveries' records as rows of ``schema``. Year and source come from the definitions, not the files."""
-    stamps = (f"CAST({literal(data_year)} AS INT) AS data_year", f"{literal(dataset)} AS data_source")
-    return deliveries.values(data_types(schema), keep=stamps).to(schema)
+def stamp_partition(rows: DataFrame, data_year: int | None, dataset: str) -> DataFrame:
+    """Add the partition columns. Year and source come from the definitions, never from the files."""
+    return rows.selectExpr("*", f"CAST({literal(data_year)} AS INT) AS data_year", f"{literal(dataset)} AS data_source")
 
 
 @dataclass
 class Loader:
-    """Carries out loads of ``deliveries``. It remembers what it has staged, so a revised plan repeats no work."""
+    """Carries out loads of ``deliveries``. It remembers what it has staged, so a revised plan repeats no work.
+
+    With ``keep_other_targets``, a raw table that shares a partition, but has no delivery in the load, keeps the
+    rows that it has there.
+    """
 
     warehouse: Warehouse
     deliveries: Deliveries
+    keep_other_targets: bool = False
+    _targets: dict[TableName, list[TableSpec]] = field(default_factory=dict)
     _schemas: dict[TableName, StructType] = field(default_factory=dict)
     _staged: dict[tuple, dict[PartitionKey, str] | Exception] = field(default_factory=dict)
 
@@ -138,12 +148,13 @@ class Loader:
         specs = self.deliveries.definitions.specs_named({table_name for _, table_name in new})
         for (database, table_name), own in new.items():
             loading = {tableid for load in own for tableid, _ in load.deliveries}
-            self._schemas[database, table_name] = curated_schema(
+            self._targets[database, table_name] = [
                 spec
                 for spec in specs.values()
                 if spec.table_name == table_name
                 and (spec.tableid in loading or any(entry.final_db == database for entry in spec.registrations))
-            )
+            ]
+            self._schemas[database, table_name] = curated_schema(self._targets[database, table_name])
 
     def _refusals(self, loads: Sequence[Load]) -> dict[Load, Exception]:
         """The incremental loads that would have to change a stored table's columns."""
@@ -157,12 +168,29 @@ class Loader:
 
     def _write(self, load: Load) -> dict[PartitionKey, str] | Exception:
         try:
-            chosen = self.deliveries.only(load.deliveries)
-            rows = curated_rows(chosen, self._schemas[load.table], load.data_year, load.dataset)
-            return self.warehouse.table(*load.table).stage(rows)
+            return self.warehouse.table(*load.table).stage(self._rows(load))
         except LOAD_ERRORS as error:
             return error
 
+    def _rows(self, load: Load) -> DataFrame:
+        schema = self._schemas[load.table]
+        rows = self.deliveries.only(load.deliveries).values(data_types(schema), keep=[f"tableid AS {TARGET_COLUMN}"])
+        sharing = {spec.tableid for spec in self._targets[load.table] if spec.dataset == load.dataset}
+        if self.keep_other_targets and (others := sharing - {tableid for tableid, _ in load.deliveries}):
+            rows = rows.union(self._stored_rows(load, rows.schema).where(one_of(TARGET_COLUMN, others)))
+        stored_schema = _with_target_column(schema) if len(sharing) > 1 else schema
+        return stamp_partition(rows, load.data_year, load.dataset).to(stored_schema)
+
+    def _stored_rows(self, load: Load, schema: StructType) -> DataFrame:
+        """What the load's partition holds now, brought to ``schema`` by column name."""
+        spark, version = self.warehouse.spark, self.warehouse.table(*load.table).current()
+        if version is None or load.partition not in version.partitions:
+            return no_rows(spark, schema)
+        folder = escape_glob(version.partitions[load.partition])
+        stored = spark.read.schema(_with_target_column(version.schema)).parquet(folder)
+        sources = (identifier(name) if name in stored.columns else "NULL" for name in schema.names)
+        return stored.selectExpr(*(f"try_cast({s} AS {c.dataType.simpleString()})" for s, c in zip(sources, schema)))
+
     def _publish_table(self, name: TableName, loads: Sequence[Load]) -> None:
         table = self.warehouse.table(*name)
         before = table.current()
@@ -177,6 +205,10 @@ class Loader:
         self.warehouse.register(*name, table, version, recreate)
 
 
+def _with_target_column(schema: StructType) -> StructType:
+    return StructType([*schema, StructField(TARGET_COLUMN, LongType())])
+
+
 def _content(load: Load) -> tuple:
     return load.table, load.partition, load.deliveries
 

@@ -25,19 +25,19 @@ MAINFRAME_DATABASE = "MAINFRAME"
 EXPORT_SEPARATORS = {"pipe": "|", "tab": "\t"}
 
 
-def load_feed(site: Site, feed: str, database: str = MAINFRAME_DATABASE) -> DataFrame:
+def load_feed(site: Site, feed: str, layout: Layout, database: str = MAINFRAME_DATABASE) -> DataFrame:
     """Store all whole records of a feed as a typed table of its name, and return them as stored.
 
     Each file that ends in mid-record is listed in the table ``<feed>_ERRORS``, and their number is logged.
     """
-    layouts, warehouse = site.layouts(feed), site.warehouse
+    source, warehouse = site.mainframe, site.warehouse
 
     def store_records() -> DataFrame:
-        rows = mainframe.read_feed(site.mainframe, feed, layouts[feed]).withColumn("data_source", F.lit(feed))
+        rows = mainframe.read_feed(source, feed, layout).withColumn("data_source", F.lit(feed))
         return warehouse.save(database, feed, rows, ("data_source",)).drop("data_source")
 
     def report_cut_files() -> None:
-        cut = Lookup.of(mainframe.leftovers(site.mainframe, layouts).where("leftover_bytes > 0"))
+        cut = Lookup.of(mainframe.leftovers(source, {feed: layout}).where("leftover_bytes > 0"))
         warehouse.save(database, f"{feed}_ERRORS", cut.frame, ("feed",))
         if cut.facts["rows"]:
             errors = warehouse.catalog_name(database, f"{feed}_ERRORS")
@@ -46,9 +46,9 @@ def load_feed(site: Site, feed: str, database: str = MAINFRAME_DATABASE) -> Data
     return side_by_side(site.spark, [store_records, report_cut_files])[0]
 
 
-def register_text_table(site: Site, feed: str) -> str:
+def register_text_table(site: Site, feed: str, layout: Layout) -> str:
     """Register an all-text view that decodes a feed's files whenever it is queried, and return its name."""
-    rows = mainframe.read_feed(site.mainframe, feed, site.layouts(feed)[feed], as_text=True)
+    rows = mainframe.read_feed(site.mainframe, feed, layout, as_text=True)
     name = site.database_prefix + plain_name(feed)
     rows.drop("file_id", "record_offset").createOrReplaceTempView(name)
     return name
@@ -56,7 +56,7 @@ def register_text_table(site: Site, feed: str) -> str:
 
 def export_delimited(site: Site, folder: str, delimiter: str = "pipe") -> DataFrame:
     """Write each feed as ``pipe``- or ``tab``-delimited text in ``<folder>/feed=<name>``, and read the lines back."""
-    return write_lines(mainframe.delimited_lines(site.mainframe, site.layouts(), EXPORT_SEPARATORS[delimiter]), folder)
+    return write_lines(mainframe.delimited_lines(site.mainframe, site.layouts, EXPORT_SEPARATORS[delimiter]), folder)
 
 
 def convert_folder(

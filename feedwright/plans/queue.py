@@ -99,6 +99,7 @@ def carry_out(site: Site, requests: DataFrame, batch: str | None = None) -> Data
     """
     completed = site.status.read().where(F.col("status") == schemas.COMPLETED).selectExpr("refid AS unique_id")
     earlier = site.requests.join(completed.distinct(), "unique_id", "left_semi")
+    earlier = earlier.join(requests, "unique_id", "left_anti")
     both = requests.withColumn("due", F.lit(True)).unionByName(earlier.withColumn("due", F.lit(False)))
     deliveries = Deliveries.find(both, site.definitions, site.landing, apart_by=["due", "file_kind", "separator"])
     measurements = _load_and_measure(site, deliveries)
@@ -137,7 +138,7 @@ def _load_and_measure(site: Site, deliveries: Deliveries) -> Lookup:
     When a load fails, its requests drop out and the plan is made again, since an earlier request's load may now be
     the one that lasts. Nothing is published until a plan has been staged in full.
     """
-    loader = Loader(site.warehouse, deliveries)
+    loader = Loader(site.warehouse, deliveries, keep_other_targets=True)
     plan = cache(lambda failed: _plan(deliveries.where(f"NOT {_belongs_to(failed)}")))
     first_attempt = list(plan(frozenset()))
     (measurements, failed), _ = side_by_side(
@@ -155,7 +156,7 @@ def _plan(deliveries: Deliveries) -> dict[Load, set[Shipment]]:
     """The loads that running all due requests in id order would leave standing, each with the shipments it serves.
 
     Only a target's last request matters. A raw table that shares a partition, but has nothing due, keeps its place
-    in it with the delivery that was completed last.
+    in it with the delivery that was completed last or, if those files are gone, with its stored rows.
     """
     last = F.expr("max(struct(due, unique_id, dataset, raw_table, folder)) AS last")
     chosen = dict(deliveries.files.frame.groupBy("tableid").agg(last).collect())

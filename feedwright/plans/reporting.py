@@ -22,8 +22,8 @@ _SKETCH_SCHEMA = """
 def register_latest_loads(site: Site) -> DataFrame:
     """Offer each dataset's description with its latest load as the view ``latest_dataset_loads``."""
     latest = catalog.latest_loads(site.table("dataset_catalog"), site.load_history.read())
-    latest.createOrReplaceTempView(LATEST_LOADS_VIEW)
-    return site.spark.table(LATEST_LOADS_VIEW)
+    latest.createOrReplaceTempView(site.database_prefix + LATEST_LOADS_VIEW)
+    return site.spark.table(site.database_prefix + LATEST_LOADS_VIEW)
 
 
 def record_load_statistics(site: Site) -> DataFrame:

@@ -27,8 +27,8 @@ def measured(deliveries: Deliveries) -> Lookup:
     """Measure the deliveries now, and warn if any of their files are empty."""
     measurements = Lookup.of(
         validation.measure(deliveries),
-        with_empty_files=F.expr("count_if(empty_files > 0)"),
-        example=F.expr("min(CASE WHEN empty_files > 0 THEN folder END)"),
+        with_empty_files="count_if(empty_files > 0)",
+        example="min(CASE WHEN empty_files > 0 THEN folder END)",
     )
     if count := measurements.facts["with_empty_files"]:
         log.warning("%d deliveries hold empty files, for example %s", count, measurements.facts["example"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwright.bank import accounts, credit, feeds
-from feedwright.operators import mainframe, repeats
+from feedwright.operators import repeats
 from feedwright.queries import sandbox
 
 
@@ -28,16 +28,15 @@ def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which customers the latest full refresh adds, removes or changes."""
     table_name = feeds.CUSTOMER_MASTER.table_name
-    snapshots = sandbox(spark, data_dir).deliveries.of_table(table_name)
-    return repeats.snapshot_changes(snapshots.with_types(table_name, {"customer_no": "BIGINT"}), "customer_no", "BIGINT")
+    snapshots = sandbox(spark, data_dir).deliveries.with_types(table_name, {"customer_no": "BIGINT"})
+    return repeats.snapshot_changes(snapshots.of_table(table_name), "customer_no", "BIGINT")
 
 
 def mainframe_balances_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine a mainframe feed with two text feeds: account balances per customer segment and product."""
     site = sandbox(spark, data_dir)
-    layout = site.layouts(feeds.HOST_ACCOUNT)[feeds.HOST_ACCOUNT]
     return accounts.balances_by_segment(
-        mainframe.read_feed(site.mainframe, feeds.HOST_ACCOUNT, layout),
+        feeds.HOST_ACCOUNT.rows(site),
         feeds.ACCOUNT_LINK.rows(site.deliveries),
         feeds.CUSTOMER_MASTER.rows(site.deliveries),
     )

@@ -13,19 +13,18 @@ from feedwright.sources.tables import table_path
 def head_mainframe_records(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Preview the first decoded records of every mainframe file."""
     site = sandbox(spark, data_dir)
-    return mainframe.first_records(site.mainframe, site.layouts(), count)
+    return mainframe.first_records(site.mainframe, site.layouts, count)
 
 
 def check_mainframe_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every mainframe file against its copybook: are the records whole, and the numbers readable?"""
     site = sandbox(spark, data_dir)
-    return mainframe.check_files(site.mainframe, site.layouts())
+    return mainframe.check_files(site.mainframe, site.layouts)
 
 
-def flatten_mainframe_records(spark: SparkSession, data_dir: str, feed: str = feeds.HOST_BILLING) -> DataFrame:
-    """Flatten a feed's records, with their groups, repeats, redefinitions and fillers, into plain typed columns."""
-    site = sandbox(spark, data_dir)
-    return mainframe.read_feed(site.mainframe, feed, site.layouts(feed)[feed])
+def flatten_mainframe_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten the billing records, with their groups, repeats, redefinitions and fillers, into plain typed columns."""
+    return feeds.HOST_BILLING.rows(sandbox(spark, data_dir))
 
 
 def write_mainframe_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedwright.storage import checkpoint_folder
 
 BROADCAST_ROWS_SETTING = "spark.feedwright.maxBroadcastRows"
-DEFAULT_BROADCAST_ROWS = 500_000
+DEFAULT_BROADCAST_ROWS = "500000"
 SALTS = 4096
 
 
@@ -29,20 +29,18 @@ class Lookup:
     facts: Mapping[str, Any]
 
     @classmethod
-    def of(cls, frame: DataFrame, weight: Column | None = None, **facts: Column) -> Lookup:
-        """Checkpoint ``frame``, counting its rows and computing the aggregates ``facts`` in the same pass.
+    def of(cls, frame: DataFrame, rows: str = "count(*)", **facts: str) -> Lookup:
+        """Checkpoint ``frame``, and compute the SQL aggregates ``rows`` and ``facts`` in the same pass.
 
-        ``weight`` says how many rows a row stands for, if it holds lists.
+        ``rows`` is the size that decides; a table whose rows hold lists should count their entries too. A small
+        table is kept in one partition, where it can be grouped and ranked without a shuffle.
         """
-        spark = frame.sparkSession
-        checkpoint_folder(spark)
-        rows = F.count("*") if weight is None else F.coalesce(F.sum(weight), F.lit(0))
         observation = Observation()
-        aggregates = [aggregate.alias(name) for name, aggregate in {"rows": rows, **facts}.items()]
-        stored = frame.observe(observation, *aggregates).checkpoint()
+        aggregates = (F.expr(f"{aggregate} AS {name}") for name, aggregate in {"rows": rows, **facts}.items())
+        stored = checkpointed(frame.observe(observation, *aggregates))
         observed = observation.get
-        limit = int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-        return cls(stored, observed["rows"] <= limit, observed)
+        small = observed["rows"] <= int(frame.sparkSession.conf.get(BROADCAST_ROWS_SETTING, DEFAULT_BROADCAST_ROWS))
+        return cls(stored.coalesce(1) if small else stored, small, observed)
 
     def derive(self, frame: DataFrame) -> Lookup:
         """A table made from this one that has at most a few rows for each of its rows, and so shares its bound."""

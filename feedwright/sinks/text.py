@@ -30,8 +30,9 @@ def write_lines(rows: DataFrame, folder: str) -> DataFrame:
     subfolders = [column for column in rows.columns if column != "line"]
     with storage.created_atomically(spark, folder) as draft:
         rows.write.partitionBy(*subfolders).text(draft, compression="none")
-    stored = spark.read.schema(rows.schema).text(storage.escape_glob(folder), lineSep="\n")
-    return stored.select(*rows.columns) if stored.inputFiles() else rows.limit(0)
+    if not storage.find(spark, folder, "[^_.]*"):
+        return rows.limit(0)
+    return spark.read.schema(rows.schema).text(storage.escape_glob(folder), lineSep="\n").select(*rows.columns)
 
 
 def write_rolled(lines: DataFrame, folder: str, roll: Roll) -> None:

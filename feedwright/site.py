@@ -12,14 +12,19 @@ from feedwright import schemas, storage
 from feedwright.operators.deliveries import Deliveries
 from feedwright.operators.status import OffPeakWindow
 from feedwright.scale.concurrent import side_by_side
+from feedwright.session import set_unless_given
 from feedwright.sinks.ledger import Ledger
 from feedwright.sinks.warehouse import Warehouse
 from feedwright.sources.copybook import Layout
 from feedwright.sources.definitions import Definitions
 from feedwright.sources.landing import LandingZone
 from feedwright.sources.line_table import LineTableZone
-from feedwright.sources.mainframe import BlockTable, MainframeSource, feed_copybooks
+from feedwright.sources.mainframe import BinaryFiles, BlockTable, MainframeSource, feed_copybooks
 from feedwright.sources.tables import read_table, table_path
+from feedwright.sources.text_files import FolderZone
+
+LANDING_ROOT_SETTING = "spark.feedwright.landingRoot"
+MAINFRAME_ROOT_SETTING = "spark.feedwright.mainframeRoot"
 
 
 @dataclass(frozen=True)
@@ -27,8 +32,11 @@ class Site:
     """An installation, as one run of a job sees it.
 
     ``data_dir`` holds the control tables as ``<name>.parquet`` and is only read. All output goes to ``work_dir``:
-    the warehouse, new ledger rows and the progress of streams. Text files come from ``landing_zone`` and mainframe
-    files from ``mainframe_source``; without these, they are taken from their tables in ``data_dir``.
+    the warehouse, new ledger rows and the progress of streams.
+
+    Text files come from ``landing_zone``, else from the folder that ``spark.feedwright.landingRoot`` names, else
+    from their tables in ``data_dir``. Mainframe files likewise come from ``mainframe_source``, from
+    ``spark.feedwright.mainframeRoot`` or from their table.
     """
 
     spark: SparkSession
@@ -40,6 +48,10 @@ class Site:
     off_peak: OffPeakWindow = field(default_factory=OffPeakWindow)
     database_prefix: str = ""
 
+    def __post_init__(self) -> None:
+        # The JVM never compiles a method above 8000 bytes, which converting some twenty columns already generates.
+        set_unless_given(self.spark, "spark.sql.codegen.hugeMethodLimit", 8000)
+
     @classmethod
     def sandbox(cls, spark: SparkSession, data_dir: str, **settings) -> Site:
         """A site with a new work folder and database names of its own, so that a job affects no other run."""
@@ -64,7 +76,11 @@ class Site:
 
     @cached_property
     def landing(self) -> LandingZone:
-        return self.landing_zone or LineTableZone(self.table("landing_files"), self.table("landing_lines"))
+        if self.landing_zone:
+            return self.landing_zone
+        if root := self.spark.conf.get(LANDING_ROOT_SETTING, None):
+            return FolderZone.under(self.spark, root)
+        return LineTableZone(self.table("landing_files"), self.table("landing_lines"))
 
     @cached_property
     def deliveries(self) -> Deliveries:
@@ -72,14 +88,20 @@ class Site:
 
     @cached_property
     def mainframe(self) -> MainframeSource:
-        return self.mainframe_source or BlockTable(self.table("mainframe_blocks"))
-
-    def layouts(self, *feeds: str) -> dict[str, Layout]:
-        """The record layouts of the named mainframe feeds, or of all that have a copybook."""
-        copybooks = feed_copybooks(self.table("table_defs"))
-        if missing := set(feeds) - copybooks.keys():
-            raise LookupError(f"No copybook is defined for {', '.join(sorted(missing))}")
-        return {feed: Layout.from_copybook(copybooks[feed]) for feed in feeds or copybooks}
+        if self.mainframe_source:
+            return self.mainframe_source
+        if root := self.spark.conf.get(MAINFRAME_ROOT_SETTING, None):
+            return BinaryFiles.under(self.spark, root)
+        return BlockTable(self.table("mainframe_blocks"))
+
+    @cached_property
+    def copybooks(self) -> dict[str, str]:
+        return feed_copybooks(self.table("table_defs"))
+
+    @property
+    def layouts(self) -> dict[str, Layout]:
+        """The record layout of every mainframe feed that has a copybook."""
+        return {feed: Layout.from_copybook(copybook) for feed, copybook in self.copybooks.items()}
 
     @cached_property
     def warehouse(self) -> Warehouse:

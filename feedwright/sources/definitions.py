@@ -76,9 +76,13 @@ class Definitions:
     def read(cls, table_defs: DataFrame, column_defs: DataFrame, dataset_tables: DataFrame) -> Definitions:
         tables = (
             _tables(table_defs)
-            .join(_columns(column_defs), "tableid", "left")
             .join(_registrations(dataset_tables), ["dataset", "table_name"], "left")
-            .withColumns({name: F.expr(f"coalesce({name}, array())") for name in ("columns", "registrations")})
+            .join(_columns(column_defs), "tableid", "left")
+            .selectExpr(
+                "* EXCEPT (columns, registrations)",
+                "coalesce(columns, array()) AS columns",
+                "coalesce(registrations, array()) AS registrations",
+            )
         )
         in_files = f"filter(columns, c -> c.name != '{SURROGATE_COLUMN}')"
         last = f"try_element_at({in_files}, -1)"
@@ -89,8 +93,9 @@ class Definitions:
             f"{last}.position AS last_position",
             f"{last}.span.start AS last_start",
         )
-        targets = F.expr("collect_set(CASE WHEN size(registrations) > 0 THEN struct(tableid, table_name) END)")
-        return cls(Lookup.of(described, weight=F.expr("1 + size(columns) + size(registrations)"), targets=targets))
+        size = "count(*) + coalesce(sum(size(columns) + size(registrations)), 0)"
+        targets = "collect_set(CASE WHEN size(registrations) > 0 THEN struct(tableid, table_name) END)"
+        return cls(Lookup.of(described, rows=size, targets=targets))
 
     @property
     def targets(self) -> Lookup:
@@ -150,8 +155,8 @@ def _columns(column_defs: DataFrame) -> DataFrame:
         'span', CASE WHEN {is_range} THEN named_struct('start', {start}, 'stop', {end}) END,
         'description', column_description,
         'source_name', coalesce(trim(source_column_name), ''))"""
-    ordered = F.expr(f"sort_array(collect_set({column})) AS columns")
-    return column_defs.coalesce(1).groupBy("tableid").agg(ordered).hint("shuffle_hash")
+    columns = column_defs.coalesce(1).groupBy("tableid").agg(F.expr(f"sort_array(collect_set({column})) AS columns"))
+    return columns.hint("shuffle_hash")
 
 
 def _registrations(dataset_tables: DataFrame) -> DataFrame:

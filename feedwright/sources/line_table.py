@@ -33,7 +33,7 @@ class LineTableZone(LandingZone):
     def first_lines(self, chosen: DataFrame, count: int = 1) -> DataFrame:
         """Find the positions first, without touching the text, and then read only as far as the last of them."""
         positions = _smallest(self.line_rows.select("file_id", "line_pos"), ["file_id"], "line_pos", count)
-        wanted = Lookup.of(positions.withColumnRenamed("rank", "line_no"), last=F.max("line_pos"))
+        wanted = Lookup.of(positions.withColumnRenamed("rank", "line_no"), last="max(line_pos)")
         near_start = self.line_rows.where(F.col("line_pos") <= wanted.facts["last"])
         return wanted.attach(near_start, ["file_id", "line_pos"], spread_by=["line_pos"]).join(chosen, "file_id")
 
@@ -43,7 +43,7 @@ class LineTableZone(LandingZone):
     def numbered_lines(self, chosen: Lookup) -> DataFrame:
         lines = self.lines(chosen.distinct("file_id"))
         counted = with_preceding(lines, ["file_id"], "line_pos", LINE_BLOCK_BITS, sums={"lines": F.lit(1)})
-        numbered = counted.selectExpr("file_id", "line_pos", "line", "lines + 1 AS line_no", "lines_total AS line_count")
+        numbered = counted.selectExpr(*lines.columns, "lines + 1 AS line_no", "lines_total AS line_count")
         return chosen.attach(numbered, ["file_id"], spread_by=["line_pos"])
 
     def records(self, chosen: Lookup) -> DataFrame:

@@ -63,8 +63,11 @@ class BinaryFiles(MainframeSource):
     split_bytes: int = SPLIT_BYTES
 
     @classmethod
-    def under(cls, spark: SparkSession, folder: str, feed: str) -> BinaryFiles:
-        return cls(list_files(spark, folder).withColumn("feed", F.lit(feed)))
+    def under(cls, spark: SparkSession, root: str, feed: str | None = None) -> BinaryFiles:
+        """The files under ``root``. They belong to ``feed``, or else to the feed that names their first subfolder."""
+        subfolder = f"split_part(substr(folder, {len(root.rstrip('/')) + 2}), '/', 1)"
+        files = list_files(spark, root).selectExpr("*", f"{literal(feed) if feed else subfolder} AS feed")
+        return cls(Lookup.of(files).frame)
 
     def sizes(self, lengths: Mapping[str, int]) -> DataFrame:
         return _with_record_length(self.files, lengths).select("feed", "file_id", "size_bytes", "record_length")

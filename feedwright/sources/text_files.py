@@ -10,13 +10,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedwright.functions.sql import literal
 from feedwright.scale.lookup import Lookup
+from feedwright.session import set_unless_given
 from feedwright.sources.landing import IS_RECORD, LandingZone
 from feedwright.storage import as_uri, escape_glob
 
 # What is kept of a text scan: which split of which file each line came from.
 SCAN_COLUMNS = ("_metadata.file_path AS path", "_metadata.file_block_start AS split", "value AS line")
 
+_COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
+_BYTE_ORDER_MARK_SIZE = 3
+
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file that Spark would read under ``root``, at any depth, without reading any content.
@@ -71,7 +76,7 @@ class FolderZone(LandingZone):
 
     def numbered_lines(self, chosen: Lookup) -> DataFrame:
         located = self._located(chosen.frame)
-        return number_lines(self._scan(located), lambda splits: chosen.derive(located).attach(splits, ["path"], "left"))
+        return number_lines(self._scan(located), lambda splits: _match_listing(splits, located))
 
     def records(self, chosen: Lookup) -> DataFrame:
         return self.numbered_lines(chosen).where(IS_RECORD).drop("line_no", "line_count")
@@ -86,7 +91,9 @@ class FolderZone(LandingZone):
         return listed.withColumn("file_id", F.coalesce("file_id", F.xxhash64("path")))
 
     def _located(self, chosen: DataFrame) -> DataFrame:
-        return chosen if "path" in chosen.columns else chosen.join(self.files.select("file_id", "path"), "file_id")
+        if {"path", "size_bytes"} <= set(chosen.columns):
+            return chosen
+        return chosen.drop("path", "size_bytes").join(self.files.select("file_id", "path", "size_bytes"), "file_id")
 
     def _scan(self, located: DataFrame) -> DataFrame:
         return scan_text(located.sparkSession, _folder_paths(located))
@@ -97,8 +104,7 @@ def scan_text(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     if not folders:
         return spark.range(0).selectExpr("'' AS path", "id AS split", "'' AS line")
     # By default the size of splits follows the number of live executors. Two passes must see the same splits.
-    if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
-        spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    set_unless_given(spark, "spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
     return spark.read.text([escape_glob(folder) for folder in folders]).selectExpr(*SCAN_COLUMNS)
 
 
@@ -135,6 +141,14 @@ def number_lines(scan: DataFrame, describe: Callable[[DataFrame], DataFrame]) ->
     )
 
 
+def _match_listing(splits: DataFrame, listed: DataFrame) -> DataFrame:
+    """Give splits their files' columns, and fail if a listed file has gone. Only compression can hide emptiness."""
+    all_there = f"""CASE WHEN split IS NOT NULL THEN true
+                         WHEN size_bytes > {_BYTE_ORDER_MARK_SIZE} AND path NOT RLIKE {literal(_COMPRESSED)}
+                         THEN raise_error(concat(path, ' is listed but was not found')) END"""
+    return splits.join(listed, "path", "full").where(all_there).drop("size_bytes")
+
+
 def _folder_paths(located: DataFrame) -> list[str]:
     folders = located.select(F.regexp_replace("path", "/[^/]*$", "")).distinct()
     return sorted(unquote(row[0]) for row in folders.collect())

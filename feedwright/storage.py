@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -20,12 +21,11 @@ def checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = context.getCheckpointDir()
-    if configured and not (current or "").startswith(qualified(spark, configured)):
-        context.setCheckpointDir(configured)
-    elif current is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="feedwright-"))
+    if current and (not configured or urlparse(configured).path.rstrip("/") + "/" in current):
+        return current
+    if not configured and not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="feedwright-"))
     return context.getCheckpointDir()
 
 

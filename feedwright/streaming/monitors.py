@@ -71,7 +71,7 @@ class LiveTable(ABC):
         """Merge one batch of ledger rows into the table."""
         changes = self.merge(self.contribution(rows))
         if self._table.current() is not None:
-            new = Lookup.of(changes, buckets=F.expr(f"collect_set({self.bucket_sql})"))
+            new = Lookup.of(changes, buckets=f"collect_set({self.bucket_sql})")
             stored = self._table.read(partition_key(bucket) for bucket in new.facts["buckets"])
             changes = self.merge(stored.drop("bucket").unionByName(new.frame))
         bucketed = changes.withColumn("bucket", F.expr(self.bucket_sql))
@@ -159,7 +159,7 @@ class HourlyFailuresTable(LiveTable):
         events = seen.append(rows, batch)
         if self._table.current() is not None:
             hour = hour_start("rec_insert_date").alias("hour")
-            hours = Lookup.of(events.select(hour).distinct(), first=F.expr("string(min(hour))"))
+            hours = Lookup.of(events.select(hour).distinct(), first="string(min(hour))")
             since = seen.read().where(F.col("rec_insert_date") >= F.lit(hours.facts["first"]).cast("timestamp_ntz"))
             events = hours.attach(since.select("*", hour), ["hour"], "left_semi")
         super().update(events, batch)
