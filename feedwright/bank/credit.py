@@ -11,7 +11,7 @@ from feedwright.bank.feeds import CREDIT_HISTORY
 from feedwright.functions.sql import identifier
 from feedwright.functions.values import ValueType
 from feedwright.operators.deliveries import Deliveries
-from feedwright.scale.lookup import Lookup
+from feedwright.scale.lookup import checkpointed_with_facts
 from feedwright.schemas import PARTITION_COLUMNS
 
 # One customer in this many is kept out of training, so that the model can be judged on them.
@@ -41,7 +41,7 @@ def default_risks(history: DataFrame) -> DataFrame:
     def per_feature(aggregate: str) -> str:
         return f"array({', '.join(f'{aggregate}(if({_TRAINING}, {name}, NULL))' for name in features)})"
 
-    customers = Lookup.of(
+    customers, facts = checkpointed_with_facts(
         _one_row_each(history).selectExpr(
             "customer_no",
             f"customer_no % {HOLD_OUT_EVERY} = 0 AS held_out",
@@ -53,7 +53,6 @@ def default_risks(history: DataFrame) -> DataFrame:
         means=per_feature("avg"),
         spreads=per_feature("stddev_pop"),
     )
-    facts = customers.facts
     # A missing input counts as average, and a wild one as no more than five deviations out.
     scaled = [
         f"greatest(least(coalesce(({name} - {round(mean, DECIMALS)}D) / {round(spread, DECIMALS)}D, 0D), 5D), -5D)"
@@ -61,10 +60,10 @@ def default_risks(history: DataFrame) -> DataFrame:
         if round(spread or 0, DECIMALS) > 0
     ]
     if scaled and 0 < facts["defaults"] < facts["labelled"]:
-        risk = _fitted_risk(customers.frame.where(_TRAINING), scaled, facts["labelled"])
+        risk = _fitted_risk(customers.where(_TRAINING), scaled, facts["labelled"])
     else:
         risk = f"{(facts['defaults'] + 1) / (facts['labelled'] + 2)}D"
-    return customers.frame.selectExpr("customer_no", "held_out", "defaulted", f"{risk} AS risk")
+    return customers.selectExpr("customer_no", "held_out", "defaulted", f"{risk} AS risk")
 
 
 def _one_row_each(history: DataFrame) -> DataFrame:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions.times import wall_time
 from feedwright.operators.status import load_runs
-from feedwright.scale.lookup import Lookup
+from feedwright.scale.lookup import Lookup, checkpointed_with_facts
 from feedwright.schemas import COMPLETED
 
 # The traits that shift a request's odds, in the order in which they are fitted. Structs make null a value.
@@ -32,7 +32,7 @@ def failure_risks(requests: DataFrame, status: DataFrame, cutoff: datetime) -> D
     """
     first_runs = load_runs(status).groupBy("unique_id").agg(F.expr("min(struct(started_at, ended_at, outcome)) AS run"))
     described = requests.selectExpr("unique_id", *(f"{value} AS {trait}" for trait, value in TRAITS.items())).distinct()
-    runs = Lookup.of(
+    runs, facts = checkpointed_with_facts(
         described.join(first_runs, "unique_id").select(
             *described.columns,
             (F.col("run.outcome") != COMPLETED).alias("failed"),
@@ -42,22 +42,24 @@ def failure_risks(requests: DataFrame, status: DataFrame, cutoff: datetime) -> D
         base_rate="(count_if(known AND failed) + 1) / (count_if(known) + 2)",
     )
     combinations = (
-        runs.frame.groupBy(*TRAITS)
+        runs.groupBy(*TRAITS)
         .agg(F.expr("count_if(known) AS runs"), F.expr("count_if(known AND failed) AS failures"))
-        .withColumn("risk", F.lit(runs.facts["base_rate"]))
+        .withColumn("risk", F.lit(facts["base_rate"]))
     )
     for trait, prior_runs in PRIOR_RUNS.items():
-        combinations = combinations.withColumn("risk", _adjusted_risk(trait, prior_runs))
+        combinations = _adjust_for(combinations, trait, prior_runs)
     model = Lookup.of(combinations.select(*TRAITS, "risk"))
-    return model.attach(runs.frame.where("scored"), list(TRAITS)).select("unique_id", "failed", "risk")
+    return model.attach(runs.where("scored"), list(TRAITS)).select("unique_id", "failed", "risk")
 
 
-def _adjusted_risk(trait: str, prior_runs: int) -> Column:
-    alike = Window.partitionBy(trait)
-    runs = F.sum("runs").over(alike)
+def _adjust_for(combinations: DataFrame, trait: str, prior_runs: int) -> DataFrame:
+    """Multiply each ``risk``'s odds by the ratio of observed to expected odds among runs with the same trait."""
+    alike = f"OVER (PARTITION BY {trait})"
     # Decimals add up to the same total in any order, which makes the risks repeatable.
-    expected_failures = F.sum(F.expr("CAST(runs * risk AS DECIMAL(28, 12))")).over(alike).cast("double")
-    expected = F.try_divide(expected_failures, runs)
-    observed = (F.sum("failures").over(alike) + prior_runs * expected) / (runs + prior_runs)
-    odds_ratio = F.coalesce(F.try_divide(observed * (1 - expected), expected * (1 - observed)), F.lit(1.0))
-    return F.col("risk") * odds_ratio / (1 + F.col("risk") * (odds_ratio - 1))
+    expected = f"try_divide(double(sum(CAST(runs * risk AS DECIMAL(28, 12))) {alike}), sum(runs) {alike})"
+    observed = f"(sum(failures) {alike} + {prior_runs} * {expected}) / (sum(runs) {alike} + {prior_runs})"
+    return (
+        combinations.selectExpr("*", f"{expected} AS expected", f"{observed} AS observed")
+        .selectExpr("*", "coalesce(try_divide(observed * (1 - expected), expected * (1 - observed)), 1) AS ratio")
+        .selectExpr(*TRAITS, "runs", "failures", "risk * ratio / (1 + risk * (ratio - 1)) AS risk")
+    )

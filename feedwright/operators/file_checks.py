@@ -6,7 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright import schemas
-from feedwright.functions.fields import DELIMITED, FIXED, delimited_pieces_sql
+from feedwright.functions.fields import (
+    DELIMITED,
+    FIXED,
+    NAMED_DELIMITERS,
+    delimited_pieces_sql,
+    file_kind_sql,
+    separator_pattern_sql,
+    separator_sql,
+)
+from feedwright.functions.sql import literal
 from feedwright.functions.text import as_count, as_name, check_status
 from feedwright.operators.deliveries import DELIVERY, Deliveries
 from feedwright.scale.lookup import Lookup
@@ -105,6 +114,40 @@ def ragged_records(deliveries: Deliveries) -> DataFrame:
     )
 
 
+def suggest_separators(deliveries: Deliveries) -> DataFrame:
+    """For each delimited delivery, the separator that cuts the most records into the declared number of columns.
+
+    The requested separator is tried against the definition's and the named ones, and wins a tie.
+    """
+    delimited = deliveries.of_kind(DELIMITED)
+    defined = f"CASE WHEN {file_kind_sql('table_delimiter', 'file_format')} = '{DELIMITED}' THEN table_delimiter END"
+    named = ", ".join(map(literal, NAMED_DELIMITERS.values()))
+    candidates = delimited.files.derive(
+        deliveries.with_definition(delimited.listing("separator").frame, f"nullif({defined}, '') AS defined")
+        .selectExpr("*", f"explode(array_distinct(array(separator, {separator_sql('defined')}, {named}))) AS candidate")
+        .where("candidate IS NOT NULL")
+        .selectExpr("*", f"{separator_pattern_sql('candidate')} AS pattern")
+    )
+    tried = candidates.select(*DELIVERY, "pattern").attach(delimited.records(), DELIVERY)
+    fits = (
+        deliveries.with_definition(tried, "size(file_columns) AS expected")
+        .groupBy(*DELIVERY, "pattern")
+        .agg(
+            F.expr("count(*) AS records"),
+            F.expr(f"count_if(size({delimited_pieces_sql('line', 'pattern')}) = expected) AS fitting"),
+        )
+    )
+    return (
+        candidates.attach(fits, [*DELIVERY, "pattern"])
+        .groupBy("tableid", "folder", "separator", "records")
+        .agg(
+            F.expr("max(fitting) FILTER (WHERE candidate = separator) AS fitting_records"),
+            F.expr("min_by(candidate, struct(-fitting, candidate != separator, candidate)) AS best_separator"),
+            F.expr("max(fitting) AS best_fitting_records"),
+        )
+    )
+
+
 def control_entries(lines: DataFrame, index_fix: int = 0) -> DataFrame:
     """Read ``table,records,columns`` lines into ``announced_table``, ``announced_records`` and ``announced_width``.
 

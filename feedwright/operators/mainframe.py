@@ -83,6 +83,32 @@ def check_files(source: MainframeSource, layouts: Mapping[str, Layout]) -> DataF
     return files.withColumn("status", check_status(F.expr("leftover_bytes = 0 AND bad_records = 0")))
 
 
+def field_errors(source: MainframeSource, layouts: Mapping[str, Layout]) -> DataFrame:
+    """Per file and leaf with unreadable numbers: how many, and the byte offset and content of the first."""
+
+    def faults(layout: Layout) -> str:
+        checks = (
+            f"""CASE WHEN NOT {ebcdic.readable_sql(leaf.bytes_sql("record"), leaf.picture)}
+                THEN ({literal(leaf.name)}, record_offset + {leaf.offset}, hex({leaf.bytes_sql("record")})) END"""
+            for leaf in layout.leaves
+            if not leaf.redefines
+        )
+        return f"array({', '.join(checks)})"
+
+    found = _per_feed(layouts, faults, "ARRAY<STRUCT<leaf: STRING, byte_offset: BIGINT, content: STRING>>")
+    return (
+        source.records(record_lengths(layouts))
+        .selectExpr("feed", "file_id", f"inline({found})")
+        .where("leaf IS NOT NULL")
+        .groupBy("feed", "file_id", "leaf")
+        .agg(
+            F.expr("count(*) AS bad_values"),
+            F.expr("min(byte_offset) AS first_offset"),
+            F.expr("min_by(content, byte_offset) AS first_hex"),
+        )
+    )
+
+
 def record_sql(layout: Layout, columns: list[str]) -> str:
     """SQL that encodes the ``columns`` named like the leaves as one record, or null if any value does not fit.
 

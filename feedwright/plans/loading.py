@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright import schemas
-from feedwright.functions.sql import identifier, literal
+from feedwright.functions.sql import first_match, identifier, literal
 from feedwright.functions.text import check_status
 from feedwright.operators.deliveries import DELIVERY, Deliveries
 from feedwright.plans.loader import Load, Loader, TableName, curated_schema, data_types, lasting
@@ -47,7 +48,7 @@ def registered_loads(
 def load_all(site: Site) -> list[TableName]:
     """Build every curated table from the current deliveries, and return the tables that were loaded."""
     current = site.deliveries.current()
-    loads = lasting(registered_loads(current.specs, dict(delivery_keys(current))))
+    loads = _full_plan(current)
     staging_databases = {entry.stage_db for spec in current.specs.values() for entry in spec.registrations}
     for database in filter(None, staging_databases):
         site.warehouse.create_database(database)
@@ -55,6 +56,20 @@ def load_all(site: Site) -> list[TableName]:
     return sorted({load.table for load in loads})
 
 
+def lineage(site: Site) -> DataFrame:
+    """The files, with their request and record count, that ``load_all`` would leave in each partition."""
+    current = site.deliveries.current()
+    partition = ["final_db", "table_name", "data_year", "data_source"]
+    places = defaultdict(list)
+    for load in _full_plan(current):
+        for tableid, _ in load.deliveries:
+            places[f"tableid = {tableid}"].append(f"({literal(load.database)}, int({literal(load.data_year)}))")
+    branches = ((target, f"array({', '.join(listed)})") for target, listed in places.items())
+    planned = first_match(branches, "ARRAY<STRUCT<final_db: STRING, data_year: INT>>")
+    placed = current.record_counts().selectExpr("*", "dataset AS data_source", f"inline({planned})")
+    return placed.select(*partition, *DELIVERY, "file_id", "record_count")
+
+
 def refresh_table(site: Site, table_name: str, types: Mapping[str, str] | None = None) -> DataFrame:
     """Load the current deliveries of all datasets and years of one curated table together, and read it back.
 
@@ -174,6 +189,10 @@ def home_database(site: Site, table_name: str) -> str:
     return min(filter(None, databases), default=DEFAULT_DATABASE)
 
 
+def _full_plan(current: Deliveries) -> list[Load]:
+    return lasting(registered_loads(current.specs, dict(delivery_keys(current))))
+
+
 def _sharing_partition(
     spec: TableSpec, specs: Mapping[int, TableSpec], latest: Mapping[int, int]
 ) -> tuple[tuple[int, int], ...]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwright.operators import file_checks, repeats
-from feedwright.plans import validating
+from feedwright.plans import loading, validating
 from feedwright.queries import sandbox
 
 
@@ -57,6 +57,16 @@ def ragged_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_checks.ragged_records(sandbox(spark, data_dir).deliveries)
 
 
+def suggest_delimiters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the delimiter that suits each delivery's records best, so that a wrong request can be put right."""
+    return file_checks.suggest_separators(sandbox(spark, data_dir).deliveries)
+
+
+def partition_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, without loading anything, which files a full load would put into each curated partition."""
+    return loading.lineage(sandbox(spark, data_dir))
+
+
 def scan_control_counts(spark: SparkSession, data_dir: str, index_fix: int = 0) -> DataFrame:
     """Read the senders' control files into expected record and column counts."""
     return validating.record_control_counts(sandbox(spark, data_dir), index_fix)

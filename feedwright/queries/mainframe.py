@@ -22,6 +22,12 @@ def check_mainframe_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return mainframe.check_files(site.mainframe, site.layouts)
 
 
+def mainframe_field_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell the sender which fields of which files hold unreadable numbers, and where the first one is."""
+    site = sandbox(spark, data_dir)
+    return mainframe.field_errors(site.mainframe, site.layouts)
+
+
 def flatten_mainframe_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the billing records, with their groups, repeats, redefinitions and fillers, into plain typed columns."""
     return feeds.HOST_BILLING.rows(sandbox(spark, data_dir))

@@ -1,4 +1,5 @@
-WITH fixed AS (SELECT * FROM cols JOIN tabs USING (tableid) WHERE upper(table_delimiter) IN ('NO DELIMITER', 'NO DEMILITER')),
+WITH fixed AS (SELECT * FROM cols JOIN tabs USING (tableid)
+    WHERE upper(table_delimiter) IN ('NO DELIMITER', 'NO DEMILITER')),
 problems AS (
     SELECT tableid, 'not registered' AS problem FROM tabs WHERE tableid NOT IN (SELECT tableid FROM regs)
     UNION SELECT tableid, 'no columns' FROM tabs WHERE tableid NOT IN (SELECT tableid FROM cols)

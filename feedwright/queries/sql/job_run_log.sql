@@ -1,6 +1,7 @@
 WITH first_targets AS (
     SELECT unique_id, table_name, final_db, data_year FROM targets JOIN regs USING (tableid)
-    QUALIFY row_number() OVER (PARTITION BY unique_id ORDER BY tableid, data_year DESC NULLS LAST, final_db NULLS LAST) = 1
+    QUALIFY row_number() OVER (PARTITION BY unique_id
+        ORDER BY tableid, data_year DESC NULLS LAST, final_db NULLS LAST) = 1
 ),
 counts AS (
     SELECT refid, chk_type, try_cast(regexp_extract(chk_value, '^ *(\d{1,18}) *$', 1) AS BIGINT) AS n FROM latest_values

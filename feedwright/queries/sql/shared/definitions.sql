@@ -56,4 +56,11 @@ readings AS (
     FROM targets WHERE has_columns AND folder IN (SELECT folder FROM landing_files)
     QUALIFY unique_id = max(unique_id) OVER (PARTITION BY tableid, folder, file_kind, separator)
 ),
-deliveries AS (SELECT * FROM readings WHERE is_delivery)
+deliveries AS (SELECT * FROM readings WHERE is_delivery),
+-- The partitions that are left when all current deliveries have been loaded in order.
+surviving_partitions AS (
+    SELECT DISTINCT final_db, table_name, data_year, dataset FROM (
+        SELECT *, dense_rank() OVER (ORDER BY unique_id, tableid, data_year NULLS FIRST) AS turn
+        FROM deliveries JOIN regs USING (tableid) WHERE is_current AND final_db <> ''
+    ) QUALIFY turn >= max(if(load_type = 'INCREMENTAL', 0, turn)) OVER (PARTITION BY final_db, table_name)
+)

@@ -24,7 +24,8 @@ request_states AS (
 ),
 latest_values AS (
     SELECT refid, chk_type, chk_value, rec_insert_date AS measured_at FROM audit_metrics
-    QUALIFY row_number() OVER (PARTITION BY refid, chk_type ORDER BY rec_insert_date DESC, chk_value DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (PARTITION BY refid, chk_type
+        ORDER BY rec_insert_date DESC, chk_value DESC NULLS LAST) = 1
 ),
 comparisons AS (
     SELECT p.refid, p.check_name, s.chk_value AS source_value, t.chk_value AS target_value,

@@ -30,10 +30,14 @@ host_files AS (
 ),
 host_records AS (
     SELECT feed, file_id, record_length, unnest(cut) AS record, generate_subscripts(cut, 1) AS record_no
-    FROM (SELECT * EXCLUDE (content), regexp_extract_all(content, '.{' || 2 * record_length || '}') AS cut FROM host_files)
+    FROM (
+        SELECT * EXCLUDE (content), regexp_extract_all(content, '.{' || 2 * record_length || '}') AS cut
+        FROM host_files
+    )
 ),
 host_values AS (
     SELECT feed, file_id, record_no, (record_no - 1) * record_length AS record_offset, place, name, redefines,
+        first_byte, nibbles,
         CASE WHEN kind = 'text' THEN rtrim(array_to_string(
                 [chr(points[('0x' || pair)::INT + 1]) FOR pair IN regexp_extract_all(nibbles, '..')], ''), ' ')
             WHEN scale = 0 THEN whole::VARCHAR

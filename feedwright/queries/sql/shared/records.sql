@@ -39,7 +39,8 @@ read_fields AS (
             WHEN p LIKE '&#x%' THEN chr(('0' || p[3:-2])::INT) WHEN p LIKE '&#%' THEN chr(p[3:-2]::INT)
             WHEN p = '&amp;' THEN '&' WHEN p = '&lt;' THEN '<' WHEN p = '&gt;' THEN '>' WHEN p = '&quot;' THEN '"'
             WHEN p = '&apos;' THEN '''' ELSE p END
-            FOR p IN regexp_extract_all(split_part(split_part(l.line, '<' || c.name || '>', 2), '<', 1), '&[^;]*;|[^&]+')
+            FOR p IN regexp_extract_all(split_part(split_part(l.line, '<' || c.name || '>', 2), '<', 1),
+                '&[^;]*;|[^&]+')
         ], ''), ' ') END, '') AS field
     FROM read_lines l JOIN cols c USING (tableid) WHERE l.is_record
 ),

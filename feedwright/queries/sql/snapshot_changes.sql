@@ -14,5 +14,6 @@ value_sets AS (
     FROM keyed WHERE customer_no IS NOT NULL GROUP BY ALL
 )
 SELECT tableid, customer_no, CASE WHEN before IS NULL THEN 'added' WHEN now IS NULL THEN 'removed' ELSE 'changed' END
-    AS change, coalesce(list(name ORDER BY column_id) FILTER (now IS NOT NULL AND before IS NOT NULL), []) AS changed_columns
+    AS change, coalesce(list(name ORDER BY column_id) FILTER (now IS NOT NULL AND before IS NOT NULL), [])
+        AS changed_columns
 FROM value_sets WHERE now IS DISTINCT FROM before GROUP BY ALL

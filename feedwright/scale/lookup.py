@@ -35,10 +35,7 @@ class Lookup:
         ``rows`` is the size that decides; a table whose rows hold lists should count their entries too. A small
         table is kept in one partition, where it can be grouped and ranked without a shuffle.
         """
-        observation = Observation()
-        aggregates = (F.expr(f"{aggregate} AS {name}") for name, aggregate in {"rows": rows, **facts}.items())
-        stored = checkpointed(frame.observe(observation, *aggregates))
-        observed = observation.get
+        stored, observed = checkpointed_with_facts(frame, rows=rows, **facts)
         small = observed["rows"] <= int(frame.sparkSession.conf.get(BROADCAST_ROWS_SETTING, DEFAULT_BROADCAST_ROWS))
         return cls(stored.coalesce(1) if small else stored, small, observed)
 
@@ -75,3 +72,10 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     """``frame`` computed once into the shared checkpoint folder, where it outlives any executor."""
     checkpoint_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def checkpointed_with_facts(frame: DataFrame, **facts: str) -> tuple[DataFrame, dict[str, Any]]:
+    """``checkpointed(frame)``, and the values of the SQL aggregates ``facts``, computed in the same pass."""
+    observation = Observation()
+    aggregates = (F.expr(f"{aggregate} AS {name}") for name, aggregate in facts.items())
+    return checkpointed(frame.observe(observation, *aggregates)), observation.get

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from feedwright.scale.lookup import Lookup
 from feedwright.scale.ordered import with_preceding
-from feedwright.sources.landing import LandingZone
+from feedwright.sources.landing import IS_RECORD, LandingZone
 
 # A file is numbered in blocks of 2 ** 20 positions: a megabyte of text if positions are byte offsets.
 LINE_BLOCK_BITS = (20,)
+# Beyond this rank, Spark no longer applies a limit on ranks before the shuffle.
+_MAX_RANKED_LINES = 1000
 
 
 @dataclass(frozen=True)
@@ -51,9 +53,11 @@ class LineTableZone(LandingZone):
         depth, first_file, last_file = chosen.frame.selectExpr(
             "max(greatest(header_count, footer_count, 1))", "min(file_id)", "max(file_id)"
         ).first()
+        if depth is None or depth > _MAX_RANKED_LINES:
+            return self.numbered_lines(chosen).where(IS_RECORD).drop("line_no", "line_count")
         # The join implies this range; stating it lets the scan skip row groups that hold only other files.
         lines = self.line_rows.where(F.col("file_id").between(first_file, last_file))
-        bounds = chosen.frame.join(_edges(lines, depth or 1), "file_id").selectExpr(
+        bounds = chosen.frame.join(_edges(lines, depth), "file_id").selectExpr(
             "* EXCEPT (head, tail)",
             "get(head, header_count - 1) AS header_end",
             "get(tail, footer_count - 1) AS footer_start",

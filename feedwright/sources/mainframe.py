@@ -21,7 +21,7 @@ from feedwright.scale.ordered import with_preceding
 from feedwright.sources.text_files import list_files
 
 SPLIT_BYTES = 64 * 2**20
-READ_BYTES = 2**20
+READ_BYTES = 256 * 2**10
 # Byte offsets are summed over runs of 2 ** 10 consecutive blocks.
 BLOCK_RUN_BITS = (10,)
 
@@ -81,8 +81,8 @@ class BinaryFiles(MainframeSource):
             f"least(size_bytes DIV record_length, {literal(first)}) * record_length AS wanted_bytes",
         )
         total_bytes = files.agg(F.sum("wanted_bytes")).first()[0] or 0
-        cores = files.sparkSession.sparkContext.defaultParallelism
-        split_bytes = min(self.split_bytes, max(READ_BYTES, total_bytes // cores))
+        spark = files.sparkSession
+        split_bytes = min(self.split_bytes, max(READ_BYTES, total_bytes // spark.sparkContext.defaultParallelism))
         step = f"greatest({split_bytes} DIV record_length, 1) * record_length"
         splits = (
             files.where("wanted_bytes > 0")
@@ -90,7 +90,10 @@ class BinaryFiles(MainframeSource):
             .selectExpr("*", f"least(start + {step}, wanted_bytes) AS stop")
             .repartition(total_bytes // split_bytes + 1)
         )
-        return _whole_records(_read_splits(splits))
+        # Spark would take the records to be as small as this list of splits, and might broadcast them in a join.
+        # Adding no rows from a source of unknown size makes it assume the worst instead.
+        unknown_size = spark.createDataFrame(spark.sparkContext.emptyRDD(), splits.schema)
+        return _whole_records(_read_splits(splits.union(unknown_size)))
 
 
 @dataclass(frozen=True)
@@ -124,7 +127,7 @@ def _with_record_length(rows: DataFrame, lengths: Mapping[str, int]) -> DataFram
 
 
 def _read_splits(splits: DataFrame) -> DataFrame:
-    """Read each byte range as payloads of whole records, about a megabyte each."""
+    """Read each byte range as payloads of whole records, about ``READ_BYTES`` each."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

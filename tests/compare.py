@@ -9,6 +9,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from feedwright.queries.duckdb_sql import with_shared_terms
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each Parquet table in ``data_dir``."""
@@ -19,6 +21,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exact_rows(data_dir: str, query: str) -> list[tuple]:
+    """DuckDB's answer to a query that may use the shared terms."""
+    with connect(data_dir) as connection:
+        return connection.execute(with_shared_terms(query)).fetchall()
+
+
 def assert_same_result(result: DataFrame, data_dir: str, sql: str) -> None:
     with connect(data_dir) as connection:
         assert_same_table(result.toArrow(), connection.sql(sql).to_arrow_table())

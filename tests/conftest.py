@@ -58,6 +58,12 @@ def odd_dir(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def data_dir(request: pytest.FixtureRequest, data_root: Path, odd_dir: str) -> str:
+    """The sample tables, and then the awkward ones."""
+    return odd_dir if request.param == "odd" else str(data_root / "sf0.01")
+
+
 @pytest.fixture
 def shop(spark: SparkSession, tmp_path: Path) -> Installation:
     return Installation(spark, tmp_path)

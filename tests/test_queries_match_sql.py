@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
@@ -15,17 +14,15 @@ from tests.compare import assert_same_result
 NAMES = duckdb_sql.statement_names()
 
 
-@pytest.fixture(scope="module", params=["sample", "odd"])
-def comparisons(request, spark, data_root, odd_dir) -> Iterator[dict[str, Future]]:
+@pytest.fixture(scope="module")
+def comparisons(spark, data_dir) -> dict[str, Future]:
     """All comparisons on one set of tables, run a few at a time, as each alone leaves most cores idle."""
-    data_dir = odd_dir if request.param == "odd" else str(data_root / "sf0.01")
 
     def compare(name: str) -> None:
         assert_same_result(QUERIES[name](spark, data_dir), data_dir, duckdb_sql.statement(name))
 
     with ThreadPoolExecutor(5) as pool:
-        running = {name: pool.submit(compare, name) for name in NAMES}
-    yield running
+        return {name: pool.submit(compare, name) for name in NAMES}
 
 
 @pytest.mark.parametrize("name", NAMES)
