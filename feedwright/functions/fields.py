@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from feedwright.functions.sql import literal, one_of
+from feedwright.functions.sql import identifier, literal, one_of
 
 DELIMITED, FIXED, XML = "delimited", "fixed", "xml"
 
@@ -15,7 +15,6 @@ NAMED_DELIMITERS = {"PIPE": "|", "COMMA": ",", "TAB": "\t", "SPACE": " ", "SEMIC
 FIXED_WIDTH_WORDS = ("NO DELIMITER", "NO DEMILITER")
 
 _QUOTED_FIELD = r'"(?:[^"\\]++|\\.)*+"'
-_ONE_ROW_ELEMENT = literal(r"(?s)\A\s*<row(?:\s[^>]*)?(?:/>|>.*</row\s*>)\s*\z")
 _XML_OPTIONS = "map('ignoreSurroundingSpaces', 'false', 'excludeAttribute', 'true')"
 _LONGEST_LINE = 2**31 - 1
 
@@ -64,16 +63,18 @@ def fixed_pieces_sql(line: str, ranges: Sequence[tuple[int, int] | None]) -> str
     return f"array({', '.join(pieces)})"
 
 
-def xml_pieces_sql(line: str, names: Sequence[str]) -> str:
-    """SQL for the trimmed text of the named children of a ``<row>``; null unless the line is one well-formed row.
+def xml_pieces_sql(line: str, names: Sequence[str], row_tag: str = "row") -> str:
+    """SQL for the trimmed text of a row element's named children; null unless the line is one well-formed row.
 
     Spark's parser stops after the first element, so the line is parsed inside an outer element, which also
     rules out document type declarations. The children are read as a map, since a struct would ignore their case.
     """
-    rows = f"from_xml(concat('<line>', {line}, '</line>'), 'row ARRAY<MAP<STRING, STRING>>', {_XML_OPTIONS}).row"
+    tag, schema = re.escape(row_tag), literal(f"{identifier(row_tag)} ARRAY<MAP<STRING, STRING>>")
+    one_element = literal(rf"(?s)\A\s*<{tag}(?:\s[^>]*)?(?:/>|>.*</{tag}\s*>)\s*\z")
+    rows = f"from_xml(concat('<line>', {line}, '</line>'), {schema}, {_XML_OPTIONS}).{identifier(row_tag)}"
     pieces = ", ".join(f"trim(parsed[0][{literal(name)}])" for name in names)
     only_row = f"transform(array({rows}), parsed -> CASE WHEN size(parsed) = 1 THEN array({pieces}) END)[0]"
-    return f"CASE WHEN {line} RLIKE {_ONE_ROW_ELEMENT} THEN {only_row} END"
+    return f"CASE WHEN {line} RLIKE {one_element} THEN {only_row} END"
 
 
 def field_sql(pieces: str, index: int | str) -> str:

@@ -145,7 +145,7 @@ def refresh_drift(metrics: DataFrame) -> DataFrame:
     instead, as older reports did, and is kept so that they can be compared.
     """
     order = ["measured_at", "refid", "record_count"]
-    paired = with_previous(sender_counts(metrics), ["object_name"], hour_start("measured_at"), order, ["record_count"])
+    paired = with_previous(sender_counts(metrics), ["object_name"], hour_start("measured_at"), order)
     changed, fall = "previous_count != record_count", "100D * (previous_count - record_count)"
     return paired.selectExpr("* EXCEPT (previous)", "previous.record_count AS previous_count").selectExpr(
         "*",

@@ -15,7 +15,7 @@ from feedwright.functions.fields import (
     separator_pattern_sql,
     separator_sql,
 )
-from feedwright.functions.sql import literal
+from feedwright.functions.sql import computed_once, literal
 from feedwright.functions.text import as_count, as_name, check_status
 from feedwright.operators.deliveries import DELIVERY, Deliveries
 from feedwright.scale.lookup import Lookup
@@ -153,7 +153,8 @@ def control_entries(lines: DataFrame, index_fix: int = 0) -> DataFrame:
 
     ``index_fix`` is the number of further columns that a sender counts but does not deliver.
     """
-    table, records, columns = (F.expr(f"split_part(line, ',', {part})") for part in (1, 2, 3))
+    lines = lines.selectExpr("*", computed_once("split(line, ',', 4)") + " AS parts")
+    table, records, columns = (F.expr(f"get(parts, {index})") for index in range(3))
     width = as_count(F.regexp_replace(columns, "[^0-9]", "")) - (CONTROL_EXTRA_COLUMNS + index_fix)
     entries = {"announced_table": as_name(table), "announced_records": as_count(records), "announced_width": width}
     return lines.withColumns(entries).where("announced_table != ''")

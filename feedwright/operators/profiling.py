@@ -11,7 +11,7 @@ from feedwright.functions.sql import first_match
 from feedwright.functions.values import ValueType
 from feedwright.operators.deliveries import COLUMN, DELIVERY, HAS_VALUE, NUMBER_VALUE, VALUE_SLOTS, Deliveries
 from feedwright.scale.lookup import checkpointed
-from feedwright.session import temporary_default
+from feedwright.session import temporary_defaults
 
 # Types to propose for an untyped column, narrowest first.
 CANDIDATE_TYPES = ("INT", "BIGINT", "DOUBLE", "DATE")
@@ -126,5 +126,5 @@ def frequent_values(deliveries: Deliveries, share: float = 0.05) -> DataFrame:
 def _summarised(summaries: DataFrame) -> DataFrame:
     """Compute sketches now, with room for a wide table's. By default Spark sorts a task's input beyond 128."""
     threshold = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
-    with temporary_default(summaries.sparkSession, threshold, SUMMARIES_PER_TASK):
+    with temporary_defaults(summaries.sparkSession, {threshold: SUMMARIES_PER_TASK}):
         return checkpointed(summaries)

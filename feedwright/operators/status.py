@@ -15,6 +15,8 @@ from feedwright.schemas import COMPLETED, FAILED, LOAD_STARTED, RECEIVED, STARTE
 
 ELIGIBLE, DEFERRED, INVALID = "eligible", "deferred", "invalid"
 
+_STEP = f"CASE status WHEN '{RECEIVED}' THEN 0 WHEN '{STARTED}' THEN 1 WHEN '{LOAD_STARTED}' THEN 2 ELSE 3 END"
+
 
 @dataclass(frozen=True)
 class OffPeakWindow:
@@ -40,12 +42,12 @@ class OffPeakWindow:
 
 def status_order(at: str = "rec_insert_date") -> Column:
     """A struct of ``at``, ``step`` and ``status`` that sorts by time, and equal times in the order of the work."""
-    step = f"CASE status WHEN '{RECEIVED}' THEN 0 WHEN '{STARTED}' THEN 1 WHEN '{LOAD_STARTED}' THEN 2 ELSE 3 END"
-    return F.expr(f"struct({at} AS at, {step} AS step, status)")
+    return F.expr(f"struct({at} AS at, {_STEP} AS step, status)")
 
 
 def is_end(status: str) -> Column:
-    return F.expr(f"{status} = '{COMPLETED}' OR startswith({status}, '{FAILED}')")
+    """Whether a status, the name of a column, is a success or any kind of failure."""
+    return F.expr(_is_end_sql(status))
 
 
 def status_rows(requests: DataFrame, status: Column, *more: Column) -> DataFrame:
@@ -93,14 +95,11 @@ def stalled_requests(requests: DataFrame, status: DataFrame) -> DataFrame:
 
 def load_runs(status: DataFrame) -> DataFrame:
     """Each 'DI Started' whose next status is an end: ``unique_id``, ``started_at``, ``ended_at`` and ``outcome``."""
-    event = ["status", "rec_insert_date"]
-    events = status.where("refid IS NOT NULL").select("refid", *event).distinct()
-    paired = with_previous(events, ["refid"], hour_start("rec_insert_date"), [status_order()], event)
-    return paired.where(is_end("status") & (F.col("previous.status") == LOAD_STARTED)).selectExpr(
-        "refid AS unique_id",
-        "previous.rec_insert_date AS started_at",
-        "rec_insert_date AS ended_at",
-        "status AS outcome",
+    events = status.where("refid IS NOT NULL").selectExpr("refid", "rec_insert_date AS at", "status").distinct()
+    events = events.selectExpr("*", f"{_STEP} AS step")
+    ends = with_previous(events, ["refid"], hour_start("at"), ["at", "step", "status"], wanted=_is_end_sql("status"))
+    return ends.where(f"previous.status = '{LOAD_STARTED}'").selectExpr(
+        "refid AS unique_id", "previous.at AS started_at", "at AS ended_at", "status AS outcome"
     )
 
 
@@ -116,3 +115,7 @@ def triage(pending: DataFrame, clocks: Sequence[time], window: OffPeakWindow) ->
     counted = with_preceding(decisions, ["clock"], "unique_id", (21, 21), sums={"ahead": eligible.cast("int")})
     position = F.when(eligible, F.col("ahead") + 1).alias("queue_position")
     return counted.select("unique_id", "clock", "decision", position)
+
+
+def _is_end_sql(status: str) -> str:
+    return f"{status} = '{COMPLETED}' OR startswith({status}, '{FAILED}')"

@@ -18,14 +18,14 @@ def column_types(deliveries: Deliveries) -> DataFrame:
     # A minimum over text would make Spark sort all cells. Counting by misfit first needs only a small hash table.
     counts = (
         deliveries.cells()
-        .groupBy(*COLUMN, F.expr(f"{blank} AS blank"), F.expr(f"if({blank} OR {HAS_VALUE}, NULL, field) AS misfit"))
+        .groupBy(*COLUMN, F.expr(f"{blank} AS blank"), F.expr(f"if({blank} OR {HAS_VALUE}, '', field) AS misfit"))
         .count()
         .groupBy(*COLUMN)
         .agg(
             F.expr("sum(count) AS records"),
             F.expr("sum(count) FILTER (WHERE blank) AS blanks"),
-            F.expr("sum(count) FILTER (WHERE misfit IS NOT NULL) AS misfits"),
-            F.expr("min(misfit) AS least_misfit"),
+            F.expr("sum(count) FILTER (WHERE misfit != '') AS misfits"),
+            F.expr("min(nullif(misfit, '')) AS least_misfit"),
         )
     )
     return (

@@ -11,10 +11,12 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 from itertools import takewhile
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StructField, StructType
 
 from feedwright.functions.sql import identifier, literal, one_of
@@ -143,6 +145,21 @@ class Loader:
         jobs = (partial(self._publish_table, name, own) for name, own in _by_table(loads).items())
         side_by_side(self.warehouse.spark, jobs)
 
+    def stored_counts(self, loads: Sequence[Load]) -> dict[tuple[int, int], int]:
+        """The rows that were really written for each delivery of these staged loads, counted in the Parquet files."""
+        folders = {load: next(iter(self._staged[_content(load)].values()), None) for load in loads}
+        written = {}
+        if paths := [escape_glob(folder) for folder in folders.values() if folder]:
+            rows = self.warehouse.spark.read.schema(f"{TARGET_COLUMN} BIGINT").parquet(*paths)
+            per_file = rows.groupBy("_metadata.file_path", TARGET_COLUMN).count()
+            per_folder = per_file.groupBy(F.expr("regexp_replace(file_path, '/[^/]*$', '')"), TARGET_COLUMN)
+            written = {(unquote(folder), tableid): n for folder, tableid, n in per_folder.sum("count").collect()}
+        return {
+            (tableid, request): written.get((folders[load], tableid)) or written.get((folders[load], None), 0)
+            for load in loads
+            for tableid, request in load.deliveries
+        }
+
     def _define_tables(self, loads: Sequence[Load]) -> None:
         new = {name: own for name, own in _by_table(loads).items() if name not in self._schemas}
         specs = self.deliveries.definitions.specs_named({table_name for _, table_name in new})

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwright import schemas
-from feedwright.functions.sql import literal
+from feedwright.functions.sql import first_match, literal
 from feedwright.functions.times import wall_time
 from feedwright.operators import status, validation
-from feedwright.operators.deliveries import Deliveries
+from feedwright.operators.deliveries import Deliveries, is_among
 from feedwright.operators.requests import FEED, with_feed, with_readiness, with_targets
 from feedwright.plans.loader import LOAD_ERRORS, Load, Loader, lasting
 from feedwright.plans.loading import registered_loads
@@ -136,7 +136,8 @@ def _load_and_measure(site: Site, deliveries: Deliveries) -> Lookup:
     """Bring the tables up to date with the due deliveries, and measure those that did not fail.
 
     When a load fails, its requests drop out and the plan is made again, since an earlier request's load may now be
-    the one that lasts. Nothing is published until a plan has been staged in full.
+    the one that lasts. Nothing is published until a plan has been staged in full. A delivery that was written has
+    its ``table_records`` counted in the table; one that was superseded has the rows that it would have given.
     """
     loader = Loader(site.warehouse, deliveries, keep_other_targets=True)
     plan = cache(lambda failed: _plan(deliveries.where(f"NOT {_belongs_to(failed)}")))
@@ -149,7 +150,10 @@ def _load_and_measure(site: Site, deliveries: Deliveries) -> Lookup:
             log.error("Could not load %s.%s for %s: %s", load.database, load.table_name, load.dataset, error)
         failed = failed.union(*(plan(failed)[load] for load in errors))
     loader.publish(list(plan(failed)))
-    return measurements.where(f"NOT {_belongs_to(failed)}")
+    stored = ((is_among([delivery]), str(rows)) for delivery, rows in loader.stored_counts(list(plan(failed))).items())
+    table_records = F.expr(f"coalesce({first_match(stored, 'BIGINT')}, table_records)")
+    kept = measurements.frame.where(f"NOT {_belongs_to(failed)}")
+    return measurements.derive(kept.withColumn("table_records", table_records))
 
 
 def _plan(deliveries: Deliveries) -> dict[Load, set[Shipment]]:

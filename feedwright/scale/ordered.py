@@ -63,20 +63,22 @@ def with_preceding(
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], block: Column, order: Sequence[Column | str], columns: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], block: Column, order: Sequence[str], wanted: str = "true"
 ) -> DataFrame:
-    """Add ``previous``: a struct of ``columns`` from the key's preceding row in ``order``, null for its first row.
+    """The rows that meet the condition ``wanted``, each with the ``previous`` row of its key, wanted or not.
 
-    ``block`` is never null and cuts the order into consecutive stretches, such as the hour of a time.
+    ``previous`` is a struct of the ``order`` columns, and null for a key's first row. ``block`` is never null and
+    cuts the order into consecutive stretches, such as the hour of a time.
     """
-    values = F.struct(*columns)
-    inside = Window.partitionBy(*keys, "_block").orderBy(*order)
-    marked = rows.withColumn("_block", block).withColumns(
-        {"previous": F.lag(values).over(inside), "_next_block": F.lead("_block").over(inside)}
-    )
-    # The first and last rows of a key's blocks share one window; all other rows stay with their block.
-    lane = F.expr("CASE WHEN previous IS NOT NULL THEN _next_block END")
-    across = Window.partitionBy(*keys, lane).orderBy(*order)
-    return marked.withColumn("previous", F.coalesce("previous", F.lag(values).over(across))).drop(
-        "_block", "_next_block"
+    lag, by_key, in_order = f"lag(struct({', '.join(order)}))", ", ".join(keys), ", ".join(order)
+    inside = f"OVER (PARTITION BY {by_key}, _block ORDER BY {in_order})"
+    # The first and last rows of a key's blocks share the null lane. All other rows stay with their block.
+    lane = "CASE WHEN _inside IS NOT NULL AND NOT _is_last THEN _block END"
+    across = f"OVER (PARTITION BY {by_key}, {lane} ORDER BY {in_order})"
+    return (
+        rows.withColumn("_block", block)
+        .selectExpr("*", f"{lag} {inside} AS _inside", f"lead(_block) {inside} IS NULL AS _is_last")
+        .where(f"_is_last OR ({wanted})")
+        .selectExpr("* EXCEPT (_block, _inside, _is_last)", f"coalesce(_inside, {lag} {across}) AS previous")
+        .where(wanted)
     )

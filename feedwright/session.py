@@ -7,12 +7,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# None of these changes a result. They only suit Spark to jobs with many tables and many columns.
+# These suit Spark to jobs with many tables and many columns.
 RECOMMENDED_SETTINGS = {
     # A pass over all feeds compiles several hundred classes; the default cache of 100 would compile them again.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python line behind every expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM's own case mappings do for names, and ICU's take many seconds to load.
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -23,6 +25,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A private copy of a session, with all its settings and then these."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        copy.conf.set(key, str(value))
+    return copy
+
+
 def set_unless_given(spark: SparkSession, key: str, value: object) -> None:
     """Set a runtime setting for the rest of the session, unless its owner has chosen a value."""
     if spark.conf.get(key, None) is None:
@@ -30,13 +40,13 @@ def set_unless_given(spark: SparkSession, key: str, value: object) -> None:
 
 
 @contextmanager
-def temporary_default(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+def temporary_defaults(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Like ``set_unless_given``, but only for the jobs that run inside the block."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, str(value))
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     try:
+        for key in unset:
+            spark.conf.set(key, str(settings[key]))
         yield
     finally:
-        spark.conf.unset(key)
+        for key in unset:
+            spark.conf.unset(key)

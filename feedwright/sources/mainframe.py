@@ -9,6 +9,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,10 @@ from feedwright.functions.sql import first_match, literal
 from feedwright.functions.text import as_name
 from feedwright.scale.lookup import Lookup
 from feedwright.scale.ordered import with_preceding
+from feedwright.sources.tables import split_size
 from feedwright.sources.text_files import list_files
 
-SPLIT_BYTES = 64 * 2**20
-READ_BYTES = 256 * 2**10
+READ_BYTES = 4 * 2**20
 # Byte offsets are summed over runs of 2 ** 10 consecutive blocks.
 BLOCK_RUN_BITS = (10,)
 
@@ -60,7 +61,6 @@ class BinaryFiles(MainframeSource):
     """
 
     files: DataFrame
-    split_bytes: int = SPLIT_BYTES
 
     @classmethod
     def under(cls, spark: SparkSession, root: str, feed: str | None = None) -> BinaryFiles:
@@ -82,7 +82,7 @@ class BinaryFiles(MainframeSource):
         )
         total_bytes = files.agg(F.sum("wanted_bytes")).first()[0] or 0
         spark = files.sparkSession
-        split_bytes = min(self.split_bytes, max(READ_BYTES, total_bytes // spark.sparkContext.defaultParallelism))
+        split_bytes = split_size(spark, total_bytes)
         step = f"greatest({split_bytes} DIV record_length, 1) * record_length"
         splits = (
             files.where("wanted_bytes > 0")
@@ -93,7 +93,7 @@ class BinaryFiles(MainframeSource):
         # Spark would take the records to be as small as this list of splits, and might broadcast them in a join.
         # Adding no rows from a source of unknown size makes it assume the worst instead.
         unknown_size = spark.createDataFrame(spark.sparkContext.emptyRDD(), splits.schema)
-        return _whole_records(_read_splits(splits.union(unknown_size)))
+        return _read_splits(splits.union(unknown_size))
 
 
 @dataclass(frozen=True)
@@ -127,33 +127,39 @@ def _with_record_length(rows: DataFrame, lengths: Mapping[str, int]) -> DataFram
 
 
 def _read_splits(splits: DataFrame) -> DataFrame:
-    """Read each byte range as payloads of whole records, about ``READ_BYTES`` each."""
+    """The records in each byte range, read a few megabytes at a time."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, split in enumerate(batch.to_pylist()):
-                owner = batch.select(["feed", "file_id", "record_length"]).slice(row, 1)
-                step = max(READ_BYTES // split["record_length"], 1) * split["record_length"]
-                filesystem, path = fs.FileSystem.from_uri(split["path"])
-                with filesystem.open_input_file(path) as file:
-                    for start in range(split["start"], split["stop"], step):
-                        size = min(step, split["stop"] - start)
-                        payload = file.read_at(size, start)
-                        if len(payload) != size:
-                            raise OSError(f"{split['path']} is shorter than its listed size")
-                        yield owner.append_column("start", pa.array([start])).append_column(
-                            "payload", pa.array([payload])
-                        )
-
-    return splits.mapInArrow(read, "feed STRING, file_id BIGINT, record_length INT, start BIGINT, payload BINARY")
+        for split in (split for batch in batches for split in batch.to_pylist()):
+            length = split["record_length"]
+            step = max(READ_BYTES // length, 1) * length
+            filesystem, path = fs.FileSystem.from_uri(split["path"])
+            with filesystem.open_input_file(path) as file:
+                for start in range(split["start"], split["stop"], step):
+                    offsets = np.arange(start, min(start + step, split["stop"]), length)
+                    content = pa.py_buffer(file.read_at(len(offsets) * length, start))
+                    if content.size != len(offsets) * length:
+                        raise OSError(f"{split['path']} is shorter than its listed size")
+                    records = pa.Array.from_buffers(pa.binary(length), len(offsets), [None, content])
+                    owner = {name: pa.repeat(split[name], len(offsets)) for name in ("feed", "file_id")}
+                    yield pa.record_batch({**owner, "record_offset": offsets, "record": records.cast(pa.binary())})
+
+    return splits.mapInArrow(read, "feed STRING, file_id BIGINT, record_offset BIGINT, record BINARY")
 
 
 def _whole_records(payloads: DataFrame) -> DataFrame:
-    """The records that lie entirely within a payload that begins at byte ``start`` of its file."""
-    lead, last = "CAST(pmod(-start, record_length) AS INT)", "length(payload) - record_length"
-    places = f"explode(CASE WHEN {lead} <= {last} THEN sequence({lead}, {last}, record_length) END) AS place"
-    return payloads.selectExpr("*", places).selectExpr(
-        "feed", "file_id", "start + place AS record_offset", "substr(payload, place + 1, record_length) AS record"
+    """The records that lie entirely within a payload that begins at byte ``start`` of its file.
+
+    The payload is cut in one sweep, as Latin-1 text. Taking a substring per record may copy it once for each.
+    """
+    lead = "pmod(-start, record_length)"
+    text = f"decode(substr(payload, {lead} + 1), 'ISO-8859-1')"
+    cut = f"posexplode(regexp_extract_all({text}, concat('(?s).{{', record_length, '}}'), 0)) AS (place, record)"
+    return payloads.selectExpr("feed", "file_id", "record_length", f"start + {lead} AS first_offset", cut).selectExpr(
+        "feed",
+        "file_id",
+        "first_offset + place * record_length AS record_offset",
+        "encode(record, 'ISO-8859-1') AS record",
     )
 
 

@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.functions.sql import literal
 from feedwright.scale.lookup import Lookup
-from feedwright.session import set_unless_given
+from feedwright.session import session_with
 from feedwright.sources.landing import IS_RECORD, LandingZone
+from feedwright.sources.tables import split_settings, split_size
 from feedwright.storage import as_uri, escape_glob
 
 # What is kept of a text scan: which split of which file each line came from.
 SCAN_COLUMNS = ("_metadata.file_path AS path", "_metadata.file_block_start AS split", "value AS line")
 
+_FOLDER_OF_PATH = "regexp_replace(path, '/[^/]*$', '')"
 _COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
 _BYTE_ORDER_MARK_SIZE = 3
 
@@ -35,17 +37,17 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         "_metadata.file_path AS path", "length AS size_bytes", "CAST(modificationTime AS TIMESTAMP_NTZ) AS modified_at"
     )
     paths = pa.array([path.replace(":///", ":/", 1) for path in scan.inputFiles()], pa.string())
-    below_root = F.expr(f"url_decode(replace(substr(path, {len(as_uri(spark, root).rstrip('/')) + 1}), '+', '%2B'))")
+    below_root = f"substr(path, {len(as_uri(spark, root).rstrip('/')) + 1})"
     return (
         spark.createDataFrame(pa.table({"path": paths}))
         .join(found, "path", "left")
-        .select(
-            F.xxhash64("path").alias("file_id"),
-            F.concat(F.lit(root.rstrip("/")), F.regexp_replace(below_root, "[^/]*$", "")).alias("folder"),
-            F.substring_index(below_root, "/", -1).alias("file_name"),
+        .selectExpr(
+            "xxhash64(path) AS file_id",
+            f"concat({literal(root.rstrip('/'))}, regexp_replace({_decoded_sql(below_root)}, '[^/]*$', '')) AS folder",
+            f"substring_index({_decoded_sql('path')}, '/', -1) AS file_name",
             "modified_at",
             "path",
-            F.coalesce("size_bytes", F.lit(0)).alias("size_bytes"),
+            "coalesce(size_bytes, 0) AS size_bytes",
         )
     )
 
@@ -65,7 +67,7 @@ class FolderZone(LandingZone):
 
     def line_counts(self, chosen: DataFrame) -> DataFrame:
         located = self._located(chosen)
-        counts = self._scan(located).groupBy("path").agg(F.expr("count(*) AS line_count"))
+        counts = scan_text(located).groupBy("path").agg(F.expr("count(*) AS line_count"))
         return located.join(counts, "path", "left").fillna({"line_count": 0})
 
     def first_lines(self, chosen: DataFrame, count: int = 1) -> DataFrame:
@@ -76,14 +78,15 @@ class FolderZone(LandingZone):
 
     def numbered_lines(self, chosen: Lookup) -> DataFrame:
         located = self._located(chosen.frame)
-        return number_lines(self._scan(located), lambda splits: _match_listing(splits, located))
+        return number_lines(scan_text(located), lambda splits: _match_listing(splits, located))
 
     def records(self, chosen: Lookup) -> DataFrame:
         return self.numbered_lines(chosen).where(IS_RECORD).drop("line_no", "line_count")
 
     def folder_paths(self, chosen: DataFrame) -> list[str]:
         """Where the chosen files lie: one path per folder."""
-        return _folder_paths(self._located(chosen))
+        folders = self._located(chosen).selectExpr(_FOLDER_OF_PATH).distinct()
+        return sorted(unquote(folder) for (folder,) in folders.collect())
 
     def identify(self, rows: DataFrame) -> DataFrame:
         """Add the ``file_id`` of each row's ``path``, also for a file that has landed since the listing was made."""
@@ -95,17 +98,22 @@ class FolderZone(LandingZone):
             return chosen
         return chosen.drop("path", "size_bytes").join(self.files.select("file_id", "path", "size_bytes"), "file_id")
 
-    def _scan(self, located: DataFrame) -> DataFrame:
-        return scan_text(located.sparkSession, _folder_paths(located))
 
+def scan_text(files: DataFrame) -> DataFrame:
+    """The lines, as ``SCAN_COLUMNS``, of ``files`` and of any others that lie beside them.
 
-def scan_text(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """The lines of the files that lie directly in ``folders``, as ``SCAN_COLUMNS``."""
-    if not folders:
-        return spark.range(0).selectExpr("'' AS path", "id AS split", "'' AS line")
-    # By default the size of splits follows the number of live executors. Two passes must see the same splits.
-    set_unless_given(spark, "spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
-    return spark.read.text([escape_glob(folder) for folder in folders]).selectExpr(*SCAN_COLUMNS)
+    Spark splits files by the settings of the session that opened them, so the scan gets a session of its own. By
+    default, splits would follow the number of live executors and could differ between two passes, and a crowd of
+    small files would make them so large that one task gets all of a big file.
+    """
+    spark, places = files.sparkSession, _places(files)
+    nothing = spark.sql("SELECT '' AS path, 0L AS split, '' AS line LIMIT 0")
+    if not places:
+        return nothing
+    splitting = split_settings(split_size(spark, sum(places.values())))
+    text = session_with(spark, splitting).read.text([escape_glob(place) for place in places])
+    # A union belongs to the session of its first part, which hands the scan back to the caller's.
+    return nothing.union(text.selectExpr(*SCAN_COLUMNS))
 
 
 def number_lines(scan: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -117,30 +125,35 @@ def number_lines(scan: DataFrame, describe: Callable[[DataFrame], DataFrame]) ->
     over those counts turn row ids into line numbers in the second. The lines themselves are never shuffled or
     sorted. Should the two passes disagree, as when a file is rewritten in between, the job fails.
     """
-    lines = scan.withColumn("row_id", F.monotonically_increasing_id())
-    in_file = Window.partitionBy("path").orderBy("split")
+    lines = scan.selectExpr("*", "monotonically_increasing_id() AS row_id")
     splits = (
         lines.groupBy("path", "split")
         .agg(F.expr("min(row_id) AS first_id"), F.expr("count(*) AS split_lines"))
-        .withColumns(
-            {
-                "lines_before": F.sum("split_lines").over(in_file) - F.col("split_lines"),
-                "line_count": F.sum("split_lines").over(Window.partitionBy("path")),
-            }
+        .selectExpr(
+            "*",
+            "sum(split_lines) OVER (PARTITION BY path ORDER BY split) - split_lines AS lines_before",
+            "sum(split_lines) OVER (PARTITION BY path) AS line_count",
         )
     )
     as_counted = """CASE WHEN row_id >= first_id AND row_id < first_id + split_lines THEN file_id IS NOT NULL
                          ELSE raise_error(concat(path, ' changed while it was being read')) END"""
-    line_no = F.expr("lines_before + row_id - first_id + 1")
+    line_no = "lines_before + row_id - first_id + 1"
     return (
         Lookup.of(describe(splits))
         .attach(lines, ["path", "split"], "left", spread_by=["split"])
         .where(as_counted)
-        .withColumns({"line_no": line_no, "line_pos": line_no})
-        .drop("path", "split", "row_id", "first_id", "split_lines", "lines_before")
+        .selectExpr(
+            "* EXCEPT (path, split, row_id, first_id, split_lines, lines_before)",
+            f"{line_no} AS line_no",
+            f"{line_no} AS line_pos",
+        )
     )
 
 
+def _decoded_sql(uri: str) -> str:
+    return f"url_decode(replace({uri}, '+', '%2B'))"
+
+
 def _match_listing(splits: DataFrame, listed: DataFrame) -> DataFrame:
     """Give splits their files' columns, and fail if a listed file has gone. Only compression can hide emptiness."""
     all_there = f"""CASE WHEN split IS NOT NULL THEN true
@@ -149,6 +162,8 @@ def _match_listing(splits: DataFrame, listed: DataFrame) -> DataFrame:
     return splits.join(listed, "path", "full").where(all_there).drop("size_bytes")
 
 
-def _folder_paths(located: DataFrame) -> list[str]:
-    folders = located.select(F.regexp_replace("path", "/[^/]*$", "")).distinct()
-    return sorted(unquote(row[0]) for row in folders.collect())
+def _places(files: DataFrame) -> dict[str, int]:
+    """The paths to open, with the bytes wanted from each: one per folder, or the file itself if it is the only one."""
+    place = f"if(min(path) = max(path), min(path), {_FOLDER_OF_PATH})"
+    places = files.groupBy(F.expr(_FOLDER_OF_PATH)).agg(F.expr(place), F.expr("sum(size_bytes)"))
+    return {unquote(path): size for _, path, size in sorted(places.collect())}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import posixpath
 import re
 import tempfile
@@ -16,7 +17,7 @@ from pyspark.sql import SparkSession
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared folder for checkpoints and scratch output, under ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave the setting out; it then gets a temporary folder.
+    Only a session on a single machine may leave the setting out; it then gets a folder for this run.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -25,7 +26,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
         return current
     if not configured and not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="feedwright-"))
+    context.setCheckpointDir(configured or _temporary_folder())
     return context.getCheckpointDir()
 
 
@@ -110,6 +111,12 @@ def created_atomically(spark: SparkSession, path: str) -> Iterator[str]:
         raise
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="feedwright-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from feedwright.session import temporary_defaults
+from feedwright.sources.tables import split_settings
+
 MAX_FILES_PER_BATCH = 1000
+# A batch takes as long as its largest task, so streams cut files finer than batch jobs do.
+SPLIT_BYTES = 16 * 2**20
+
+_STARTING = threading.Lock()
 
 
 def start_batches(
-    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str], object], every: str | None = None
+    stream: DataFrame,
+    checkpoint: str,
+    handle: Callable[[DataFrame, str], object],
+    every: str | None = None,
+    split_bytes: int = SPLIT_BYTES,
 ) -> StreamingQuery:
     """Call ``handle`` with each batch and its name, which is the same if the batch is replayed after a stop.
 
@@ -23,4 +35,8 @@ def start_batches(
         handle(batch, f"{query_id}-{number:010}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(named).trigger(**trigger).start()
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(named).trigger(**trigger)
+    spark = stream.sparkSession
+    # A query keeps the settings that its session had when it started.
+    with _STARTING, temporary_defaults(spark, split_settings(split_bytes, spark.sparkContext.defaultParallelism)):
+        return writer.start()

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedwright import storage
 from feedwright.sinks.text import Roll, write_rolled
 from feedwright.sources.tables import ANY_FILE_AGE
-from feedwright.streaming.batches import MAX_FILES_PER_BATCH, start_batches
+from feedwright.streaming.batches import MAX_FILES_PER_BATCH, SPLIT_BYTES, start_batches
 
 LARGE_ROLLS = Roll(max_bytes=256 * 2**20, max_lines=50_000_000)
 SMALL_ROLLS = Roll(max_bytes=512 * 2**10)
@@ -38,7 +38,7 @@ class SpoolCollector:
         if self.archive:
             reader = reader.options(cleanSource="archive", sourceArchiveDir=self.archive)
         lines = reader.text(storage.escape_glob(self.spool), lineSep="\n").toDF("line")
-        return start_batches(lines, self.checkpoint, self._write, every)
+        return start_batches(lines, self.checkpoint, self._write, every, max(self.roll.max_bytes, SPLIT_BYTES))
 
     def collected(self) -> DataFrame:
         """Every ``line`` written so far, with the ``out_file`` that holds it, relative to ``output``."""

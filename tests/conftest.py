@@ -14,7 +14,7 @@ from tests.odd_tables import write_odd_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A local session. Its time zone has daylight saving, so that any dependence on the zone shows."""
+    """A local session that retries tasks. Its zone has daylight saving, so that any dependence on it shows."""
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "3g",
@@ -24,7 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("FATAL")
     return session
 

@@ -7,10 +7,12 @@ import random
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from feedwright import FolderZone
 from feedwright.scale.lookup import BROADCAST_ROWS_SETTING, Lookup
 from feedwright.sources.line_table import LineTableZone
+from feedwright.sources.tables import SPLIT_BYTES_SETTING
 from tests.installation import rows_of
 
 FILES = {
@@ -36,7 +38,7 @@ def zone(request, spark, configure, tmp_path):
         listing = spark.createDataFrame(list(enumerate(FILES)), "file_id BIGINT, file_name STRING")
         return LineTableZone(listing, spark.createDataFrame(lines, "file_id BIGINT, line_pos BIGINT, line STRING"))
     if request.param == "folder in small splits":
-        configure("spark.sql.files.maxPartitionBytes", 333)
+        configure(SPLIT_BYTES_SETTING, 333)
         configure(BROADCAST_ROWS_SETTING, 3)
     folder = tmp_path / "in [a] {folder}"
     folder.mkdir()
@@ -86,6 +88,18 @@ def test_folders_may_hold_compressed_files_windows_line_ends_and_subfolders(spar
     assert rows_of(zone.numbered_lines(top), "line_no", "line") == [(1, "one"), (1, "three"), (2, "four"), (2, "two")]
 
 
+def test_a_large_file_among_small_ones_is_split_and_stays_split_alike(spark, configure, tmp_path):
+    (tmp_path / "large.txt").write_text("".join(f"{number:0100}\n" for number in range(1, 50_001)))
+    for number in range(100):
+        (tmp_path / f"small{number}.txt").write_text("1\n")
+    zone = FolderZone.under(spark, str(tmp_path))
+    numbered = zone.numbered_lines(Lookup.of(zone.files))
+    configure("spark.sql.files.maxPartitionBytes", 70_000)
+    tasks = numbered.groupBy(F.spark_partition_id()).agg(F.expr("count_if(line_no = bigint(line)) AS right"))
+    per_task = [right for (right,) in rows_of(tasks, "right")]
+    assert sum(per_task) == 50_100 and max(per_task) < 12_000
+
+
 def test_a_file_that_changes_or_vanishes_fails_the_read(spark, tmp_path):
     for name in ("a.txt", "b.txt"):
         (tmp_path / name).write_text("one\ntwo\n")

@@ -12,6 +12,7 @@ from feedwright.functions import ebcdic
 from feedwright.operators import mainframe
 from feedwright.plans import mainframe as jobs
 from feedwright.sources.copybook import CopybookError
+from feedwright.sources.tables import SPLIT_BYTES_SETTING
 from tests.installation import rows_of
 
 PARCEL = """\
@@ -133,7 +134,8 @@ def test_a_copybook_that_cannot_be_honoured_is_refused(copybook):
 
 
 @pytest.mark.parametrize("split_bytes", [19 * 20, 500, 10**6])
-def test_written_records_are_read_back_once_each_however_files_are_split(spark, tmp_path, split_bytes):
+def test_written_records_are_read_back_once_each_however_files_are_split(spark, configure, tmp_path, split_bytes):
+    configure(SPLIT_BYTES_SETTING, split_bytes)
     chance, layout = random.Random(2), Layout.from_copybook(PARCEL)
     parcels = [
         (n - 100, chance.choice(["", "a|b", "Zoë"]), Decimal(chance.randrange(-(10**6), 10**6)) / 100, n % 7 - 3)
@@ -145,7 +147,7 @@ def test_written_records_are_read_back_once_each_however_files_are_split(spark,
     assert rows_of(left_out, "parcel_no") == [(1,), (2,), (10**6,)]
     assert sum(path.stat().st_size for path in (tmp_path / "out put").iterdir()) == 200 * 19
 
-    source = BinaryFiles(BinaryFiles.under(spark, str(tmp_path)).files, split_bytes)
+    source = BinaryFiles.under(spark, str(tmp_path))
     assert rows_of(mainframe.read_feed(source, "OUT PUT", layout), *rows.columns) == parcels
     assert rows_of(mainframe.first_records(source, {"OUT PUT": layout}, 2), "record_no") == [(1,)] * 3 + [(2,)] * 3
 

@@ -36,10 +36,11 @@ def test_running_aggregates_carry_across_blocks(spark, series, block_bits):
 @pytest.mark.parametrize("bits", [0, 1, 5, 63])
 def test_previous_rows_are_found_across_blocks(spark, series, bits):
     rows = spark.createDataFrame(series, "key STRING, position BIGINT, value BIGINT")
-    paired = with_previous(rows, ["key"], F.shiftright("position", bits), ["position"], ["position"])
+    paired = with_previous(rows, ["key"], F.shiftright("position", bits), ["position"], wanted="value > 30")
     assert rows_of(paired, "key", "position", "previous.position") == sorted(
         (key, position, max((p for k, p, _ in series if k == key and p < position), default=None))
-        for key, position, _ in series
+        for key, position, value in series
+        if value > 30
     )
 
 
