@@ -14,11 +14,11 @@ from feedwright import schemas
 from feedwright.functions.sql import first_match, identifier, literal
 from feedwright.functions.text import check_status
 from feedwright.operators.deliveries import DELIVERY, Deliveries
-from feedwright.plans.loader import Load, Loader, TableName, curated_schema, data_types, lasting
+from feedwright.plans.loader import Load, Loader, SchemaChangeRefused, TableName, curated_schema, data_types, lasting
 from feedwright.scale.concurrent import side_by_side
 from feedwright.scale.lookup import Lookup
 from feedwright.site import Site
-from feedwright.sources.definitions import TableSpec
+from feedwright.sources.definitions import Definitions, TableSpec
 from feedwright.sources.tables import no_rows, union_all
 
 # Where a table goes that is loaded by name although no registration gives it a database.
@@ -112,6 +112,32 @@ def replay_deliveries(
     return _read_back(site, history, database, table_name)
 
 
+def attempt_load(site: Site, tableid: int, definitions: Definitions, incremental: bool) -> DataFrame:
+    """Load a target's current delivery into its latest year, by ``definitions`` that may have changed meanwhile.
+
+    Returns one row on the table afterwards: the ``outcome``, its ``column_names``, ``row_count`` and non-null
+    ``value_count``. The outcome is 'Failed', and the table untouched, if an incremental load would change its schema.
+    """
+    current = replace(site.deliveries, definitions=definitions).of_targets([tableid]).current()
+    spec, keys = current.specs[tableid], tuple(delivery_keys(current))
+    database = home_database(site, spec.table_name)
+    load = Load(database, spec.table_name, spec.years[-1], spec.dataset, incremental, keys)
+    try:
+        Loader(site.warehouse, current).run([load])
+        outcome = schemas.COMPLETED
+    except SchemaChangeRefused:
+        outcome = schemas.FAILED
+    stored = site.warehouse.read(database, spec.table_name)
+    columns = list(data_types(stored.schema))
+    return stored.selectExpr(
+        f"{literal(spec.table_name)} AS table_name",
+        f"{literal(outcome)} AS outcome",
+        f"array({', '.join(literal(column.upper()) for column in columns)}) AS column_names",
+        "count(*) AS row_count",
+        f"coalesce(sum({value_count_sql(columns)}), 0) AS value_count",
+    )
+
+
 def reconcile_table(site: Site, table_name: str, stored: DataFrame) -> Lookup:
     """Count each ``partition``'s records in the files and in the ``stored`` table, and record how they compare.
 
