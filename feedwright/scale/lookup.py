@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from feedwright.storage import checkpoint_folder
 
 BROADCAST_ROWS_SETTING = "spark.feedwright.maxBroadcastRows"
-DEFAULT_BROADCAST_ROWS = "500000"
+# Enough for one row per 128 MB split of 100 TB.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+ONE_PARTITION_ROWS = 50_000
 SALTS = 4096
 
 
@@ -32,12 +34,14 @@ class Lookup:
     def of(cls, frame: DataFrame, rows: str = "count(*)", **facts: str) -> Lookup:
         """Checkpoint ``frame``, and compute the SQL aggregates ``rows`` and ``facts`` in the same pass.
 
-        ``rows`` is the size that decides; a table whose rows hold lists should count their entries too. A small
+        ``rows`` is the size that decides; a table whose rows hold lists should count their entries too. A tiny
         table is kept in one partition, where it can be grouped and ranked without a shuffle.
         """
         stored, observed = checkpointed_with_facts(frame, rows=rows, **facts)
-        small = observed["rows"] <= int(frame.sparkSession.conf.get(BROADCAST_ROWS_SETTING, DEFAULT_BROADCAST_ROWS))
-        return cls(stored.coalesce(1) if small else stored, small, observed)
+        limit = int(frame.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+        if observed["rows"] <= min(limit, ONE_PARTITION_ROWS):
+            stored = stored.coalesce(1)
+        return cls(stored, observed["rows"] <= limit, observed)
 
     def derive(self, frame: DataFrame) -> Lookup:
         """A table made from this one that has at most a few rows for each of its rows, and so shares its bound."""
@@ -58,14 +62,17 @@ class Lookup:
         """Join ``rows`` to this table on ``keys``, without ever gathering the rows of one key in one task.
 
         A small table is broadcast. Otherwise ``rows`` are salted by the columns ``spread_by`` (default: all), and
-        each lookup row is copied only to the salts that its key really has.
+        each lookup row is copied only to the salts that its key really has. Keys that include ``spread_by`` are
+        spread already, and need no salt.
         """
         keys = list(keys)
         if self.small:
             return rows.join(F.broadcast(self.frame), keys, how)
+        if spread_by and set(spread_by) <= set(keys):
+            return rows.join(self.frame.hint("merge"), keys, how)
         salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*(spread_by or ["*"])), F.lit(SALTS)))
-        copies = self.frame.join(salted.select(*keys, "_salt").distinct(), keys)
-        return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+        copies = self.frame.hint("merge").join(salted.select(*keys, "_salt").distinct(), keys)
+        return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright import storage
+from feedwright.task_files import locate
 
 
 def write_records(records: DataFrame, folder: str) -> int:
@@ -25,10 +24,10 @@ def write_records(records: DataFrame, folder: str) -> int:
     spark = records.sparkSession
     with storage.created_atomically(spark, folder) as draft:
         storage.make_folder(spark, draft)
-        uri = re.sub("^s3[an]:", "s3:", storage.as_uri(spark, draft))
+        uri = storage.as_uri(spark, draft)
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            filesystem, path = fs.FileSystem.from_uri(uri)
+            filesystem, path = locate(uri)
             attempt = f"{path}/_attempt-{uuid.uuid4().hex}"
             count = 0
             with filesystem.open_output_stream(attempt, compression=None) as file:

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +20,7 @@ from feedwright.scale.lookup import Lookup
 from feedwright.scale.ordered import with_preceding
 from feedwright.sources.tables import split_size
 from feedwright.sources.text_files import list_files
+from feedwright.task_files import locate
 
 READ_BYTES = 4 * 2**20
 # Byte offsets are summed over runs of 2 ** 10 consecutive blocks.
@@ -77,7 +77,7 @@ class BinaryFiles(MainframeSource):
             "feed",
             "file_id",
             "record_length",
-            "regexp_replace(path, '^s3[an]:', 's3:') AS path",
+            "path",
             f"least(size_bytes DIV record_length, {literal(first)}) * record_length AS wanted_bytes",
         )
         total_bytes = files.agg(F.sum("wanted_bytes")).first()[0] or 0
@@ -133,7 +133,7 @@ def _read_splits(splits: DataFrame) -> DataFrame:
         for split in (split for batch in batches for split in batch.to_pylist()):
             length = split["record_length"]
             step = max(READ_BYTES // length, 1) * length
-            filesystem, path = fs.FileSystem.from_uri(split["path"])
+            filesystem, path = locate(split["path"])
             with filesystem.open_input_file(path) as file:
                 for start in range(split["start"], split["stop"], step):
                     offsets = np.arange(start, min(start + step, split["stop"]), length)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import io
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -14,13 +16,15 @@ from feedwright.functions.sql import literal
 from feedwright.scale.lookup import Lookup
 from feedwright.session import session_with
 from feedwright.sources.landing import IS_RECORD, LandingZone
-from feedwright.sources.tables import split_settings, split_size
+from feedwright.sources.tables import MAX_FILES_PER_TASK, split_settings, split_size
 from feedwright.storage import as_uri, escape_glob
+from feedwright.task_files import locate
 
 # What is kept of a text scan: which split of which file each line came from.
 SCAN_COLUMNS = ("_metadata.file_path AS path", "_metadata.file_block_start AS split", "value AS line")
 
 _FOLDER_OF_PATH = "regexp_replace(path, '/[^/]*$', '')"
+_HADOOP_COMPRESSED = r"\.(deflate|lz4|snappy)$"
 _COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
 _BYTE_ORDER_MARK_SIZE = 3
 
@@ -71,7 +75,11 @@ class FolderZone(LandingZone):
         return located.join(counts, "path", "left").fillna({"line_count": 0})
 
     def first_lines(self, chosen: DataFrame, count: int = 1) -> DataFrame:
-        return self.numbered_lines(Lookup.of(chosen)).where(F.col("line_no") <= count)
+        """Read only the start of each file, unless some are compressed in a way that only Spark can undo."""
+        files = Lookup.of(self._located(chosen), need_scan=f"bool_or(path RLIKE {literal(_HADOOP_COMPRESSED)})")
+        if files.facts["need_scan"]:
+            return self.numbered_lines(files).where(f"line_no <= {count}")
+        return files.attach(_read_heads(files, count), ["path"], spread_by=["path"])
 
     def lines(self, chosen: Lookup) -> DataFrame:
         return self.numbered_lines(chosen).drop("line_no", "line_count")
@@ -150,6 +158,23 @@ def number_lines(scan: DataFrame, describe: Callable[[DataFrame], DataFrame]) ->
     )
 
 
+def _read_heads(files: Lookup, count: int) -> DataFrame:
+    """The first ``count`` lines at each ``path``, with line ends and a byte order mark treated as Spark does."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
+            filesystem, path = locate(uri)
+            with io.TextIOWrapper(filesystem.open_input_stream(path), "utf-8-sig", errors="replace") as file:
+                lines = enumerate(islice(file, count), start=1)
+                rows = [{"path": uri, "line_no": line_no, "line": line.removesuffix("\n")} for line_no, line in lines]
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows)
+
+    paths = files.distinct("path").frame.repartition(files.facts["rows"] // MAX_FILES_PER_TASK + 1)
+    heads = paths.mapInArrow(read, "path STRING, line_no BIGINT, line STRING")
+    return heads.selectExpr("path", "int(line_no) AS line_no", "line")
+
+
 def _decoded_sql(uri: str) -> str:
     return f"url_decode(replace({uri}, '+', '%2B'))"
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import random
+import zlib
 
 import pytest
 from pyspark.errors import PySparkException
@@ -78,14 +79,16 @@ def test_empty_files_are_counted_and_sized(zone):
 
 def test_folders_may_hold_compressed_files_windows_line_ends_and_subfolders(spark, tmp_path):
     (tmp_path / "control").mkdir()
-    (tmp_path / "control" / "counts.csv").write_text("SALES,2,4\n")
+    (tmp_path / "control" / "counts.csv.deflate").write_bytes(zlib.compress(b"SALES,2,4\n"))
     (tmp_path / "a.txt.gz").write_bytes(gzip.compress(b"one\ntwo"))
     (tmp_path / "nothing.txt.gz").write_bytes(gzip.compress(b""))
-    (tmp_path / "b.txt").write_bytes(b"three\r\nfour\r\n")
+    (tmp_path / "b.txt").write_bytes(b"\xef\xbb\xbfthree\r\nfour\r\n")
     zone = FolderZone.under(spark, f"{tmp_path}/")
     assert set(rows_of(zone.files, "folder")) == {(f"{tmp_path}/",), (f"{tmp_path}/control/",)}
     top = Lookup.of(zone.files).where(f"folder = '{tmp_path}/'")
-    assert rows_of(zone.numbered_lines(top), "line_no", "line") == [(1, "one"), (1, "three"), (2, "four"), (2, "two")]
+    for lines in (zone.numbered_lines(top), zone.first_lines(top.frame, 5)):
+        assert rows_of(lines, "line_no", "line") == [(1, "one"), (1, "three"), (2, "four"), (2, "two")]
+    assert rows_of(zone.first_lines(zone.files), "line") == [("SALES,2,4",), ("one",), ("three",)]
 
 
 def test_a_large_file_among_small_ones_is_split_and_stays_split_alike(spark, configure, tmp_path):

@@ -143,13 +143,14 @@ def test_written_records_are_read_back_once_each_however_files_are_split(spark,
     ]
     unfit = [(10**6, "", Decimal(0), 0), (1, "too long", Decimal(0), 0), (2, "", None, 0)]
     rows = spark.createDataFrame(parcels + unfit, "parcel_no BIGINT, label STRING, weight DECIMAL(7,2), shelf INT")
-    left_out = jobs.export_records(rows.repartition(3), layout, str(tmp_path / "out put"))
+    left_out = jobs.export_records(rows.repartition(3), layout, str(tmp_path / "café 100%"))
     assert rows_of(left_out, "parcel_no") == [(1,), (2,), (10**6,)]
-    assert sum(path.stat().st_size for path in (tmp_path / "out put").iterdir()) == 200 * 19
+    assert sum(path.stat().st_size for path in (tmp_path / "café 100%").iterdir()) == 200 * 19
 
     source = BinaryFiles.under(spark, str(tmp_path))
-    assert rows_of(mainframe.read_feed(source, "OUT PUT", layout), *rows.columns) == parcels
-    assert rows_of(mainframe.first_records(source, {"OUT PUT": layout}, 2), "record_no") == [(1,)] * 3 + [(2,)] * 3
+    assert rows_of(mainframe.read_feed(source, "CAFÉ 100%", layout), *rows.columns) == parcels
+    first_two = mainframe.first_records(source, {"CAFÉ 100%": layout}, 2)
+    assert rows_of(first_two, "record_no") == [(1,)] * 3 + [(2,)] * 3
 
 
 @pytest.fixture
