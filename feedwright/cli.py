@@ -174,5 +174,5 @@ def _collect_spool(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    """Run a ready-made report or check, without changing anything."""
+    """Run a ready-made report or check, in a sandbox."""
     return QUERIES[arguments.name](spark, arguments.data)

@@ -14,7 +14,8 @@ NAMED_DELIMITERS = {"PIPE": "|", "COMMA": ",", "TAB": "\t", "SPACE": " ", "SEMIC
 # Words that mean fixed-width; senders use both spellings.
 FIXED_WIDTH_WORDS = ("NO DELIMITER", "NO DEMILITER")
 
-_QUOTED_FIELD = r'"(?:[^"\\]++|\\.)*+"'
+# A piece is either in quotes (group 1) or plain (group 2).
+_PIECE = r'(?s)\G(?:"((?:[^"\\]++|\\.)*+)"|(.*?))'
 _XML_OPTIONS = "map('ignoreSurroundingSpaces', 'false', 'excludeAttribute', 'true')"
 _LONGEST_LINE = 2**31 - 1
 
@@ -41,14 +42,16 @@ def delimited_pieces_sql(line: str, pattern: str) -> str:
 
     A piece in double quotes may hold the separator, and a backslash escapes a quote or backslash in it. The
     separator can differ from row to row, so one scan serves every feed. Lines without a quote take a plain split.
+
+    The others are rewritten with the two characters that no line holds. First each piece becomes
+    ``<quoted text> CR <plain text> LF``, and then escapes are resolved, skipping from each CR to its LF. Mapping a
+    function over the pieces would be simpler, but would cost the whole scan its generated code.
     """
-    opening, closing = literal(rf"(?s)\G({_QUOTED_FIELD}|.*?)(?:"), literal(r"|\n\z)")
-    raw_pieces = f"regexp_extract_all(concat({line}, '\\n'), concat({opening}, {pattern}, {closing}), 1)"
-    escape = literal(r'\\(["\\])')
-    unquoted = f"regexp_replace(substr(piece, 2, length(piece) - 2), {escape}, '$1')"
-    return f"""if(contains({line}, '"'),
-        transform({raw_pieces}, piece -> if(piece LIKE '"%"', {unquoted}, piece)),
-        split({line}, {pattern}, -1))"""
+    piece = f"concat({literal(_PIECE + '(?:')}, {pattern}, {literal(r'|\n\z)')})"
+    marked = rf"regexp_replace(concat({line}, '\n'), {piece}, '$1\r$2\n')"
+    escape_or_plain_text = literal(r'\\(["\\])|\r([^\n]*+)(?:\n\z)?')
+    unquoted = rf"split(regexp_replace({marked}, {escape_or_plain_text}, '$1$2'), '\n', -1)"
+    return f"""if(contains({line}, '"'), {unquoted}, split({line}, {pattern}, -1))"""
 
 
 def fixed_pieces_sql(line: str, ranges: Sequence[tuple[int, int] | None]) -> str:
@@ -63,18 +66,22 @@ def fixed_pieces_sql(line: str, ranges: Sequence[tuple[int, int] | None]) -> str
     return f"array({', '.join(pieces)})"
 
 
-def xml_pieces_sql(line: str, names: Sequence[str], row_tag: str = "row") -> str:
-    """SQL for the trimmed text of a row element's named children; null unless the line is one well-formed row.
+def xml_rows_sql(line: str, row_tag: str = "row") -> str:
+    """SQL for the row elements on a line, each a map of its children; null if the line is not well-formed.
 
     Spark's parser stops after the first element, so the line is parsed inside an outer element, which also
     rules out document type declarations. The children are read as a map, since a struct would ignore their case.
     """
     tag, schema = re.escape(row_tag), literal(f"{identifier(row_tag)} ARRAY<MAP<STRING, STRING>>")
-    one_element = literal(rf"(?s)\A\s*<{tag}(?:\s[^>]*)?(?:/>|>.*</{tag}\s*>)\s*\z")
+    nothing_but_rows = literal(rf"(?s)\A\s*<{tag}(?:\s[^>]*)?(?:/>|>.*</{tag}\s*>)\s*\z")
     rows = f"from_xml(concat('<line>', {line}, '</line>'), {schema}, {_XML_OPTIONS}).{identifier(row_tag)}"
-    pieces = ", ".join(f"trim(parsed[0][{literal(name)}])" for name in names)
-    only_row = f"transform(array({rows}), parsed -> CASE WHEN size(parsed) = 1 THEN array({pieces}) END)[0]"
-    return f"CASE WHEN {line} RLIKE {one_element} THEN {only_row} END"
+    return f"CASE WHEN {line} RLIKE {nothing_but_rows} THEN {rows} END"
+
+
+def xml_pieces_sql(rows: str, names: Sequence[str]) -> str:
+    """SQL for the trimmed text of the named children, given ``xml_rows_sql``; null unless there is just one row."""
+    pieces = ", ".join(f"trim({rows}[0][{literal(name)}])" for name in names)
+    return f"CASE WHEN size({rows}) = 1 THEN array({pieces}) END"
 
 
 def field_sql(pieces: str, index: int | str) -> str:

@@ -171,8 +171,12 @@ class Deliveries:
 
     def pieces(self, records: DataFrame | None = None) -> DataFrame:
         """``records`` with the array ``pieces``, which is null only for XML that is not well-formed."""
-        branches = []
-        if any(reading.file_kind == fields.DELIMITED for reading in self.readings):
+        records = self.records() if records is None else records
+        kinds, branches = {reading.file_kind for reading in self.readings}, []
+        if fields.XML in kinds:
+            parsed = f"CASE WHEN file_kind = '{fields.XML}' THEN {fields.xml_rows_sql('line')} END"
+            records = records.selectExpr("*", f"{parsed} AS parsed")
+        if fields.DELIMITED in kinds:
             cut = fields.delimited_pieces_sql("line", "separator_pattern")
             branches.append((f"file_kind = '{fields.DELIMITED}'", cut))
         for tableid, _, kind in sorted(self.readings):
@@ -180,9 +184,9 @@ class Deliveries:
             if kind == fields.FIXED:
                 branches.append((f"tableid = {tableid}", fields.fixed_pieces_sql("line", [c.span for c in columns])))
             elif kind == fields.XML:
-                branches.append((f"tableid = {tableid}", fields.xml_pieces_sql("line", [c.name for c in columns])))
+                branches.append((f"tableid = {tableid}", fields.xml_pieces_sql("parsed", [c.name for c in columns])))
         pieces = computed_once(first_match(branches, "ARRAY<STRING>"))
-        return (self.records() if records is None else records).selectExpr("*", f"{pieces} AS pieces")
+        return records.selectExpr("*", f"{pieces} AS pieces")
 
     def values(self, types: Mapping[str, str], keep: Sequence[str] = (), records: DataFrame | None = None) -> DataFrame:
         """One row per record with the expressions ``keep`` and a column for each entry of ``types``.

@@ -1,8 +1,8 @@
 """Ready-made reports and checks on a data folder. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 They never change the data folder. A query that records its findings does so in a sandbox: a new work folder under
-``spark.checkpoint.dir``, with its own copy of the ledgers. To keep what is recorded, call the same job from
-``feedwright.plans`` with a ``Site`` of your own.
+``spark.checkpoint.dir``, with its own copy of the ledgers and its own database names. To keep what is recorded,
+call the same job from ``feedwright.plans`` with a ``Site`` of your own.
 
 ``sql/`` states most of the queries a second time, in plain DuckDB SQL. The tests hold the two against each other.
 """

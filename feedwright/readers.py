@@ -48,8 +48,9 @@ def read_xml_lines(
     spark: SparkSession, path: str, children: Sequence[str], row_tag: str = "row", **line_counts: int
 ) -> DataFrame:
     """XML files with one ``row_tag`` element per line. A line that is not well-formed gives a row of nulls."""
-    pieces = fields.xml_pieces_sql("line", children, row_tag)
-    return _as_columns(read_records(spark, path, **line_counts), pieces, children)
+    parsed = f"{fields.xml_rows_sql('line', row_tag)} AS parsed"
+    records = read_records(spark, path, **line_counts).selectExpr("*", parsed)
+    return _as_columns(records, fields.xml_pieces_sql("parsed", children), children)
 
 
 def read_mainframe(spark: SparkSession, path: str, copybook: str, as_text: bool = False) -> DataFrame:

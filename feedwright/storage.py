@@ -7,10 +7,11 @@ import posixpath
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -68,6 +69,16 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or ())
 
 
+def move_into(spark: SparkSession, paths: Iterable[str], folder: str) -> None:
+    """Move files, under their own names, into a folder on the same file system."""
+    filesystem, location = _locate(spark, folder)
+    filesystem.mkdirs(location)
+    hadoop_path = _path_class(spark)
+    for path in paths:
+        if not filesystem.rename(hadoop_path(path), hadoop_path(f"{folder}/{posixpath.basename(path)}")):
+            raise OSError(f"Could not move {path} into {folder}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as a copybook."""
     filesystem, location = _locate(spark, path)
@@ -117,6 +128,10 @@ def _temporary_folder() -> str:
     return folder.name
 
 
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+def _path_class(spark: SparkSession) -> JavaClass:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = _path_class(spark)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

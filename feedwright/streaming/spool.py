@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedwright import storage
@@ -20,8 +22,9 @@ SMALL_ROLLS = Roll(max_bytes=512 * 2**10)
 class SpoolCollector:
     """Copies every line of every file in ``spool`` to ``output`` exactly once, unchanged.
 
-    Each batch appears as one subfolder of ``output``, whole or not at all. The ``checkpoint`` marks the files that
-    have been consumed. If ``archive`` is given, Spark also moves them there, as soon as the next batch begins.
+    Each batch appears as one subfolder of ``output``, whole or not at all. The ``checkpoint`` remembers the names
+    of consumed files, so a name must not be used twice. If ``archive`` is given, each file that had lines is moved
+    there once they are safely written.
     """
 
     spark: SparkSession
@@ -35,9 +38,8 @@ class SpoolCollector:
     def start(self, every: str | None = None) -> StreamingQuery:
         storage.make_folder(self.spark, self.spool)
         reader = self.spark.readStream.options(maxFilesPerTrigger=self.max_files, maxFileAge=ANY_FILE_AGE)
-        if self.archive:
-            reader = reader.options(cleanSource="archive", sourceArchiveDir=self.archive)
-        lines = reader.text(storage.escape_glob(self.spool), lineSep="\n").toDF("line")
+        text = reader.text(storage.escape_glob(self.spool), lineSep="\n")
+        lines = text.selectExpr("value AS line", *(["_metadata.file_path AS path"] if self.archive else []))
         return start_batches(lines, self.checkpoint, self._write, every, max(self.roll.max_bytes, SPLIT_BYTES))
 
     def collected(self) -> DataFrame:
@@ -47,6 +49,15 @@ class SpoolCollector:
         return files.selectExpr("substring_index(_metadata.file_path, '/', -3) AS out_file", "value AS line")
 
     def _write(self, lines: DataFrame, batch: str) -> None:
+        """Write a batch and archive its files. A replayed batch is only read, to find the files still to move."""
         folder = f"{self.output}/batch={batch}"
-        if not storage.exists(self.spark, folder):
+        written_before = storage.exists(self.spark, folder)
+        consumed = Observation()
+        if self.archive:
+            lines = lines.observe(consumed, F.expr("collect_set(path) AS paths"))
+        if written_before:
+            lines.write.format("noop").mode("append").save()
+        else:
             write_rolled(lines, folder, self.roll)
+        if self.archive:
+            storage.move_into(self.spark, map(unquote, consumed.get["paths"]), f"{self.archive}/batch={batch}")

@@ -72,7 +72,7 @@ def test_xml_children_are_found_by_name_in_well_formed_rows(spark):
         "<other><A>1</A></other>",
         '<!DOCTYPE row [<!ENTITY e "x">]><row><A>&e;</A></row>',
     ]
-    pieces = evaluate(spark, fields.xml_pieces_sql("line", ["A", "B"]), [*good, *malformed])
+    pieces = evaluate(spark, fields.xml_pieces_sql(fields.xml_rows_sql("line"), ["A", "B"]), [*good, *malformed])
     assert pieces == [*good.values(), *[None] * len(malformed)]
 
 

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from feedwright import Site
+from feedwright import Site, storage
 from feedwright.plans.loader import Loader
 from feedwright.queries import duckdb_sql
 from feedwright.sinks.ledger import AppendOnlyTable
@@ -45,16 +45,17 @@ def collector_in(spark, folder: Path, **settings) -> spool.SpoolCollector:
     return spool.SpoolCollector(spark, *(str(folder / name) for name in ("spool", "out", "progress")), **settings)
 
 
-def test_spooled_lines_are_collected_exactly_once(spark, tmp_path, stopped_after):
+@pytest.mark.parametrize("last_step", [(spool, "write_rolled"), (storage, "move_into")], ids=["written", "archived"])
+def test_spooled_lines_are_collected_exactly_once(spark, tmp_path, stopped_after, last_step):
     collector = collector_in(spark, tmp_path, archive=str(tmp_path / "archive"), max_files=2)
     files = [["a", "", " a ", "a"], ["é😀", "carriage\rreturn"], [], ["a", "x" * 100_000], ["late"]]
     for number, lines in enumerate(files):
         (tmp_path / "spool" / f"{number}.txt").write_bytes("".join(f"{line}\n" for line in lines).encode())
         if number == 2:
-            stopped_after(spool, "write_rolled", collector.start)
+            stopped_after(*last_step, collector.start)
     collector.start().awaitTermination()
     assert Counter(line for (line,) in rows_of(collector.collected(), "line")) == Counter(sum(files, []))
-    assert list((tmp_path / "archive").rglob("*.txt"))
+    assert {path.stem for path in (tmp_path / "archive").rglob("*.txt")} == {"0", "1", "3", "4"}
 
     written = set((tmp_path / "out").rglob("*"))
     collector.start().awaitTermination()
