@@ -128,7 +128,10 @@ def _load_all(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _load_table(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Load the current deliveries of one curated table."""
-    return loading.refresh_table(_site(spark, arguments), arguments.table)
+    site = _site(spark, arguments)
+    if not site.definitions.specs_named([arguments.table]):
+        raise SystemExit(f"No curated table {arguments.table} is defined and registered.")
+    return loading.refresh_table(site, arguments.table)
 
 
 def _load_mainframe(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
