@@ -11,6 +11,7 @@ from datetime import datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from feedwright.bank import loads as bank_loads
 from feedwright.operators.status import OffPeakWindow
 from feedwright.plans import loading, mainframe, queue, reporting, staging, validating
 from feedwright.queries import banking, columns, files, ledgers, operations, requests
@@ -33,15 +34,22 @@ SITE_JOBS = {
     "run-queue": queue.run_queue,
     "resume-stalled": queue.resume_stalled,
     "acknowledge": queue.acknowledge_requests,
+    "reject-invalid": queue.reject_invalid_requests,
     "validate": validating.validate_deliveries,
     "quarantine": validating.quarantine_bad_records,
     "check-source-headers": validating.check_source_headers,
     "check-locations": validating.check_locations,
     "record-control-counts": validating.record_control_counts,
+    "reconcile": validating.reconcile_metrics,
+    "record-verdicts": validating.record_final_verdicts,
     "close-validations": validating.close_validations,
     "record-load-statistics": reporting.record_load_statistics,
     "write-job-log": reporting.write_job_log,
     "estimate-distinct-values": reporting.estimate_distinct_values,
+    "load-deposits": bank_loads.load_and_reconcile_deposits,
+    "load-cards": bank_loads.load_card_tables,
+    "load-account-master": bank_loads.load_account_master,
+    "follow-card-files": bank_loads.follow_card_files,
 }
 MONITORS = {table.name: table for table in monitors.LiveTable.__subclasses__()}
 
@@ -62,6 +70,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job; each is described by the first line of its docstring."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="the Spark master; leave it out under spark-submit")
     common.add_argument("--save", metavar="FOLDER", help="write the result to this new folder as Parquet")
@@ -90,6 +99,9 @@ def build_parser() -> argparse.ArgumentParser:
         add(name, lambda spark, arguments, job=job: job(_site(spark, arguments)), site, about=job)
     add("load-all", _load_all, site)
     add("load-table", _load_table, site).add_argument("table", type=str.upper)
+    replay = add("replay", _replay, site)
+    replay.add_argument("table", type=str.upper)
+    replay.add_argument("--incremental", action="store_true", help="each load replaces one partition, not the table")
     add("load-mainframe", _load_mainframe, site).add_argument("feed", type=str.upper)
     add("convert-fixed-width", _convert_fixed_width, site).add_argument("output")
     convert = add("convert-mainframe", _convert_mainframe, common)
@@ -104,6 +116,7 @@ def build_parser() -> argparse.ArgumentParser:
         collect.add_argument(name)
     collect.add_argument("--archive", help="move consumed files to this folder")
     collect.add_argument("--small-rolls", action="store_true", help="roll at 512 KiB instead of 256 MiB")
+    add("sql", _sql, site).add_argument("statement")
     add("query", _query, data).add_argument("name", choices=sorted(QUERIES), metavar="name", help=", ".join(QUERIES))
     return parser
 
@@ -113,6 +126,13 @@ def _site(spark: SparkSession, arguments: argparse.Namespace) -> Site:
     return Site(spark, arguments.data, arguments.work, clock, off_peak=OffPeakWindow(*arguments.off_peak))
 
 
+def _site_with_table(spark: SparkSession, arguments: argparse.Namespace) -> Site:
+    site = _site(spark, arguments)
+    if not site.definitions.specs_named([arguments.table]):
+        raise SystemExit(f"No curated table {arguments.table} is defined and registered.")
+    return site
+
+
 def _await(queries: Iterable[StreamingQuery]) -> None:
     """Wait for all queries to end, and raise as soon as any of them fails."""
     running = list(queries)
@@ -128,10 +148,12 @@ def _load_all(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _load_table(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Load the current deliveries of one curated table."""
-    site = _site(spark, arguments)
-    if not site.definitions.specs_named([arguments.table]):
-        raise SystemExit(f"No curated table {arguments.table} is defined and registered.")
-    return loading.refresh_table(site, arguments.table)
+    return loading.refresh_table(_site_with_table(spark, arguments), arguments.table)
+
+
+def _replay(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Load all deliveries of one curated table, past ones too, one after another."""
+    return loading.replay_deliveries(_site_with_table(spark, arguments), arguments.table, arguments.incremental)
 
 
 def _load_mainframe(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -159,7 +181,7 @@ def _serve(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _follow_files(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Append the files of a table's current deliveries to a typed table as they land."""
-    _await(FileFollower(_site(spark, arguments), arguments.table).start(arguments.every))
+    _await(FileFollower(_site_with_table(spark, arguments), arguments.table).start(arguments.every))
 
 
 def _monitor(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -176,6 +198,11 @@ def _collect_spool(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _await([spool.SpoolCollector(spark, *folders, roll, arguments.archive).start(arguments.every)])
 
 
+def _sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Run SQL over staged text files, mainframe files and curated tables."""
+    return staging.run_sql(_site(spark, arguments), arguments.statement)
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run a ready-made report or check, in a sandbox."""
     return QUERIES[arguments.name](spark, arguments.data)

@@ -17,6 +17,8 @@ _AS_CP037 = literal(bytes(range(1, 256)).decode("cp037"))
 
 
 class Encoding(Enum):
+    """The ways in which a mainframe stores a field."""
+
     TEXT = "text"
     ZONED = "zoned"
     PACKED = "packed"

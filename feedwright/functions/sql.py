@@ -7,6 +7,7 @@ from collections.abc import Iterable
 
 
 def identifier(name: str) -> str:
+    """A name in backquotes, so that it may be a keyword or hold any character."""
     return "`" + name.replace("`", "``") + "`"
 
 

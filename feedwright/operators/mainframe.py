@@ -16,6 +16,7 @@ from feedwright.sources.mainframe import MainframeSource
 
 
 def record_lengths(layouts: Mapping[str, Layout]) -> dict[str, int]:
+    """Each feed's record length, which is all that a source has to know of its layout."""
     return {feed: layout.record_length for feed, layout in layouts.items()}
 
 

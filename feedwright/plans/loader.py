@@ -219,7 +219,7 @@ class Loader:
             partitions.pop(load.partition, None)
             partitions.update(self._staged[_content(load)])
         version = table.publish(self._schemas[name] if recreate else before.schema, partitions, before)
-        self.warehouse.register(*name, table, version, recreate)
+        self.warehouse.register(*name, version, recreate)
 
 
 def _with_target_column(schema: StructType) -> StructType:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,10 +11,12 @@ from feedwright.functions.fields import FIXED, field_sql, quoted_sql
 from feedwright.functions.sql import first_match, identifier, literal
 from feedwright.operators.deliveries import DELIVERY, Deliveries
 from feedwright.plans.loading import delivery_keys
+from feedwright.plans.mainframe import register_text_table
 from feedwright.scale.concurrent import side_by_side
 from feedwright.sinks.text import write_lines
 from feedwright.sinks.warehouse import plain_name
 from feedwright.site import Site
+from feedwright.sources.copybook import Layout
 from feedwright.sources.definitions import TableSpec
 from feedwright.sources.tables import no_rows, union_all
 
@@ -37,6 +40,22 @@ def stage_tables(site: Site, *file_kinds: str) -> dict[int, str]:
     return {spec.tableid: name for spec, name in zip(specs, names)}
 
 
+def run_sql(site: Site, statement: str) -> DataFrame:
+    """Run SQL that may name staging views, mainframe feeds and curated tables. Only those it names are set up."""
+    words = {word.removeprefix(site.database_prefix) for word in re.findall(r"\w+", statement.lower())}
+    current = site.deliveries.current()
+    for spec in current.specs.values():
+        if staging_name(spec) in words:
+            _stage(site, current, spec)
+    for feed, copybook in site.copybooks.items():
+        if plain_name(feed) in words:
+            register_text_table(site, feed, Layout.from_copybook(copybook))
+    for table in site.warehouse.stored_tables():
+        if words.issuperset(table):
+            site.warehouse.read(*table)
+    return site.spark.sql(statement)
+
+
 def staged_fields(site: Site, views: dict[int, str]) -> DataFrame:
     """The rows of several staging views together: ``tableid``, ``file_id`` and the array of their ``fields``."""
 

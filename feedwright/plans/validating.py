@@ -52,7 +52,7 @@ def quarantine_bad_records(site: Site) -> DataFrame:
     bad = validation.bad_records(site.deliveries).selectExpr("*", folder_hash)
     table = site.warehouse.table(AUDIT_DATABASE, QUARANTINE_TABLE, QUARANTINE_PARTITIONS)
     version = table.replace_partitions(bad.hint("rebalance", *QUARANTINE_PARTITIONS), emptied=partitions)
-    site.warehouse.register(AUDIT_DATABASE, QUARANTINE_TABLE, table, version, recreate=True)
+    site.warehouse.register(AUDIT_DATABASE, QUARANTINE_TABLE, version, recreate=True)
     return table.read(partitions).select("tableid", "file_id", "line_no", "reason", "misfit_columns", "line")
 
 

@@ -20,4 +20,5 @@ REPORTING_CLOCK = datetime(2025, 1, 1, 12)
 
 
 def sandbox(spark: SparkSession, data_dir: str, clock: datetime = REPORTING_CLOCK) -> Site:
+    """The site that one query runs on."""
     return Site.sandbox(spark, data_dir, clock=clock)

@@ -13,6 +13,7 @@ _SHARED_TERMS = ("definitions", "records", "feeds", "ledgers", "mainframe")
 
 
 def statement_names() -> list[str]:
+    """The queries that have a statement."""
     return sorted(path.stem for path in SQL_FOLDER.glob("*.sql"))
 
 
@@ -22,6 +23,7 @@ def statement(name: str, folder: Path = SQL_FOLDER) -> str:
 
 
 def with_shared_terms(query: str) -> str:
+    """``query`` with the common table expressions of ``sql/shared`` in scope."""
     code_page = f"code_page AS (SELECT {[ord(character) for character in bytes(range(256)).decode('cp037')]} AS points)"
     terms = [(SQL_FOLDER / "shared" / f"{name}.sql").read_text(encoding="utf-8").strip() for name in _SHARED_TERMS]
     return "WITH " + ",\n".join([code_page, *terms]) + f"\nSELECT * FROM (\n{query.strip()}\n)"

@@ -20,7 +20,7 @@ SALTS = 4096
 
 @dataclass(frozen=True)
 class Lookup:
-    """A checkpointed table of narrow rows, with what was learned about it while it was written.
+    """A checkpointed table of narrow rows, with ``facts`` about the whole of it as it was written.
 
     Adaptive execution would also find out that a table is small, but only after it has shuffled the other
     side of the join. When that side is every line of every file, knowing beforehand saves the largest shuffle.

@@ -26,15 +26,23 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def partition_key(*values: object) -> PartitionKey:
+    """The partition of rows with these values. Spark stores empty text in the same folder as null."""
     return tuple(None if value in (None, "") else str(value) for value in values)
 
 
+def parse_partition(name: str) -> PartitionKey:
+    """The partition that Spark calls ``<column>=<value>/...``."""
+    values = (part.split("=", 1)[1] for part in name.split("/"))
+    return tuple(None if value == _NULL_FOLDER else unquote(value) for value in values)
+
+
 @dataclass(frozen=True)
 class Version:
     """A state of a table: its schema, partition columns included, and the folder of each partition."""
 
     number: int
     schema: StructType
+    partition_by: tuple[str, ...]
     partitions: Mapping[PartitionKey, str]
 
 
@@ -52,22 +60,22 @@ class PartitionedTable:
         if not versions:
             return None
         saved = json.loads(storage.read_text(self.spark, versions[-1]))
-        partitions = {self.key_of(path): f"{self.folder}/{path}" for path in saved["partitions"]}
-        return Version(saved["number"], StructType.fromJson(saved["schema"]), partitions)
+        partitions = self._by_key(saved["partitions"])
+        return Version(saved["number"], StructType.fromJson(saved["schema"]), tuple(saved["partition_by"]), partitions)
 
     def stage(self, rows: DataFrame) -> dict[PartitionKey, str]:
         """Write ``rows`` to a new folder, unseen by readers, and return the folder of each partition written."""
         load = f"{self.folder}/_load={storage.unique_name()}"
         rows.write.partitionBy(*self.partition_by).parquet(load)
-        written = storage.find(self.spark, load, "/".join(f"{column}=*" for column in self.partition_by))
-        return {self.key_of(path): f"{self.folder}/{self._relative(path)}" for path in written}
+        return self._by_key(map(self._relative, self._partition_folders(load)))
 
     def publish(self, schema: StructType, partitions: Mapping[PartitionKey, str], after: Version | None) -> Version:
         """Make exactly these partitions the table's content, as the version that follows ``after``."""
-        version = Version(after.number + 1 if after else 1, schema, partitions)
+        version = Version(after.number + 1 if after else 1, schema, self.partition_by, partitions)
         saved = {
             "number": version.number,
             "schema": schema.jsonValue(),
+            "partition_by": self.partition_by,
             "partitions": sorted(self._relative(path) for path in partitions.values()),
         }
         storage.write_text(self.spark, f"{self.folder}/_versions/{version.number:012}.json", json.dumps(saved))
@@ -97,23 +105,24 @@ class PartitionedTable:
         return reader.parquet(*(storage.escape_glob(version.partitions[key]) for key in keys)).drop("_load")
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced partitions and of unfinished loads, for a retention job to remove when it sees fit."""
+        """Folders of replaced partitions and unfinished loads. They are safe to remove while no job is running."""
         version = self.current()
         used = {self._relative(path) for path in version.partitions.values()} if version else set()
         used_loads = {path.split("/")[0] for path in used}
         unused = []
         for load in storage.find(self.spark, self.folder, "_load=*"):
-            if posixpath.basename(load) not in used_loads:
+            if posixpath.basename(load) in used_loads:
+                unused += [path for path in self._partition_folders(load) if self._relative(path) not in used]
+            else:
                 unused.append(load)
-                continue
-            partitions = storage.find(self.spark, load, "/".join(f"{column}=*" for column in self.partition_by))
-            unused += [path for path in partitions if self._relative(path) not in used]
         return unused
 
-    def key_of(self, path: str) -> PartitionKey:
-        """The partition that a path ending in ``column=value`` folders belongs to."""
-        values = (part.split("=", 1)[1] for part in path.split("/")[-len(self.partition_by) :])
-        return tuple(None if value == _NULL_FOLDER else unquote(value) for value in values)
+    def _partition_folders(self, load: str) -> list[str]:
+        return storage.find(self.spark, load, "/".join(f"{column}=*" for column in self.partition_by))
+
+    def _relative(self, partition_folder: str) -> str:
+        """``_load=<name>/<column>=<value>/...``, which stays valid if the whole table is moved."""
+        return "/".join(partition_folder.split("/")[-1 - len(self.partition_by) :])
 
-    def _relative(self, path: str) -> str:
-        return "/".join(path.split("/")[-1 - len(self.partition_by) :])
+    def _by_key(self, relative_folders: Iterable[str]) -> dict[PartitionKey, str]:
+        return {parse_partition(path.split("/", 1)[1]): f"{self.folder}/{path}" for path in relative_folders}

@@ -7,9 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedwright import storage
 from feedwright.functions.sql import identifier, literal
 from feedwright.schemas import PARTITION_COLUMNS
-from feedwright.sinks.partitioned import PartitionedTable, PartitionKey, Version
+from feedwright.sinks.partitioned import PartitionedTable, PartitionKey, Version, parse_partition
 
 
 @dataclass(frozen=True)
@@ -25,44 +26,51 @@ class Warehouse:
     prefix: str = ""
 
     def table(self, database: str, name: str, partition_by: tuple[str, ...] = PARTITION_COLUMNS) -> PartitionedTable:
+        """The stored table of that name, whether or not it exists yet."""
         return PartitionedTable(self.spark, f"{self.folder}/{plain_name(database)}/{plain_name(name)}", partition_by)
 
+    def stored_tables(self) -> list[tuple[str, str]]:
+        """The database and name of every table in the warehouse folder."""
+        return [tuple(path.split("/")[-3:-1]) for path in storage.find(self.spark, self.folder, "*/*/_versions")]
+
     def catalog_name(self, database: str, name: str) -> str:
+        """What the table is called in SQL."""
         return f"{self._database(database)}.{identifier(plain_name(name))}"
 
-    def read(self, database: str, name: str, partition_by: tuple[str, ...] = PARTITION_COLUMNS) -> DataFrame:
+    def read(self, database: str, name: str) -> DataFrame:
         """A table through the catalog, in which it is entered first if this session does not know it yet."""
         entry = self.catalog_name(database, name)
-        if not self.spark.catalog.tableExists(entry):
-            table = self.table(database, name, partition_by)
-            if version := table.current():
-                self.register(database, name, table, version, recreate=True)
+        if not self.spark.catalog.tableExists(entry) and (version := self.table(database, name).current()):
+            self.register(database, name, version, recreate=True)
         return self.spark.table(entry)
 
     def save(self, database: str, name: str, rows: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
         """Make ``rows`` the whole content of a table, and return them as stored."""
-        table = self.table(database, name, partition_by)
-        self.register(database, name, table, table.replace_all(rows), recreate=True)
-        return self.read(database, name, partition_by).select(*map(identifier, rows.columns))
+        self.register(database, name, self.table(database, name, partition_by).replace_all(rows), recreate=True)
+        return self.read(database, name).select(*map(identifier, rows.columns))
 
     def create_database(self, database: str) -> None:
+        """Create a database unless it exists."""
         location = literal(f"{self.folder}/{plain_name(database)}")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database(database)} LOCATION {location}")
 
-    def register(self, database: str, name: str, table: PartitionedTable, version: Version, recreate: bool) -> None:
+    def register(self, database: str, name: str, version: Version, recreate: bool) -> None:
         """Bring the table's catalog entry in line with ``version``, defining it anew if ``recreate`` is set."""
         entry = self.catalog_name(database, name)
         self.create_database(database)
-        if recreate:
-            self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
-        if recreate or not self.spark.catalog.tableExists(entry):
-            self._define(entry, table, version)
-            listed: set[PartitionKey] = set()
+        exists = self.spark.catalog.tableExists(entry)
+        if exists and self.spark.catalog.getTable(entry).tableType != "EXTERNAL":
+            raise PermissionError(f"{entry} is managed by the catalog, so changing it could delete its data.")
+        if exists and not recreate:
+            listed = {parse_partition(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {entry}").collect()}
         else:
-            listed = {table.key_of(row.partition) for row in self.spark.sql(f"SHOW PARTITIONS {entry}").collect()}
+            if exists:
+                self.spark.sql(f"DROP TABLE {entry}")
+            self._define(entry, self.table(database, name).folder, version)
+            listed = set()
 
         def partition(key: PartitionKey) -> str:
-            values = (f"{column} = {literal(value)}" for column, value in zip(table.partition_by, key))
+            values = (f"{column} = {literal(value)}" for column, value in zip(version.partition_by, key))
             return f"PARTITION ({', '.join(values)})"
 
         for key in listed & version.partitions.keys():
@@ -73,14 +81,14 @@ class Warehouse:
         if dropped := listed - version.partitions.keys():
             self.spark.sql(f"ALTER TABLE {entry} DROP {', '.join(partition(key) for key in dropped)}")
 
-    def _define(self, entry: str, table: PartitionedTable, version: Version) -> None:
+    def _define(self, entry: str, folder: str, version: Version) -> None:
         columns = []
         for field in version.schema:
             comment = f" COMMENT {literal(field.metadata['comment'])}" if "comment" in field.metadata else ""
             columns.append(f"{identifier(field.name)} {field.dataType.simpleString()}{comment}")
         self.spark.sql(
             f"CREATE TABLE {entry} ({', '.join(columns)}) USING parquet "
-            f"PARTITIONED BY ({', '.join(table.partition_by)}) LOCATION {literal(table.folder)}"
+            f"PARTITIONED BY ({', '.join(version.partition_by)}) LOCATION {literal(folder)}"
         )
 
     def _database(self, database: str) -> str:

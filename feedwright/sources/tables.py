@@ -19,10 +19,12 @@ MAX_FILES_PER_TASK = 64
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a control table lies. It may be one Parquet file or a folder of them."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A control table. Its schema is declared, so no job is needed to infer it."""
     return spark.read.schema(schemas.TABLES[name]).parquet(escape_glob(table_path(data_dir, name)))
 
 

@@ -54,11 +54,13 @@ def escape_glob(path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     filesystem, location = _locate(spark, path)
     return filesystem.exists(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
     filesystem, location = _locate(spark, path)
     filesystem.mkdirs(location)
 

@@ -24,6 +24,11 @@ def test_the_queue_and_a_query_run_on_real_folders(shop, configure, tmp_path, ca
     assert "Completed" in capsys.readouterr().out
     assert rows_of(site.warehouse.read("cur", "nightly_sales"), "id") == [(1,), (2,)]
 
+    statement = "SELECT concat(s.id, '=', c.name) FROM stg_nightly_sales_1 s JOIN cur.nightly_sales c USING (name)"
+    shop.spark.sql("DROP TABLE cur.nightly_sales")
+    cli.main(["sql", statement, *places, "--work", str(shop.work)])
+    assert "2=b" in capsys.readouterr().out
+
     cli.main(["query", "check_trailer_counts", *places, "--save", str(tmp_path / "report")])
     assert rows_of(shop.spark.read.parquet(str(tmp_path / "report")), "claimed", "status") == [(2, "Success")]
 

@@ -94,6 +94,9 @@ def test_a_new_column_needs_a_full_refresh(shop):
         loading.load_all(shop.site())
     assert shop.stored("sales") == [(1, 2024, "SHOP")]
 
+    site = shop.site()
+    assert rows_of(loading.attempt_load(site, 1, site.definitions, True)) == [("SALES", "Failed", ["ID"], 1, 1)]
+
     shop.define(1, "SALES", load_type="truncate-load")
     loading.load_all(shop.site())
     assert shop.stored("sales") == [(1, "a", 2024, "SHOP")]
@@ -114,6 +117,17 @@ def test_a_full_refresh_with_missing_input_or_definitions_keeps_the_old_table(sh
     assert rows_of(loading.refresh_table(shop.site(), "SALES"), "id") == [(1,)]
 
 
+def test_a_managed_table_of_the_same_name_is_never_dropped(shop):
+    shop.define(1, "SALES", load_type="full")
+    shop.deliver("day1", "1|a")
+    shop.request(1, "SALES", "day1")
+    shop.spark.sql(f"CREATE DATABASE {shop.prefix}cur")
+    shop.spark.range(1).write.saveAsTable(f"{shop.prefix}cur.sales")
+    with pytest.raises(PermissionError):
+        loading.load_all(shop.site())
+    assert shop.stored("sales") == [(0,)]
+
+
 def test_raw_tables_line_up_by_column_name(shop):
     shop.define(1, "SALES", "ID INT, NAME STRING, NAME STRING, DATA_YEAR INT", raw="TILL")
     shop.define(2, "SALES", "NAME STRING, ID BIGINT", raw="WEB", table_delimiter=None, header_count=2, footer_count=0)
