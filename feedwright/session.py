@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from feedwright.storage import unique_name
 
 # These suit Spark to jobs with many tables and many columns.
 RECOMMENDED_SETTINGS = {
@@ -15,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The JVM's own case mappings do for names, and ICU's take many seconds to load.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # A long-running stream would otherwise keep the checkpoints of all its batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -25,12 +29,23 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
-    """A private copy of a session, with all its settings and then these."""
-    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+def opened_with(
+    spark: SparkSession, settings: Mapping[str, object], open_files: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """The scan that ``open_files`` makes, split into tasks by ``settings`` whatever the session's are or become.
+
+    Spark splits files by the settings of the session that opened them. So they are opened in a private copy of
+    the session, and the scan is handed back through a view.
+    """
+    private = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     for key, value in settings.items():
-        copy.conf.set(key, str(value))
-    return copy
+        private.conf.set(key, str(value))
+    view = f"scan_{unique_name()}"
+    open_files(private).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").select("*")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def set_unless_given(spark: SparkSession, key: str, value: object) -> None:

@@ -29,6 +29,7 @@ class AppendOnlyTable:
     history: str | None = None
 
     def read(self) -> DataFrame:
+        """All rows as they are now. Later appends do not affect the result."""
         storage.make_folder(self.spark, self.folder)
         return self._read(self.folder, *([self.history] if self.history else []))
 
@@ -44,25 +45,23 @@ class AppendOnlyTable:
         return rows.union(stream_parquet(self.spark, self.history, self.schema, max_files)) if self.history else rows
 
     def has_batch(self, name: str = "*") -> bool:
+        """Whether a batch of that name, or by default any batch, has been appended."""
         return bool(storage.find(self.spark, self.folder, f"batch={name}"))
 
-    def batch(self, name: str) -> DataFrame:
-        return self._read(f"{self.folder}/batch={name}")
-
     def append(self, rows: DataFrame, name: str | None = None) -> DataFrame:
-        """Add ``rows``, all or none, and return them as stored.
+        """Add the table's columns of ``rows``, all rows or none, and return them as stored.
 
         If a batch called ``name`` exists, nothing is written and that batch is returned, so a replay is harmless.
         """
         if name is None or not self.has_batch(name):
             name = name or storage.unique_name()
             with storage.created_atomically(self.spark, f"{self.folder}/batch={name}") as draft:
-                rows.selectExpr(*self._casts()).write.parquet(draft)
-        return self.batch(name)
+                self._conformed(rows).write.parquet(draft)
+        return self._read(f"{self.folder}/batch={name}")
 
-    def _casts(self) -> list[str]:
+    def _conformed(self, rows: DataFrame) -> DataFrame:
         types = {identifier(column.name): column.dataType.simpleString() for column in StructType.fromDDL(self.schema)}
-        return [f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in types.items()]
+        return rows.selectExpr(*(f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in types.items()))
 
     def _read(self, *paths: str) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
@@ -77,7 +76,7 @@ class Ledger(AppendOnlyTable):
 
     def record(self, rows: DataFrame, clock: datetime, name: str | None = None) -> DataFrame:
         """Stamp ``rows`` with the job's clock and append them, except those that a run at that clock already wrote."""
-        stamped = rows.withColumn(self.time_column, wall_time(clock))
+        stamped = self._conformed(rows.withColumn(self.time_column, wall_time(clock)))
         if name is None and self.has_batch():
             written = self.appended().where(F.col(self.time_column) == wall_time(clock))
             same = " AND ".join(f"new.{identifier(column)} <=> old.{identifier(column)}" for column in written.columns)

@@ -15,7 +15,6 @@ ANY_FILE_AGE = "36500d"
 
 SPLIT_BYTES_SETTING = "spark.feedwright.maxSplitBytes"
 MIN_SPLIT_BYTES, MAX_SPLIT_BYTES = 2**20, 128 * 2**20
-MAX_FILES_PER_TASK = 64
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -34,15 +33,6 @@ def split_size(spark: SparkSession, total_bytes: int) -> int:
     return min(largest, max(MIN_SPLIT_BYTES, total_bytes // (2 * spark.sparkContext.defaultParallelism)))
 
 
-def split_settings(split_bytes: int, least_tasks: int = 1) -> dict[str, int]:
-    """The settings under which file scans give tasks of up to ``split_bytes``, whatever executors there are."""
-    return {
-        "spark.sql.files.maxPartitionBytes": split_bytes,
-        "spark.sql.files.openCostInBytes": split_bytes // MAX_FILES_PER_TASK,
-        "spark.sql.files.minPartitionNum": least_tasks,
-    }
-
-
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table, which the optimiser removes from any plan."""
     return spark.createDataFrame([], schema).limit(0)

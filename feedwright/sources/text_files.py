@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 
 from feedwright.functions.sql import literal
 from feedwright.scale.lookup import Lookup
-from feedwright.session import session_with
+from feedwright.session import opened_with
 from feedwright.sources.landing import IS_RECORD, LandingZone
-from feedwright.sources.tables import MAX_FILES_PER_TASK, split_settings, split_size
+from feedwright.sources.tables import ANY_FILE_AGE, no_rows, split_size
 from feedwright.storage import as_uri, escape_glob
 from feedwright.task_files import locate
 
-# What is kept of a text scan: which split of which file each line came from.
-SCAN_COLUMNS = ("_metadata.file_path AS path", "_metadata.file_block_start AS split", "value AS line")
-
+_SCAN_COLUMNS = ("_metadata.file_path AS path", "_metadata.file_block_start AS split", "value AS line")
+_MAX_FILES_PER_TASK = 64
+_STREAM_OPEN_COST = 64 * 2**10
 _FOLDER_OF_PATH = "regexp_replace(path, '/[^/]*$', '')"
 _HADOOP_COMPRESSED = r"\.(deflate|lz4|snappy)$"
 _COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
@@ -108,20 +108,35 @@ class FolderZone(LandingZone):
 
 
 def scan_text(files: DataFrame) -> DataFrame:
-    """The lines, as ``SCAN_COLUMNS``, of ``files`` and of any others that lie beside them.
+    """Each ``line`` of ``files``, and of any others that lie beside them, with its ``path`` and ``split``.
 
-    Spark splits files by the settings of the session that opened them, so the scan gets a session of its own. By
-    default, splits would follow the number of live executors and could differ between two passes, and a crowd of
-    small files would make them so large that one task gets all of a big file.
+    Splits are sized here. By default they would follow the number of live executors, and so could differ between
+    two passes, and a crowd of small files would make them so large that one task gets all of a big file.
     """
     spark, places = files.sparkSession, _places(files)
-    nothing = spark.sql("SELECT '' AS path, 0L AS split, '' AS line LIMIT 0")
     if not places:
-        return nothing
-    splitting = split_settings(split_size(spark, sum(places.values())))
-    text = session_with(spark, splitting).read.text([escape_glob(place) for place in places])
-    # A union belongs to the session of its first part, which hands the scan back to the caller's.
-    return nothing.union(text.selectExpr(*SCAN_COLUMNS))
+        return no_rows(spark, "path STRING, split BIGINT, line STRING")
+    split_bytes = split_size(spark, sum(places.values()))
+    splitting = {
+        "spark.sql.files.maxPartitionBytes": split_bytes,
+        "spark.sql.files.openCostInBytes": split_bytes // _MAX_FILES_PER_TASK,
+        "spark.sql.files.minPartitionNum": 1,
+    }
+    paths = [escape_glob(place) for place in places]
+    return opened_with(spark, splitting, lambda session: session.read.text(paths).selectExpr(*_SCAN_COLUMNS))
+
+
+def stream_text(spark: SparkSession, folder: str, max_files: int, line_end: str | None = None) -> DataFrame:
+    """Like ``scan_text``, but a stream of the files that arrive in ``folder``, ``max_files`` at a time.
+
+    Lines end at CR, LF or both, unless ``line_end`` says otherwise.
+    """
+
+    def open_folder(session: SparkSession) -> DataFrame:
+        reader = session.readStream.options(maxFilesPerTrigger=max_files, maxFileAge=ANY_FILE_AGE)
+        return reader.text(escape_glob(folder), lineSep=line_end).selectExpr(*_SCAN_COLUMNS)
+
+    return opened_with(spark, {"spark.sql.files.openCostInBytes": _STREAM_OPEN_COST}, open_folder)
 
 
 def number_lines(scan: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -170,7 +185,7 @@ def _read_heads(files: Lookup, count: int) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_pylist(rows)
 
-    paths = files.distinct("path").frame.repartition(files.facts["rows"] // MAX_FILES_PER_TASK + 1)
+    paths = files.distinct("path").frame.repartition(files.facts["rows"] // _MAX_FILES_PER_TASK + 1)
     heads = paths.mapInArrow(read, "path STRING, line_no BIGINT, line STRING")
     return heads.selectExpr("path", "int(line_no) AS line_no", "line")
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedwright import storage
 from feedwright.functions.sql import identifier, literal
 from feedwright.operators.deliveries import Deliveries
 from feedwright.plans.loader import curated_schema, data_types
@@ -19,8 +18,7 @@ from feedwright.sinks.ledger import AppendOnlyTable
 from feedwright.sinks.warehouse import plain_name
 from feedwright.site import Site
 from feedwright.sources.landing import IS_RECORD
-from feedwright.sources.tables import ANY_FILE_AGE
-from feedwright.sources.text_files import SCAN_COLUMNS, FolderZone, number_lines
+from feedwright.sources.text_files import FolderZone, number_lines, stream_text
 from feedwright.streaming.batches import MAX_FILES_PER_BATCH, start_batches
 
 _SETTINGS = ("tableid", "file_kind", "separator_pattern", "header_count", "footer_count")
@@ -73,7 +71,6 @@ class FileFollower:
             table.append(delivery.values(self._column_types, ["tableid", "file_id"], records), batch)
 
         (folder,) = zone.folder_paths(delivery.files.frame)
-        reader = self.site.spark.readStream.options(maxFilesPerTrigger=self.max_files, maxFileAge=ANY_FILE_AGE)
-        lines = reader.text(storage.escape_glob(folder)).selectExpr(*SCAN_COLUMNS)
+        lines = stream_text(self.site.spark, folder, self.max_files)
         (tableid,) = delivery.specs
         return start_batches(lines, self._folder("checkpoints", f"{tableid}-{folder_hash}"), append, every)

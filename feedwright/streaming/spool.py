@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedwright import storage
 from feedwright.sinks.text import Roll, write_rolled
-from feedwright.sources.tables import ANY_FILE_AGE
-from feedwright.streaming.batches import MAX_FILES_PER_BATCH, SPLIT_BYTES, start_batches
+from feedwright.sources.text_files import stream_text
+from feedwright.streaming.batches import MAX_FILES_PER_BATCH, start_batches
 
 LARGE_ROLLS = Roll(max_bytes=256 * 2**20, max_lines=50_000_000)
 SMALL_ROLLS = Roll(max_bytes=512 * 2**10)
@@ -37,10 +37,8 @@ class SpoolCollector:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         storage.make_folder(self.spark, self.spool)
-        reader = self.spark.readStream.options(maxFilesPerTrigger=self.max_files, maxFileAge=ANY_FILE_AGE)
-        text = reader.text(storage.escape_glob(self.spool), lineSep="\n")
-        lines = text.selectExpr("value AS line", *(["_metadata.file_path AS path"] if self.archive else []))
-        return start_batches(lines, self.checkpoint, self._write, every, max(self.roll.max_bytes, SPLIT_BYTES))
+        lines = stream_text(self.spark, self.spool, self.max_files, line_end="\n")
+        return start_batches(lines if self.archive else lines.select("line"), self.checkpoint, self._write, every)
 
     def collected(self) -> DataFrame:
         """Every ``line`` written so far, with the ``out_file`` that holds it, relative to ``output``."""

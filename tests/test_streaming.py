@@ -78,6 +78,17 @@ def test_output_rolls_as_soon_as_a_file_is_full(spark, configure, tmp_path, roll
     assert sorted(path.read_bytes() for path in (tmp_path / "out").rglob("*.txt")) == sorted(expected)
 
 
+def test_a_large_spool_file_among_small_ones_is_shared_between_tasks(spark, configure, tmp_path):
+    configure("spark.sql.files.minPartitionNum", 8)
+    collector = collector_in(spark, tmp_path)
+    (tmp_path / "spool" / "large.txt").write_text("large\n" * 500_000)
+    for number in range(20):
+        (tmp_path / "spool" / f"{number}.txt").write_text("small\n")
+    collector.start().awaitTermination()
+    per_file = rows_of(collector.collected().where("line = 'large'").groupBy("out_file").count(), "count")
+    assert sum(count for (count,) in per_file) == 500_000 and max(per_file) < (150_000,)
+
+
 def test_requests_are_served_once_across_a_stop_and_a_second_arrival(shop, stopped_after):
     shop.define(1, "SALES")
     shop.deliver("day1", "1|a")

@@ -84,8 +84,9 @@ def test_control_files_and_extracts_are_recorded_under_their_request(shop):
     shop.deliver("day1/extract", header="' Id ','Name' and 'more")
     shop.request(4, "SALES", "day1")
     site = shop.site()
-    validating.record_control_counts(site, index_fix=1)
-    validating.check_source_headers(site)
+    for _ in range(2):
+        validating.record_control_counts(site, index_fix=1)
+        validating.check_source_headers(site)
     assert rows_of(site.metrics.read().where("chk_value IS NOT NULL"), "refid", "chk_type", "chk_value") == [
         (4, schemas.SENDER_COLUMNS, "5"),
         (4, schemas.SENDER_RECORDS, "15000"),
