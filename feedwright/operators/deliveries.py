@@ -36,12 +36,12 @@ COLUMN = [*DELIVERY, "column_id"]
 
 # A cell holds its value in the one of these columns that suits its type. Decimals are held as exact text.
 VALUE_SLOTS = {
-    "text_value": ("STRING", (Family.TEXT,)),
-    "whole_value": ("BIGINT", (Family.WHOLE,)),
-    "real_value": ("DOUBLE", (Family.REAL,)),
-    "decimal_value": ("STRING", (Family.DECIMAL,)),
-    "time_value": ("TIMESTAMP_NTZ", (Family.TIME,)),
-    "boolean_value": ("BOOLEAN", (Family.BOOLEAN,)),
+    "text_value": ("STRING", Family.TEXT),
+    "whole_value": ("BIGINT", Family.WHOLE),
+    "real_value": ("DOUBLE", Family.REAL),
+    "decimal_value": ("STRING", Family.DECIMAL),
+    "time_value": ("TIMESTAMP_NTZ", Family.TIME),
+    "boolean_value": ("BOOLEAN", Family.BOOLEAN),
 }
 HAS_VALUE = "(" + " OR ".join(f"{slot} IS NOT NULL" for slot in VALUE_SLOTS) + ")"
 NUMBER_VALUE = "coalesce(real_value, CAST(whole_value AS DOUBLE), CAST(decimal_value AS DOUBLE))"
@@ -83,6 +83,7 @@ class Deliveries:
 
     @classmethod
     def of_files(cls, files: DataFrame, zone: LandingZone, definitions: Definitions) -> Deliveries:
+        """Deliveries from rows shaped like ``files``, such as a part of other deliveries' files."""
         stored = Lookup.of(files, readings=f"collect_set(struct({', '.join(Reading._fields)}))")
         return cls(stored, frozenset(Reading(*reading) for reading in stored.facts["readings"]), zone, definitions)
 
@@ -117,18 +118,23 @@ class Deliveries:
         return cls.of_files(files, zone, definitions)
 
     def where(self, condition: Column | str) -> Deliveries:
+        """The files that meet a condition. ``readings`` and ``specs`` are not narrowed by it."""
         return replace(self, files=self.files.where(condition))
 
     def current(self) -> Deliveries:
+        """Each target's latest delivery."""
         return self.where("is_current")
 
     def of_table(self, *table_names: str) -> Deliveries:
+        """The deliveries that fill curated tables of these upper-case names."""
         return self._having("table_name", table_names)
 
     def of_kind(self, *file_kinds: str) -> Deliveries:
+        """The delimited, fixed-width or XML deliveries."""
         return self._having("file_kind", file_kinds)
 
     def of_targets(self, tableids: Iterable[int]) -> Deliveries:
+        """The deliveries of these targets."""
         return self._having("tableid", sorted(set(tableids)))
 
     def only(self, keys: Collection[tuple[int, int]]) -> Deliveries:
@@ -136,6 +142,7 @@ class Deliveries:
         return self.of_targets(tableid for tableid, _ in keys).where(is_among(keys))
 
     def with_types(self, table_name: str, types: Mapping[str, str]) -> Deliveries:
+        """The same deliveries, with some columns of a curated table read as other types than declared."""
         return replace(self, definitions=self.definitions.with_types(table_name, types))
 
     def listing(self, *columns: str) -> Lookup:
@@ -230,11 +237,11 @@ class Deliveries:
         """
         column_list, value_types = self._column_list_sql(wanted)
         slots = []
-        for slot, (sql_type, families) in VALUE_SLOTS.items():
+        for slot, (sql_type, family) in VALUE_SLOTS.items():
             branches = [
                 (f"type_no = {number}", f"try_cast({value_type.value_sql('field')} AS {sql_type})")
                 for number, value_type in enumerate(value_types)
-                if value_type.family in families
+                if value_type.family is family
             ]
             slots.append(f"{first_match(branches, sql_type)} AS {slot}")
         return (

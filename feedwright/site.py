@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import cached_property, partial
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +29,14 @@ LANDING_ROOT_SETTING = "spark.feedwright.landingRoot"
 MAINFRAME_ROOT_SETTING = "spark.feedwright.mainframeRoot"
 
 
+class _OncePerSite(cached_property):
+    """A cached property that concurrent jobs wait for, instead of each running its Spark jobs again."""
+
+    def __get__(self, site: Site | None, owner: type | None = None):
+        with site._lock if site else nullcontext():
+            return super().__get__(site, owner)
+
+
 @dataclass(frozen=True)
 class Site:
     """An installation, as one run of a job sees it.
@@ -47,6 +57,7 @@ class Site:
     mainframe_source: MainframeSource | None = None
     off_peak: OffPeakWindow = field(default_factory=OffPeakWindow)
     database_prefix: str = ""
+    _lock: RLock = field(default_factory=RLock, init=False, repr=False, compare=False)
 
     def __post_init__(self) -> None:
         # The JVM never compiles a method above 8000 bytes, which converting some twenty columns already generates.
@@ -66,36 +77,42 @@ class Site:
         """A path under the work folder."""
         return "/".join([self._work_root, *parts])
 
-    @cached_property
+    @_OncePerSite
     def requests(self) -> DataFrame:
+        """All load requests, repeated rows included."""
         return self.table("load_requests")
 
-    @cached_property
+    @_OncePerSite
     def definitions(self) -> Definitions:
+        """The table and column definitions and the registrations, as they were when first asked for."""
         return Definitions.read(self.table("table_defs"), self.table("column_defs"), self.table("dataset_tables"))
 
-    @cached_property
+    @_OncePerSite
     def landing(self) -> LandingZone:
+        """Where the text files are."""
         if self.landing_zone:
             return self.landing_zone
         if root := self.spark.conf.get(LANDING_ROOT_SETTING, None):
             return FolderZone.under(self.spark, root)
         return LineTableZone(self.table("landing_files"), self.table("landing_lines"))
 
-    @cached_property
+    @_OncePerSite
     def deliveries(self) -> Deliveries:
+        """Every delivery of every request, past ones too."""
         return Deliveries.find(self.requests, self.definitions, self.landing)
 
-    @cached_property
+    @_OncePerSite
     def mainframe(self) -> MainframeSource:
+        """Where the mainframe files are."""
         if self.mainframe_source:
             return self.mainframe_source
         if root := self.spark.conf.get(MAINFRAME_ROOT_SETTING, None):
             return BinaryFiles.under(self.spark, root)
         return BlockTable(self.table("mainframe_blocks"))
 
-    @cached_property
+    @_OncePerSite
     def copybooks(self) -> dict[str, str]:
+        """The text of each mainframe feed's copybook."""
         return feed_copybooks(self.table("table_defs"))
 
     @property
@@ -103,24 +120,29 @@ class Site:
         """The record layout of every mainframe feed that has a copybook."""
         return {feed: Layout.from_copybook(copybook) for feed, copybook in self.copybooks.items()}
 
-    @cached_property
+    @_OncePerSite
     def warehouse(self) -> Warehouse:
+        """Where curated and audit tables are written."""
         return Warehouse(self.spark, self.folder("warehouse"), self.database_prefix)
 
-    @cached_property
+    @_OncePerSite
     def status(self) -> Ledger:
+        """The ledger of what happened to each request."""
         return self._ledger("request_status")
 
-    @cached_property
+    @_OncePerSite
     def metrics(self) -> Ledger:
+        """The ledger of measurements."""
         return self._ledger("audit_metrics")
 
-    @cached_property
+    @_OncePerSite
     def results(self) -> Ledger:
+        """The ledger of check results and verdicts."""
         return self._ledger("check_results")
 
-    @cached_property
+    @_OncePerSite
     def load_history(self) -> Ledger:
+        """The catalogue's statistics of past loads."""
         return self._ledger("dataset_loads", time_column="ingestion_ts")
 
     def record_audit(self, measurements: DataFrame, results: DataFrame, batch: str | None = None) -> None:
@@ -128,7 +150,7 @@ class Site:
         appends = ((self.metrics, measurements), (self.results, results))
         side_by_side(self.spark, (partial(ledger.record, rows, self.clock, batch) for ledger, rows in appends))
 
-    @cached_property
+    @_OncePerSite
     def _work_root(self) -> str:
         return storage.qualified(self.spark, self.work_dir)
 
