@@ -134,7 +134,9 @@ class Loader:
         """Write each load's rows where no reader sees them yet, and return the loads that failed."""
         self._define_tables(loads)
         refused = self._refusals(loads)
-        waiting = {_content(load): load for load in loads if load not in refused and _content(load) not in self._staged}
+        new = (load for load in loads if load not in refused and _content(load) not in self._staged)
+        widest_first = sorted(new, key=lambda load: -len(self._schemas[load.table]))
+        waiting = {_content(load): load for load in widest_first}
         written = side_by_side(self.warehouse.spark, (partial(self._write, load) for load in waiting.values()))
         self._staged.update(zip(waiting, written))
         outcomes = {load: refused.get(load) or self._staged[_content(load)] for load in loads}

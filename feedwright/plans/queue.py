@@ -26,6 +26,7 @@ from feedwright.plans.validating import measured
 from feedwright.scale.concurrent import side_by_side
 from feedwright.scale.lookup import Lookup, checkpointed
 from feedwright.site import Site
+from feedwright.storage import unique_name
 
 log = logging.getLogger(__name__)
 
@@ -56,13 +57,14 @@ def run_queue(site: Site, requests: DataFrame | None = None, batch: str | None =
     ``resume_stalled``. A pass that has a ``batch`` name can instead simply be repeated under that name.
     """
     requests = site.requests if requests is None else requests
+    batch = batch or unique_name()
     waiting = with_readiness(with_feed(status.open_requests(requests, site.status.read())), site.definitions)
     steps = F.explode(_opening_statuses(site.off_peak.decision(site.clock.time())))
-    opened = site.status.record(status.status_rows(waiting, steps), site.clock, batch and f"{batch}-opened")
+    opened = site.status.record(status.status_rows(waiting, steps), site.clock, f"{batch}-opened")
 
     started = opened.where(F.col("status") == schemas.LOAD_STARTED).selectExpr("refid AS unique_id")
     outcomes = carry_out(site, checkpointed(requests.join(started, "unique_id", "left_semi").distinct()), batch)
-    ended = site.status.record(status.status_rows(outcomes, F.col("outcome")), site.clock, batch and f"{batch}-ended")
+    ended = site.status.record(status.status_rows(outcomes, F.col("outcome")), site.clock, f"{batch}-ended")
 
     step = F.row_number().over(Window.partitionBy("refid").orderBy(status.status_order()))
     findings = outcomes.selectExpr("unique_id", "outcome AS status", "records", "verdict")
