@@ -20,7 +20,7 @@ SMALL_ROLLS = Roll(max_bytes=512 * 2**10)
 
 @dataclass(frozen=True)
 class SpoolCollector:
-    """Copies every line of every file in ``spool`` to ``output`` exactly once, unchanged.
+    """Copies every line of every file in ``spool`` to ``output`` exactly once. Only a byte order mark is lost.
 
     Each batch appears as one subfolder of ``output``, whole or not at all. The ``checkpoint`` remembers the names
     of consumed files, so a name must not be used twice. If ``archive`` is given, each file that had lines is moved
