@@ -122,7 +122,7 @@ def suggest_separators(deliveries: Deliveries) -> DataFrame:
     delimited = deliveries.of_kind(DELIMITED)
     defined = f"CASE WHEN {file_kind_sql('table_delimiter', 'file_format')} = '{DELIMITED}' THEN table_delimiter END"
     named = ", ".join(map(literal, NAMED_DELIMITERS.values()))
-    candidates = delimited.files.derive(
+    candidates = Lookup.of(
         deliveries.with_definition(delimited.listing("separator").frame, f"nullif({defined}, '') AS defined")
         .selectExpr("*", f"explode(array_distinct(array(separator, {separator_sql('defined')}, {named}))) AS candidate")
         .where("candidate IS NOT NULL")

@@ -7,35 +7,32 @@ included, by a constant factor on average (Boegeholz, Brand and Todor, "In-datab
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.scale.lookup import Lookup
-
-# A contracted graph of this many edges is 4 MB, and is finished faster in one task than by further steps.
-FINISH_EDGES = 250_000
+from feedwright.sources.tables import no_rows
 
 
-def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that has an edge to another with its ``component``, which is one of its members.
 
-    ``edges`` has the BIGINT columns ``a`` and ``b``, in either direction.
+    ``edges`` has the BIGINT columns ``a`` and ``b``, in either direction. The graph is contracted until no edge
+    is left, whatever its size.
     """
     remaining = _simple_edges(edges)
     merges: list[Lookup] = []
-    while remaining.facts["rows"] > finish_edges:
+    while remaining.facts["rows"]:
         merge = _merge_into_neighbours(remaining.frame, seed=len(merges))
         merges.append(merge)
-        remaining = _simple_edges(_relabel(_relabel(remaining.frame, "a", merge), "b", merge))
+        remaining = _simple_edges(relabelled(relabelled(remaining.frame, "a", merge), "b", merge))
+    if not merges:
+        return no_rows(edges.sparkSession, "node BIGINT, component BIGINT")
 
-    labels = _finish(remaining.frame)
+    labels = merges.pop()
     for merge in reversed(merges):
-        labels = _relabel(merge.frame, "component", Lookup.of(labels))
-    return labels
+        labels = Lookup.of(relabelled(merge.frame, "component", labels))
+    return labels.frame.select("node", "component")
 
 
 def _simple_edges(edges: DataFrame) -> Lookup:
@@ -48,27 +45,7 @@ def _merge_into_neighbours(edges: DataFrame, seed: int) -> Lookup:
     return Lookup.of(choices.groupBy("node").agg(F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS component")))
 
 
-def _relabel(rows: DataFrame, column: str, labels: Lookup) -> DataFrame:
+def relabelled(rows: DataFrame, column: str, labels: Lookup) -> DataFrame:
+    """``rows`` with each node in ``column`` replaced by its component, where ``labels`` has one."""
     renamed = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
     return renamed.attach(rows, [column], "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Label a graph of bounded size by hooking roots together and then flattening the trees."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.column_stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.concatenate(pairs), return_inverse=True)
-        root = np.arange(len(nodes))
-        ends = ends.reshape(-1, 2)
-        while len(ends):
-            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-            while (root != root[root]).any():
-                root = root[root]
-            ends = root[ends]
-            ends = ends[ends[:, 0] != ends[:, 1]]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node BIGINT, component BIGINT")

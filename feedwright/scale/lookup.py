@@ -1,4 +1,4 @@
-"""Joins to lookup tables whose size is measured before anything is broadcast."""
+"""Joins to lookup tables whose size in bytes is measured before anything is broadcast."""
 
 from __future__ import annotations
 
@@ -8,44 +8,48 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from feedwright.functions.sql import identifier
 from feedwright.storage import checkpoint_folder
 
-BROADCAST_ROWS_SETTING = "spark.feedwright.maxBroadcastRows"
-# Enough for one row per 128 MB split of 100 TB.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-ONE_PARTITION_ROWS = 50_000
+BROADCAST_BYTES_SETTING = "spark.feedwright.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
+ONE_PARTITION_BYTES = 4 * 2**20
 SALTS = 4096
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A checkpointed table of narrow rows, with ``facts`` about the whole of it as it was written.
+    """A checkpointed table with a bound on its ``size`` in bytes, and ``facts`` about it as it was written.
 
     Adaptive execution would also find out that a table is small, but only after it has shuffled the other
     side of the join. When that side is every line of every file, knowing beforehand saves the largest shuffle.
     """
 
     frame: DataFrame
-    small: bool
+    size: int
     facts: Mapping[str, Any]
 
     @classmethod
-    def of(cls, frame: DataFrame, rows: str = "count(*)", **facts: str) -> Lookup:
-        """Checkpoint ``frame``, and compute the SQL aggregates ``rows`` and ``facts`` in the same pass.
+    def of(cls, frame: DataFrame, **facts: str) -> Lookup:
+        """Checkpoint ``frame``, and compute its size, its ``rows`` and the SQL aggregates ``facts`` in the same pass.
 
-        ``rows`` is the size that decides; a table whose rows hold lists should count their entries too. A tiny
-        table is kept in one partition, where it can be grouped and ranked without a shuffle.
+        A tiny table is kept in one partition, where it can be grouped and ranked without a shuffle.
         """
-        stored, observed = checkpointed_with_facts(frame, rows=rows, **facts)
-        limit = int(frame.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-        if observed["rows"] <= min(limit, ONE_PARTITION_ROWS):
-            stored = stored.coalesce(1)
-        return cls(stored, observed["rows"] <= limit, observed)
+        row_bytes = " + ".join(_bytes_sql(identifier(field.name), field.dataType) for field in frame.schema)
+        stored, observed = checkpointed_with_facts(frame, rows="count(*)", bytes=f"sum(8L + {row_bytes})", **facts)
+        lookup = cls(stored, observed["bytes"] or 0, observed)
+        return lookup.derive(stored.coalesce(1)) if lookup.small and lookup.size <= ONE_PARTITION_BYTES else lookup
 
-    def derive(self, frame: DataFrame) -> Lookup:
-        """A table made from this one that has at most a few rows for each of its rows, and so shares its bound."""
-        return replace(self, frame=frame)
+    @property
+    def small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.size <= int(self.frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+    def derive(self, frame: DataFrame, growth: int = 1) -> Lookup:
+        """A table made from this one that cannot be more than ``growth`` times as large. Measure any other anew."""
+        return replace(self, frame=frame, size=self.size * growth)
 
     def select(self, *columns: Column | str) -> Lookup:
         return self.derive(self.frame.select(*columns))
@@ -86,3 +90,21 @@ def checkpointed_with_facts(frame: DataFrame, **facts: str) -> tuple[DataFrame,
     observation = Observation()
     aggregates = (F.expr(f"{aggregate} AS {name}") for name, aggregate in facts.items())
     return checkpointed(frame.observe(observation, *aggregates)), observation.get
+
+
+def _bytes_sql(value: str, kind: T.DataType, depth: int = 0) -> str:
+    """The bytes that a value takes in one of Spark's rows: a slot of eight, and whatever does not fit into it."""
+    if isinstance(kind, T.StringType | T.BinaryType):
+        return f"8 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, T.StructType):
+        return " + ".join(["16", *(_bytes_sql(f"{value}.{identifier(f.name)}", f.dataType, depth) for f in kind)])
+    if isinstance(kind, T.MapType):
+        entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _bytes_sql(f"map_entries({value})", T.ArrayType(entry), depth)
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        return f"16 + 8L * greatest(size({value}), 0)"
+    if isinstance(kind, T.ArrayType):
+        total, item = f"_total{depth}", f"_item{depth}"
+        each = _bytes_sql(item, kind.elementType, depth + 1)
+        return f"16 + coalesce(aggregate({value}, 0L, ({total}, {item}) -> {total} + {each}), 0)"
+    return "24" if isinstance(kind, T.DecimalType) else "8"

@@ -93,9 +93,8 @@ class Definitions:
             f"{last}.position AS last_position",
             f"{last}.span.start AS last_start",
         )
-        size = "count(*) + coalesce(sum(size(columns) + size(registrations)), 0)"
         targets = "collect_set(CASE WHEN size(registrations) > 0 THEN struct(tableid, table_name) END)"
-        return cls(Lookup.of(described, rows=size, targets=targets))
+        return cls(Lookup.of(described, targets=targets))
 
     @property
     def targets(self) -> Lookup:

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from feedwright import FolderZone
-from feedwright.scale.lookup import BROADCAST_ROWS_SETTING, Lookup
+from feedwright.scale.lookup import BROADCAST_BYTES_SETTING, Lookup
 from feedwright.sources.line_table import LineTableZone
 from feedwright.sources.tables import SPLIT_BYTES_SETTING
 from tests.installation import rows_of
@@ -40,7 +40,7 @@ def zone(request, spark, configure, tmp_path):
         return LineTableZone(listing, spark.createDataFrame(lines, "file_id BIGINT, line_pos BIGINT, line STRING"))
     if request.param == "folder in small splits":
         configure(SPLIT_BYTES_SETTING, 333)
-        configure(BROADCAST_ROWS_SETTING, 3)
+        configure(BROADCAST_BYTES_SETTING, 3)
     folder = tmp_path / "in [a] {folder}"
     folder.mkdir()
     for name, content in FILES.items():

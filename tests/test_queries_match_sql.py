@@ -8,7 +8,7 @@ import pytest
 
 from feedwright.cli import QUERIES
 from feedwright.queries import duckdb_sql
-from feedwright.scale.lookup import BROADCAST_ROWS_SETTING
+from feedwright.scale.lookup import BROADCAST_BYTES_SETTING
 from tests.compare import assert_same_result
 
 NAMES = duckdb_sql.statement_names()
@@ -32,6 +32,6 @@ def test_query_matches_sql(comparisons, name):
 
 @pytest.mark.parametrize("name", ["check_column_types", "strip_headers_and_footers", "find_resent_files"])
 def test_result_is_the_same_when_nothing_may_be_broadcast(spark, configure, odd_dir, name):
-    configure(BROADCAST_ROWS_SETTING, -1)
+    configure(BROADCAST_BYTES_SETTING, -1)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     assert_same_result(QUERIES[name](spark, odd_dir), odd_dir, duckdb_sql.statement(name))

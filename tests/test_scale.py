@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedwright.scale.components import connected_components
-from feedwright.scale.lookup import BROADCAST_ROWS_SETTING, Lookup
+from feedwright.scale.lookup import BROADCAST_BYTES_SETTING, Lookup
 from feedwright.scale.ordered import with_preceding, with_previous
 from tests.installation import rows_of
 
@@ -49,18 +49,24 @@ def test_a_lookup_beyond_the_limit_is_salted_and_joins_alike(spark, configure, h
     rows = spark.createDataFrame([(n % 4 or None, n % 90) for n in range(200)], "key INT, value INT")
     table = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d"), (7, "e")], "key INT, label STRING")
     assert Lookup.of(table).small
-    configure(BROADCAST_ROWS_SETTING, 4)
+    configure(BROADCAST_BYTES_SETTING, 4)
     large = Lookup.of(table)
     assert not large.small
     assert rows_of(large.attach(rows, ["key"], how)) == rows_of(rows.join(table, "key", how))
 
 
-@pytest.mark.parametrize("finish_edges", [25, 10_000])
-def test_components_are_found_through_long_chains_and_hubs(spark, finish_edges):
+def test_a_lookup_of_few_but_wide_rows_is_not_broadcast(spark, configure):
+    configure(BROADCAST_BYTES_SETTING, 10_000)
+    assert Lookup.of(spark.range(100)).small
+    assert not Lookup.of(spark.range(2).selectExpr("repeat('x', 6000) AS text")).small
+    assert not Lookup.of(spark.range(2).selectExpr("array(struct(map(id, repeat('x', 6000)))) AS nested")).small
+
+
+def test_components_are_found_through_long_chains_and_hubs(spark):
     nodes = random.Random(5).sample(range(-(2**62), 2**62, 2**40), 330)
     chain, star, pairs = nodes[:200], nodes[200:300], list(zip(nodes[300::2], nodes[301::2]))
     edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), *pairs, *pairs, (chain[90], chain[3])]
-    labels = connected_components(spark.createDataFrame(edges, "a BIGINT, b BIGINT"), finish_edges)
+    labels = connected_components(spark.createDataFrame(edges, "a BIGINT, b BIGINT"))
     found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")))
     assert sorted(members for _, members in found.collect()) == sorted(map(sorted, [chain, star, *pairs]))
 
