@@ -31,7 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = merges.pop()
     for merge in reversed(merges):
-        labels = Lookup.of(relabelled(merge.frame, "component", labels))
+        followed = relabelled(merge.frame, "component", labels)
+        labels = merge.derive(followed) if merge.small else Lookup.of(followed)
     return labels.frame.select("node", "component")
 
 

@@ -81,8 +81,15 @@ class Lookup:
 
 def checkpointed(frame: DataFrame) -> DataFrame:
     """``frame`` computed once into the shared checkpoint folder, where it outlives any executor."""
-    checkpoint_folder(frame.sparkSession)
-    return frame.checkpoint()
+    spark = frame.sparkSession
+    checkpoint_folder(spark)
+    stored = frame.checkpoint()
+    plan = stored._jdf.queryExecution()
+    if plan.analyzed().stats().sizeInBytes() < 2**63:
+        return stored
+    # A checkpoint inherits its plan's size estimate, and joins multiply estimates. In a loop their digits would
+    # triple each round, until planning takes longer than the work. So an absurd estimate is forgotten.
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(plan.toRdd(), stored._jdf.schema(), False), spark)
 
 
 def checkpointed_with_facts(frame: DataFrame, **facts: str) -> tuple[DataFrame, dict[str, Any]]:
