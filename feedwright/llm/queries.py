@@ -2,22 +2,90 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.llm import decontamination, line_dedup, packing
+from feedwright import storage
+from feedwright.llm import decontamination, line_dedup, packing, warc
+from feedwright.llm.capture_index import capture_histories
 from feedwright.llm.corpus import over_all_cores, read_corpus_table
+from feedwright.llm.html_extraction import main_text
 from feedwright.llm.jaccard_join import JaccardJoin
 from feedwright.llm.tokenization import share_tokenizer
+from feedwright.llm.toxicity import ToxicityModel, with_labels
+from feedwright.llm.url_filters import HostReputation, Rule, judge_urls
+from feedwright.llm.urls import path_of
 from feedwright.scale.lookup import Lookup
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
+TOXIC_FROM = 0.3
+# A quarter of the labels is kept from the toxicity model, so that it can be judged on them.
+HELD_OUT = "coalesce(crc32(CAST(doc_id AS STRING)) % 4 = 2, false)"
+URL_RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
+# The pages table has no times, so its archives carry one fixed date.
+CRAWL_DATE = datetime(2025, 1, 1, tzinfo=UTC)
 
 
 def documents_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return over_all_cores(read_corpus_table(spark, data_dir, "documents"), "doc_id")
 
 
+def pages_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return over_all_cores(read_corpus_table(spark, data_dir, "pages"), "page_id")
+
+
+def extracted_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main ``text`` of each page, and its length ``n_chars``."""
+    articles = pages_of(spark, data_dir).select("page_id", "url", main_text("html").alias("text"))
+    return articles.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages in a new folder under ``spark.checkpoint.dir``, and index the records as they are read back."""
+    folder = f"{storage.checkpoint_folder(spark)}/archives-{storage.unique_name()}"
+    warc.write_archives(pages_of(spark, data_dir), folder, F.lit(CRAWL_DATE))
+    index = capture_histories(warc.read_archives(spark, folder, with_payloads=False))
+    record = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return warc.resolve_revisits(index).select(*record, "url_key", "position", "capture_number")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page by ``URL_RULES``, or else by its host's reputation.
+
+    The number that ends a page's path names the document that it shows. The page counts as bad if that document is
+    labelled toxic or of low quality. Pages without such a label teach nothing, but are judged all the same.
+    """
+    pages = read_corpus_table(spark, data_dir, "pages")
+    labels = read_corpus_table(spark, data_dir, "labels").where("coalesce(quality, toxic) IS NOT NULL")
+    verdicts = Lookup.of(labels.groupBy("doc_id").agg(F.expr("bool_or(quality <=> 0 OR toxic <=> 1) AS bad")))
+    shown = F.regexp_extract(path_of("url"), r"/([0-9]+)(\.html|/)?$", 1).try_cast("bigint").alias("doc_id")
+    outcomes = verdicts.attach(pages.select("url", shown), ["doc_id"], spread_by=["url"])
+    return judge_urls(pages, HostReputation.fit(outcomes), URL_RULES)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity ``score``, whether it is ``predicted`` toxic, and whether its label was ``held_out``."""
+    docs = documents_of(spark, data_dir)
+    score = toxicity_model(docs, data_dir).score("text")
+    scored = docs.select("doc_id", F.expr(HELD_OUT).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model that has its spelling from ``docs``, and the rest from the folder's labels that are not held out."""
+    spark = docs.sparkSession
+    labels = read_corpus_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
+    return ToxicityModel.fit(docs, with_labels(documents_of(spark, data_dir), labels))
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's ``text`` without the blocks of lines that an earlier one has, and the ``lines_removed``."""
     return line_dedup.remove_repeated_blocks(documents_of(spark, data_dir).select("doc_id", "text"))

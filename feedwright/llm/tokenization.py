@@ -59,6 +59,10 @@ class WordEncoder:
         known = self._known.get
         return pa.array([known(word) or self._learn(word) for word in words.to_numpy(False)], pa.binary())
 
+    def count(self, word: str) -> int:
+        """The number of tokens of one such word."""
+        return len(self._known.get(word) or self._learn(word)) // ID_BYTES
+
     def agrees_with_tokenizer(self, text: str) -> bool:
         ids, _ = self.encode(pa.array([text]))
         return ids.tolist() == self._tokenizer.encode(text, add_special_tokens=False).ids
