@@ -17,6 +17,10 @@ FIXED_WIDTH_WORDS = ("NO DELIMITER", "NO DEMILITER")
 # A piece is either in quotes (group 1) or plain (group 2).
 _PIECE = r'(?s)\G(?:"((?:[^"\\]++|\\.)*+)"|(.*?))'
 _XML_OPTIONS = "map('ignoreSurroundingSpaces', 'false', 'excludeAttribute', 'true')"
+_XML_DECLARATION = r"\A(?:<\?xml\s[^>]*+>)?+"
+_XML_ATTRIBUTES = r"""(?:\s++[^\s=/>]++\s*+=\s*+(?:'[^']*+'|"[^"]*+"))*+\s*+"""
+# White space, comments and processing instructions, which may stand around an element.
+_XML_ASIDES = r"(?>\s++|<!--.*?-->|<\?.*?\?>)*+"
 _LONGEST_LINE = 2**31 - 1
 
 
@@ -69,12 +73,17 @@ def fixed_pieces_sql(line: str, ranges: Sequence[tuple[int, int] | None]) -> str
 def xml_rows_sql(line: str, row_tag: str = "row") -> str:
     """SQL for the row elements on a line, each a map of its children; null if the line is not well-formed.
 
-    Spark's parser stops after the first element, so the line is parsed inside an outer element, which also
-    rules out document type declarations. The children are read as a map, since a struct would ignore their case.
+    Spark's parser stops after the first element, so the line is parsed inside an outer element, which also rules out
+    document type declarations. That one is named after a digest of the line, so the line cannot close it. The children
+    are read as a map, since a struct would ignore their case, and get an empty first one, since a map cannot start
+    with text.
     """
     tag, schema = re.escape(row_tag), literal(f"{identifier(row_tag)} ARRAY<MAP<STRING, STRING>>")
-    nothing_but_rows = literal(rf"(?s)\A\s*<{tag}(?:\s[^>]*)?(?:/>|>.*</{tag}\s*>)\s*\z")
-    rows = f"from_xml(concat('<line>', {line}, '</line>'), {schema}, {_XML_OPTIONS}).{identifier(row_tag)}"
+    opening = f"{_XML_ASIDES}<{tag}{_XML_ATTRIBUTES}"
+    nothing_but_rows = literal(rf"(?s)\A{opening}(?:/>|>.*</{tag}\s*>){_XML_ASIDES}\z")
+    padded = f"regexp_replace({line}, {literal(f'(?s){_XML_DECLARATION}({opening}>)')}, '$1<_/>')"
+    wrapped = f"concat('<_', md5({line}), '>', {padded}, '</_', md5({line}), '>')"
+    rows = f"from_xml({wrapped}, {schema}, {_XML_OPTIONS}).{identifier(row_tag)}"
     return f"CASE WHEN {line} RLIKE {nothing_but_rows} THEN {rows} END"
 
 

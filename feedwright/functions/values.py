@@ -7,15 +7,19 @@ shape of its type. The guard also keeps a column full of misfits off the casts'
 
 from __future__ import annotations
 
+import logging
 import re
 from dataclasses import dataclass
 from enum import Enum
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedwright.functions.sql import identifier, literal
 
+log = logging.getLogger(__name__)
+
 # Two-digit years up to this one are 20yy, later ones 19yy.
 LAST_YEAR_IN_2000S = 37
 # The one format that reads its six digits and ignores whatever follows them.
@@ -27,6 +31,20 @@ _ISO_DATE = literal(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
 _ISO_FORMAT = re.compile(r"yyyy-MM-dd( HH:mm:ss(\.S+)?)?")
 _FORMAT_TOKEN = re.compile(r"'[^']*'|([A-Za-z])\1*|.", re.DOTALL)
 _NUMERIC_TOKEN = re.compile(r"yyyy|yy|MM?|dd?|HH?|mm?|ss?|S+")
+_MONTHS = "january february march april may june july august september october november december".split()
+# What the other letters of a date format match. Weekdays and zone offsets are read and ignored.
+_WORDED_TOKENS = {
+    "MMM": f"(?i:{'|'.join(month[:3] for month in _MONTHS)})",
+    "MMMM": f"(?i:{'|'.join(_MONTHS)})",
+    "DDD": "[0-9]{3}",
+    "h": "1[0-2]|0?[1-9]",
+    "hh": "1[0-2]|0[1-9]",
+    "a": "(?i:[ap]m)",
+    "EEE": "[A-Za-z]{3}",
+    "EEEE": "[A-Za-z]+",
+    "XXX": "Z|[+-][0-9]{2}:[0-9]{2}",
+    "Z": "[+-][0-9]{4}",
+}
 _DECIMAL_TYPE = re.compile(r"(?:DECIMAL|NUMERIC) *(?:\( *([0-9]+) *(?:, *([0-9]+) *)?\))?")
 
 
@@ -66,10 +84,13 @@ class ValueType:
 
     @classmethod
     def declared(cls, type_name: str | None, date_format: str | None = None) -> ValueType:
-        """Read a type name from a column definition. Blank and unknown types keep the field as text."""
+        """Read a type name from a column definition. Blank and unknown types keep the field as text.
+
+        A date format that cannot be used counts as a blank one, which nothing fits, and is logged.
+        """
         name = (type_name or "").strip(" ").upper()
         if name == "TIMESTAMP":
-            return cls("TIMESTAMP_NTZ", Family.TIME, (date_format or "").strip(" "))
+            return cls("TIMESTAMP_NTZ", Family.TIME, _usable_format((date_format or "").strip(" ")))
         if name in _FAMILIES:
             return cls(name, _FAMILIES[name])
         if decimal := _DECIMAL_TYPE.fullmatch(name):
@@ -118,17 +139,31 @@ def typed_value(column: str, type_name: str, date_format: str | None = None) ->
     return F.expr(ValueType.declared(type_name, date_format).value_sql(identifier(column)))
 
 
+@cache
+def _usable_format(date_format: str) -> str:
+    _, parts = _tokens(date_format)
+    if parts and all(_NUMERIC_TOKEN.fullmatch(part) or part in _WORDED_TOKENS for part in parts):
+        return date_format
+    if date_format:
+        log.warning("The date format %r cannot be used, so every value of its columns is a misfit.", date_format)
+    return ""
+
+
+def _tokens(date_format: str) -> tuple[list[str], list[str]]:
+    """All tokens of a date format, and those of them that stand for a part of the time."""
+    tokens = [found[0] for found in _FORMAT_TOKEN.finditer(date_format)]
+    return tokens, [token for token in tokens if token.isascii() and token.isalpha()]
+
+
 def _timestamp_sql(text: str, date_format: str) -> str:
     """Rearrange the text into ISO order, less its fraction, and cast that: no time zone is ever involved."""
     if not date_format:
         return "CAST(NULL AS TIMESTAMP_NTZ)"
-    tokens = [found[0] for found in _FORMAT_TOKEN.finditer(date_format)]
-    parts = [token for token in tokens if token.isascii() and token.isalpha()]
-    if not all(_NUMERIC_TOKEN.fullmatch(part) for part in parts):
-        return _worded_timestamp_sql(text, date_format)
-
+    tokens, parts = _tokens(date_format)
     tail = ".*" if date_format == SHORT_DATE_FORMAT else ""
     shape = literal(r"(?s)\A" + "".join(_token_shape(token) for token in tokens) + tail + r"\z")
+    if _WORDED_TOKENS.keys() & parts:
+        return f"CASE WHEN {text} RLIKE {shape} THEN {_worded_timestamp_sql(text, shape, parts)} END"
     if _ISO_FORMAT.fullmatch(date_format):
         iso = f"substr({text}, 1, 19)"
     else:
@@ -148,10 +183,26 @@ def _token_shape(token: str) -> str:
         return "(?!0000)([0-9]{4})"
     if _NUMERIC_TOKEN.fullmatch(token):
         return f"([0-9]{{{len(token)}}})"
+    if token in _WORDED_TOKENS:
+        return f"({_WORDED_TOKENS[token]})"
     return re.escape(token.strip("'") or "'")
 
 
-def _worded_timestamp_sql(text: str, date_format: str) -> str:
-    """Month names and AM/PM go through Spark's parser, held at UTC so that the session's zone shifts nothing."""
-    instant = f"try_to_timestamp(concat({text}, ' +00:00'), {literal(date_format + ' xxx')})"
-    return f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + unix_seconds({instant}) * INTERVAL '1' SECOND"
+def _worded_timestamp_sql(text: str, shape: str, parts: list[str]) -> str:
+    """Build the time from its parts. Spark's own parser would raise for some formats and values, and so stop a load."""
+    numbers = {"y": "1970", "M": "1", "d": "1", "H": "0", "h": "0", "a": "0", "m": "0", "s": "0"}
+    for group, part in enumerate(parts, start=1):
+        found = f"regexp_extract({text}, {shape}, {group})"
+        if part in ("MMM", "MMMM"):
+            numbers["M"] = f"find_in_set(lower(left({found}, 3)), '{','.join(month[:3] for month in _MONTHS)}')"
+        elif part == "a":
+            numbers["a"] = f"if(lower({found}) = 'pm' AND {'h' in ''.join(parts)}, 12, 0)"
+        elif part == "yy":
+            numbers["y"] = f"(try_cast({found} AS INT) + if({found} <= '{LAST_YEAR_IN_2000S}', 2000, 1900))"
+        else:
+            numbers[part[0]] = f"try_cast({found} AS INT)"
+    moment = "try_make_timestamp_ntz({y}, {M}, {d}, {H} + {h} % 12 + {a}, {m}, nullif({s}, 60))".format(**numbers)
+    if "DDD" not in parts:
+        return moment
+    on_day = f"{moment} + make_dt_interval({numbers['D']} - 1)"
+    return f"CASE WHEN year({on_day}) = {numbers['y']} THEN {on_day} END"

@@ -60,6 +60,10 @@ def test_xml_children_are_found_by_name_in_well_formed_rows(spark):
         '<row id="1"><A unit="m">1</A><B><![CDATA[<2>]]></B></row>': ["1", "<2>"],
         "<row><a>lower case</a><B/></row>": [None, ""],
         "<row/>": [None, None],
+        "<row>t<A>1</A>u<B>2</B>v</row>": ["1", "2"],
+        "<row>only text</row>": [None, None],
+        "<row><A>1</A></row><!-- c -->": ["1", None],
+        '<?xml version="1.0"?><!-- <row> --> <row a=">"><!-- c --><B>2</B></row>': [None, "2"],
     }
     # Deliberately broken records, made up for this test.
     malformed = [
@@ -69,6 +73,7 @@ def test_xml_children_are_found_by_name_in_well_formed_rows(spark):
         "<row><A>a & b</A></row>",
         "<row><A>1</A></row>junk",
         "<row><A>1</A></row><row><A>2</A></row>",
+        "<row><A>1</A></row></line><line><row></row>",
         "<other><A>1</A></other>",
         '<!DOCTYPE row [<!ENTITY e "x">]><row><A>&e;</A></row>',
     ]

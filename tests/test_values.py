@@ -61,6 +61,13 @@ CASES = {
     },
     ("TIMESTAMP", "dd.MM.yy'T'HHmm"): {"10.03.24T0230": datetime(2024, 3, 10, 2, 30), "10x03x24T0230": None},
     ("TIMESTAMP", "dd-MMM-yyyy hh:mm a"): {"10-Mar-2024 02:30 AM": datetime(2024, 3, 10, 2, 30), "10-Mar": None},
+    ("TIMESTAMP", "EEE, d MMMM yy h:mma XXX"): {
+        "Sun, 1 march 98 12:05am +09:00": datetime(1998, 3, 1, 0, 5),
+        "Mon, 30 June 25 1:05PM Z": datetime(2025, 6, 30, 13, 5),
+        **dict.fromkeys(["Mon, 31 June 25 1:05PM Z", "Mon, 30 Jun 25 1:05PM Z", "Mon, 30 June 25 13:05PM Z"]),
+    },
+    ("TIMESTAMP", "yyyyDDD"): {"2024366": datetime(2024, 12, 31), "2023366": None, "2024000": None},
+    ("TIMESTAMP", "YYYY-MM-DD"): {"2024-01-01": None},
     ("TIMESTAMP", " "): {"2024-01-01": None},
     ("", None): {" kept as is ": " kept as is "},
     ("GEOMETRY", None): {"POINT(1 2)": "POINT(1 2)"},
