@@ -53,15 +53,20 @@ def resemblance(one: Column, other: Column) -> Column:
 
 
 def matches(one: Column, other: Column) -> Column:
-    """Where two texts agree: for each shared hash, its first ``position`` in one and ``other_position`` in the other."""
+    """Where two texts agree: the first ``position`` and ``other_position`` of each hash that they share."""
 
     def place(fingerprint: Column, shared: Column) -> Column:
         return F.element_at(fingerprint["positions"], F.array_position(fingerprint["hashes"], shared).cast("int"))
 
-    return F.transform(
-        F.array_intersect(one["hashes"], other["hashes"]),
-        lambda shared: F.struct(place(one, shared).alias("position"), place(other, shared).alias("other_position")),
-    )
+    def places(pair: Column) -> Column:
+        a, b = pair["one"], pair["other"]
+        return F.transform(
+            F.array_intersect(a["hashes"], b["hashes"]),
+            lambda shared: F.struct(place(a, shared).alias("position"), place(b, shared).alias("other_position")),
+        )
+
+    # Both are passed in as an argument, since a lambda may not hold the call of ``winnow`` itself.
+    return F.transform(F.array(F.struct(one.alias("one"), other.alias("other"))), places)[0]
 
 
 def rightmost_minima(hashes: np.ndarray, window: int) -> np.ndarray:

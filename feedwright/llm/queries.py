@@ -30,6 +30,17 @@ URL_RULES = (
     Rule("allow", "com", "/fr/"),
     Rule("block", "com", "/de/"),
 )
+# What the rules decide, stated a second time in DuckDB SQL for the tests.
+RULED_URLS_SQL = f"""
+    WITH rules(verdict, rule_host, rule_path) AS (VALUES {", ".join(str(tuple(rule)) for rule in URL_RULES)}),
+    parts AS (
+        SELECT page_id, lower(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)) AS host,
+            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+        FROM pages
+    )
+    SELECT page_id, host, path, rule_host || rule_path AS rule, verdict
+    FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+    QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1"""
 # The pages table has no times, so its archives carry one fixed date.
 CRAWL_DATE = datetime(2025, 1, 1, tzinfo=UTC)
 

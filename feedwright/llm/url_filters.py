@@ -2,15 +2,17 @@
 
 A host's share of bad pages has a beta prior around that of its registered domain, which has one around that of its
 suffix, which has one around that of all pages. How strongly each level pulls is estimated from the data, by how much
-more its members differ than chance would make them (empirical Bayes, by moments). A host is blocked only if even the
-lower credible bound of its posterior is too high. So one bad page condemns nobody, while a new host of a bad domain
-is blocked unseen.
+more its members differ than chance would make them (empirical Bayes, by moments). The more they differ, the less
+one member's pages say about the others, so a single large host cannot make its domain's reputation. A host is blocked
+only if even the lower credible bound of its posterior is too high. So one bad page condemns nobody, while a new host
+of a uniformly bad domain is blocked unseen.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from statistics import NormalDist
 from typing import Literal, NamedTuple
 
@@ -48,29 +50,30 @@ class HostReputation:
         ignored, and URLs without a host share the empty one. Pages are summed per host before any shuffle."""
         judged = outcomes.where("bad IS NOT NULL").groupBy(host_name(host_of("url")).alias("name"))
         per_host = judged.agg(F.count("*").alias("pages"), F.count_if("bad").alias("bad"))
-        hosts = Lookup.of(_with_ancestors(per_host, more_suffixes), pages="sum(pages)", bad="sum(bad)")
-        bad_share = ((hosts.facts["bad"] or 0) + 0.5) / ((hosts.facts["pages"] or 0) + 1)
-
-        posteriors: dict[str, Lookup] = {}
-        strengths: dict[str, float] = {}
-        for depth, level in enumerate(LEVELS):
-            members = hosts.frame.groupBy(*LEVELS[: depth + 1]).agg(*(F.sum(n).alias(n) for n in ("pages", "bad")))
-            if depth:
-                parent = LEVELS[depth - 1]
-                above = posteriors[parent].select(parent, F.struct("pages", "bad", "prior").alias("parent"))
-                members = above.attach(members, [parent], spread_by=[level])
-                # A member's own pages are taken out of its parent's, or they would count twice.
-                others = F.expr("parent.pages - pages") + strengths[parent]
-                prior = (F.expr("parent.bad - bad") + F.col("parent.prior") * strengths[parent]) / others
-            else:
-                prior = F.lit(bad_share)
-            spread = "pow(bad - pages * prior, 2) / (pages * prior * (1 - prior))"
-            posteriors[level] = Lookup.of(
-                members.select(level, "pages", "bad", prior.alias("prior")),
-                correlation=f"try_divide(sum(if(pages > 1, ({spread} - 1) / pages, 0)), sum(1 - 1 / pages))",
-            )
-            strengths[level] = _strength(posteriors[level].facts["correlation"])
-        return cls(posteriors, strengths, bad_share, more_suffixes)
+        members = {"name": Lookup.of(_with_ancestors(per_host, more_suffixes).withColumn("web", F.lit(0)))}
+        strengths: dict[str, float] = {"web": 1.0}
+        lineage = ("web", *LEVELS)
+
+        def passed_up(count: str, level: str) -> Column:
+            """A member's count as so many independent pages of its parent."""
+            return F.col(count) * (strengths[level] + 1) / (F.col("pages") + strengths[level])
+
+        for depth in range(len(LEVELS), 0, -1):
+            level, parent = lineage[depth], lineage[depth - 1]
+            strengths[level] = _strength(members[level].frame, parent)
+            totals = (F.sum(passed_up(count, level)).alias(count) for count in ("pages", "bad"))
+            members[parent] = Lookup.of(members[level].frame.groupBy(*lineage[:depth]).agg(*totals))
+
+        posteriors = {"web": members["web"].select("*", F.lit(0.5).alias("prior"))}
+        for parent, level in pairwise(lineage):
+            above = posteriors[parent].select(parent, F.struct("pages", "bad", "prior").alias("parent"))
+            # A member's own pages are taken out of its parent's, or they would count twice.
+            pages, bad = (F.col("parent")[count] - passed_up(count, level) for count in ("pages", "bad"))
+            prior = (bad + F.col("parent.prior") * strengths[parent]) / (pages + strengths[parent])
+            with_parent = above.attach(members[level].frame, [parent], spread_by=[level])
+            posteriors[level] = Lookup.of(with_parent.select(level, "pages", "bad", prior.alias("prior")))
+        web = posteriors.pop("web").frame.first()
+        return cls(posteriors, strengths, (web.bad + 0.5) / (web.pages + 1) if web else 0.5, more_suffixes)
 
     def with_posterior(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the ``alpha`` and ``beta`` of their ``host``'s share of bad pages, labelled or not."""
@@ -133,8 +136,8 @@ def judge_urls(
 def beta_lower_bound(alpha: Column, beta: Column, credibility: float) -> Column:
     """The value that a beta variable exceeds with the probability ``credibility``, by Paulson's approximation.
 
-    That needs shapes of a half or more. A smaller ``beta`` is raised and a smaller ``alpha`` gives 0, both of which
-    can only lower the bound.
+    That is good to 0.01 for shapes of 1, and far better for larger ones. A ``beta`` below a half is raised to that
+    and such an ``alpha`` gives 0, both of which can only lower the bound.
     """
     z = NormalDist().inv_cdf(credibility)
     beta = F.greatest(beta, F.lit(0.5))
@@ -149,8 +152,19 @@ def _with_ancestors(hosts: DataFrame, more_suffixes: Collection[str]) -> DataFra
     return with_suffix.withColumn("domain", registered_domain(F.col("name"), F.col("suffix")))
 
 
-def _strength(correlation: float | None) -> float:
-    """In a beta-binomial, two pages of one member correlate by ``1 / (strength + 1)``."""
+def _strength(members: DataFrame, parent: str) -> float:
+    """In a beta-binomial, the true shares of siblings vary by ``1 / (strength + 1)`` of what single pages do."""
+    siblings = (
+        members.where("pages >= 2")
+        .withColumn("share", F.expr("bad / pages"))
+        .groupBy(parent)
+        .agg(
+            F.expr("count(*) - 1 AS others"),
+            F.expr("var_samp(share) - avg(share * (1 - share) / (pages - 1)) AS apart"),
+            F.expr("avg(share) * (1 - avg(share)) + var_samp(share) / count(*) AS overall"),
+        )
+    )
+    (correlation,) = siblings.selectExpr("try_divide(sum(others * apart), sum(others * overall))").first()
     if correlation is None:
         return MIN_STRENGTH
     return max(1 / max(correlation, 1 / (MAX_STRENGTH + 1)) - 1, MIN_STRENGTH)

@@ -9,10 +9,10 @@ import zlib
 from base64 import b32encode
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from feedwright import storage
 from feedwright.llm.batches import SLICE_BYTES, text_slices
 from feedwright.scale.lookup import Lookup
-from feedwright.task_files import locate
+from feedwright.task_files import locate, write_task_files
 
 UNKNOWN_URL = "about:blank"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -83,19 +83,18 @@ def write_archives(
         uri = storage.as_uri(spark, draft)
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            filesystem, path = locate(uri)
-            attempt, count = f"{path}/_attempt-{uuid.uuid4().hex}", 0
-            with filesystem.open_output_stream(attempt, compression=None, buffer_size=2**20) as file:
-                for batch in batches:
+            counts = [0]
+
+            def members(filled: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
+                for batch in filled:
+                    counts.append(len(batch))
                     for rows in text_slices(batch["payload"]):
                         for row in batch[rows].to_pylist():
-                            file.write(zlib.compress(_record(**row), compression_level, _GZIP))
-                    count += len(batch)
-            if count:
-                filesystem.move(attempt, f"{path}/part-{TaskContext.get().partitionId():05}.warc.gz")
-            else:
-                filesystem.delete_file(attempt)
-            yield pa.record_batch({"records": [count]})
+                            yield zlib.compress(_record(**row), compression_level, _GZIP)
+
+            # One file, and none if the task has no first batch.
+            write_task_files(uri, (members(chain([first], batches)) for first in batches), ".warc.gz")
+            yield pa.record_batch({"records": [sum(counts)]})
 
         return planned.mapInArrow(write, "records BIGINT").agg(F.sum("records")).first()[0] or 0
 
