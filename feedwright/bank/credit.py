@@ -67,7 +67,8 @@ def default_risks(history: DataFrame) -> DataFrame:
 
 
 def _one_row_each(history: DataFrame) -> DataFrame:
-    row = F.struct(*map(identifier, history.columns))
+    """Rows that differ only in their year or source are one."""
+    row = F.struct(*map(identifier, history.drop(*PARTITION_COLUMNS).columns))
     rows = history.groupBy("customer_no").agg(F.min(row).alias("lowest"), F.max(row).alias("highest"))
     return rows.where("customer_no IS NOT NULL AND lowest = highest").select("lowest.*")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,6 +15,9 @@ from feedwright.plans import loading
 from feedwright.schemas import PARTITION_COLUMNS
 from feedwright.site import Site
 from feedwright.sources.copybook import Layout
+from feedwright.sources.tables import no_rows
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -53,16 +58,21 @@ class Feed:
 
 @dataclass(frozen=True)
 class HostFeed:
-    """A mainframe feed with the copybook last agreed with its sender, for when the definitions have none."""
+    """A mainframe feed. Its layout comes from the definitions alone; ``columns`` only shapes an empty result."""
 
     name: str
-    agreed_copybook: str
-
-    def layout(self, site: Site) -> Layout:
-        return Layout.from_copybook(site.copybooks.get(self.name, self.agreed_copybook))
+    columns: str
 
     def rows(self, site: Site) -> DataFrame:
-        return read_feed(site.mainframe, self.name, self.layout(site))
+        """The decoded records, straight from the files."""
+        return self.read(site, lambda layout: read_feed(site.mainframe, self.name, layout))
+
+    def read(self, site: Site, by_layout: Callable[[Layout], DataFrame]) -> DataFrame:
+        """What ``by_layout`` gives. A feed without a copybook has no records, which is logged as an error."""
+        if self.name in site.copybooks:
+            return by_layout(Layout.from_copybook(site.copybooks[self.name]))
+        log.error("The definitions have no copybook for %s, so none of its files can be read.", self.name)
+        return no_rows(site.spark, f"file_id BIGINT, record_offset BIGINT, {self.columns}")
 
 
 DEPOSIT_TXN = Feed(
@@ -99,36 +109,11 @@ TRANSFER_ADVICE = Feed(
 CREDIT_HISTORY = Feed("CREDIT_HISTORY", "customer_no BIGINT, arrears_1 INT, defaulted INT")
 HOST_ACCOUNT = HostFeed(
     "HOST_ACCOUNT",
-    """\
-       01 ACCT-REC.
-           03 BRANCH-ID PIC S9999.
-           03 ACCT-KEY.
-               05 ACCT-NO PIC 9(12).
-               05 PRODUCT-CD PIC XXX.
-           03 HOLDER-NAME PIC X(24).
-           03 ACCT-MONEY.
-               05 LEDGER-BAL PIC S9(11)V99 COMP-3.
-               05 ACCT-TERMS.
-                   07 INT-RATE PIC S9V9(4).
-                   07 OD-LIMIT PIC S9(7)V99 COMP-4.
-           03 DAYS-IDLE PIC S9(4) COMP-5.
-           03 OPEN-DATE PIC 9(8) COMP-3.
-           03 HOST-SEQ PIC S9(18) COMP-4.
-    """,
+    "branch_id BIGINT, acct_no BIGINT, product_cd STRING, holder_name STRING, ledger_bal DECIMAL(13,2), "
+    "int_rate DECIMAL(5,4), od_limit DECIMAL(10,2), days_idle BIGINT, open_date BIGINT, host_seq BIGINT",
 )
 HOST_BILLING = HostFeed(
     "HOST_BILLING",
-    """\
-       01 BILL-REC.
-           03 CARD-REF PIC X(14).
-           03 FILLER PIC XX.
-           03 CYCLE-TEXT PIC X(6).
-           03 CYCLE-NUM REDEFINES CYCLE-TEXT.
-               05 CYCLE-YEAR PIC 9(4).
-               05 CYCLE-MONTH PIC 99.
-           03 DUE-AMT OCCURS 3 TIMES PIC S9(7)V99 COMP-3.
-           03 POINTS PIC 9(9) COMP-4.
-           03 LATE-FEE PIC S9(3)V99 PACKED-DECIMAL.
-           03 FILLER PIC X(4).
-    """,
+    "card_ref STRING, filler2 STRING, cycle_text STRING, cycle_year BIGINT, cycle_month BIGINT, due_amt DECIMAL(9,2), "
+    "due_amt1 DECIMAL(9,2), due_amt2 DECIMAL(9,2), points BIGINT, late_fee DECIMAL(5,2), filler10 STRING",
 )

@@ -80,10 +80,20 @@ def load_account_master(site: Site) -> DataFrame:
     )
 
 
+def load_host_accounts(site: Site) -> DataFrame:
+    """Store the mainframe's account records as a typed table."""
+    return feeds.HOST_ACCOUNT.read(site, partial(mainframe.load_feed, site, feeds.HOST_ACCOUNT.name))
+
+
 def host_accounts_after_branch(site: Site, branch: str) -> DataFrame:
     """Ask the account files, in place and in SQL, for the records whose branch id sorts after ``branch`` as text."""
-    table = mainframe.register_text_table(site, feeds.HOST_ACCOUNT.name, feeds.HOST_ACCOUNT.layout(site))
-    return site.spark.sql(f"SELECT * FROM {table} WHERE branch_id > :branch", args={"branch": branch})
+
+    def ask(layout: Layout) -> DataFrame:
+        table = mainframe.register_text_table(site, feeds.HOST_ACCOUNT.name, layout)
+        return site.spark.sql(f"SELECT * FROM {table} WHERE branch_id > :branch", args={"branch": branch})
+
+    found = feeds.HOST_ACCOUNT.read(site, ask).drop("file_id", "record_offset")
+    return found.select(*(found[name].cast("string") for name in found.columns))
 
 
 def follow_card_files(site: Site) -> DataFrame:

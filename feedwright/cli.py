@@ -13,14 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedwright.bank import loads as bank_loads
 from feedwright.operators.status import OffPeakWindow
-from feedwright.plans import loading, mainframe, queue, reporting, staging, validating
+from feedwright.plans import archiving, auditing, loading, mainframe, queue, reporting, staging, validating
 from feedwright.queries import banking, columns, files, ledgers, operations, requests
 from feedwright.queries import mainframe as mainframe_queries
-from feedwright.session import build_session
-from feedwright.site import LANDING_ROOT_SETTING, MAINFRAME_ROOT_SETTING, Site
+from feedwright.session import build_session, temporary_defaults
+from feedwright.site import LANDING_ROOT_SETTING, MAINFRAME_ROOT_SETTING, WORK_ROOT_SETTING, Site
 from feedwright.streaming import monitors, spool
 from feedwright.streaming.files import FileFollower
-from feedwright.streaming.requests import serve_requests
+from feedwright.streaming.requests import report_shifts, serve_requests
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -36,6 +36,8 @@ SITE_JOBS = {
     "acknowledge": queue.acknowledge_requests,
     "reject-invalid": queue.reject_invalid_requests,
     "validate": validating.validate_deliveries,
+    "audit-tables": auditing.audit_stored_tables,
+    "show-tables": loading.share_summary,
     "quarantine": validating.quarantine_bad_records,
     "check-source-headers": validating.check_source_headers,
     "check-locations": validating.check_locations,
@@ -81,7 +83,8 @@ def build_parser() -> argparse.ArgumentParser:
     data.add_argument("--mainframe", help="the root of the mainframe files, with one folder per feed")
     site = argparse.ArgumentParser(add_help=False, parents=[data])
     site.add_argument("--work", required=True, help="the folder for the warehouse, ledgers and stream progress")
-    site.add_argument("--clock", type=datetime.fromisoformat, help="the time to run at (default: now)")
+    site.add_argument("--clock", type=datetime.fromisoformat, help="the time to start the clock at (default: now)")
+    site.set_defaults(started=datetime.now())
     site.add_argument("--off-peak", type=time.fromisoformat, nargs=2, default=(), metavar=("OPENS", "CLOSES"))
     stream = argparse.ArgumentParser(add_help=False)
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute', after catching up")
@@ -108,22 +111,27 @@ def build_parser() -> argparse.ArgumentParser:
     for name in ("copybook", "input", "output"):
         convert.add_argument(name)
     convert.add_argument("--delimiter", choices=mainframe.EXPORT_SEPARATORS, default="pipe")
+    add("round-trip", _round_trip, site).add_argument("output")
     add("serve", _serve, site, stream)
+    add("report-shifts", _report_shifts, site).add_argument("starts", type=datetime.fromisoformat, nargs="+")
+    add("archive", _archive, site).add_argument("cutoff", type=datetime.fromisoformat)
     add("follow-files", _follow_files, site, stream).add_argument("table", type=str.upper)
     add("monitor", _monitor, site, stream).add_argument("table", choices=MONITORS)
     collect = add("collect-spool", _collect_spool, common, stream)
     for name in ("spool", "output", "checkpoint"):
         collect.add_argument(name)
-    collect.add_argument("--archive", help="move consumed files to this folder")
+    collect.add_argument("--archive", help="move consumed files here, instead of to a subfolder of the spool")
     collect.add_argument("--small-rolls", action="store_true", help="roll at 512 KiB instead of 256 MiB")
     add("sql", _sql, site).add_argument("statement")
-    add("query", _query, data).add_argument("name", choices=sorted(QUERIES), metavar="name", help=", ".join(QUERIES))
+    query = add("query", _query, data)
+    query.add_argument("name", choices=sorted(QUERIES), metavar="name", help=", ".join(QUERIES))
+    query.add_argument("--work", help="a work folder whose ledgers the report includes; it is only read")
     return parser
 
 
 def _site(spark: SparkSession, arguments: argparse.Namespace) -> Site:
-    clock = arguments.clock or datetime.now()
-    return Site(spark, arguments.data, arguments.work, clock, off_peak=OffPeakWindow(*arguments.off_peak))
+    clock = arguments.clock and arguments.clock + (datetime.now() - arguments.started)
+    return Site(spark, arguments.data, arguments.work, clock, off_peak=OffPeakWindow(*arguments.off_peak), running=True)
 
 
 def _site_with_table(spark: SparkSession, arguments: argparse.Namespace) -> Site:
@@ -179,6 +187,22 @@ def _serve(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _await([serve_requests(lambda: _site(spark, arguments), arguments.every)])
 
 
+def _report_shifts(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Report what the shifts that began at these times did with the open requests."""
+    return report_shifts(_site(spark, arguments), sorted(arguments.starts))
+
+
+def _archive(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Move the requests that were closed before a time, and their ledger rows, to the monthly archive."""
+    return archiving.archive_closed_requests(_site(spark, arguments), arguments.cutoff)
+
+
+def _round_trip(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Write every mainframe record again from its values, and count those whose bytes differ."""
+    site = _site(spark, arguments)
+    return mainframe.round_trip(site.mainframe, site.layouts, arguments.output)
+
+
 def _follow_files(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Append the files of a table's current deliveries to a typed table as they land."""
     _await(FileFollower(_site_with_table(spark, arguments), arguments.table).start(arguments.every))
@@ -205,4 +229,5 @@ def _sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run a ready-made report or check, in a sandbox."""
-    return QUERIES[arguments.name](spark, arguments.data)
+    with temporary_defaults(spark, {WORK_ROOT_SETTING: arguments.work} if arguments.work else {}):
+        return QUERIES[arguments.name](spark, arguments.data)

@@ -97,10 +97,11 @@ def readable_sql(field: str, picture: Picture) -> str:
     return "true"
 
 
-def encode_sql(value: str, picture: Picture) -> str:
+def encode_sql(value: str, picture: Picture, strict: bool = True) -> str:
     """SQL for the bytes of ``value``, or null if the field cannot hold it.
 
-    Null text is all spaces. Numbers are rounded half away from zero to the picture's decimals.
+    Null text is all spaces. Numbers are rounded half away from zero to the picture's decimals. Unless ``strict``,
+    the field holds whatever its bytes can, even more digits than the picture has or a sign that it lacks.
     """
     if picture.encoding is Encoding.TEXT:
         text = f"coalesce(CAST({value} AS STRING), '')"
@@ -108,13 +109,14 @@ def encode_sql(value: str, picture: Picture) -> str:
         padded = f"CASE WHEN {text} RLIKE {fits} THEN rpad({text}, {picture.size}, ' ') END"
         return f"encode(translate({padded}, {_AS_CP037}, {_AS_LATIN_1}), 'ISO-8859-1')"
 
-    precision = picture.stored_digits if picture.encoding is Encoding.BINARY else picture.digits
+    precision = picture.digits if strict and picture.encoding is not Encoding.BINARY else picture.stored_digits
     number = f"try_cast({value} AS DECIMAL({precision},{picture.scale}))"
     if picture.encoding is Encoding.BINARY:
         return _encode_binary_sql(number, picture)
     width = picture.stored_digits
     digits = f"lpad(ltrim('0', translate(try_cast({number} AS STRING), '-.', '')), {width}, '0')"
-    sign = f"if({number} < 0, 'D', 'C')" if picture.signed else f"CASE WHEN {number} >= 0 THEN 'F' END"
+    minus, plus = literal("D" if picture.signed or not strict else None), literal("C" if picture.signed else "F")
+    sign = f"if({number} < 0, {minus}, {plus})"
     if picture.encoding is Encoding.PACKED:
         return f"unhex(concat({digits}, {sign}))"
     leading = f"regexp_replace(substr({digits}, 1, {width - 1}), '.', 'F$0')"

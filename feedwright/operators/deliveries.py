@@ -230,7 +230,9 @@ class Deliveries:
             return next(iter(tableids))
         return first_match(((one_of("tableid", ids), value) for value, ids in tableids.items()), sql_type)
 
-    def cells(self, wanted: ColumnFilter | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    def cells(
+        self, wanted: ColumnFilter | None = None, keep: Sequence[str] = (), records: DataFrame | None = None
+    ) -> DataFrame:
         """One row per record and wanted column: the delivery's key, ``column_id``, ``field`` and ``VALUE_SLOTS``.
 
         ``keep`` are expressions over ``pieces()`` that each cell of a record carries along.
@@ -245,23 +247,26 @@ class Deliveries:
             ]
             slots.append(f"{first_match(branches, sql_type)} AS {slot}")
         return (
-            self.pieces()
+            self.pieces(records)
             .selectExpr(*DELIVERY, "pieces", *keep)
             .selectExpr("*", f"inline({column_list})")
             .selectExpr("* EXCEPT (pieces, place, name)", f"{fields.field_sql('pieces', 'place')} AS field")
             .selectExpr("* EXCEPT (type_no)", *slots)
         )
 
+    def typed_fields(self, pieces: DataFrame) -> DataFrame:
+        """Each row of ``pieces()`` once per column ``c`` that is not text, and once if there is none.
+
+        ``is_misfit`` judges that column's field, and ``is_first`` marks one row of each line, for counting lines.
+        All of it is compiled, and an aggregate above it never materialises the rows.
+        """
+        column_list, misfit = self._misfit_sql()
+        per_column = pieces.selectExpr("*", f"posexplode_outer({column_list}) AS (field_no, c)")
+        return per_column.selectExpr("*", "coalesce(field_no, 0) = 0 AS is_first", f"{misfit} AS is_misfit")
+
     def with_misfits(self, pieces: DataFrame) -> DataFrame:
         """Add ``misfit_columns`` to rows of ``pieces()``: the names, in order, of the columns whose field misfits."""
-        column_list, value_types = self._column_list_sql(lambda _, column: not column.value_type.is_text)
-        misfit = first_match(
-            (
-                (f"c.type_no = {number}", value_type.misfit_sql("get(pieces, c.place)"))
-                for number, value_type in enumerate(value_types)
-            ),
-            "BOOLEAN",
-        )
+        column_list, misfit = self._misfit_sql()
         names = computed_once(f"filter({column_list}, c -> {misfit}).name")
         return pieces.selectExpr("*", f"{names} AS misfit_columns")
 
@@ -278,6 +283,12 @@ class Deliveries:
     def _chosen(self) -> Lookup:
         return self.files.derive(self.files.frame.drop(*_NOT_NEEDED_PER_LINE))
 
+    def _misfit_sql(self) -> tuple[str, str]:
+        """SQL for the list of a record's typed columns, and for whether the field of one of them, ``c``, misfits."""
+        column_list, value_types = self._column_list_sql(lambda _, column: not column.value_type.is_text)
+        checks = ((f"c.type_no = {no}", kind.misfit_sql("get(pieces, c.place)")) for no, kind in enumerate(value_types))
+        return column_list, first_match(checks, "BOOLEAN")
+
     def _column_list_sql(self, wanted: ColumnFilter | None) -> tuple[str, list[ValueType]]:
         """SQL for the list of a record's wanted columns, and the types that their ``type_no`` stands for.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedwright.functions import ebcdic
 from feedwright.functions.fields import quoted_sql
-from feedwright.functions.sql import first_match, identifier, literal
+from feedwright.functions.sql import computed_once, first_match, identifier, literal
 from feedwright.functions.text import check_status
 from feedwright.sources.copybook import Layout, Leaf
 from feedwright.sources.mainframe import MainframeSource
@@ -110,7 +110,7 @@ def field_errors(source: MainframeSource, layouts: Mapping[str, Layout]) -> Data
     )
 
 
-def record_sql(layout: Layout, columns: list[str]) -> str:
+def record_sql(layout: Layout, columns: list[str], strict: bool = True) -> str:
     """SQL that encodes the ``columns`` named like the leaves as one record, or null if any value does not fit.
 
     Fillers without a column are spaces, and redefinitions are left to the items that they redefine.
@@ -120,15 +120,44 @@ def record_sql(layout: Layout, columns: list[str]) -> str:
     for leaf in layout.leaves:
         if leaf.redefines or (leaf.name.startswith("filler") and leaf.name not in given):
             continue
-        parts += [_spaces(leaf.offset - end), ebcdic.encode_sql(identifier(leaf.name), leaf.picture)]
+        parts += [_spaces(leaf.offset - end), ebcdic.encode_sql(identifier(leaf.name), leaf.picture, strict)]
         end = leaf.offset + leaf.picture.size
     return f"concat({', '.join([*parts, _spaces(layout.record_length - end)])})"
 
 
+def rewritten(records: DataFrame, layout: Layout) -> DataFrame:
+    """Each ``record`` with its ``file_id``, and ``rewritten`` from its decoded values alone; null if one is null."""
+    leaves = [leaf for leaf in layout.leaves if not leaf.redefines]
+    values = (f"{_value(leaf)} AS {identifier(leaf.name)}" for leaf in leaves)
+    decoded = records.selectExpr("file_id AS _file", "record AS _record", f"inline(array(struct({', '.join(values)})))")
+    encoded = computed_once(record_sql(layout, [leaf.name for leaf in leaves], strict=False))
+    return decoded.selectExpr("_file AS file_id", "_record AS record", f"{encoded} AS rewritten")
+
+
+def differences(pairs: DataFrame, layout: Layout) -> DataFrame:
+    """Per ``file_id`` of pairs of a ``record`` and its ``copy``, which is null if none was made: the ``rejected`` and
+    the ``changed`` records, the ``changed_leaves`` by position, and the sum of the copies' CRC-32 as ``checksum``."""
+    changed = (
+        f"CASE WHEN any({leaf.bytes_sql('record')} != {leaf.bytes_sql('copy')}) THEN {literal(leaf.name.upper())} END"
+        for leaf in layout.leaves
+        if not leaf.redefines
+    )
+    return pairs.groupBy("file_id").agg(
+        F.expr("count_if(copy IS NULL) AS rejected"),
+        F.expr("count_if(copy != record) AS changed"),
+        F.expr(f"array_compact(array({', '.join(changed)})) AS changed_leaves"),
+        F.expr("sum(crc32(copy)) AS checksum"),
+    )
+
+
 def _spaces(count: int) -> str:
     return f"X'{(' ' * count).encode('cp037').hex()}'"
 
 
+def _value(leaf: Leaf) -> str:
+    return ebcdic.decode_sql(leaf.bytes_sql("record"), leaf.picture)
+
+
 def _text_form(leaf: Leaf) -> str:
     return ebcdic.text_form_sql(leaf.bytes_sql("record"), leaf.picture)
 

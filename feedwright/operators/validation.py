@@ -8,29 +8,34 @@ from pyspark.sql import functions as F
 from feedwright import schemas
 from feedwright.functions.fields import DELIMITED
 from feedwright.functions.text import check_status, verdict
-from feedwright.operators.deliveries import COLUMN, DELIVERY, HAS_VALUE, Deliveries
+from feedwright.operators.deliveries import COLUMN, DELIVERY, Deliveries
 from feedwright.operators.file_checks import file_width
+from feedwright.scale.lookup import Lookup
 
 
 def column_types(deliveries: Deliveries) -> DataFrame:
-    """Per delivery and column: its records, blank fields and misfits, and the smallest misfit as an example."""
-    blank = "coalesce(trim(field), '') = ''"
-    # A minimum over text would make Spark sort all cells. Counting by misfit first needs only a small hash table.
+    """Per delivery and column: its records, blank fields and misfits, and the smallest misfit as an example.
+
+    A minimum over text makes Spark sort its input, so the misfits are gathered apart from the counts of all fields.
+    Either way a task sends one row per column.
+    """
+    records = deliveries.records()
     counts = (
-        deliveries.cells()
-        .groupBy(*COLUMN, F.expr(f"{blank} AS blank"), F.expr(f"if({blank} OR {HAS_VALUE}, '', field) AS misfit"))
-        .count()
+        deliveries.cells(records=records)
         .groupBy(*COLUMN)
-        .agg(
-            F.expr("sum(count) AS records"),
-            F.expr("sum(count) FILTER (WHERE blank) AS blanks"),
-            F.expr("sum(count) FILTER (WHERE misfit != '') AS misfits"),
-            F.expr("min(nullif(misfit, '')) AS least_misfit"),
-        )
+        .agg(F.expr("count(*) AS records"), F.expr("count_if(coalesce(trim(field), '') = '') AS blanks"))
+    )
+    misfits = (
+        deliveries.typed_fields(deliveries.pieces(records))
+        .where("is_misfit")
+        .selectExpr(*DELIVERY, "c.column_id", "pieces[c.place] AS field")
+        .groupBy(*COLUMN)
+        .agg(F.expr("count(*) AS misfits"), F.expr("min(field) AS least_misfit"))
     )
     return (
         deliveries.declared_columns()
         .join(counts, COLUMN, "left")
+        .join(misfits, COLUMN, "left")
         .fillna(0, ["records", "blanks", "misfits"])
         .select("tableid", "folder", "column_id", "column_name", "records", "blanks", "misfits", "least_misfit")
         .withColumn("status", check_status(F.col("misfits") == 0))
@@ -40,24 +45,28 @@ def column_types(deliveries: Deliveries) -> DataFrame:
 def measure(deliveries: Deliveries) -> DataFrame:
     """One row per delivery, from a single pass over its lines.
 
-    ``file_records`` comes from the files' line counts and ``table_records`` from the rows that reading them gives.
-    ``file_width`` is that of the first file that differs from ``declared_width``, if any does. ``misfit_records``
-    have a field that does not fit, and ``empty_files`` have no lines.
+    ``file_records`` comes from the files' line counts. ``table_records`` is the rows that reading them gives, which
+    ``with_stored_rows`` corrects where they have been stored. ``file_width`` is that of the first file that differs
+    from ``declared_width``, if any does. ``misfits`` counts fields that do not fit, ``empty_files`` have no lines,
+    and ``bad_headers`` are delimited files whose first line does not name the declared columns.
     """
+    heads = "is_first AND line_no = 1"
     per_file = (
-        deliveries.with_misfits(deliveries.pieces(deliveries.numbered_lines()))
+        deliveries.typed_fields(deliveries.pieces(deliveries.numbered_lines()))
         .groupBy(*DELIVERY, "file_id")
         .agg(
             F.expr("max(line_count) AS line_count"),
-            F.expr("count_if(is_record) AS rows_read"),
-            F.expr("count_if(is_record AND size(misfit_columns) > 0) AS misfit_records"),
-            F.expr("max(CASE WHEN line_no = 1 THEN size(pieces) END) AS first_pieces"),
-            F.expr("max(CASE WHEN line_no = 1 THEN length(line) END) AS first_length"),
+            F.expr("count_if(is_record AND is_first) AS rows_read"),
+            F.expr("count_if(is_record AND is_misfit) AS misfits"),
+            F.expr(f"max(CASE WHEN {heads} THEN size(pieces) END) AS first_pieces"),
+            F.expr(f"max(CASE WHEN {heads} THEN length(line) END) AS first_length"),
+            F.expr(f"max(CASE WHEN {heads} THEN {_names_hash_sql('pieces')} END) AS header"),
         )
     )
+    declared = ("declared_width", "last_start", f"{_names_hash_sql('file_columns')} AS names")
     wrong_width = "min_by(width, file_id) FILTER (WHERE width != declared_width)"
     return (
-        deliveries.with_definition(deliveries.files.frame, "declared_width", "last_start")
+        deliveries.with_definition(deliveries.files.frame, *declared)
         .join(per_file, [*DELIVERY, "file_id"], "left")
         .withColumn("width", file_width("first_pieces", "first_length"))
         .groupBy(*DELIVERY, "dataset", "raw_table", "folder", "file_kind", "separator", "declared_width")
@@ -65,16 +74,25 @@ def measure(deliveries: Deliveries) -> DataFrame:
             F.expr("sum(greatest(line_count - header_count - footer_count, 0)) AS file_records"),
             F.expr("coalesce(sum(rows_read), 0) AS table_records"),
             F.expr(f"coalesce({wrong_width}, declared_width) AS file_width"),
-            F.expr("coalesce(sum(misfit_records), 0) AS misfit_records"),
+            F.expr("coalesce(sum(misfits), 0) AS misfits"),
             F.expr("count_if(line_count IS NULL) AS empty_files"),
+            F.expr(f"count_if(file_kind = '{DELIMITED}' AND header != names) AS bad_headers"),
         )
     )
 
 
+def with_stored_rows(measurements: DataFrame, stored: Lookup) -> DataFrame:
+    """Take ``table_records`` from the tables, for the deliveries that have ``stored_rows`` there. If a delivery fills
+    several partitions, one that disagrees with its files counts."""
+    counted = "coalesce(array_min(array_remove(stored_rows, file_records)), array_min(stored_rows), table_records)"
+    both = stored.attach(measurements, DELIVERY, "left")
+    return both.withColumn("table_records", F.expr(counted)).drop("stored_rows")
+
+
 def per_request(measurements: DataFrame) -> DataFrame:
     """Combine the measurements of each request's targets: counts add up, and a wrong width wins over a right one."""
     telling_width = "min_by(struct(file_width, declared_width), struct(file_width = declared_width, tableid))"
-    totals = (F.sum(name).alias(name) for name in ("file_records", "table_records", "misfit_records"))
+    totals = (F.sum(name).alias(name) for name in ("file_records", "table_records", "misfits", "bad_headers"))
     combined = measurements.groupBy("unique_id", "dataset", "raw_table", "folder").agg(
         F.expr(f"{telling_width} AS widths"), *totals
     )
@@ -87,7 +105,7 @@ def with_verdict(measurements: DataFrame) -> DataFrame:
         "*",
         "file_records = table_records AS records_ok",
         "file_width = declared_width AS width_ok",
-        "misfit_records = 0 AS types_ok",
+        "misfits = 0 AS types_ok",
     )
     return checked.withColumn("verdict", verdict(F.expr("records_ok AND width_ok AND types_ok")))
 
@@ -103,11 +121,12 @@ def check_rows(judged: DataFrame) -> DataFrame:
 
 
 def metric_rows(measurements: DataFrame) -> DataFrame:
-    """The measurements as rows of the metric ledger."""
-    metrics = f"""stack(5,
+    """The measurements as rows of the metric ledger. The header match is among them, though no verdict counts it."""
+    metrics = f"""stack(6,
         '{schemas.FILE_RECORDS}', string(file_records), '{schemas.TABLE_RECORDS}', string(table_records),
         '{schemas.FILE_COLUMNS}', string(file_width), '{schemas.TABLE_COLUMNS}', string(declared_width),
-        '{schemas.TYPE_CHECK}', if(misfit_records = 0, 'PASS', 'FAIL')) AS (chk_type, chk_value)"""
+        '{schemas.TYPE_CHECK}', if(misfits = 0, 'PASS', 'FAIL'),
+        '{schemas.HEADER_CHECK}', if(bad_headers = 0, 'PASS', 'FAIL')) AS (chk_type, chk_value)"""
     return measurements.selectExpr(
         "unique_id AS refid", "dataset AS dataset_id", "folder AS data_location", "raw_table AS object_name", metrics
     )
@@ -130,9 +149,10 @@ def bad_records(deliveries: Deliveries) -> DataFrame:
     place = ["tableid", "file_id", "line_pos"]
     records = widths.attach(current.records(), DELIVERY, spread_by=place)
     bad = current.with_misfits(current.pieces(records)).selectExpr(*place, "folder", reason, "misfit_columns", "line")
-    numbers = current.numbered_lines().select(*place, "line_no")
-    return (
-        bad.where("reason IS NOT NULL")
-        .join(numbers, place)
-        .select("tableid", "folder", "file_id", "line_no", "reason", "misfit_columns", "line")
-    )
+    numbered = current.zone.with_line_numbers(bad.where("reason IS NOT NULL"), current.files)
+    return numbered.select("tableid", "folder", "file_id", "line_no", "reason", "misfit_columns", "line")
+
+
+def _names_hash_sql(names: str) -> str:
+    """SQL for a hash of an array of column names, with case, quotes and spaces aside."""
+    return rf"""xxhash64(size({names}), upper(translate(array_join({names}, '\n'), '" ', '')))"""

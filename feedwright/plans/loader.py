@@ -11,36 +11,32 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 from itertools import takewhile
-from urllib.parse import unquote
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType, StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
-from feedwright.functions.sql import identifier, literal, one_of
+from feedwright import storage
+from feedwright.functions.sql import identifier, literal
 from feedwright.operators.deliveries import Deliveries
+from feedwright.plans.shares import Share, history_of, notes_on, standing
 from feedwright.scale.concurrent import side_by_side
 from feedwright.schemas import PARTITION_COLUMNS
-from feedwright.sinks.partitioned import PartitionKey, partition_key
+from feedwright.sinks.partitioned import PartitionKey, Version, files_by_writer, partition_key
 from feedwright.sinks.warehouse import Warehouse
 from feedwright.sources.definitions import TableSpec
-from feedwright.sources.tables import no_rows
-from feedwright.storage import escape_glob
 
 # A curated table's database and name.
 TableName = tuple[str, str]
-# Where raw tables share a partition, its files say in this column which target each row came from. It is not part
-# of the table's schema.
-TARGET_COLUMN = "_tableid"
 
 
 class SchemaChangeRefused(Exception):
     """An incremental load met a stored table whose columns differ from the definitions."""
 
 
-LOAD_ERRORS = (SchemaChangeRefused, PySparkException, Py4JJavaError)
+LOAD_ERRORS = (SchemaChangeRefused, FileNotFoundError, PySparkException, Py4JJavaError)
 
 
 @dataclass(frozen=True)
@@ -65,6 +61,11 @@ class Load:
     def partition(self) -> PartitionKey:
         return partition_key(self.data_year, self.dataset)
 
+    @property
+    def shares(self) -> list[Share]:
+        place = self.data_year, self.dataset
+        return [Share(request, tableid, *place, self.incremental) for tableid, request in self.deliveries]
+
 
 def lasting(loads: Iterable[Load]) -> list[Load]:
     """The fewest loads that leave the tables as running all of ``loads`` in order would."""
@@ -109,20 +110,26 @@ def stamp_partition(rows: DataFrame, data_year: int | None, dataset: str) -> Dat
     return rows.selectExpr("*", f"CAST({literal(data_year)} AS INT) AS data_year", f"{literal(dataset)} AS data_source")
 
 
+class _Staged(NamedTuple):
+    """Where a share was written, and the id in its files' names. A share without rows has neither."""
+
+    folder: str | None = None
+    writer: str | None = None
+
+
 @dataclass
 class Loader:
     """Carries out loads of ``deliveries``. It remembers what it has staged, so a revised plan repeats no work.
 
-    With ``keep_other_targets``, a raw table that shares a partition, but has no delivery in the load, keeps the
-    rows that it has there.
+    With ``by_request``, a load replaces only the rows of its own targets, and takes its turn by request among all
+    the loads that the table has ever had. Otherwise it sets its whole partition, whatever that holds.
     """
 
     warehouse: Warehouse
     deliveries: Deliveries
-    keep_other_targets: bool = False
-    _targets: dict[TableName, list[TableSpec]] = field(default_factory=dict)
+    by_request: bool = False
     _schemas: dict[TableName, StructType] = field(default_factory=dict)
-    _staged: dict[tuple, dict[PartitionKey, str] | Exception] = field(default_factory=dict)
+    _staged: dict[tuple[TableName, tuple], _Staged | Exception] = field(default_factory=dict)
 
     def run(self, loads: Sequence[Load]) -> None:
         """Carry out all of ``loads`` or, if one fails, none."""
@@ -133,103 +140,125 @@ class Loader:
     def stage(self, loads: Sequence[Load]) -> dict[Load, Exception]:
         """Write each load's rows where no reader sees them yet, and return the loads that failed."""
         self._define_tables(loads)
-        refused = self._refusals(loads)
-        new = (load for load in loads if load not in refused and _content(load) not in self._staged)
-        widest_first = sorted(new, key=lambda load: -len(self._schemas[load.table]))
-        waiting = {_content(load): load for load in widest_first}
-        written = side_by_side(self.warehouse.spark, (partial(self._write, load) for load in waiting.values()))
-        self._staged.update(zip(waiting, written))
-        outcomes = {load: refused.get(load) or self._staged[_content(load)] for load in loads}
-        return {load: outcome for load, outcome in outcomes.items() if isinstance(outcome, Exception)}
-
-    def publish(self, loads: Sequence[Load]) -> None:
-        """Apply staged loads in order. Each table changes once, from its old state straight to its new one."""
-        jobs = (partial(self._publish_table, name, own) for name, own in _by_table(loads).items())
+        loads = self.effective(loads)
+        errors = self._refusals(loads)
+        shares = {(load.table, share.turn): share for load in loads if load not in errors for share in load.shares}
+        widest_first = sorted(shares.keys() - self._staged.keys(), key=lambda key: -len(self._schemas[key[0]]))
+        jobs = (partial(self._write_delivery, name, shares[name, turn]) for name, turn in widest_first)
+        self._staged.update(zip(widest_first, side_by_side(self.warehouse.spark, jobs)))
+        outcomes = ((load, self._staged.get((load.table, share.turn))) for load in loads for share in load.shares)
+        return errors | {load: outcome for load, outcome in outcomes if isinstance(outcome, Exception)}
+
+    def effective(self, loads: Sequence[Load]) -> list[Load]:
+        """The loads whose rows have to be written: going by request, those that no newer load outranks."""
+        if not self.by_request:
+            return list(loads)
+        left = {
+            name: standing([*history_of(self._stored(name)), *(share for load in own for share in load.shares)])
+            for name, own in _by_table(loads).items()
+        }
+        return [load for load in loads if any(share in left[load.table] for share in load.shares)]
+
+    def publish(self, loads: Sequence[Load], later: Sequence[Load] = ()) -> None:
+        """Apply staged loads in order. Each table changes once, from its old state straight to its new one.
+
+        Whatever else was staged for these tables is given up, unless it belongs to the ``later`` loads.
+        """
+        jobs = (partial(self._publish_table, name, own, later) for name, own in _by_table(loads).items())
         side_by_side(self.warehouse.spark, jobs)
 
-    def stored_counts(self, loads: Sequence[Load]) -> dict[tuple[int, int], int]:
-        """The rows that were really written for each delivery of these staged loads, counted in the Parquet files."""
-        folders = {load: next(iter(self._staged[_content(load)].values()), None) for load in loads}
-        written = {}
-        if paths := [escape_glob(folder) for folder in folders.values() if folder]:
-            rows = self.warehouse.spark.read.schema(f"{TARGET_COLUMN} BIGINT").parquet(*paths)
-            per_file = rows.groupBy("_metadata.file_path", TARGET_COLUMN).count()
-            per_folder = per_file.groupBy(F.expr("regexp_replace(file_path, '/[^/]*$', '')"), TARGET_COLUMN)
-            written = {(unquote(folder), tableid): n for folder, tableid, n in per_folder.sum("count").collect()}
-        return {
-            (tableid, request): written.get((folders[load], tableid)) or written.get((folders[load], None), 0)
-            for load in loads
-            for tableid, request in load.deliveries
-        }
+    def _stored(self, name: TableName) -> Version | None:
+        return self.warehouse.table(*name).current()
 
     def _define_tables(self, loads: Sequence[Load]) -> None:
         new = {name: own for name, own in _by_table(loads).items() if name not in self._schemas}
         specs = self.deliveries.definitions.specs_named({table_name for _, table_name in new})
         for (database, table_name), own in new.items():
             loading = {tableid for load in own for tableid, _ in load.deliveries}
-            self._targets[database, table_name] = [
+            self._schemas[database, table_name] = curated_schema(
                 spec
                 for spec in specs.values()
                 if spec.table_name == table_name
                 and (spec.tableid in loading or any(entry.final_db == database for entry in spec.registrations))
-            ]
-            self._schemas[database, table_name] = curated_schema(self._targets[database, table_name])
+            )
 
     def _refusals(self, loads: Sequence[Load]) -> dict[Load, Exception]:
         """The incremental loads that would have to change a stored table's columns."""
         refused: dict[Load, Exception] = {}
         for name, own in _by_table(loads).items():
-            stored = self.warehouse.table(*name).current()
+            stored = self._stored(name)
             if stored and _column_types(stored.schema) != _column_types(self._schemas[name]):
                 error = SchemaChangeRefused(f"The columns of {'.'.join(name)} have changed; it needs a full refresh.")
                 refused.update(dict.fromkeys(takewhile(lambda load: load.incremental, own), error))
         return refused
 
-    def _write(self, load: Load) -> dict[PartitionKey, str] | Exception:
+    def _write_delivery(self, name: TableName, share: Share) -> _Staged | Exception:
         try:
-            return self.warehouse.table(*load.table).stage(self._rows(load))
+            delivery = self.deliveries.only([(share.tableid, share.request)])
+            return self._write(name, share, delivery.values(data_types(self._schemas[name])))
         except LOAD_ERRORS as error:
             return error
 
-    def _rows(self, load: Load) -> DataFrame:
-        schema = self._schemas[load.table]
-        rows = self.deliveries.only(load.deliveries).values(data_types(schema), keep=[f"tableid AS {TARGET_COLUMN}"])
-        sharing = {spec.tableid for spec in self._targets[load.table] if spec.dataset == load.dataset}
-        if self.keep_other_targets and (others := sharing - {tableid for tableid, _ in load.deliveries}):
-            rows = rows.union(self._stored_rows(load, rows.schema).where(one_of(TARGET_COLUMN, others)))
-        stored_schema = _with_target_column(schema) if len(sharing) > 1 else schema
-        return stamp_partition(rows, load.data_year, load.dataset).to(stored_schema)
-
-    def _stored_rows(self, load: Load, schema: StructType) -> DataFrame:
-        """What the load's partition holds now, brought to ``schema`` by column name."""
-        spark, version = self.warehouse.spark, self.warehouse.table(*load.table).current()
-        if version is None or load.partition not in version.partitions:
-            return no_rows(spark, schema)
-        folder = escape_glob(version.partitions[load.partition])
-        stored = spark.read.schema(_with_target_column(version.schema)).parquet(folder)
-        sources = (identifier(name) if name in stored.columns else "NULL" for name in schema.names)
-        return stored.selectExpr(*(f"try_cast({s} AS {c.dataType.simpleString()})" for s, c in zip(sources, schema)))
-
-    def _publish_table(self, name: TableName, loads: Sequence[Load]) -> None:
-        table = self.warehouse.table(*name)
-        before = table.current()
-        recreate = before is None or not all(load.incremental for load in loads)
-        partitions = dict(before.partitions) if before else {}
+    def _write(self, name: TableName, share: Share, rows: DataFrame) -> _Staged:
+        stamped = stamp_partition(rows, share.data_year, share.dataset).to(self._schemas[name])
+        for folder in self.warehouse.table(*name).stage(stamped).values():
+            return _Staged(folder, *files_by_writer(self.warehouse.spark, folder))
+        return _Staged()
+
+    def _converted(self, name: TableName, share: Share, before: Version) -> _Staged:
+        """A stored share written again in the table's new column types."""
+        spark = self.warehouse.spark
+        files = files_by_writer(spark, before.partitions[share.partition])[share.writer]
+        stored = spark.read.schema(before.schema).parquet(*map(storage.escape_glob, files))
+        columns = (
+            f"try_cast({identifier(column) if column in stored.columns else 'NULL'} AS {kind}) AS {identifier(column)}"
+            for column, kind in data_types(self._schemas[name]).items()
+        )
+        return self._write(name, share, stored.selectExpr(*columns))
+
+    def _history_after(self, name: TableName, before: Version | None, loads: Sequence[Load]) -> list[Share]:
+        history = history_of(before)
         for load in loads:
-            if not load.incremental:
-                partitions.clear()
-            partitions.pop(load.partition, None)
-            partitions.update(self._staged[_content(load)])
-        version = table.publish(self._schemas[name] if recreate else before.schema, partitions, before)
-        self.warehouse.register(*name, version, recreate)
-
-
-def _with_target_column(schema: StructType) -> StructType:
-    return StructType([*schema, StructField(TARGET_COLUMN, LongType())])
-
-
-def _content(load: Load) -> tuple:
-    return load.table, load.partition, load.deliveries
+            staged = (self._staged.get((name, share.turn), _Staged()) for share in load.shares)
+            shares = [replace(share, writer=written.writer) for share, written in zip(load.shares, staged)]
+            if not self.by_request:
+                # The load has its effect at once. Marked as incremental, no share can drop another later on.
+                history = [old for old in standing(history) if load.incremental and old.partition != load.partition]
+                history, shares = ([replace(share, incremental=True) for share in part] for part in (history, shares))
+            history += shares
+        return history
+
+    def _publish_table(self, name: TableName, loads: Sequence[Load], later: Sequence[Load]) -> None:
+        """A partition keeps its folder if any of its old files stay, and the new files are moved in beside them."""
+        spark, table, before = self.warehouse.spark, self.warehouse.table(*name), self._stored(name)
+        refreshed = before is None or not all(load.incremental for load in self.effective(loads))
+        schema = self._schemas[name] if refreshed else before.schema
+        history = self._history_after(name, before, loads)
+        folders = {staged.writer: staged.folder for staged in self._staged.values() if isinstance(staged, _Staged)}
+        if before and _retyped(before.schema, schema):
+            for share in [share for share in standing(history) if share.writer and share.writer not in folders]:
+                converted = self._converted(name, share, before)
+                folders[converted.writer] = converted.folder
+                history.append(replace(share, writer=converted.writer))
+
+        filled = [share for share in standing(history) if share.writer]
+        partitions = {old.partition: before.partitions[old.partition] for old in filled if old.writer not in folders}
+        kept_folders = list(partitions.values())
+        for share in (share for share in filled if share.writer in folders):
+            if (home := partitions.setdefault(share.partition, folders[share.writer])) != folders[share.writer]:
+                storage.move_into(spark, files_by_writer(spark, folders[share.writer])[share.writer], home)
+        version = table.publish(schema, partitions, before, **notes_on(*name, history))
+        for folder in kept_folders:
+            for writer, files in files_by_writer(spark, folder).items():
+                if writer not in {share.writer for share in filled}:
+                    table.retire(files)
+        waiting = (self._staged[name, share.turn] for load in later if load.table == name for share in load.shares)
+        self.warehouse.switch_to(*name, version, [staged.folder for staged in waiting if staged.folder])
+
+
+def _retyped(old: StructType, new: StructType) -> bool:
+    """Whether a column has changed its type. Parquet files can be read with more or fewer columns, but not so."""
+    return any(column.name in old.names and old[column.name].dataType != column.dataType for column in new)
 
 
 def _by_table(loads: Iterable[Load]) -> dict[TableName, list[Load]]:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,11 @@ from feedwright.functions.sql import first_match, identifier, literal
 from feedwright.functions.text import check_status
 from feedwright.operators.deliveries import DELIVERY, Deliveries
 from feedwright.plans.loader import Load, Loader, SchemaChangeRefused, TableName, curated_schema, data_types, lasting
+from feedwright.plans.shares import PARTITION_SCHEMA, CuratedTable, curated_tables, share_listing
+from feedwright.plans.validating import record_row_counts
 from feedwright.scale.concurrent import side_by_side
-from feedwright.scale.lookup import Lookup
+from feedwright.scale.lookup import Lookup, checkpointed
+from feedwright.sinks.partitioned import writer_of
 from feedwright.site import Site
 from feedwright.sources.definitions import Definitions, TableSpec
 from feedwright.sources.tables import no_rows, union_all
@@ -25,19 +29,17 @@ from feedwright.sources.tables import no_rows, union_all
 DEFAULT_DATABASE = "CURATED"
 
 
-def registered_loads(
-    specs: Mapping[int, TableSpec], latest: Mapping[int, int], due: Iterable[int] | None = None
-) -> list[Load]:
+def registered_loads(specs: Mapping[int, TableSpec], latest: Mapping[int, int], singly: bool = False) -> list[Load]:
     """The loads that the definitions call for, in order of request, target and year.
 
-    ``latest`` maps each target to the request of the delivery to use. Targets in ``due`` (default: all) are loaded
-    into every database and year registered for them. Each load also takes in the deliveries of the other raw
-    tables that share its partition, so that they do not overwrite one another.
+    ``latest`` maps each target to the request of the delivery to use, which goes into every database and year
+    registered for it. Unless they go ``singly``, each load also takes in the deliveries of the other raw tables
+    that share its partition, so that they do not overwrite one another.
     """
     loads = []
-    for tableid in sorted(latest if due is None else due, key=lambda tableid: (latest[tableid], tableid)):
+    for tableid in sorted(latest, key=lambda tableid: (latest[tableid], tableid)):
         spec = specs[tableid]
-        sharing = _sharing_partition(spec, specs, latest)
+        sharing = ((tableid, latest[tableid]),) if singly else _sharing_partition(spec, specs, latest)
         for year in spec.years:
             databases = {entry.final_db for entry in spec.registrations if entry.data_year == year and entry.final_db}
             for database in sorted(databases):
@@ -105,10 +107,11 @@ def replay_deliveries(
     ]
     loader = Loader(site.warehouse, history)
     errors = loader.stage(loads)
-    for load in loads:
-        if load in errors:
-            raise errors[load]
-        loader.publish([load])
+    sound = list(takewhile(lambda load: load not in errors, loads))
+    for place, load in enumerate(sound):
+        loader.publish([load], later=sound[place + 1 :])
+    if errors:
+        raise errors[loads[len(sound)]]
     return _read_back(site, history, database, table_name)
 
 
@@ -161,20 +164,8 @@ def reconcile_table(site: Site, table_name: str, stored: DataFrame) -> Lookup:
         .selectExpr("* EXCEPT (count)", "coalesce(count, 0) AS table_records")
         .withColumn("status", check_status(F.expr("file_records = table_records")))
     )
-    both = f"stack(2, '{schemas.FILE_RECORDS}', file_records, '{schemas.TABLE_RECORDS}', table_records)"
-    measurements = counts.frame.selectExpr(
-        "*",
-        "partition.data_source AS dataset_id",
-        f"{literal(table_name)} AS object_name",
-        f"{both} AS (chk_type, chk_value)",
-    )
-    comparisons = counts.frame.selectExpr(
-        "*",
-        f"'{schemas.RECORD_COUNT_CHECK}' AS check_name",
-        "file_records AS source_value",
-        "table_records AS target_value",
-    )
-    site.record_audit(measurements, comparisons)
+    names = ("partition.data_source AS dataset_id", f"{literal(table_name)} AS object_name")
+    record_row_counts(site, counts.frame.selectExpr("*", *names), schemas.RECORD_COUNT_CHECK)
     return counts.select("partition", "file_records", "table_records", "status")
 
 
@@ -186,7 +177,7 @@ def partition_summary(site: Site, tables: Sequence[TableName]) -> DataFrame:
         filled = value_count_sql(list(data_types(stored.schema)))
         return stored.selectExpr(literal(database), literal(table_name), *schemas.PARTITION_COLUMNS, filled)
 
-    start = no_rows(site.spark, "final_db STRING, table_name STRING, data_year INT, data_source STRING, filled INT")
+    start = no_rows(site.spark, f"{PARTITION_SCHEMA}, filled INT")
     return (
         union_all(start, *side_by_side(site.spark, (partial(rows, *table) for table in tables)))
         .groupBy("final_db", "table_name", *schemas.PARTITION_COLUMNS)
@@ -194,6 +185,27 @@ def partition_summary(site: Site, tables: Sequence[TableName]) -> DataFrame:
     )
 
 
+def share_summary(site: Site) -> DataFrame:
+    """Show whose rows the curated tables hold now.
+
+    Per partition and ``tableid``: the request that supplied them, and their ``row_count`` and non-null
+    ``value_count`` as read back from the tables.
+    """
+
+    def rows(table: CuratedTable) -> DataFrame:
+        stored = site.warehouse.read(table.database, table.name)
+        return stored.select("_metadata.file_name", F.expr(value_count_sql(list(data_types(stored.schema)))))
+
+    tables = curated_tables(site.warehouse)
+    start = no_rows(site.spark, "file_name STRING, filled INT")
+    counts = (
+        union_all(start, *side_by_side(site.spark, (partial(rows, table) for table in tables)))
+        .groupBy(writer_of("file_name").alias("writer"))
+        .agg(F.expr("count(*) AS row_count"), F.expr("sum(filled) AS value_count"))
+    )
+    return checkpointed(share_listing(site.warehouse, tables).join(counts, "writer").drop("writer"))
+
+
 def value_count_sql(columns: Sequence[str]) -> str:
     """SQL for how many of a row's ``columns`` are not null. The sum is a balanced tree, as there may be hundreds."""
     if len(columns) <= 1:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,18 +13,20 @@ from feedwright import storage
 from feedwright.functions.sql import computed_once
 from feedwright.operators import mainframe
 from feedwright.scale.concurrent import side_by_side
-from feedwright.scale.lookup import Lookup
+from feedwright.scale.lookup import Lookup, checkpointed
 from feedwright.sinks.binary import write_records
 from feedwright.sinks.text import write_lines
 from feedwright.sinks.warehouse import plain_name
 from feedwright.site import Site
 from feedwright.sources.copybook import Layout
-from feedwright.sources.mainframe import BinaryFiles
+from feedwright.sources.mainframe import BinaryFiles, MainframeSource
+from feedwright.sources.tables import no_rows, union_all
 
 log = logging.getLogger(__name__)
 
 MAINFRAME_DATABASE = "MAINFRAME"
 EXPORT_SEPARATORS = {"pipe": "|", "tab": "\t"}
+_DIFFERENCES = "file_id BIGINT, rejected BIGINT, changed BIGINT, changed_leaves ARRAY<STRING>, checksum BIGINT"
 
 
 def load_feed(site: Site, feed: str, layout: Layout, database: str = MAINFRAME_DATABASE) -> DataFrame:
@@ -74,3 +78,35 @@ def export_records(rows: DataFrame, layout: Layout, folder: str) -> DataFrame:
     record = mainframe.record_sql(layout, rows.columns)
     write_records(rows.selectExpr(f"{computed_once(record)} AS record").where("record IS NOT NULL"), folder)
     return rows.where(f"{record} IS NULL")
+
+
+def round_trip(source: MainframeSource, layouts: Mapping[str, Layout], folder: str) -> DataFrame:
+    """Decode every record, write it again under the new ``folder``, and compare it with the copy that is read back.
+
+    This shows where an export would differ from what the sender writes, as with unusual signs or negative zeros.
+    Per file: its ``records``, those ``rejected`` for an unreadable number, those ``changed``, the ``changed_leaves``,
+    and the ``checksum`` of the copies.
+    """
+    files = mainframe.leftovers(source, layouts).select("feed", "file_id", "records")
+    spark = files.sparkSession
+
+    def compare(feed: str, layout: Layout) -> DataFrame:
+        length, copies = {feed: layout.record_length}, f"{folder}/{plain_name(feed)}"
+        records = checkpointed(mainframe.rewritten(source.records(length), layout))
+        written = records.where("rewritten IS NOT NULL")
+        write_records(written.selectExpr("rewritten AS record"), copies)
+        # A row's id holds its task above bit 33, and below that its place, which is its place in that task's file.
+        listed = BinaryFiles.under(spark, copies, feed).files
+        by_task = BinaryFiles(listed.withColumn("file_id", F.expr("bigint(split_part(file_name, '-', 2))")))
+        place = f"shiftleft(file_id, 33) + record_offset DIV {layout.record_length} AS place"
+        read_back = by_task.records(length).selectExpr(place, "record AS copy")
+        pairs = written.withColumn("place", F.monotonically_increasing_id()).join(read_back, "place", "left")
+        pairs = pairs.unionByName(records.where("rewritten IS NULL"), allowMissingColumns=True)
+        return mainframe.differences(pairs, layout).withColumn("feed", F.lit(feed))
+
+    compared = side_by_side(spark, (partial(compare, feed, layout) for feed, layout in layouts.items()))
+    return (
+        files.join(union_all(no_rows(spark, f"{_DIFFERENCES}, feed STRING"), *compared), ["feed", "file_id"], "left")
+        .fillna(0, ["rejected", "changed", "checksum"])
+        .withColumn("changed_leaves", F.expr("coalesce(changed_leaves, array())"))
+    )

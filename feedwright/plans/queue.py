@@ -8,21 +8,21 @@ jobs thus depends on the number of tables and not on the number of requests.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
-from functools import cache
+from collections.abc import Collection, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwright import schemas
-from feedwright.functions.sql import first_match, literal
+from feedwright.functions.sql import literal
 from feedwright.functions.times import wall_time
 from feedwright.operators import status, validation
-from feedwright.operators.deliveries import Deliveries, is_among
+from feedwright.operators.deliveries import Deliveries
 from feedwright.operators.requests import FEED, with_feed, with_readiness, with_targets
-from feedwright.plans.loader import LOAD_ERRORS, Load, Loader, lasting
+from feedwright.plans.loader import LOAD_ERRORS, Load, Loader
 from feedwright.plans.loading import registered_loads
-from feedwright.plans.validating import measured
+from feedwright.plans.validating import against_tables, measured
 from feedwright.scale.concurrent import side_by_side
 from feedwright.scale.lookup import Lookup, checkpointed
 from feedwright.site import Site
@@ -37,15 +37,15 @@ _SHIPMENT = [*FEED, "folder"]
 
 def acknowledge_requests(site: Site) -> DataFrame:
     """Record 'Received' for every request that lacks it, and return the new ledger rows."""
-    new = status.with_acknowledged(site.requests, site.status.read()).where("NOT acknowledged")
-    return site.status.record(status.status_rows(new, F.lit(schemas.RECEIVED)), site.clock)
+    new = site.archive.unknown(status.with_acknowledged(site.requests, site.status.read()).where("NOT acknowledged"))
+    return site.status.record(status.status_rows(new, F.lit(schemas.RECEIVED)), site.now())
 
 
 def reject_invalid_requests(site: Site) -> DataFrame:
     """Fail the pending requests whose priority is unknown, and return all that were pending."""
-    pending = checkpointed(status.open_requests(site.requests, site.status.read()).where("acknowledged"))
-    invalid = pending.where(site.off_peak.decision(site.clock.time()) == status.INVALID)
-    site.status.record(status.status_rows(invalid, F.lit(schemas.INVALID_PRIORITY)), site.clock)
+    pending = checkpointed(site.open_requests(site.requests).where("acknowledged"))
+    invalid = pending.where(site.off_peak.decision(site.now().time()) == status.INVALID)
+    site.status.record(status.status_rows(invalid, F.lit(schemas.INVALID_PRIORITY)), site.now())
     return pending
 
 
@@ -58,13 +58,13 @@ def run_queue(site: Site, requests: DataFrame | None = None, batch: str | None =
     """
     requests = site.requests if requests is None else requests
     batch = batch or unique_name()
-    waiting = with_readiness(with_feed(status.open_requests(requests, site.status.read())), site.definitions)
-    steps = F.explode(_opening_statuses(site.off_peak.decision(site.clock.time())))
-    opened = site.status.record(status.status_rows(waiting, steps), site.clock, f"{batch}-opened")
+    waiting = with_readiness(with_feed(site.open_requests(requests)), site.definitions)
+    steps = F.explode(_opening_statuses(site.off_peak.decision(site.now().time())))
+    opened = site.status.record(status.status_rows(waiting, steps), site.now(), f"{batch}-opened")
 
     started = opened.where(F.col("status") == schemas.LOAD_STARTED).selectExpr("refid AS unique_id")
     outcomes = carry_out(site, checkpointed(requests.join(started, "unique_id", "left_semi").distinct()), batch)
-    ended = site.status.record(status.status_rows(outcomes, F.col("outcome")), site.clock, f"{batch}-ended")
+    ended = site.status.record(status.status_rows(outcomes, F.col("outcome")), site.now(), f"{batch}-ended")
 
     step = F.row_number().over(Window.partitionBy("refid").orderBy(status.status_order()))
     findings = outcomes.selectExpr("unique_id", "outcome AS status", "records", "verdict")
@@ -76,6 +76,11 @@ def run_queue(site: Site, requests: DataFrame | None = None, batch: str | None =
     )
 
 
+def was_begun(site: Site, batch: str) -> bool:
+    """Whether a pass of that name has recorded its starts, and so has to be carried through."""
+    return site.status.has_batch(f"{batch}-opened")
+
+
 def resume_stalled(site: Site) -> DataFrame:
     """Carry out again, whatever their priority, the requests that started and never ended.
 
@@ -88,7 +93,7 @@ def resume_stalled(site: Site) -> DataFrame:
     outcomes = outcomes.fillna({"outcome": schemas.NO_METADATA})
     statuses = F.expr(f"explode(if(ready, array(outcome), array('{schemas.FAILED}', outcome)))")
     # An end must not sort before the start that it ends, even if that start lies ahead of this run's clock.
-    ended_at = F.greatest("stalled_since", wall_time(site.clock)).alias("rec_insert_date")
+    ended_at = F.greatest("stalled_since", wall_time(site.now())).alias("rec_insert_date")
     site.status.append(status.status_rows(outcomes, statuses, ended_at))
     return outcomes.select("unique_id", "stalled_status", "stalled_since", "outcome", "records")
 
@@ -99,11 +104,7 @@ def carry_out(site: Site, requests: DataFrame, batch: str | None = None) -> Data
     Returns them with their ``outcome`` and, if completed, their ``records`` and ``verdict``. A request fails if its
     folder has no file, a file cannot be read or a table refuses the load. A failed validation undoes nothing.
     """
-    completed = site.status.read().where(F.col("status") == schemas.COMPLETED).selectExpr("refid AS unique_id")
-    earlier = site.requests.join(completed.distinct(), "unique_id", "left_semi")
-    earlier = earlier.join(requests, "unique_id", "left_anti")
-    both = requests.withColumn("due", F.lit(True)).unionByName(earlier.withColumn("due", F.lit(False)))
-    deliveries = Deliveries.find(both, site.definitions, site.landing, apart_by=["due", "file_kind", "separator"])
+    deliveries = Deliveries.find(requests, site.definitions, site.landing, apart_by=["file_kind", "separator"])
     measurements = _load_and_measure(site, deliveries)
 
     reading = ["tableid", "folder", "file_kind", "separator"]
@@ -135,56 +136,67 @@ def _opening_statuses(decision: Column) -> Column:
 
 
 def _load_and_measure(site: Site, deliveries: Deliveries) -> Lookup:
-    """Bring the tables up to date with the due deliveries, and measure those that did not fail.
+    """Bring the tables up to date with the deliveries, and measure those that did not fail.
 
     When a load fails, its requests drop out and the plan is made again, since an earlier request's load may now be
     the one that lasts. Nothing is published until a plan has been staged in full. A delivery that was written has
     its ``table_records`` counted in the table; one that was superseded has the rows that it would have given.
     """
-    loader = Loader(site.warehouse, deliveries, keep_other_targets=True)
-    plan = cache(lambda failed: _plan(deliveries.where(f"NOT {_belongs_to(failed)}")))
-    first_attempt = list(plan(frozenset()))
-    (measurements, failed), _ = side_by_side(
-        site.spark, [lambda: _measure_readable(deliveries.where("due")), lambda: loader.stage(first_attempt)]
-    )
-    while errors := loader.stage(list(plan(failed))):
+    zone, unreadable = deliveries.zone.without_unreadable(deliveries.files)
+    deliveries = replace(deliveries, zone=zone)
+    failed: set[Shipment] = set()
+    for *shipment, fault in unreadable.groupBy(*_SHIPMENT).agg(F.min("fault")).collect():
+        log.error("Could not read %s: %s", shipment[-1], fault)
+        failed.add(tuple(shipment))
+    try:
+        loader, plan, measurements = _stage_and_measure(site, _without(deliveries, failed))
+    except LOAD_ERRORS:
+        suspects = _without(deliveries, failed).files.distinct(*_SHIPMENT).frame.collect()
+        failed |= _unreadable_among(deliveries, [tuple(shipment) for shipment in suspects])
+        loader, plan, measurements = _stage_and_measure(site, _without(deliveries, failed))
+
+    while errors := loader.stage(list(plan)):
         for load, error in errors.items():
             log.error("Could not load %s.%s for %s: %s", load.database, load.table_name, load.dataset, error)
-        failed = failed.union(*(plan(failed)[load] for load in errors))
-    loader.publish(list(plan(failed)))
-    stored = ((is_among([delivery]), str(rows)) for delivery, rows in loader.stored_counts(list(plan(failed))).items())
-    table_records = F.expr(f"coalesce({first_match(stored, 'BIGINT')}, table_records)")
-    kept = measurements.frame.where(f"NOT {_belongs_to(failed)}")
-    return measurements.derive(kept.withColumn("table_records", table_records))
+            failed.add(plan[load])
+        plan = _plan(_without(deliveries, failed))
+    loader.publish(list(plan))
+    return against_tables(site, measurements.where(f"NOT {_belongs_to(failed)}"), {load.table for load in plan})
 
 
-def _plan(deliveries: Deliveries) -> dict[Load, set[Shipment]]:
-    """The loads that running all due requests in id order would leave standing, each with the shipments it serves.
+def _stage_and_measure(site: Site, deliveries: Deliveries) -> tuple[Loader, dict[Load, Shipment], Lookup]:
+    """Count the lines of every file once, and then stage the loads and measure the deliveries side by side."""
+    plan = _plan(deliveries)
+    loader = Loader(site.warehouse, deliveries, by_request=True)
+    written = deliveries.only([delivery for load in loader.effective(list(plan)) for delivery in load.deliveries])
+    loader.deliveries = replace(deliveries, zone=deliveries.zone.counted(deliveries.files.frame, written.files.frame))
+    measurements, _ = side_by_side(site.spark, [lambda: measured(loader.deliveries), lambda: loader.stage(list(plan))])
+    return loader, plan, measurements
 
-    Only a target's last request matters. A raw table that shares a partition, but has nothing due, keeps its place
-    in it with the delivery that was completed last or, if those files are gone, with its stored rows.
-    """
-    last = F.expr("max(struct(due, unique_id, dataset, raw_table, folder)) AS last")
+
+def _plan(deliveries: Deliveries) -> dict[Load, Shipment]:
+    """The loads of each target's last request, which leave nothing of its earlier ones, and whom each serves."""
+    last = F.expr("max(struct(unique_id, dataset, raw_table, folder)) AS last")
     chosen = dict(deliveries.files.frame.groupBy("tableid").agg(last).collect())
     latest = {tableid: delivery.unique_id for tableid, delivery in chosen.items()}
-    due = {tableid: (d.dataset, d.raw_table, d.folder) for tableid, d in chosen.items() if d.due}
-    loads = lasting(registered_loads(deliveries.specs, latest, due))
-    return {load: {due[tableid] for tableid, _ in load.deliveries if tableid in due} for load in loads}
+    loads = registered_loads(deliveries.specs, latest, singly=True)
+    return {load: tuple(chosen[tableid][1:]) for load in loads for tableid, _ in load.deliveries}
 
 
-def _measure_readable(due: Deliveries) -> tuple[Lookup, frozenset[Shipment]]:
-    """Measure all deliveries in one pass. Only if that fails are folders tried singly, to find the ones to blame."""
+def _unreadable_among(deliveries: Deliveries, shipments: Sequence[Shipment]) -> set[Shipment]:
+    """Find, by halving, the shipments with a fault that shows only when Spark reads their files."""
     try:
-        return measured(due), frozenset()
-    except LOAD_ERRORS:
-        unreadable = set()
-        for shipment in due.files.distinct(*_SHIPMENT).frame.toLocalIterator():
-            try:
-                due.where(_belongs_to([shipment])).records().count()
-            except LOAD_ERRORS as error:
-                log.error("Could not read %s: %s", shipment.folder, error)
-                unreadable.add(tuple(shipment))
-        return measured(due.where(f"NOT {_belongs_to(unreadable)}")), frozenset(unreadable)
+        deliveries.where(_belongs_to(shipments)).record_counts().count()
+    except LOAD_ERRORS as error:
+        if len(shipments) > 1:
+            return _unreadable_among(deliveries, shipments[::2]) | _unreadable_among(deliveries, shipments[1::2])
+        log.error("Could not read %s: %s", shipments, error)
+        return set(shipments)
+    return set()
+
+
+def _without(deliveries: Deliveries, shipments: Collection[Shipment]) -> Deliveries:
+    return deliveries.where(f"NOT {_belongs_to(shipments)}")
 
 
 def _belongs_to(shipments: Collection[Shipment]) -> str:

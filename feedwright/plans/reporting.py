@@ -27,9 +27,11 @@ def register_latest_loads(site: Site) -> DataFrame:
 
 
 def record_load_statistics(site: Site) -> DataFrame:
-    """Count every delivery's rows and entities, and add them to the catalogue's history of loads."""
+    """Count every delivery's rows and entities, and add the new or changed ones to the history of loads."""
     statistics = checkpointed(catalog.load_statistics(site.deliveries, site.table("dataset_catalog")))
-    site.load_history.record(statistics.selectExpr("*", "NULL AS dqc_ts", "NULL AS dq_row_cnt"), site.clock)
+    figures = ["sourceid", "delivery_ts", "ingestion_row_cnt", "entity_cnt"]
+    new = statistics.select(*figures).exceptAll(site.load_history.read().select(*figures))
+    site.load_history.record(new.selectExpr("*", "NULL AS dqc_ts", "NULL AS dq_row_cnt"), site.now())
     return statistics
 
 

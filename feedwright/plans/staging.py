@@ -85,7 +85,6 @@ def fixed_width_to_delimited(site: Site, folder: str, separator: str = "|") -> D
 
 def _stage(site: Site, current: Deliveries, spec: TableSpec) -> str:
     records = current.of_targets([spec.tableid]).pieces()
-    records = records.selectExpr("file_id", "CASE WHEN trim(line) != '' THEN pieces END AS pieces")
     fields = (f"{field_sql('pieces', column.index)} AS {identifier(column.stored_name)}" for column in spec.columns)
     name = site.database_prefix + staging_name(spec)
     records.selectExpr(*fields, "file_id AS _file_id").createOrReplaceTempView(name)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from feedwright import schemas
 from feedwright.operators import audit, file_checks, validation
 from feedwright.operators.deliveries import Deliveries
+from feedwright.plans.loader import TableName
+from feedwright.plans.shares import curated_tables, stored_row_counts
 from feedwright.scale.lookup import Lookup, checkpointed
 from feedwright.sinks.partitioned import partition_key
 from feedwright.site import Site
@@ -35,9 +38,22 @@ def measured(deliveries: Deliveries) -> Lookup:
     return measurements
 
 
+def against_tables(site: Site, measurements: Lookup, only: Collection[TableName] | None = None) -> Lookup:
+    """The measurements with ``table_records`` counted in the curated tables, or in ``only`` these."""
+    tables = [table for table in curated_tables(site.warehouse) if only is None or (table.database, table.name) in only]
+    if not tables:
+        return measurements
+    stored = stored_row_counts(site.warehouse, tables)
+    return measurements.derive(validation.with_stored_rows(measurements.frame, stored))
+
+
 def validate_deliveries(site: Site) -> DataFrame:
-    """Check every delivery's record count, column count and types, and give it a verdict."""
-    measurements = measured(site.deliveries).frame
+    """Check every delivery's record count, column count and types, and give it a verdict.
+
+    The records are held against the rows that the curated tables have of the delivery. One that is in no table,
+    because it was never loaded or has been replaced, is held against the rows that loading it would give.
+    """
+    measurements = against_tables(site, measured(site.deliveries)).frame
     totals = validation.with_verdict(validation.per_request(measurements))
     site.record_audit(validation.metric_rows(totals), validation.check_rows(totals))
     checks = validation.check_rows(validation.with_verdict(measurements))
@@ -52,7 +68,7 @@ def quarantine_bad_records(site: Site) -> DataFrame:
     bad = validation.bad_records(site.deliveries).selectExpr("*", folder_hash)
     table = site.warehouse.table(AUDIT_DATABASE, QUARANTINE_TABLE, QUARANTINE_PARTITIONS)
     version = table.replace_partitions(bad.hint("rebalance", *QUARANTINE_PARTITIONS), emptied=partitions)
-    site.warehouse.register(AUDIT_DATABASE, QUARANTINE_TABLE, version, recreate=True)
+    site.warehouse.switch_to(AUDIT_DATABASE, QUARANTINE_TABLE, version)
     return table.read(partitions).select("tableid", "file_id", "line_no", "reason", "misfit_columns", "line")
 
 
@@ -87,21 +103,21 @@ def record_control_counts(site: Site, index_fix: int = 0) -> DataFrame:
         .fillna({"refid": NO_REQUEST})
         .withColumnsRenamed({"folder": "data_location", "table_name": "object_name"})
     )
-    site.metrics.record(measurements, site.clock)
+    site.metrics.record(measurements, site.now())
     return counts.select("file_id", "line_no", "chk_type", "table_name", "chk_value")
 
 
 def reconcile_metrics(site: Site) -> DataFrame:
     """Compare each request's latest file and table counts, and record the comparisons."""
     comparisons = checkpointed(audit.reconcile(site.metrics.read()))
-    site.results.record(comparisons, site.clock)
+    site.results.record(comparisons, site.now())
     return comparisons
 
 
 def record_final_verdicts(site: Site) -> DataFrame:
     """Give each request a verdict from the latest results of its checks, and record it."""
     verdicts = checkpointed(audit.final_verdicts(site.results.read(), site.status.read()))
-    site.results.record(_result_rows(verdicts, schemas.FINAL_RESULT, "verdict"), site.clock)
+    site.results.record(_result_rows(verdicts, schemas.FINAL_RESULT, "verdict"), site.now())
     return verdicts
 
 
@@ -115,10 +131,17 @@ def close_validations(site: Site) -> DataFrame:
     findings = comparisons.unionByName(_result_rows(verdicts, schemas.FINAL_RESULT, "verdict"))
     if site.results.has_batch():
         findings = audit.revised_findings(findings, site.results.appended())
-    site.results.record(findings, site.clock)
+    site.results.record(findings, site.now())
     return verdicts
 
 
+def record_row_counts(site: Site, compared: DataFrame, check_name: str) -> None:
+    """Record each row's ``file_records`` and ``table_records`` as measurements, and its ``status`` as a check."""
+    both = f"stack(2, '{schemas.FILE_RECORDS}', file_records, '{schemas.TABLE_RECORDS}', table_records)"
+    check = (f"'{check_name}' AS check_name", "file_records AS source_value", "table_records AS target_value")
+    site.record_audit(compared.selectExpr("*", f"{both} AS (chk_type, chk_value)"), compared.selectExpr("*", *check))
+
+
 def _record_outcomes(site: Site, checked: DataFrame, check_name: str) -> None:
     subjects = checked.withColumnRenamed("unique_id", "refid")
     measurement = (f"'{check_name}' AS chk_type", "if(status = 'Success', 'PASS', 'FAIL') AS chk_value")

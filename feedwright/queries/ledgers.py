@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from feedwright.operators import audit
 from feedwright.plans import validating
 from feedwright.queries import sandbox
-from feedwright.sources.tables import read_table
 from feedwright.streaming.monitors import ReconciliationTable
 
 
 def latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the latest value of every measurement of every request."""
-    return audit.latest_metrics(read_table(spark, data_dir, "audit_metrics"))
+    return audit.latest_metrics(sandbox(spark, data_dir).metrics.read())
 
 
 def reconcile_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +42,9 @@ def check_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each record count that a sender announced with the one before it for the same table."""
-    return audit.refresh_drift(read_table(spark, data_dir, "audit_metrics"))
+    return audit.refresh_drift(sandbox(spark, data_dir).metrics.read())
 
 
 def record_count_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each table's usual delivery size over time, and flag the deliveries that are far from it."""
-    return audit.record_count_trend(read_table(spark, data_dir, "audit_metrics"))
+    return audit.record_count_trend(sandbox(spark, data_dir).metrics.read())

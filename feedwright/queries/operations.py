@@ -7,12 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwright.operators import catalog, failure_risk, monitoring
-from feedwright.plans import reporting
+from feedwright.plans import archiving, reporting
 from feedwright.queries import REPORTING_CLOCK, sandbox
-from feedwright.sources.tables import read_table
 from feedwright.streaming.monitors import HourlyFailuresTable, RequestStatusTable
 
 TRAINING_CUTOFF = datetime(2024, 7, 1)
+ARCHIVE_CUTOFF = datetime(2024, 7, 1)
 
 
 def job_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def load_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_load_concurrency(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """Audit, day by day, how many loads ran at once, against the number allowed."""
-    return monitoring.daily_concurrency(read_table(spark, data_dir, "request_status"), limit)
+    return monitoring.daily_concurrency(sandbox(spark, data_dir).status.read(), limit)
 
 
 def overlapping_table_loads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +62,8 @@ def latest_dataset_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_freshness(spark: SparkSession, data_dir: str, clock: datetime = REPORTING_CLOCK) -> DataFrame:
     """Flag the datasets whose last load is older than their update frequency allows."""
-    datasets, loads = (read_table(spark, data_dir, name) for name in ("dataset_catalog", "dataset_loads"))
-    return catalog.freshness(datasets, loads, clock.date())
+    site = sandbox(spark, data_dir)
+    return catalog.freshness(site.table("dataset_catalog"), site.load_history.read(), clock.date())
 
 
 def load_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,5 +71,11 @@ def load_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.record_load_statistics(sandbox(spark, data_dir))
 
 
+def archive_closed_requests(spark: SparkSession, data_dir: str, cutoff: datetime = ARCHIVE_CUTOFF) -> DataFrame:
+    """Move long-finished requests, with their statuses and audit rows, from copies of the ledgers to an archive."""
+    return archiving.archive_closed_requests(sandbox(spark, data_dir), cutoff)
+
+
 def _requests_and_status(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "load_requests"), read_table(spark, data_dir, "request_status")
+    site = sandbox(spark, data_dir)
+    return site.requests, site.status.read()

@@ -16,8 +16,9 @@ from feedwright.functions.values import typed_value
 from feedwright.operators.mainframe import read_feed
 from feedwright.scale.lookup import Lookup
 from feedwright.sources.copybook import Layout
+from feedwright.sources.listing import list_files
 from feedwright.sources.mainframe import BinaryFiles
-from feedwright.sources.text_files import FolderZone, list_files
+from feedwright.sources.text_files import FolderZone
 
 
 def read_records(spark: SparkSession, path: str, header_count: int = 1, footer_count: int = 0) -> DataFrame:

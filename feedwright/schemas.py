@@ -52,6 +52,8 @@ TABLE_COLUMNS = "IMPALACOLUMNCOUNT"
 SENDER_RECORDS = "SASRECORDCOUNT"
 SENDER_COLUMNS = "SASCOLUMNCOUNT"
 TYPE_CHECK = "DATATOSCHEMACHECK"
+HEADER_CHECK = "HEADERCHECK"
+STORED_ROWS_CHECK = "STOREDROWSCHECK"
 SOURCE_HEADER_CHECK = "SOURCEHEADERCHECK"
 LOCATION_CHECK = "EXTERNALTABLOC"
 FINAL_RESULT = "FINALRESULT"

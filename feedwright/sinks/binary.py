@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright import storage
-from feedwright.task_files import locate
+from feedwright.task_files import write_task_files
 
 
 def write_records(records: DataFrame, folder: str) -> int:
     """Write the non-null binary column ``record`` to the new ``folder``, one file per task; return the count.
 
-    Spark has no writer without separators. Each attempt of a task writes under a hidden name and renames the
-    finished file to the task's own name, so a retried or speculated task leaves exactly one whole file.
+    Spark has no writer without separators. A file is named after its task, and keeps the order of its rows.
     """
     spark = records.sparkSession
     with storage.created_atomically(spark, folder) as draft:
@@ -27,18 +24,18 @@ def write_records(records: DataFrame, folder: str) -> int:
         uri = storage.as_uri(spark, draft)
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            filesystem, path = locate(uri)
-            attempt = f"{path}/_attempt-{uuid.uuid4().hex}"
-            count = 0
-            with filesystem.open_output_stream(attempt, compression=None) as file:
+            counts = [0]
+
+            def contents() -> Iterator[pa.Buffer]:
                 for batch in batches:
                     column = batch.column(0).cast(pa.large_binary())
                     _, offsets, content = column.buffers()
                     bounds = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
-                    file.write(content[bounds[0] : bounds[-1]])
-                    count += len(column)
-            filesystem.move(attempt, f"{path}/part-{TaskContext.get().partitionId():05}.dat")
-            yield pa.record_batch({"records": [count]})
+                    counts.append(len(column))
+                    yield content[bounds[0] : bounds[-1]]
+
+            write_task_files(uri, [contents()], ".dat")
+            yield pa.record_batch({"records": [sum(counts)]})
 
         written = records.select("record").mapInArrow(write, "records BIGINT")
         return written.agg(F.sum("records")).first()[0] or 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -12,7 +13,15 @@ from pyspark.sql.types import StructType
 from feedwright import storage
 from feedwright.functions.sql import identifier
 from feedwright.functions.times import wall_time
-from feedwright.sources.tables import stream_parquet
+from feedwright.sources.tables import no_rows, stream_parquet, union_all
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """A ``folder`` of rows that stands in for the parts of a table that it has ``absorbed``."""
+
+    folder: str
+    absorbed: frozenset[str]
 
 
 @dataclass(frozen=True)
@@ -26,23 +35,41 @@ class AppendOnlyTable:
     spark: SparkSession
     folder: str
     schema: str
-    history: str | None = None
+    history: tuple[str, ...] = ()
+    snapshot: Snapshot | None = None
 
     def read(self) -> DataFrame:
-        """All rows as they are now. Later appends do not affect the result."""
-        storage.make_folder(self.spark, self.folder)
-        return self._read(self.folder, *([self.history] if self.history else []))
+        """All live rows as they are now. Later appends do not affect the result."""
+        if self.snapshot:
+            return self.read_parts(self.parts())
+        return self._read(*self.history, *self._own_folder())
+
+    def parts(self) -> dict[str, str]:
+        """The paths of the batches and of the history's files, each under a name that changes if its content does."""
+        parts = {posixpath.basename(path): path for path in storage.find(self.spark, self.folder, "batch=*")}
+        for place in self.history:
+            parts |= storage.stamped_contents(self.spark, place, unchanging="batch=")
+        return parts
+
+    def read_parts(self, parts: dict[str, str]) -> DataFrame:
+        """The live rows of these ``parts``: those of the snapshot, and of the parts that it has not absorbed."""
+        if not self.snapshot:
+            return self._read(*parts.values())
+        return self._read(self.snapshot.folder, *(parts[name] for name in parts.keys() - self.snapshot.absorbed))
+
+    def earlier(self) -> DataFrame:
+        """The rows of the history."""
+        return self._read(*self.history)
 
     def appended(self) -> DataFrame:
-        """The rows without the history."""
-        storage.make_folder(self.spark, self.folder)
-        return self._read(self.folder)
+        """All rows that were ever appended, without the history."""
+        return self._read(*self._own_folder())
 
     def stream(self, max_files: int) -> DataFrame:
-        """All rows, and those appended later, as a stream."""
+        """The history, all rows that were ever appended, and those appended later, as a stream."""
         storage.make_folder(self.spark, self.folder)
-        rows = stream_parquet(self.spark, self.folder, self.schema, max_files)
-        return rows.union(stream_parquet(self.spark, self.history, self.schema, max_files)) if self.history else rows
+        places = (self.folder, *self.history)
+        return union_all(*(stream_parquet(self.spark, place, self.schema, max_files) for place in places))
 
     def has_batch(self, name: str = "*") -> bool:
         """Whether a batch of that name, or by default any batch, has been appended."""
@@ -59,18 +86,21 @@ class AppendOnlyTable:
                 self._conformed(rows).write.parquet(draft)
         return self._read(f"{self.folder}/batch={name}")
 
+    def _own_folder(self) -> list[str]:
+        return [self.folder] if storage.exists(self.spark, self.folder) else []
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         types = {identifier(column.name): column.dataType.simpleString() for column in StructType.fromDDL(self.schema)}
         return rows.selectExpr(*(f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in types.items()))
 
     def _read(self, *paths: str) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(storage.escape_glob(path) for path in paths))
+        return reader.parquet(*map(storage.escape_glob, paths)) if paths else no_rows(self.spark, self.schema)
 
 
 @dataclass(frozen=True)
 class Ledger(AppendOnlyTable):
-    """An append-only table whose rows carry the time of the job that wrote them."""
+    """An append-only table whose rows carry the time at which they were written."""
 
     time_column: str = "rec_insert_date"
 

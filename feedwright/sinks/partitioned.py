@@ -2,18 +2,21 @@
 
 Spark's overwrite modes delete the old files first or move the new ones into place one by one, so a job that dies
 half-way damages the table. Here new data is written beside the old, and one small file then says which folder
-holds each partition. Nothing is moved, which suits object stores, and readers of the old files are not disturbed.
+holds each partition. What was replaced is then set aside, outside the table's folder, and never deleted.
 """
 
 from __future__ import annotations
 
 import json
 import posixpath
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
+from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedwright import storage
@@ -23,6 +26,22 @@ from feedwright.sources.tables import no_rows
 PartitionKey = tuple[str | None, ...]
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# Spark puts an id of the job that wrote it into the name of every file.
+_WRITER = "^part-[0-9]+-([0-9a-f-]{36})"
+
+
+def writer_of(file_name: Column | str) -> Column:
+    """The id of the job that wrote a table's file."""
+    return F.regexp_extract(file_name, _WRITER, 1)
+
+
+def files_by_writer(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """The files of a partition, by the id of the job that wrote them."""
+    files: dict[str, list[str]] = {}
+    for path in storage.find(spark, folder, "part-*"):
+        if written := re.match(_WRITER, posixpath.basename(path)):
+            files.setdefault(written[1], []).append(path)
+    return files
 
 
 def partition_key(*values: object) -> PartitionKey:
@@ -38,12 +57,13 @@ def parse_partition(name: str) -> PartitionKey:
 
 @dataclass(frozen=True)
 class Version:
-    """A state of a table: its schema, partition columns included, and the folder of each partition."""
+    """A state of a table: its schema with the partition columns, each partition's folder, and its writer's notes."""
 
     number: int
     schema: StructType
     partition_by: tuple[str, ...]
     partitions: Mapping[PartitionKey, str]
+    notes: Mapping[str, Any]
 
 
 @dataclass(frozen=True)
@@ -60,8 +80,8 @@ class PartitionedTable:
         if not versions:
             return None
         saved = json.loads(storage.read_text(self.spark, versions[-1]))
-        partitions = self._by_key(saved["partitions"])
-        return Version(saved["number"], StructType.fromJson(saved["schema"]), tuple(saved["partition_by"]), partitions)
+        schema, partitions = StructType.fromJson(saved["schema"]), self._by_key(saved["partitions"])
+        return Version(saved["number"], schema, tuple(saved["partition_by"]), partitions, saved.get("notes", {}))
 
     def stage(self, rows: DataFrame) -> dict[PartitionKey, str]:
         """Write ``rows`` to a new folder, unseen by readers, and return the folder of each partition written."""
@@ -69,14 +89,17 @@ class PartitionedTable:
         rows.write.partitionBy(*self.partition_by).parquet(load)
         return self._by_key(map(self._relative, self._partition_folders(load)))
 
-    def publish(self, schema: StructType, partitions: Mapping[PartitionKey, str], after: Version | None) -> Version:
+    def publish(
+        self, schema: StructType, partitions: Mapping[PartitionKey, str], after: Version | None, **notes: Any
+    ) -> Version:
         """Make exactly these partitions the table's content, as the version that follows ``after``."""
-        version = Version(after.number + 1 if after else 1, schema, self.partition_by, partitions)
+        version = Version(after.number + 1 if after else 1, schema, self.partition_by, partitions, notes)
         saved = {
             "number": version.number,
             "schema": schema.jsonValue(),
             "partition_by": self.partition_by,
             "partitions": sorted(self._relative(path) for path in partitions.values()),
+            "notes": notes,
         }
         storage.write_text(self.spark, f"{self.folder}/_versions/{version.number:012}.json", json.dumps(saved))
         return version
@@ -104,18 +127,27 @@ class PartitionedTable:
         reader = self.spark.read.schema(version.schema).option("basePath", self.folder)
         return reader.parquet(*(storage.escape_glob(version.partitions[key]) for key in keys)).drop("_load")
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced partitions and unfinished loads. They are safe to remove while no job is running."""
-        version = self.current()
-        used = {self._relative(path) for path in version.partitions.values()} if version else set()
+    @property
+    def retired_folder(self) -> str:
+        """Where replaced data is kept, for as long as the table's owner wants it. No job reads it."""
+        parent, name = posixpath.split(self.folder)
+        return f"{parent}/_retired/{name}"
+
+    def retire(self, paths: Iterable[str]) -> None:
+        """Move files or folders of this table to the same places under ``retired_folder``."""
+        for path in paths:
+            inside = posixpath.dirname(path[path.rindex("/_load=") :])
+            storage.move_into(self.spark, [path], self.retired_folder + inside)
+
+    def retire_unused(self, version: Version, staged: Collection[str] = ()) -> None:
+        """Retire replaced partitions and unfinished loads, but not the ``staged`` folders that are yet to be used."""
+        used = {self._relative(path) for path in (*version.partitions.values(), *staged)}
         used_loads = {path.split("/")[0] for path in used}
-        unused = []
         for load in storage.find(self.spark, self.folder, "_load=*"):
             if posixpath.basename(load) in used_loads:
-                unused += [path for path in self._partition_folders(load) if self._relative(path) not in used]
+                self.retire(path for path in self._partition_folders(load) if self._relative(path) not in used)
             else:
-                unused.append(load)
-        return unused
+                self.retire([load])
 
     def _partition_folders(self, load: str) -> list[str]:
         return storage.find(self.spark, load, "/".join(f"{column}=*" for column in self.partition_by))

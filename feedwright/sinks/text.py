@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from feedwright import storage
+from feedwright.task_files import write_task_files
 
 
 @dataclass(frozen=True)
@@ -38,32 +39,36 @@ def write_lines(rows: DataFrame, folder: str) -> DataFrame:
 def write_rolled(lines: DataFrame, folder: str, roll: Roll) -> None:
     """Write the column ``line`` to the new ``folder`` in ``.txt`` files that roll over by size and line count.
 
-    Each task rolls its own files, so nothing is shuffled and lines keep their order. Spark can roll by line count
-    alone; to roll by bytes, the line sizes (not the lines) pass through Python, which numbers the files.
+    Spark can roll by line count alone. Here each task streams its lines into files of its own, so nothing is sorted
+    or shuffled. They take their final names only when the task has written them all, so a retry repeats no line.
     """
-    max_bytes, max_lines = roll.max_bytes, roll.max_lines or roll.max_bytes
+    spark, max_bytes, max_lines = lines.sparkSession, roll.max_bytes, roll.max_lines or roll.max_bytes
 
-    def file_numbers(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Buffer]]:
+        """The consecutive bytes that each batch has for each file, with the file's number."""
         number = held_bytes = held_lines = 0
         for batch in batches:
-            totals = np.concatenate([[0], np.cumsum(batch.to_numpy(), dtype=np.int64)])
-            numbers = np.empty(len(batch), np.int32)
+            column = batch.column(0).cast(pa.large_binary())
+            _, offsets, content = column.buffers()
+            bounds = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
             start = 0
-            while start < len(batch):
-                full_at = np.searchsorted(totals, totals[start] + max_bytes - held_bytes)
-                stop = min(full_at, start + max_lines - held_lines, len(batch))
-                numbers[start:stop] = number
-                held_bytes += totals[stop] - totals[start]
-                held_lines += stop - start
+            while start < len(column):
+                full_at = np.searchsorted(bounds, bounds[start] + max_bytes - held_bytes)
+                stop = min(full_at, start + max_lines - held_lines, len(column))
+                yield number, content[bounds[start] : bounds[stop]]
+                held_bytes, held_lines = held_bytes + bounds[stop] - bounds[start], held_lines + stop - start
                 if held_bytes >= max_bytes or held_lines >= max_lines:
                     number, held_bytes, held_lines = number + 1, 0, 0
                 start = stop
-            yield pa.array(numbers)
-
-    numbering = F.arrow_udf(file_numbers, "INT").asNondeterministic()
-    numbered = lines.select(
-        "line", numbering(F.octet_length("line") + 1).alias("roll"), F.monotonically_increasing_id().alias("arrival")
-    )
-    in_order = numbered.sortWithinPartitions("roll", "arrival").drop("arrival")
-    with storage.created_atomically(lines.sparkSession, folder) as draft:
-        in_order.write.partitionBy("roll").text(draft, compression="none")
+
+    with storage.created_atomically(spark, folder) as draft:
+        storage.make_folder(spark, draft)
+        uri = storage.as_uri(spark, draft)
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files = groupby(stretches(batches), key=lambda stretch: stretch[0])
+            write_task_files(uri, ((content for _, content in file) for _, file in files), ".txt")
+            yield from ()
+
+        ended = lines.selectExpr("concat(binary(line), X'0A') AS line")
+        ended.mapInArrow(write, "nothing INT").write.format("noop").mode("append").save()

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from feedwright import storage
 from feedwright.functions.sql import identifier, literal
@@ -41,12 +43,12 @@ class Warehouse:
         """A table through the catalog, in which it is entered first if this session does not know it yet."""
         entry = self.catalog_name(database, name)
         if not self.spark.catalog.tableExists(entry) and (version := self.table(database, name).current()):
-            self.register(database, name, version, recreate=True)
+            self._register(database, name, version)
         return self.spark.table(entry)
 
     def save(self, database: str, name: str, rows: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
         """Make ``rows`` the whole content of a table, and return them as stored."""
-        self.register(database, name, self.table(database, name, partition_by).replace_all(rows), recreate=True)
+        self.switch_to(database, name, self.table(database, name, partition_by).replace_all(rows))
         return self.read(database, name).select(*map(identifier, rows.columns))
 
     def create_database(self, database: str) -> None:
@@ -54,21 +56,29 @@ class Warehouse:
         location = literal(f"{self.folder}/{plain_name(database)}")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database(database)} LOCATION {location}")
 
-    def register(self, database: str, name: str, version: Version, recreate: bool) -> None:
-        """Bring the table's catalog entry in line with ``version``, defining it anew if ``recreate`` is set."""
-        entry = self.catalog_name(database, name)
+    def switch_to(self, database: str, name: str, version: Version, staged: Collection[str] = ()) -> None:
+        """Show a newly published version in the catalog, and then retire all that neither it nor ``staged`` uses."""
+        self._register(database, name, version)
+        self.table(database, name, version.partition_by).retire_unused(version, staged)
+
+    def _register(self, database: str, name: str, version: Version) -> None:
+        """Point the catalog entry at ``version``. One with other columns is built aside, and then takes its place."""
+        catalog, entry = self.spark.catalog, self.catalog_name(database, name)
         self.create_database(database)
-        exists = self.spark.catalog.tableExists(entry)
-        if exists and self.spark.catalog.getTable(entry).tableType != "EXTERNAL":
+        if not catalog.tableExists(entry):
+            self._define(entry, self.table(database, name).folder, version)
+        elif catalog.getTable(entry).tableType != "EXTERNAL":
             raise PermissionError(f"{entry} is managed by the catalog, so changing it could delete its data.")
-        if exists and not recreate:
+        elif _columns_sql(self.spark.table(entry).schema, version) == _columns_sql(version.schema, version):
             listed = {parse_partition(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {entry}").collect()}
+            self._set_partitions(entry, version, listed)
         else:
-            if exists:
-                self.spark.sql(f"DROP TABLE {entry}")
-            self._define(entry, self.table(database, name).folder, version)
-            listed = set()
+            draft = self.catalog_name(database, f"{name}_{storage.unique_name()}")
+            self._define(draft, self.table(database, name).folder, version)
+            self.spark.sql(f"DROP TABLE {entry}")
+            self.spark.sql(f"ALTER TABLE {draft} RENAME TO {entry}")
 
+    def _set_partitions(self, entry: str, version: Version, listed: set[PartitionKey]) -> None:
         def partition(key: PartitionKey) -> str:
             values = (f"{column} = {literal(value)}" for column, value in zip(version.partition_by, key))
             return f"PARTITION ({', '.join(values)})"
@@ -82,14 +92,11 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {entry} DROP {', '.join(partition(key) for key in dropped)}")
 
     def _define(self, entry: str, folder: str, version: Version) -> None:
-        columns = []
-        for field in version.schema:
-            comment = f" COMMENT {literal(field.metadata['comment'])}" if "comment" in field.metadata else ""
-            columns.append(f"{identifier(field.name)} {field.dataType.simpleString()}{comment}")
         self.spark.sql(
-            f"CREATE TABLE {entry} ({', '.join(columns)}) USING parquet "
+            f"CREATE TABLE {entry} ({_columns_sql(version.schema, version)}) USING parquet "
             f"PARTITIONED BY ({', '.join(version.partition_by)}) LOCATION {literal(folder)}"
         )
+        self._set_partitions(entry, version, set())
 
     def _database(self, database: str) -> str:
         return identifier(self.prefix + plain_name(database))
@@ -98,3 +105,12 @@ class Warehouse:
 def plain_name(name: str) -> str:
     """A name that is safe as a folder and in any catalog: other characters are spelled by their code point."""
     return re.sub("[^a-z0-9_]", lambda found: f"u{ord(found[0]):x}_", name.lower())
+
+
+def _columns_sql(schema: StructType, version: Version) -> str:
+    """The definitions of the columns, the version's partition columns last."""
+    columns = []
+    for field in sorted(schema, key=lambda field: field.name in version.partition_by):
+        comment = f" COMMENT {literal(field.metadata['comment'])}" if "comment" in field.metadata else ""
+        columns.append(f"{identifier(field.name)} {field.dataType.simpleString()}{comment}")
+    return ", ".join(columns)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import time
 from contextlib import nullcontext
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import cached_property, partial
 from threading import RLock
 
@@ -12,21 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedwright import schemas, storage
 from feedwright.operators.deliveries import Deliveries
-from feedwright.operators.status import OffPeakWindow
+from feedwright.operators.status import OffPeakWindow, open_requests
 from feedwright.scale.concurrent import side_by_side
 from feedwright.session import set_unless_given
+from feedwright.sinks.archive import Archive
 from feedwright.sinks.ledger import Ledger
 from feedwright.sinks.warehouse import Warehouse
 from feedwright.sources.copybook import Layout
 from feedwright.sources.definitions import Definitions
 from feedwright.sources.landing import LandingZone
 from feedwright.sources.line_table import LineTableZone
-from feedwright.sources.mainframe import BinaryFiles, BlockTable, MainframeSource, feed_copybooks
+from feedwright.sources.mainframe import BinaryFiles, BlockTable, MainframeSource, feed_copybooks, feed_layouts
 from feedwright.sources.tables import read_table, table_path
 from feedwright.sources.text_files import FolderZone
 
 LANDING_ROOT_SETTING = "spark.feedwright.landingRoot"
 MAINFRAME_ROOT_SETTING = "spark.feedwright.mainframeRoot"
+WORK_ROOT_SETTING = "spark.feedwright.workRoot"
 
 
 class _OncePerSite(cached_property):
@@ -47,16 +50,22 @@ class Site:
     Text files come from ``landing_zone``, else from the folder that ``spark.feedwright.landingRoot`` names, else
     from their tables in ``data_dir``. Mainframe files likewise come from ``mainframe_source``, from
     ``spark.feedwright.mainframeRoot`` or from their table.
+
+    Without a ``clock`` the time is the real one. A given clock stands still, so that a job can be repeated exactly,
+    unless it is ``running``. The ledgers also include, read-only, those of the work folder ``looks_at``.
     """
 
     spark: SparkSession
     data_dir: str
     work_dir: str
-    clock: datetime = field(default_factory=datetime.now)
+    clock: datetime | None = None
     landing_zone: LandingZone | None = None
     mainframe_source: MainframeSource | None = None
     off_peak: OffPeakWindow = field(default_factory=OffPeakWindow)
     database_prefix: str = ""
+    running: bool = False
+    looks_at: str | None = None
+    _opened_at: float = field(default_factory=time.monotonic, init=False, repr=False, compare=False)
     _lock: RLock = field(default_factory=RLock, init=False, repr=False, compare=False)
 
     def __post_init__(self) -> None:
@@ -65,9 +74,19 @@ class Site:
 
     @classmethod
     def sandbox(cls, spark: SparkSession, data_dir: str, **settings) -> Site:
-        """A site with a new work folder and database names of its own, so that a job affects no other run."""
+        """A site with a new work folder and database names of its own, so that a job affects no other run.
+
+        It sees the ledgers in the work folder that ``spark.feedwright.workRoot`` names, if that is set.
+        """
         run = f"run_{storage.unique_name()}"
-        return cls(spark, data_dir, f"{storage.checkpoint_folder(spark)}/{run}", database_prefix=f"{run}_", **settings)
+        settings = {"database_prefix": f"{run}_", "looks_at": spark.conf.get(WORK_ROOT_SETTING, None), **settings}
+        return cls(spark, data_dir, f"{storage.checkpoint_folder(spark)}/{run}", **settings)
+
+    def now(self) -> datetime:
+        """The time with which a step that happens now is recorded."""
+        if self.clock is None:
+            return datetime.now()
+        return self.clock + timedelta(seconds=time.monotonic() - self._opened_at) if self.running else self.clock
 
     def table(self, name: str) -> DataFrame:
         """A control table of the data folder."""
@@ -79,8 +98,13 @@ class Site:
 
     @_OncePerSite
     def requests(self) -> DataFrame:
-        """All load requests, repeated rows included."""
-        return self.table("load_requests")
+        """All load requests that are not archived, repeated rows included."""
+        name = "load_requests"
+        return self.ledger(name).read() if self.archive.snapshot(name) else self.table(name)
+
+    def open_requests(self, requests: DataFrame) -> DataFrame:
+        """Those of ``requests`` that nobody has taken up yet, each once, with ``acknowledged``."""
+        return self.archive.unknown(open_requests(requests, self.status.read()))
 
     @_OncePerSite
     def definitions(self) -> Definitions:
@@ -98,8 +122,8 @@ class Site:
 
     @_OncePerSite
     def deliveries(self) -> Deliveries:
-        """Every delivery of every request, past ones too."""
-        return Deliveries.find(self.requests, self.definitions, self.landing)
+        """Every delivery of every request, past and archived ones too."""
+        return Deliveries.find(self.table("load_requests"), self.definitions, self.landing)
 
     @_OncePerSite
     def mainframe(self) -> MainframeSource:
@@ -115,10 +139,15 @@ class Site:
         """The text of each mainframe feed's copybook."""
         return feed_copybooks(self.table("table_defs"))
 
-    @property
+    @_OncePerSite
     def layouts(self) -> dict[str, Layout]:
-        """The record layout of every mainframe feed that has a copybook."""
-        return {feed: Layout.from_copybook(copybook) for feed, copybook in self.copybooks.items()}
+        """The record layout of every mainframe feed that has a usable copybook."""
+        return feed_layouts(self.copybooks)
+
+    @_OncePerSite
+    def archive(self) -> Archive:
+        """Where closed requests and their ledger rows go."""
+        return Archive(self.spark, self.folder("archive"), f"{self.looks_at}/archive" if self.looks_at else None)
 
     @_OncePerSite
     def warehouse(self) -> Warehouse:
@@ -128,34 +157,36 @@ class Site:
     @_OncePerSite
     def status(self) -> Ledger:
         """The ledger of what happened to each request."""
-        return self._ledger("request_status")
+        return self.ledger("request_status")
 
     @_OncePerSite
     def metrics(self) -> Ledger:
         """The ledger of measurements."""
-        return self._ledger("audit_metrics")
+        return self.ledger("audit_metrics")
 
     @_OncePerSite
     def results(self) -> Ledger:
         """The ledger of check results and verdicts."""
-        return self._ledger("check_results")
+        return self.ledger("check_results")
 
     @_OncePerSite
     def load_history(self) -> Ledger:
         """The catalogue's statistics of past loads."""
-        return self._ledger("dataset_loads", time_column="ingestion_ts")
+        return self.ledger("dataset_loads", time_column="ingestion_ts")
 
     def record_audit(self, measurements: DataFrame, results: DataFrame, batch: str | None = None) -> None:
-        """Append to the metric and the result ledger, at this run's clock."""
+        """Append to the metric and the result ledger, at the present time."""
+        now = self.now()
         appends = ((self.metrics, measurements), (self.results, results))
-        side_by_side(self.spark, (partial(ledger.record, rows, self.clock, batch) for ledger, rows in appends))
+        side_by_side(self.spark, (partial(ledger.record, rows, now, batch) for ledger, rows in appends))
+
+    def ledger(self, name: str, **settings: str) -> Ledger:
+        """A control table together with what jobs have appended to it, less what they have archived."""
+        earlier = [table_path(self.data_dir, name), *([f"{self.looks_at}/ledgers/{name}"] if self.looks_at else [])]
+        history = tuple(path for path in earlier if storage.exists(self.spark, path))
+        folder, snapshot = self.folder("ledgers", name), self.archive.snapshot(name)
+        return Ledger(self.spark, folder, schemas.TABLES[name], history, snapshot, **settings)
 
     @_OncePerSite
     def _work_root(self) -> str:
         return storage.qualified(self.spark, self.work_dir)
-
-    def _ledger(self, name: str, **settings: str) -> Ledger:
-        history = table_path(self.data_dir, name)
-        if not storage.exists(self.spark, history):
-            history = None
-        return Ledger(self.spark, self.folder("ledgers", name), schemas.TABLES[name], history, **settings)

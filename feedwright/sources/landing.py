@@ -44,3 +44,19 @@ class LandingZone(ABC):
     @abstractmethod
     def records(self, chosen: Lookup) -> DataFrame:
         """``lines`` less each file's first ``header_count`` and last ``footer_count``, both columns of ``chosen``."""
+
+    def with_line_numbers(self, lines: DataFrame, chosen: Lookup) -> DataFrame:
+        """Add ``line_no`` to a few of the chosen files' ``lines``."""
+        numbers = self.numbered_lines(chosen.distinct("file_id")).select("file_id", "line_pos", "line_no")
+        return lines.join(numbers, ["file_id", "line_pos"])
+
+    def counted(self, chosen: DataFrame, read_singly: DataFrame) -> LandingZone:
+        """This zone, ready to read the chosen files many times without counting their lines again.
+
+        Each folder that holds a file of ``read_singly`` can then be read without the others.
+        """
+        return self
+
+    def without_unreadable(self, chosen: Lookup) -> tuple[LandingZone, DataFrame]:
+        """This zone less the chosen files that cannot be read, and those files, each with its ``fault``."""
+        return self, chosen.frame.limit(0).selectExpr("*", "'' AS fault")

@@ -5,6 +5,7 @@ Both sources only frame the bytes into records. Decoding is left to ``operators.
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -18,10 +19,13 @@ from feedwright.functions.sql import first_match, literal
 from feedwright.functions.text import as_name
 from feedwright.scale.lookup import Lookup
 from feedwright.scale.ordered import with_preceding
-from feedwright.sources.tables import split_size
-from feedwright.sources.text_files import list_files
+from feedwright.sources.copybook import CopybookError, Layout
+from feedwright.sources.listing import list_files
+from feedwright.sources.tables import of_unknown_size, split_size
 from feedwright.task_files import locate
 
+log = logging.getLogger(__name__)
+
 READ_BYTES = 4 * 2**20
 # Byte offsets are summed over runs of 2 ** 10 consecutive blocks.
 BLOCK_RUN_BITS = (10,)
@@ -38,6 +42,17 @@ def feed_copybooks(table_defs: DataFrame) -> dict[str, str]:
     return dict(sorted(chosen.collect()))
 
 
+def feed_layouts(copybooks: Mapping[str, str]) -> dict[str, Layout]:
+    """The layout of each feed. A copybook that cannot be read is logged as an error, and blocks only its own feed."""
+    layouts = {}
+    for feed, copybook in copybooks.items():
+        try:
+            layouts[feed] = Layout.from_copybook(copybook)
+        except CopybookError as error:
+            log.error("The files of %s are passed over, as its copybook cannot be used: %s", feed, error)
+    return layouts
+
+
 class MainframeSource(ABC):
     """Mainframe files, each identified by ``feed`` and ``file_id``.
 
@@ -90,10 +105,7 @@ class BinaryFiles(MainframeSource):
             .selectExpr("*", f"least(start + {step}, wanted_bytes) AS stop")
             .repartition(total_bytes // split_bytes + 1)
         )
-        # Spark would take the records to be as small as this list of splits, and might broadcast them in a join.
-        # Adding no rows from a source of unknown size makes it assume the worst instead.
-        unknown_size = spark.createDataFrame(spark.sparkContext.emptyRDD(), splits.schema)
-        return _read_splits(splits.union(unknown_size))
+        return _read_splits(of_unknown_size(splits))
 
 
 @dataclass(frozen=True)
@@ -107,15 +119,19 @@ class BlockTable(MainframeSource):
         return blocks.groupBy("feed", "file_id", "record_length").agg(F.expr("sum(length(payload)) AS size_bytes"))
 
     def records(self, lengths: Mapping[str, int], first: int | None = None) -> DataFrame:
-        """Cut the records that lie inside a block where they are; only those across a cut are regrouped."""
+        """Cut the records that lie inside a block where they are; only those across a cut are regrouped.
+
+        The offsets are summed once from the blocks' lengths, and then brought to the payloads.
+        """
         blocks = _with_record_length(self.blocks, lengths).where("length(payload) > 0")
-        placed = with_preceding(
-            blocks, ["feed", "file_id"], "block_no", BLOCK_RUN_BITS, sums={"start": F.length("payload")}
-        )
+        sizes = Lookup.of(blocks.selectExpr("* EXCEPT (payload)", "length(payload) AS size")).frame
+        offsets = with_preceding(sizes, ["feed", "file_id"], "block_no", BLOCK_RUN_BITS, sums={"start": F.col("size")})
+        wanted = f"{first}L * record_length - start"
+        if first is not None:
+            offsets = offsets.where(f"{wanted} > 0")
+        block = ["feed", "file_id", "block_no"]
+        placed = Lookup.of(offsets.select(*block, "start")).attach(blocks, block, spread_by=["block_no"])
         if first is not None:
-            wanted = f"{first}L * record_length - start"
-            leading = Lookup.of(placed.where(f"{wanted} > 0").select("file_id", "block_no", "start"))
-            placed = leading.attach(blocks, ["file_id", "block_no"], spread_by=["block_no"])
             placed = placed.withColumn("payload", F.expr(f"substr(payload, 1, least({wanted}, length(payload)))"))
         return _whole_records(placed).unionByName(_straddling_records(placed))
 

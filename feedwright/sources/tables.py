@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedwright import schemas
@@ -38,6 +41,20 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def table_of(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows as a table that is part of the plan itself, so that reading it starts no Python task."""
+    columns = StructType.fromDDL(schema)
+    arrow = pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], to_arrow_schema(columns))
+    return spark.createDataFrame(arrow, columns).coalesce(1) if rows else no_rows(spark, columns)
+
+
+def of_unknown_size(rows: DataFrame) -> DataFrame:
+    """Spark takes what a task reads from a list of files to be as small as the list, and might broadcast it in a
+    join. Adding no rows from a source of unknown size makes it assume the worst instead."""
+    spark = rows.sparkSession
+    return rows.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), rows.schema))
+
+
 def union_all(first: DataFrame, *others: DataFrame) -> DataFrame:
     """The rows of all tables, lined up by position under the first one's names."""
     for other in others:

@@ -2,65 +2,46 @@
 
 from __future__ import annotations
 
+import codecs
 import io
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterator, Mapping
+from dataclasses import dataclass, field, replace
+from functools import partial
 from itertools import islice
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.functions.sql import literal
+from feedwright.functions.sql import literal, one_of
+from feedwright.scale.concurrent import side_by_side
 from feedwright.scale.lookup import Lookup
 from feedwright.session import opened_with
 from feedwright.sources.landing import IS_RECORD, LandingZone
-from feedwright.sources.tables import ANY_FILE_AGE, no_rows, split_size
-from feedwright.storage import as_uri, escape_glob
-from feedwright.task_files import locate
+from feedwright.sources.listing import FILES_PER_TASK, faults, in_tasks, list_files
+from feedwright.sources.tables import ANY_FILE_AGE, no_rows, of_unknown_size, split_size, union_all
+from feedwright.storage import escape_glob, exists
+from feedwright.task_files import COMPRESSED, HADOOP_COMPRESSED, line_blocks, locate
 
 _SCAN_COLUMNS = ("_metadata.file_path AS path", "_metadata.file_block_start AS split", "value AS line")
-_MAX_FILES_PER_TASK = 64
 _STREAM_OPEN_COST = 64 * 2**10
 _FOLDER_OF_PATH = "regexp_replace(path, '/[^/]*$', '')"
-_HADOOP_COMPRESSED = r"\.(deflate|lz4|snappy)$"
-_COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
-_BYTE_ORDER_MARK_SIZE = 3
-
-
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file that Spark would read under ``root``, at any depth, without reading any content.
-
-    ``folder`` is ``root`` as given followed by the subfolders and a slash, which is how requests must name it.
-    ``file_id`` is a hash of ``path``, the file's URI. Spark's scans skip empty files, so these are added from its
-    file index and have no ``modified_at``.
-    """
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(escape_glob(root))
-    found = scan.selectExpr(
-        "_metadata.file_path AS path", "length AS size_bytes", "CAST(modificationTime AS TIMESTAMP_NTZ) AS modified_at"
-    )
-    paths = pa.array([path.replace(":///", ":/", 1) for path in scan.inputFiles()], pa.string())
-    below_root = f"substr(path, {len(as_uri(spark, root).rstrip('/')) + 1})"
-    return (
-        spark.createDataFrame(pa.table({"path": paths}))
-        .join(found, "path", "left")
-        .selectExpr(
-            "xxhash64(path) AS file_id",
-            f"concat({literal(root.rstrip('/'))}, regexp_replace({_decoded_sql(below_root)}, '[^/]*$', '')) AS folder",
-            f"substring_index({_decoded_sql('path')}, '/', -1) AS file_name",
-            "modified_at",
-            "path",
-            "coalesce(size_bytes, 0) AS size_bytes",
-        )
-    )
+# Spark's scans pass over names that start with a dot, or with an underscore unless they hold an equals sign.
+_HIDDEN_FROM_SPARK = r"(path RLIKE r'/(\.[^/]*|_[^/=]*)$')"
 
 
 @dataclass(frozen=True)
 class FolderZone(LandingZone):
-    """``files`` comes from ``list_files`` or from an inventory table, and adds ``path`` and ``size_bytes``."""
+    """``files`` comes from ``list_files`` or from an inventory table, and adds ``path`` and ``size_bytes``.
+
+    The paths in ``avoided`` are never opened. ``counted_scans`` has the numbered lines of folders counted earlier.
+    """
 
     files: DataFrame
+    avoided: frozenset[str] = frozenset()
+    counted_scans: Mapping[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
     def under(cls, spark: SparkSession, root: str) -> FolderZone:
@@ -71,12 +52,12 @@ class FolderZone(LandingZone):
 
     def line_counts(self, chosen: DataFrame) -> DataFrame:
         located = self._located(chosen)
-        counts = scan_text(located).groupBy("path").agg(F.expr("count(*) AS line_count"))
-        return located.join(counts, "path", "left").fillna({"line_count": 0})
+        counts = self._scan(located, _places(located)).groupBy("path").agg(F.expr("count(*) AS line_count"))
+        return located.join(_all_found(counts, located).frame, "path", "left").fillna({"line_count": 0})
 
     def first_lines(self, chosen: DataFrame, count: int = 1) -> DataFrame:
         """Read only the start of each file, unless some are compressed in a way that only Spark can undo."""
-        files = Lookup.of(self._located(chosen), need_scan=f"bool_or(path RLIKE {literal(_HADOOP_COMPRESSED)})")
+        files = Lookup.of(self._located(chosen), need_scan=f"bool_or(path RLIKE {literal(HADOOP_COMPRESSED)})")
         if files.facts["need_scan"]:
             return self.numbered_lines(files).where(f"line_no <= {count}")
         return files.attach(_read_heads(files, count), ["path"], spread_by=["path"])
@@ -85,68 +66,133 @@ class FolderZone(LandingZone):
         return self.numbered_lines(chosen).drop("line_no", "line_count")
 
     def numbered_lines(self, chosen: Lookup) -> DataFrame:
-        located = self._located(chosen.frame)
-        return number_lines(scan_text(located), lambda splits: _match_listing(splits, located))
+        located = chosen if self._located(chosen.frame) is chosen.frame else Lookup.of(self._located(chosen.frame))
+        places = _places(located.frame)
+        if places and all(place.folder in self.counted_scans for place in places):
+            scans = (self.counted_scans[place.folder] for place in places)
+            lines = union_all(*{id(scan): scan for scan in scans}.values())
+        else:
+            lines = self._numbered(located.frame, places)
+        return located.attach(lines, ["path"], spread_by=["line_no"]).drop("path", "size_bytes")
 
     def records(self, chosen: Lookup) -> DataFrame:
         return self.numbered_lines(chosen).where(IS_RECORD).drop("line_no", "line_count")
 
+    def with_line_numbers(self, lines: DataFrame, chosen: Lookup) -> DataFrame:
+        return lines.withColumn("line_no", F.col("line_pos"))
+
+    def counted(self, chosen: DataFrame, read_singly: DataFrame) -> FolderZone:
+        located = self._located(chosen)
+        single = {place.folder for place in _places(self._located(read_singly))}
+        places = _places(located)
+        groups = [[place] for place in places if place.folder in single]
+        groups += filter(None, [[place for place in places if place.folder not in single]])
+        scans = side_by_side(chosen.sparkSession, (partial(self._numbered, located, group) for group in groups))
+        by_folder = {place.folder: scan for group, scan in zip(groups, scans) for place in group}
+        return replace(self, counted_scans=by_folder)
+
+    def without_unreadable(self, chosen: Lookup) -> tuple[FolderZone, DataFrame]:
+        located = chosen.derive(self._located(chosen.frame))
+        found = Lookup.of(faults(located), paths="collect_set(path)")
+        unreadable = found.attach(located.frame, ["path"], spread_by=["path"])
+        zone = replace(self, avoided=self.avoided.union(found.facts["paths"]))
+        return zone, unreadable if found.facts["rows"] else unreadable.limit(0)
+
     def folder_paths(self, chosen: DataFrame) -> list[str]:
         """Where the chosen files lie: one path per folder."""
-        folders = self._located(chosen).selectExpr(_FOLDER_OF_PATH).distinct()
-        return sorted(unquote(folder) for (folder,) in folders.collect())
+        return [unquote(place.folder) for place in _places(self._located(chosen))]
 
-    def identify(self, rows: DataFrame) -> DataFrame:
+    def identify(self, rows: DataFrame) -> Lookup:
         """Add the ``file_id`` of each row's ``path``, also for a file that has landed since the listing was made."""
         listed = rows.join(self.files.select("path", "file_id"), "path", "left")
-        return listed.withColumn("file_id", F.coalesce("file_id", F.xxhash64("path")))
+        return Lookup.of(listed.withColumn("file_id", F.coalesce("file_id", F.xxhash64("path"))))
 
     def _located(self, chosen: DataFrame) -> DataFrame:
         if {"path", "size_bytes"} <= set(chosen.columns):
             return chosen
         return chosen.drop("path", "size_bytes").join(self.files.select("file_id", "path", "size_bytes"), "file_id")
 
+    def _numbered(self, files: DataFrame, places: Collection[Row]) -> DataFrame:
+        listed = files.where(one_of(_FOLDER_OF_PATH, (place.folder for place in places)))
+        return number_lines(self._scan(listed, places), lambda splits: _all_found(splits, listed))
+
+    def _scan(self, files: DataFrame, places: Collection[Row]) -> DataFrame:
+        """Each ``line`` of ``files``, and of any others that lie beside them, with its ``path`` and ``split``.
+
+        Splits are sized here. By default they would follow the number of live executors, and so could differ between
+        two passes, and a crowd of small files would make them so large that one task gets all of a big file.
+        """
+        spark = files.sparkSession
+        split_bytes = split_size(spark, sum(place.bytes for place in places))
+        splitting = {
+            "spark.sql.files.maxPartitionBytes": split_bytes,
+            "spark.sql.files.openCostInBytes": split_bytes // FILES_PER_TASK,
+            "spark.sql.files.minPartitionNum": 1,
+        }
+        if paths := [escape_glob(unquote(place.opened)) for place in places if place.opened]:
+            lines = opened_with(spark, splitting, lambda session: session.read.text(paths).selectExpr(*_SCAN_COLUMNS))
+            lines = lines.where(f"NOT {one_of('path', sorted(self.avoided))}")
+        else:
+            lines = no_rows(spark, "path STRING, split BIGINT, line STRING")
+        if hidden_bytes := sum(place.hidden_bytes for place in places):
+            hidden = hidden_from_spark(files).select("path", "size_bytes").distinct()
+            lines = lines.where(f"NOT {_HIDDEN_FROM_SPARK}").union(read_lines(hidden, hidden_bytes))
+        return lines
+
+
+def read_lines(files: DataFrame, total_bytes: int, verbatim: bool = False) -> DataFrame:
+    """The ``path``, ``split`` and ``line`` of files (``path``, ``size_bytes``), read by byte range in Python tasks.
+
+    This is for what Spark's text scan cannot do: names that it hides, and ``verbatim`` lines, which end only at LF
+    and keep a byte order mark. The same files always give the same rows in the same partitions.
+    """
 
-def scan_text(files: DataFrame) -> DataFrame:
-    """Each ``line`` of ``files``, and of any others that lie beside them, with its ``path`` and ``split``.
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, start, stop in (split.values() for batch in batches for split in batch.to_pylist()):
+            for number, block in enumerate(line_blocks(path, start, stop)):
+                if not verbatim:
+                    block = block.removeprefix(codecs.BOM_UTF8) if start == number == 0 else block
+                    block = block.replace(b"\r\n", b"\n").replace(b"\r", b"\n")
+                if block:
+                    lines = pc.split_pattern(pa.array([block.removesuffix(b"\n")]), "\n").flatten()
+                    place = {"path": pa.repeat(path, len(lines)), "split": pa.repeat(start, len(lines))}
+                    yield pa.record_batch({**place, "line": lines})
+
+    split_bytes = split_size(files.sparkSession, total_bytes)
+    step = f"if(path RLIKE {literal(COMPRESSED)}, size_bytes, {split_bytes})"
+    splits = (
+        of_unknown_size(files.where("size_bytes > 0"))
+        .selectExpr("*", f"explode(sequence(0L, size_bytes - 1, {step})) AS split")
+        .selectExpr("path", "split", f"least(split + {step}, size_bytes) AS stop")
+        .repartition(total_bytes // split_bytes + 1)
+        .sortWithinPartitions("path", "split")
+    )
+    return splits.mapInArrow(read, "path STRING, split BIGINT, line BINARY").withColumn("line", F.expr("string(line)"))
 
-    Splits are sized here. By default they would follow the number of live executors, and so could differ between
-    two passes, and a crowd of small files would make them so large that one task gets all of a big file.
-    """
-    spark, places = files.sparkSession, _places(files)
-    if not places:
-        return no_rows(spark, "path STRING, split BIGINT, line STRING")
-    split_bytes = split_size(spark, sum(places.values()))
-    splitting = {
-        "spark.sql.files.maxPartitionBytes": split_bytes,
-        "spark.sql.files.openCostInBytes": split_bytes // _MAX_FILES_PER_TASK,
-        "spark.sql.files.minPartitionNum": 1,
-    }
-    paths = [escape_glob(place) for place in places]
-    return opened_with(spark, splitting, lambda session: session.read.text(paths).selectExpr(*_SCAN_COLUMNS))
-
-
-def stream_text(spark: SparkSession, folder: str, max_files: int, line_end: str | None = None) -> DataFrame:
-    """Like ``scan_text``, but a stream of the files that arrive in ``folder``, ``max_files`` at a time.
-
-    Lines end at CR, LF or both, unless ``line_end`` says otherwise.
-    """
+
+def stream_text(spark: SparkSession, folder: str, max_files: int) -> DataFrame:
+    """The ``path``, ``split`` and ``line`` of the files that arrive in ``folder``, ``max_files`` at a time."""
 
     def open_folder(session: SparkSession) -> DataFrame:
         reader = session.readStream.options(maxFilesPerTrigger=max_files, maxFileAge=ANY_FILE_AGE)
-        return reader.text(escape_glob(folder), lineSep=line_end).selectExpr(*_SCAN_COLUMNS)
+        return reader.text(escape_glob(folder)).selectExpr(*_SCAN_COLUMNS)
 
     return opened_with(spark, {"spark.sql.files.openCostInBytes": _STREAM_OPEN_COST}, open_folder)
 
 
-def number_lines(scan: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def hidden_from_spark(files: DataFrame) -> DataFrame:
+    """The files with content whose names keep them out of Spark's own scans and streams."""
+    return files.where(f"size_bytes > 0 AND {_HIDDEN_FROM_SPARK}")
+
+
+def number_lines(scan: DataFrame, describe: Callable[[DataFrame], Lookup]) -> DataFrame:
     """Give the lines of a text scan their ``line_no``, ``line_pos`` and ``line_count``.
 
-    ``describe`` adds ``file_id`` and any other columns to rows with a ``path``. Files that get no id are skipped.
+    ``describe`` stores the counts of the splits, and may add columns by their ``path``.
 
     A task reads a split in order, so row ids rise by one within it. A first pass counts each split; running sums
-    over those counts turn row ids into line numbers in the second. The lines themselves are never shuffled or
-    sorted. Should the two passes disagree, as when a file is rewritten in between, the job fails.
+    over those counts turn row ids into line numbers in every later pass. The lines themselves are never shuffled or
+    sorted. Should two passes disagree, as when a file is rewritten in between, the job fails.
     """
     lines = scan.selectExpr("*", "monotonically_increasing_id() AS row_id")
     splits = (
@@ -158,15 +204,15 @@ def number_lines(scan: DataFrame, describe: Callable[[DataFrame], DataFrame]) ->
             "sum(split_lines) OVER (PARTITION BY path) AS line_count",
         )
     )
-    as_counted = """CASE WHEN row_id >= first_id AND row_id < first_id + split_lines THEN file_id IS NOT NULL
+    as_counted = """CASE WHEN row_id >= first_id AND row_id < first_id + split_lines THEN true
                          ELSE raise_error(concat(path, ' changed while it was being read')) END"""
     line_no = "lines_before + row_id - first_id + 1"
     return (
-        Lookup.of(describe(splits))
+        describe(splits)
         .attach(lines, ["path", "split"], "left", spread_by=["split"])
         .where(as_counted)
         .selectExpr(
-            "* EXCEPT (path, split, row_id, first_id, split_lines, lines_before)",
+            "* EXCEPT (split, row_id, first_id, split_lines, lines_before)",
             f"{line_no} AS line_no",
             f"{line_no} AS line_pos",
         )
@@ -185,25 +231,33 @@ def _read_heads(files: Lookup, count: int) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_pylist(rows)
 
-    paths = files.distinct("path").frame.repartition(files.facts["rows"] // _MAX_FILES_PER_TASK + 1)
-    heads = paths.mapInArrow(read, "path STRING, line_no BIGINT, line STRING")
+    heads = in_tasks(files.where("size_bytes > 0")).mapInArrow(read, "path STRING, line_no BIGINT, line STRING")
     return heads.selectExpr("path", "int(line_no) AS line_no", "line")
 
 
-def _decoded_sql(uri: str) -> str:
-    return f"url_decode(replace({uri}, '+', '%2B'))"
-
-
-def _match_listing(splits: DataFrame, listed: DataFrame) -> DataFrame:
-    """Give splits their files' columns, and fail if a listed file has gone. Only compression can hide emptiness."""
-    all_there = f"""CASE WHEN split IS NOT NULL THEN true
-                         WHEN size_bytes > {_BYTE_ORDER_MARK_SIZE} AND path NOT RLIKE {literal(_COMPRESSED)}
-                         THEN raise_error(concat(path, ' is listed but was not found')) END"""
-    return splits.join(listed, "path", "full").where(all_there).drop("size_bytes")
+def _all_found(counts: DataFrame, listed: DataFrame) -> Lookup:
+    """Store counts by ``path``, and fail if a listed file gave no line because it has gone.
 
-
-def _places(files: DataFrame) -> dict[str, int]:
-    """The paths to open, with the bytes wanted from each: one per folder, or the file itself if it is the only one."""
-    place = f"if(min(path) = max(path), min(path), {_FOLDER_OF_PATH})"
-    places = files.groupBy(F.expr(_FOLDER_OF_PATH)).agg(F.expr(place), F.expr("sum(size_bytes)"))
-    return {unquote(path): size for _, path, size in sorted(places.collect())}
+    Few files have bytes and yet no line, so those are simply asked for one by one.
+    """
+    expected = listed.where("size_bytes > 0").select("path").distinct()
+    stored = Lookup.of(counts.join(expected, "path", "full"), silent="count_if(line_count IS NULL)")
+    if stored.facts["silent"]:
+        for (path,) in stored.frame.where("line_count IS NULL").select("path").toLocalIterator():
+            if not exists(counts.sparkSession, unquote(path)):
+                raise FileNotFoundError(f"{path} is listed but was not found")
+    return stored
+
+
+def _places(files: DataFrame) -> list[Row]:
+    """Per ``folder``: the ``bytes`` wanted from it, the ``hidden_bytes`` of those that Spark's scan would pass over,
+    and the path to be ``opened`` for the others, which is the file itself if there is only one."""
+    shown = f"if({_HIDDEN_FROM_SPARK}, NULL, path)"
+    places = files.selectExpr("path", "size_bytes", f"{_FOLDER_OF_PATH} AS folder").groupBy("folder")
+    return sorted(
+        places.agg(
+            F.expr("sum(size_bytes) AS bytes"),
+            F.expr(f"sum(if({_HIDDEN_FROM_SPARK}, size_bytes, 0)) AS hidden_bytes"),
+            F.expr(f"if(min({shown}) != max({shown}), folder, min({shown})) AS opened"),
+        ).collect()
+    )

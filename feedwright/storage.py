@@ -71,6 +71,38 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or ())
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or under ``path``."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def stamped_contents(spark: SparkSession, path: str, unchanging: str) -> dict[str, str]:
+    """The files that Spark would read at or under ``path``, each under a key made of its name, size and time.
+
+    A subfolder whose name starts with ``unchanging`` is given whole, under that name.
+    """
+    filesystem, location = _locate(spark, path)
+    found = {}
+    for entry in filesystem.listStatus(location):
+        place = entry.getPath().toString()
+        if (name := posixpath.basename(place)).startswith(("_", ".")):
+            continue
+        if entry.isFile():
+            found[f"{name}@{entry.getLen()}@{entry.getModificationTime()}"] = place
+        elif name.startswith(unchanging):
+            found[name] = place
+        else:
+            found |= {f"{name}/{key}": file for key, file in stamped_contents(spark, place, unchanging).items()}
+    return found
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself has made during this run. Nothing else may ever be passed here."""
+    filesystem, location = _locate(spark, folder)
+    filesystem.delete(location, True)
+
+
 def move_into(spark: SparkSession, paths: Iterable[str], folder: str) -> None:
     """Move files, under their own names, into a folder on the same file system."""
     filesystem, location = _locate(spark, folder)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -10,17 +11,30 @@ from pyspark.sql.streaming import StreamingQuery
 MAX_FILES_PER_BATCH = 1000
 
 
+class Batch(NamedTuple):
+    """A batch's ``number`` in its query, and a ``name`` that no other query uses. A replay has the same of both."""
+
+    number: int
+    name: str
+
+
 def start_batches(
-    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str], object], every: str | None = None
+    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, Batch], object], every: str | None = None
 ) -> StreamingQuery:
-    """Call ``handle`` with each batch and its name, which is the same if the batch is replayed after a stop.
+    """Call ``handle`` with the rows of each batch.
 
     The query ends once it has caught up, unless ``every`` gives an interval, such as ``"1 minute"``, to go on at.
     """
 
-    def named(batch: DataFrame, number: int) -> None:
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{query_id}-{number:010}")
+    def named(rows: DataFrame, number: int) -> None:
+        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(rows, Batch(number, f"{query_id}-{number:010}"))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(named).trigger(**trigger).start()
+
+
+def with_heartbeat(stream: DataFrame) -> DataFrame:
+    """The same rows, but with a batch at every start and at every interval, even if nothing has arrived."""
+    beats = stream.sparkSession.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return stream.unionByName(beats.where("value < 0").select(), allowMissingColumns=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import cached_property, partial
@@ -18,8 +19,10 @@ from feedwright.sinks.ledger import AppendOnlyTable
 from feedwright.sinks.warehouse import plain_name
 from feedwright.site import Site
 from feedwright.sources.landing import IS_RECORD
-from feedwright.sources.text_files import FolderZone, number_lines, stream_text
-from feedwright.streaming.batches import MAX_FILES_PER_BATCH, start_batches
+from feedwright.sources.text_files import FolderZone, hidden_from_spark, number_lines, stream_text
+from feedwright.streaming.batches import MAX_FILES_PER_BATCH, Batch, start_batches
+
+log = logging.getLogger(__name__)
 
 _SETTINGS = ("tableid", "file_kind", "separator_pattern", "header_count", "footer_count")
 
@@ -66,10 +69,12 @@ class FileFollower:
         *settings, folder_hash = delivery.files.frame.select(*_SETTINGS, F.md5("folder")).first()
         constants = [f"{literal(value)} AS {name}" for name, value in zip(_SETTINGS, settings)]
 
-        def append(scan: DataFrame, batch: str) -> None:
+        def append(scan: DataFrame, batch: Batch) -> None:
             records = number_lines(scan, zone.identify).selectExpr("*", *constants).where(IS_RECORD)
-            table.append(delivery.values(self._column_types, ["tableid", "file_id"], records), batch)
+            table.append(delivery.values(self._column_types, ["tableid", "file_id"], records), batch.name)
 
+        if hidden := hidden_from_spark(delivery.files.frame).first():
+            log.error("A stream cannot see files named like %s; rename them or load their folder.", hidden.path)
         (folder,) = zone.folder_paths(delivery.files.frame)
         lines = stream_text(self.site.spark, folder, self.max_files)
         (tableid,) = delivery.specs

@@ -1,8 +1,9 @@
 """Live tables that follow the ledgers: request status, reconciliation and hourly failures.
 
-No ledger row may be dropped for being late, so there can be no watermark, and state kept in the executors would
-grow for ever. The stored table is the state instead. Each batch is merged into only the partitions that it
-touches, by minima and maxima, which give the same result in any order and however often a row is seen.
+No ledger row may be dropped for being late, so there can be no watermark. Instead each batch stores only its own
+contribution, reduced to one row per key. Reading merges the contributions, by minima, maxima or sums, which give the
+same result in any order, and small ones are merged on disk as they pile up. A batch thus costs what it holds, however
+large the table is.
 """
 
 from __future__ import annotations
@@ -21,14 +22,10 @@ from feedwright.functions.text import as_name, check_status
 from feedwright.functions.times import hour_start
 from feedwright.operators.audit import values_agree
 from feedwright.operators.status import is_end, status_order
-from feedwright.scale.lookup import Lookup
-from feedwright.sinks.ledger import AppendOnlyTable, Ledger
-from feedwright.sinks.partitioned import PartitionedTable, partition_key
+from feedwright.sinks.ledger import Ledger
+from feedwright.sinks.segments import SegmentedTable
 from feedwright.site import Site
-from feedwright.streaming.batches import MAX_FILES_PER_BATCH, start_batches
-
-# Request ids rise with time, so a batch touches few ranges of 2 ** 24 ids. The ranges share 256 partitions.
-_ID_BUCKET = "int(pmod(shiftright(refid, 24), 256))"
+from feedwright.streaming.batches import MAX_FILES_PER_BATCH, Batch, start_batches
 
 
 @dataclass(frozen=True)
@@ -39,7 +36,6 @@ class LiveTable(ABC):
     max_files: int = MAX_FILES_PER_BATCH
 
     name: ClassVar[str]
-    bucket_sql: ClassVar[str]
 
     @property
     @abstractmethod
@@ -54,8 +50,12 @@ class LiveTable(ABC):
     def merge(self, rows: DataFrame) -> DataFrame:
         """Contributions and stored rows, combined into one row per key."""
 
+    def events(self) -> DataFrame:
+        """The stream of ledger rows."""
+        return self.ledger.stream(self.max_files)
+
     def start(self, every: str | None = None) -> StreamingQuery:
-        return start_batches(self.ledger.stream(self.max_files), self._folder("checkpoint"), self.update, every)
+        return start_batches(self.events(), self._folder("checkpoint"), self.update, every)
 
     def catch_up(self) -> DataFrame:
         """Take in all ledger rows that have not been seen yet, and return the table."""
@@ -63,23 +63,19 @@ class LiveTable(ABC):
         return self.read()
 
     def read(self) -> DataFrame:
-        if self._table.current() is None:
-            return self.merge(self.contribution(self.ledger.read().limit(0)))
-        return self._table.read().drop("bucket")
-
-    def update(self, rows: DataFrame, batch: str) -> None:
-        """Merge one batch of ledger rows into the table."""
-        changes = self.merge(self.contribution(rows))
-        if self._table.current() is not None:
-            new = Lookup.of(changes, buckets=f"collect_set({self.bucket_sql})")
-            stored = self._table.read(partition_key(bucket) for bucket in new.facts["buckets"])
-            changes = self.merge(stored.drop("bucket").unionByName(new.frame))
-        bucketed = changes.withColumn("bucket", F.expr(self.bucket_sql))
-        self._table.replace_partitions(bucketed.hint("rebalance", "bucket"))
+        return self.merge(self._table.read())
+
+    def update(self, rows: DataFrame, batch: Batch) -> None:
+        """Add one batch of ledger rows to the table. A replayed one is only run through, to restore its state."""
+        if self._table.has(batch.number):
+            rows.write.format("noop").mode("append").save()
+        else:
+            self._table.append(self.merge(self.contribution(rows)), batch.number, self.merge)
 
     @cached_property
-    def _table(self) -> PartitionedTable:
-        return PartitionedTable(self.site.spark, self._folder("table"), ("bucket",))
+    def _table(self) -> SegmentedTable:
+        schema = self.merge(self.contribution(self.ledger.read())).schema
+        return SegmentedTable(self.site.spark, self._folder("table"), schema)
 
     def _folder(self, part: str) -> str:
         return self.site.folder("streams", self.name, part)
@@ -89,7 +85,6 @@ class RequestStatusTable(LiveTable):
     """Each request's current ``status`` and its time, when it was first seen, and whether it is finished."""
 
     name = "request_status"
-    bucket_sql = _ID_BUCKET
 
     @property
     def ledger(self) -> Ledger:
@@ -112,7 +107,6 @@ class ReconciliationTable(LiveTable):
     """Each request's latest file and table record counts, their times, and whether they agree."""
 
     name = "reconciliation"
-    bucket_sql = _ID_BUCKET
     sides: ClassVar[dict[str, str]] = {"source": schemas.FILE_RECORDS, "target": schemas.TABLE_RECORDS}
 
     @property
@@ -138,12 +132,11 @@ class ReconciliationTable(LiveTable):
 class HourlyFailuresTable(LiveTable):
     """Per dataset and hour, the loads started, completed and failed. A repeated ledger row counts once.
 
-    Distinct counts cannot be added up, so the events are kept as well, and the hours that a batch touches are
-    counted again from them. Counts only ever rise, so the greater of two is the newer.
+    Repeats are dropped by Spark's keyed state, so the counts of batches add up. That state has a short entry per
+    event; for a long ledger, choose the RocksDB state store, which keeps it on disk.
     """
 
     name = "hourly_failures"
-    bucket_sql = "year(hour_start)"
     counted: ClassVar[dict[str, tuple[str, ...]]] = {
         "started": (schemas.LOAD_STARTED,),
         "completed": (schemas.COMPLETED,),
@@ -154,25 +147,14 @@ class HourlyFailuresTable(LiveTable):
     def ledger(self) -> Ledger:
         return self.site.status
 
-    def update(self, rows: DataFrame, batch: str) -> None:
-        seen = AppendOnlyTable(self.site.spark, self._folder("seen"), self.ledger.schema)
-        events = seen.append(rows, batch)
-        if self._table.current() is not None:
-            hour = hour_start("rec_insert_date").alias("hour")
-            hours = Lookup.of(events.select(hour).distinct(), first="string(min(hour))")
-            since = seen.read().where(F.col("rec_insert_date") >= F.lit(hours.facts["first"]).cast("timestamp_ntz"))
-            events = hours.attach(since.select("*", hour), ["hour"], "left_semi")
-        super().update(events, batch)
+    def events(self) -> DataFrame:
+        named = super().events().where("refid IS NOT NULL").withColumn("dataset_id", as_name("dataset_id"))
+        return named.drop("table_name").dropDuplicates()
 
     def contribution(self, rows: DataFrame) -> DataFrame:
         counts = (F.count_if(F.col("status").isin(*statuses)).alias(name) for name, statuses in self.counted.items())
-        return (
-            rows.where("refid IS NOT NULL")
-            .select("refid", "status", "rec_insert_date", as_name("dataset_id").alias("dataset"))
-            .distinct()
-            .groupBy("dataset", hour_start("rec_insert_date").alias("hour_start"))
-            .agg(*counts)
-        )
+        hour = hour_start("rec_insert_date").alias("hour_start")
+        return rows.groupBy(F.col("dataset_id").alias("dataset"), hour).agg(*counts)
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("dataset", "hour_start").agg(*(F.max(name).alias(name) for name in self.counted))
+        return rows.groupBy("dataset", "hour_start").agg(*(F.sum(name).alias(name) for name in self.counted))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,32 +11,42 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedwright import schemas
 from feedwright.operators.audit import latest_measurement
-from feedwright.operators.status import status_order
-from feedwright.plans.queue import run_queue
-from feedwright.sinks.ledger import AppendOnlyTable
+from feedwright.operators.shifts import shift_report
+from feedwright.operators.status import DEFERRED, open_requests, status_order
+from feedwright.plans.queue import run_queue, was_begun
+from feedwright.scale.lookup import checkpointed_with_facts
+from feedwright.sinks.segments import SegmentedTable
 from feedwright.site import Site
 from feedwright.sources.tables import stream_parquet, table_path
-from feedwright.streaming.batches import MAX_FILES_PER_BATCH, start_batches
+from feedwright.streaming.batches import MAX_FILES_PER_BATCH, Batch, start_batches, with_heartbeat
 
 
 def serve_requests(
     open_site: Callable[[], Site], every: str | None = None, max_files: int = MAX_FILES_PER_BATCH
 ) -> StreamingQuery:
-    """Run the load queue whenever files are added to the requests table.
+    """Run the load queue whenever requests arrive, or the time of waiting ones has come.
 
-    ``open_site`` is called for each batch, so that it sees the present time, definitions and landing files.
-    Arrivals are kept in an inbox, from which a deferred request is taken up by a later batch.
+    ``open_site`` is called at the start and at each interval, so that it sees the present time, definitions and
+    landing files. An inbox keeps just the requests that are still open. A batch in which nothing has arrived and
+    nothing is due reads that inbox and no more.
     """
-    site = open_site()
+    first = open_site()
     schema = schemas.TABLES["load_requests"]
-    inbox = AppendOnlyTable(site.spark, site.folder("streams", "requests", "inbox"), schema)
+    inbox = SegmentedTable(first.spark, first.folder("streams", "requests", "inbox"), schema)
 
-    def serve(arrivals: DataFrame, batch: str) -> None:
-        inbox.append(arrivals, batch)
-        run_queue(open_site(), inbox.read(), batch)
+    def serve(arrivals: DataFrame, batch: Batch) -> None:
+        if inbox.has(batch.number):
+            return
+        site = open_site()
+        waiting = inbox.read().withColumn("due", site.off_peak.decision(site.now().time()) != DEFERRED)
+        both, facts = checkpointed_with_facts(waiting.union(arrivals.withColumn("due", F.lit(True))), due="any(due)")
+        if facts["due"] or was_begun(site, batch.name):
+            requests = both.drop("due")
+            run_queue(site, requests, batch.name)
+            inbox.replace(site.open_requests(requests).select(*requests.columns), batch.number)
 
-    arrivals = stream_parquet(site.spark, table_path(site.data_dir, "load_requests"), schema, max_files)
-    return start_batches(arrivals, site.folder("streams", "requests", "checkpoint"), serve, every)
+    arrivals = stream_parquet(first.spark, table_path(first.data_dir, "load_requests"), schema, max_files)
+    return start_batches(with_heartbeat(arrivals), first.folder("streams", "requests", "checkpoint"), serve, every)
 
 
 def served_requests(site: Site) -> DataFrame:
@@ -51,3 +62,12 @@ def served_requests(site: Site) -> DataFrame:
     records = latest_measurement(schemas.FILE_RECORDS)["value"].cast("bigint").alias("records")
     counts = site.metrics.appended().groupBy("refid").agg(records)
     return statuses.join(counts, "refid", "left").withColumnRenamed("refid", "unique_id")
+
+
+def report_shifts(site: Site, starts: Sequence[datetime]) -> DataFrame:
+    """Report what each shift, numbered from 1 by its start, did with the requests that were open when it began.
+
+    Only the requests and the ledgers are read. The ledgers' history tells which requests were open at all.
+    """
+    requests = open_requests(site.table("load_requests"), site.status.earlier())
+    return shift_report(requests, site.status.appended(), site.metrics.appended(), site.results.appended(), starts)

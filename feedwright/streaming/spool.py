@@ -2,29 +2,34 @@
 
 from __future__ import annotations
 
+import posixpath
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedwright import storage
+from feedwright.scale.lookup import Lookup
 from feedwright.sinks.text import Roll, write_rolled
-from feedwright.sources.text_files import stream_text
-from feedwright.streaming.batches import MAX_FILES_PER_BATCH, start_batches
+from feedwright.sources.listing import list_files
+from feedwright.sources.tables import ANY_FILE_AGE, table_of
+from feedwright.sources.text_files import read_lines
+from feedwright.streaming.batches import MAX_FILES_PER_BATCH, Batch, start_batches, with_heartbeat
+from feedwright.task_files import files_in, locate
 
 LARGE_ROLLS = Roll(max_bytes=256 * 2**20, max_lines=50_000_000)
 SMALL_ROLLS = Roll(max_bytes=512 * 2**10)
 
+_LISTED = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
 
 @dataclass(frozen=True)
 class SpoolCollector:
-    """Copies every line of every file in ``spool`` to ``output`` exactly once. Only a byte order mark is lost.
+    """Copies every line of every file in ``spool`` to ``output``, byte for byte and exactly once.
 
-    Each batch appears as one subfolder of ``output``, whole or not at all. The ``checkpoint`` remembers the names
-    of consumed files, so a name must not be used twice. If ``archive`` is given, each file that had lines is moved
-    there once they are safely written.
+    A file is first claimed: it moves to the subfolder ``claimed`` under a unique prefix, so that its name may start
+    with anything and be used again. Each batch of claimed files appears as one subfolder of ``output``, whole or not
+    at all. Then the files, empty ones too, move to ``archive``, which is by default the subfolder ``completed``.
     """
 
     spark: SparkSession
@@ -36,26 +41,51 @@ class SpoolCollector:
     max_files: int = MAX_FILES_PER_BATCH
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        storage.make_folder(self.spark, self.spool)
-        lines = stream_text(self.spark, self.spool, self.max_files, line_end="\n")
-        return start_batches(lines if self.archive else lines.select("line"), self.checkpoint, self._write, every)
+        def collect(files: DataFrame, batch: Batch) -> None:
+            self._copy(files, batch)
+            if every:
+                self._claim()
+
+        self._claim()
+        reader = self.spark.readStream.format("binaryFile").schema(_LISTED)
+        reader = reader.options(maxFilesPerTrigger=self.max_files, maxFileAge=ANY_FILE_AGE)
+        files = reader.load(storage.escape_glob(self._claimed)).select("_metadata.file_path", "length")
+        return start_batches(with_heartbeat(files), self.checkpoint, collect, every)
 
     def collected(self) -> DataFrame:
         """Every ``line`` written so far, with the ``out_file`` that holds it, relative to ``output``."""
         storage.make_folder(self.spark, self.output)
-        files = self.spark.read.text(storage.escape_glob(self.output), lineSep="\n", recursiveFileLookup=True)
-        return files.selectExpr("substring_index(_metadata.file_path, '/', -3) AS out_file", "value AS line")
-
-    def _write(self, lines: DataFrame, batch: str) -> None:
-        """Write a batch and archive its files. A replayed batch is only read, to find the files still to move."""
-        folder = f"{self.output}/batch={batch}"
-        written_before = storage.exists(self.spark, folder)
-        consumed = Observation()
-        if self.archive:
-            lines = lines.observe(consumed, F.expr("collect_set(path) AS paths"))
-        if written_before:
-            lines.write.format("noop").mode("append").save()
-        else:
-            write_rolled(lines, folder, self.roll)
-        if self.archive:
-            storage.move_into(self.spark, map(unquote, consumed.get["paths"]), f"{self.archive}/batch={batch}")
+        files = Lookup.of(list_files(self.spark, self.output), total="coalesce(sum(size_bytes), 0)")
+        lines = read_lines(files.frame, files.facts["total"], verbatim=True)
+        return lines.selectExpr("substring_index(path, '/', -2) AS out_file", "line")
+
+    @property
+    def _claimed(self) -> str:
+        return f"{self.spool}/claimed"
+
+    def _claim(self) -> None:
+        """Spark's stream gives no row for an empty file, so those are done with at once."""
+        storage.make_folder(self.spark, self._claimed)
+        arrivals = [file for _, file in files_in(storage.as_uri(self.spark, self.spool), at_any_depth=False)]
+        prefix = f"{storage.unique_name()}-"
+        self._move([file.path for file in arrivals if file.size], self._claimed, prefix)
+        self._move([file.path for file in arrivals if not file.size], self._archived("empty"), prefix)
+
+    def _copy(self, files: DataFrame, batch: Batch) -> None:
+        """A batch has ``max_files`` files at most. When it is replayed, those that are archived already are gone."""
+        claimed = files.coalesce(1).collect()
+        folder = f"{self.output}/batch={batch.name}"
+        if claimed and not storage.exists(self.spark, folder):
+            listed = table_of(self.spark, claimed, "path STRING, size_bytes BIGINT")
+            write_rolled(read_lines(listed, sum(size for _, size in claimed), verbatim=True), folder, self.roll)
+        self._move([locate(uri)[1] for uri, _ in claimed], self._archived(f"batch={batch.name}"))
+
+    def _archived(self, subfolder: str) -> str:
+        return f"{self.archive or self.spool + '/completed'}/{subfolder}"
+
+    def _move(self, paths: list[str], folder: str, prefix: str = "") -> None:
+        if paths:
+            filesystem, target = locate(storage.as_uri(self.spark, folder))
+            filesystem.create_dir(target)
+            for path in paths:
+                filesystem.move(path, f"{target}/{prefix}{posixpath.basename(path)}")

@@ -5,13 +5,26 @@ This module is sent along with the functions that use it, so executors need not
 
 from __future__ import annotations
 
+import gzip
+import io
 import re
 import string
 import sys
+import uuid
+import zlib
+from collections.abc import Iterable, Iterator
 from urllib.parse import quote
 
 from pyarrow import fs
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
+
+COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
+# Formats that only Hadoop's own codecs can undo.
+HADOOP_COMPRESSED = r"\.(deflate|lz4|snappy)$"
+# Job markers, checksums, and writes that are not finished. Any other name counts, also if it starts with _ or a dot.
+_NOT_DATA = re.compile(r"_SUCCESS|\..*\.crc|_temporary|_spark_metadata|_(draft|attempt)-[0-9a-f]+|.*\._COPYING_")
+_ESCAPED_BY_HADOOP = re.compile(r'[\x00-\x20"#%<>?\[\\\]^`{|}\x7f-\x9f\s]')
+_READ_BYTES = 4 * 2**20
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -19,4 +32,69 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=string.punctuation))
 
 
+def entries(uri: str) -> Iterator[tuple[str, fs.FileInfo]]:
+    """The URI and details of the files and subfolders in a folder, less markers. A file gives itself."""
+    filesystem, path = locate(uri)
+    if (itself := filesystem.get_file_info(path)).is_file:
+        yield uri, itself
+        return
+    for entry in filesystem.get_file_info(fs.FileSelector(path)):
+        if not _NOT_DATA.fullmatch(entry.base_name):
+            yield f"{uri.rstrip('/')}/{_ESCAPED_BY_HADOOP.sub(lambda found: quote(found[0]), entry.base_name)}", entry
+
+
+def files_in(uri: str, at_any_depth: bool) -> Iterator[tuple[str, fs.FileInfo]]:
+    """The files among ``entries``, and if wanted those of all subfolders."""
+    for place, entry in entries(uri):
+        if entry.is_file:
+            yield place, entry
+        elif at_any_depth:
+            yield from files_in(place, at_any_depth)
+
+
+def fault_of(uri: str, listed_bytes: int) -> str | None:
+    """Why a listed file cannot be read, or None. A gzip file is unpacked to its last checksum."""
+    filesystem, path = locate(uri)
+    try:
+        with filesystem.open_input_stream(path, compression=None) as file:
+            if listed_bytes and uri.endswith(".gz"):
+                with gzip.open(file) as unpacked:
+                    while unpacked.read(_READ_BYTES):
+                        pass
+    except (OSError, EOFError, zlib.error) as error:
+        return str(error)
+    return None
+
+
+def line_blocks(uri: str, start: int, stop: int) -> Iterator[bytes]:
+    """The lines that begin in a range of bytes, a few megabytes at a time. A compressed file gives all its lines."""
+    if re.search(HADOOP_COMPRESSED, uri):
+        raise OSError(f"{uri} is compressed in a way that cannot be undone here")
+    filesystem, path = locate(uri)
+    whole = re.search(COMPRESSED, uri)
+    with io.BufferedReader(filesystem.open_input_stream(path) if whole else filesystem.open_input_file(path)) as file:
+        if start:
+            file.seek(start - 1)
+            file.readline()
+        while block := file.read(_READ_BYTES if whole else min(_READ_BYTES, max(stop - file.tell(), 0))):
+            yield block if block.endswith(b"\n") else block + file.readline()
+
+
+def write_task_files(folder_uri: str, files: Iterable[Iterable[bytes]], suffix: str) -> None:
+    """Write this task's ``files``, each given in pieces, as ``part-<task>-<number><suffix>``.
+
+    Each attempt writes under hidden names and renames its files once all are whole. A retried or speculated task
+    thus replaces the files of an earlier attempt, and never adds to them.
+    """
+    filesystem, folder = locate(folder_uri)
+    attempts = []
+    for pieces in files:
+        attempts.append(f"{folder}/_attempt-{uuid.uuid4().hex}")
+        with filesystem.open_output_stream(attempts[-1], compression=None, buffer_size=2**20) as file:
+            for piece in pieces:
+                file.write(piece)
+    for number, attempt in enumerate(attempts):
+        filesystem.move(attempt, f"{folder}/part-{TaskContext.get().partitionId():05}-{number:05}{suffix}")
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

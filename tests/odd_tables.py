@@ -13,12 +13,13 @@ from feedwright import schemas
 
 Tables = dict[str, list[dict]]
 
+_FURTHER_TABLES = ("customer", "late_files", "late_requests", "extra_blocks", "extra_copybooks")
 # Just before midnight on the eve of a day on which daylight saving skips an hour.
 _EVE = datetime(2024, 3, 9, 23, 30)
 
 
 def write_odd_tables(sample: Path, folder: Path, seed: int = 7) -> None:
-    originals = {name: pq.read_table(sample / f"{name}.parquet") for name in (*schemas.TABLES, "customer")}
+    originals = {name: pq.read_table(sample / f"{name}.parquet") for name in (*schemas.TABLES, *_FURTHER_TABLES)}
     tables = {name: table.to_pylist() for name, table in originals.items()}
     chance = random.Random(seed)
     for spoil in (_definitions, _requests, _files, _ledgers, _mainframe, _customers):
@@ -41,7 +42,7 @@ def _definitions(tables: Tables, chance: random.Random) -> None:
         if chance.random() < 0.08:
             row[chance.choice(["column_datatype", "column_position", "source_column_name"])] = None
     for row in list(tables["dataset_tables"]):
-        if chance.random() < 0.4 and row["table_name"] != "CREDIT_HISTORY":
+        if chance.random() < 0.4:
             other = {"data_year": chance.choice([None, 2022]), "final_db": chance.choice([None, " ", "cur-other"])}
             tables["dataset_tables"].append(row | other)
     for name in ("table_defs", "column_defs", "dataset_tables"):

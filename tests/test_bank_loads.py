@@ -45,7 +45,7 @@ def test_branches_are_compared_as_text(site, odd_dir):
     assert rows_of(loads.host_accounts_after_branch(site, "570"), "branch_id") == sorted(expected)
 
 
-def test_agreed_types_and_layouts_hold_when_the_definitions_lose_them(shop):
+def test_agreed_types_hold_when_the_definitions_lose_them(shop):
     shop.define(1, "CARD_TXN", "AMOUNT, APPROVED_AT")
     shop.tables["column_defs"][1]["date_format"] = "yyyyMMdd"
     shop.deliver("day1", "10.005|20240105", "N/A|20240101", "")
@@ -53,4 +53,12 @@ def test_agreed_types_and_layouts_hold_when_the_definitions_lose_them(shop):
     site = shop.site()
     totals = loads.follow_card_files(site).drop("file_id")
     assert rows_of(totals) == [(1, 3, Decimal("10.01"), datetime(2024, 1, 1), datetime(2024, 1, 5))]
-    assert feeds.HOST_ACCOUNT.layout(site).record_length == 74
+
+
+def test_a_host_feed_is_never_decoded_without_its_copybook(shop, site, caplog):
+    shop.tables["mainframe_blocks"].append({"file_id": 1, "block_no": 0, "feed": "HOST_ACCOUNT", "payload": bytes(74)})
+    bare = shop.site()
+    for feed in (feeds.HOST_ACCOUNT, feeds.HOST_BILLING):
+        assert feed.rows(bare).collect() == []
+        assert feed.rows(bare).dtypes == feed.rows(site).dtypes
+    assert "no copybook for HOST_ACCOUNT" in caplog.text

@@ -8,7 +8,7 @@ import pytest
 
 from feedwright import Site, cli, storage
 from feedwright.site import LANDING_ROOT_SETTING
-from tests.installation import rows_of
+from tests.installation import NOON, rows_of
 
 
 def test_the_queue_and_a_query_run_on_real_folders(shop, configure, tmp_path, capsys):
@@ -32,6 +32,10 @@ def test_the_queue_and_a_query_run_on_real_folders(shop, configure, tmp_path, ca
     cli.main(["query", "check_trailer_counts", *places, "--save", str(tmp_path / "report")])
     assert rows_of(shop.spark.read.parquet(str(tmp_path / "report")), "claimed", "status") == [(2, "Success")]
 
+    cli.main(["query", "job_run_log", *places, "--work", str(shop.work), "--save", str(tmp_path / "log")])
+    (run,) = shop.spark.read.parquet(str(tmp_path / "log")).collect()
+    assert NOON <= run.started_at < run.ended_at < NOON.replace(minute=10)
+
 
 def test_every_command_is_described(capsys):
     with pytest.raises(SystemExit):

@@ -20,6 +20,8 @@ FILES = {
     "long.txt": [f"line {number % 50}" * (number % 4) for number in range(400)],
     "ten 100%+é.txt": [f"row {number}" for number in range(10)],
     "wide.txt": ["h" * 900, "é" * 700, "", "x", "t" * 1100],
+    "_hidden.txt": [f"under {number}" * (number % 3) for number in range(150)],
+    ".dotted": ["d", "e"],
     "three.txt": ["a", "b", "c"],
     "blank.txt": [""],
     "empty.txt": [],
@@ -77,12 +79,14 @@ def test_empty_files_are_counted_and_sized(zone):
     }
 
 
-def test_folders_may_hold_compressed_files_windows_line_ends_and_subfolders(spark, tmp_path):
+@pytest.mark.parametrize("prefix", ["", "_"])
+def test_folders_may_hold_compressed_files_windows_line_ends_and_subfolders(spark, tmp_path, prefix):
     (tmp_path / "control").mkdir()
     (tmp_path / "control" / "counts.csv.deflate").write_bytes(zlib.compress(b"SALES,2,4\n"))
-    (tmp_path / "a.txt.gz").write_bytes(gzip.compress(b"one\ntwo"))
+    (tmp_path / f"{prefix}a.txt.gz").write_bytes(gzip.compress(b"one\nt") + gzip.compress(b"wo"))
     (tmp_path / "nothing.txt.gz").write_bytes(gzip.compress(b""))
-    (tmp_path / "b.txt").write_bytes(b"\xef\xbb\xbfthree\r\nfour\r\n")
+    (tmp_path / f"{prefix}b.txt").write_bytes(b"\xef\xbb\xbfthree\r\nfour\r\n")
+    (tmp_path / "_SUCCESS").write_text("a marker")
     zone = FolderZone.under(spark, f"{tmp_path}/")
     assert set(rows_of(zone.files, "folder")) == {(f"{tmp_path}/",), (f"{tmp_path}/control/",)}
     top = Lookup.of(zone.files).where(f"folder = '{tmp_path}/'")
@@ -104,13 +108,15 @@ def test_a_large_file_among_small_ones_is_split_and_stays_split_alike(spark, con
 
 
 def test_a_file_that_changes_or_vanishes_fails_the_read(spark, tmp_path):
-    for name in ("a.txt", "b.txt"):
-        (tmp_path / name).write_text("one\ntwo\n")
+    (tmp_path / "a.txt").write_text("one\ntwo\n")
+    (tmp_path / "b.txt.gz").write_bytes(gzip.compress(b"three\n"))
     zone = FolderZone.under(spark, str(tmp_path))
     counted = zone.numbered_lines(Lookup.of(zone.files))
     (tmp_path / "a.txt").write_text("1\n2\n3\n4\n")
     with pytest.raises(PySparkException, match="changed while it was being read"):
         counted.collect()
-    (tmp_path / "b.txt").unlink()
-    with pytest.raises(PySparkException, match="b.txt is listed but was not found"):
+    (tmp_path / "b.txt.gz").unlink()
+    with pytest.raises(FileNotFoundError, match="b.txt.gz is listed but was not found"):
         zone.numbered_lines(Lookup.of(zone.files))
+    with pytest.raises(FileNotFoundError, match="b.txt.gz is listed but was not found"):
+        zone.line_counts(zone.files)

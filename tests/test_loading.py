@@ -65,9 +65,10 @@ def test_an_incremental_load_replaces_only_its_own_partition(shop):
     loading.load_all(site)
     expected = [(1, "old", 2024, "WEST/2 = 100%"), (5, "new", 2024, "007")]
     assert shop.stored("sales") == rows_of(site.warehouse.table("CUR", "SALES").read()) == expected
-    assert written.items() <= files_under(shop.work, "*.parquet").items()
-    unused = shop.spark.read.parquet(*site.warehouse.table("CUR", "SALES").unused_folders(), recursiveFileLookup=True)
-    assert rows_of(unused) == [(0, "old"), (2, "old")]
+    table = site.warehouse.table("CUR", "SALES")
+    assert rows_of(shop.spark.read.parquet(table.folder), "id", "name") == [(1, "old"), (5, "new")]
+    assert rows_of(shop.spark.read.parquet(table.retired_folder), "id", "name") == [(0, "old"), (2, "old")]
+    assert {path.name for path in written} <= {path.name for path in files_under(shop.work, "*.parquet")}
 
     new_session = Site(shop.spark, str(shop.data), str(shop.work), database_prefix=f"{shop.prefix}later_")
     assert rows_of(new_session.warehouse.read("CUR", "SALES")) == expected
@@ -159,13 +160,13 @@ def test_reconciliation_counts_files_and_table_apart(shop):
 
 def test_staged_views_are_text_and_follow_the_current_delivery(shop):
     shop.define(1, "SALES")
-    for number, records in enumerate([["9|old"], ["6|a", "571|NULL", "1000|c", "  "]]):
+    for number, records in enumerate([["9|old"], ["6|a", "571|NULL", "1000|c", "  ", ""]]):
         shop.deliver(f"day{number}", *records)
         shop.request(number, "SALES", f"day{number}")
         views = staging.stage_tables(shop.site())
     assert views == {1: f"{shop.prefix}stg_sales_1"}
-    found = shop.spark.sql(f"SELECT id, name FROM {views[1]} WHERE id > '570' OR id IS NULL")
-    assert rows_of(found) == [(None, None), ("571", "NULL"), ("6", "a")]
+    found = shop.spark.sql(f"SELECT id, name FROM {views[1]} WHERE id > '570' OR name IS NULL")
+    assert rows_of(found) == [(None, None), ("  ", None), ("571", "NULL"), ("6", "a")]
 
 
 def test_nothing_delivered_gives_no_rows(shop):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 from decimal import Decimal
 
 import pytest
@@ -186,3 +187,31 @@ def test_a_folder_is_converted_to_quoted_text(spark, tmp_path, cut_off_file, del
         (separator.join(["-42", "", r'"a|\" "', "1.50", "7"]),),
         (separator.join(["6", "", "", "", "-1"]),),
     ]
+
+
+def test_a_round_trip_shows_which_leaves_are_not_written_as_they_came(spark, configure, tmp_path):
+    configure(SPLIT_BYTES_SETTING, 12)
+    layout = Layout.from_copybook("01 R. 03 QTY PIC S99. 03 FEE PIC 99 COMP-3. 03 T PIC X. 03 N REDEFINES T PIC 9.")
+    plain, wide_and_negative, bad = "F1C2012F00", "F1D2999DFF", "FAC2012F40"
+    unsigned, minus_zero = "F1F2012F40", "F0D0000F40"
+    files = {"a": [plain, bad, wide_and_negative, unsigned, minus_zero, "F1"], "b": [plain] * 2, "c": []}
+    (tmp_path / "in").mkdir()
+    for name, records in files.items():
+        (tmp_path / "in" / name).write_bytes(bytes.fromhex("".join(records)))
+
+    def checksum(*records: str) -> int:
+        return sum(zlib.crc32(bytes.fromhex(record)) for record in records)
+
+    source = BinaryFiles.under(spark, str(tmp_path / "in"), "FEES")
+    assert rows_of(jobs.round_trip(source, {"FEES": layout}, str(tmp_path / "out")).drop("feed", "file_id")) == [
+        (0, 0, 0, [], 0),
+        (2, 0, 0, [], checksum(plain, plain)),
+        (5, 1, 2, ["QTY"], checksum(plain, wide_and_negative, "F1C2012F40", "F0C0000F40")),
+    ]
+
+
+def test_an_unsupported_copybook_blocks_only_its_own_feed(shop, caplog):
+    shop.define(1, "PARCEL", copybook=PARCEL)
+    shop.define(2, "RATES", copybook="01 R. 03 RATE COMP-1.")
+    assert list(shop.site().layouts) == ["PARCEL"]
+    assert "RATES" in caplog.text

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from feedwright import Site
 from feedwright.bank import feeds
+from feedwright.operators import validation
 
 
 def plan_steps(frame: DataFrame, capsys) -> list[str]:
@@ -45,3 +46,26 @@ def test_only_the_mainframe_fields_asked_for_are_decoded(spark, capsys, data_roo
     rows = feeds.HOST_ACCOUNT.rows(Site.sandbox(spark, str(data_root / "sf0.001")))
     assert "translate(" in "".join(plan_steps(rows.select("holder_name"), capsys))
     assert "translate(" not in "".join(plan_steps(rows.select("ledger_bal"), capsys))
+
+
+def test_checks_are_compiled_and_shuffle_no_delivered_text(shop, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    shop.define(1, "SALES")
+    shop.deliver("day1", "1|a")
+    shop.request(1, "SALES", "day1")
+    deliveries = shop.site().deliveries
+    assert "lambda" not in "".join(plan_steps(validation.measure(deliveries), capsys))
+
+    plan = "".join(plan_steps(validation.column_types(deliveries), capsys))
+    keys = set(re.findall(r"(\w+)#", "".join(re.findall(r"hashpartitioning\(.*?\)", plan))))
+    assert keys == {"tableid", "unique_id", "column_id"}
+
+    steps = plan_steps(validation.bad_records(deliveries), capsys)
+    assert_lines_stay_in_place(steps)
+    assert sum(step.startswith("Scan text") for step in steps) == 1
+
+
+def test_mainframe_payloads_are_not_shuffled(spark, capsys, data_root):
+    steps = plan_steps(feeds.HOST_BILLING.rows(Site.sandbox(spark, str(data_root / "sf0.001"))), capsys)
+    assert not [step for step in steps if "Exchange" in step.splitlines()[0] and "payload#" in step]
+    assert sum(step.startswith("Scan parquet") for step in steps) == 2

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import gzip
 from datetime import datetime, time
+from unittest.mock import Mock
 
 import pytest
 
+from feedwright.operators import validation
 from feedwright.operators.status import OffPeakWindow
-from feedwright.plans import queue, validating
+from feedwright.plans import loading, queue, validating
 from feedwright.plans.loader import Loader
+from feedwright.plans.shares import Share, standing
 from feedwright.schemas import INVALID_PRIORITY, NO_METADATA
+from feedwright.sources import text_files
 from tests.installation import NIGHT, rows_of
 
 LOADED = ["Received", "Started", "DI Started", "Completed"]
@@ -70,22 +75,87 @@ def test_a_pass_takes_each_request_as_far_as_it_can_go(shop):
     assert site.status.read().count() == site.status.read().select("refid", "status").distinct().count() == 26
 
 
-def test_raw_tables_that_share_a_partition_keep_each_others_rows(shop):
+def test_raw_tables_that_share_a_partition_leave_each_others_files_alone(shop):
     shop.define(1, "SALES", raw="TILL")
     shop.define(2, "SALES", raw="WEB")
-    till_file = shop.deliver("till", "1|till")
+    shop.deliver("till", "1|till")
     shop.request(1, "TILL", "till")
-    shop.note(1, "Completed")
     shop.deliver("web1", "2|web")
     shop.request(2, "WEB", "web1")
     queue.run_queue(shop.site())
     assert shop.stored("sales") == [(1, "till", 2024, "SHOP"), (2, "web", 2024, "SHOP")]
+    place = ("id", "_metadata.file_path", "_metadata.file_modification_time")
+    till_file = shop.stored("sales", *place)[0]
 
-    till_file.unlink()
+    shop.deliver("till", "x|nobody asked for this", name="late.txt")
     shop.deliver("web2", "3|web")
     shop.request(3, "WEB", "web2")
+    queue.run_queue(site := shop.site())
+    assert shop.stored("sales", *place)[0] == till_file
+    in_folder = shop.spark.read.parquet(site.warehouse.table("CUR", "SALES").folder)
+    assert shop.stored("sales", "id", "name") == rows_of(in_folder, "id", "name") == [(1, "till"), (3, "web")]
+    assert rows_of(loading.share_summary(site), "tableid", "unique_id", "row_count") == [(1, 1, 1), (2, 3, 1)]
+
+    shop.define(2, "SALES", "ID STRING, NAME STRING", raw="WEB", load_type="full")
+    shop.request(4, "WEB", "web1")
     queue.run_queue(shop.site())
-    assert shop.stored("sales", "id", "name") == [(1, "till"), (3, "web")]
+    assert shop.stored("sales", "id", "name") == [("1", "till"), ("2", "web")]
+
+
+def test_a_resumed_request_never_displaces_a_newer_one(shop):
+    shop.define(1, "SALES", load_type="full")
+    shop.define(2, "SALES", dataset="PAST", load_type="full")
+    for number, dataset in enumerate(["PAST", "SHOP", "SHOP"], start=1):
+        shop.deliver(f"day{number}", f"{number}|x")
+        shop.request(number, "SALES", f"day{number}", dataset)
+    shop.note(1, "DI Started")
+    shop.note(2, "DI Started")
+    queue.run_queue(shop.site())
+    assert rows_of(queue.resume_stalled(shop.reopen()), "outcome") == [("Completed",)] * 2
+    assert shop.stored("sales", "id") == [(3,)]
+
+
+def test_a_dropped_refresh_still_outranks_an_older_request():
+    refreshes = [Share(5, 1, 2024, "EAST", incremental=False), Share(7, 2, 2024, "WEST", incremental=False)]
+    assert standing([*refreshes, Share(4, 3, 2024, "WEST")]) == refreshes[1:]
+    assert standing([*refreshes, Share(6, 3, 2024, "WEST")]) == [Share(6, 3, 2024, "WEST"), refreshes[1]]
+
+
+def test_no_file_and_no_definition_is_passed_over_in_silence(shop, caplog):
+    for number, table in enumerate(["VANISHED", "HIDDEN", "DATED", "DEFLATED"], start=1):
+        shop.define(number, table, "ID INT, NAME TIMESTAMP" if table == "DATED" else "ID INT, NAME STRING")
+        shop.tables["column_defs"][-1]["date_format"] = "YYYY/MM/DD"
+        shop.deliver(table, "1|2024/01/01")
+        shop.request(number, table, table)
+    gone = shop.landing / "VANISHED" / "b.txt.gz"
+    gone.write_bytes(gzip.compress(b"ID|NAME\n2|b\nTRAILER\n"))
+    shop.deliver("HIDDEN", "2|b", "3|c", name="_part2.txt")
+    # Deliberately corrupt, made up for this test.
+    shop.deliver("DEFLATED", "2|not really compressed", name="b.deflate")
+    site = shop.site()
+    gone.unlink()
+    assert rows_of(queue.run_queue(site).where("step = 4"), "unique_id", "status", "records", "verdict") == [
+        (1, "Failed", None, None),
+        (2, "Completed", 3, "PASS"),
+        (3, "Completed", 1, "FAIL"),
+        (4, "Failed", None, None),
+    ]
+    assert shop.stored("hidden", "id") == [(1,), (2,), (3,)]
+    assert "'YYYY/MM/DD' cannot be used" in caplog.text
+    checked = validation.column_types(site.deliveries.of_table("DATED"))
+    assert rows_of(checked, "column_name", "misfits", "least_misfit") == [("ID", 0, None), ("NAME", 1, "2024/01/01")]
+
+
+def test_a_pass_counts_the_lines_of_each_folder_once(shop, monkeypatch):
+    shop.define(1, "SALES", raw="TILL", years=(2023, 2024))
+    shop.define(2, "SALES_BRIEF", "ID INT", raw="TILL")
+    for number in (1, 2, 3):
+        shop.deliver(f"day{number}", f"{number}|a")
+        shop.request(number, "TILL", f"day{number}")
+    monkeypatch.setattr(text_files, "number_lines", counting := Mock(wraps=text_files.number_lines))
+    queue.run_queue(shop.site())
+    counted = sorted(path.split("/")[-2] for call in counting.call_args_list for path in call.args[0].inputFiles())
+    assert counted == ["day1", "day2", "day3"]
 
 
 def test_an_unreadable_file_fails_only_its_own_request(shop):

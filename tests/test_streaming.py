@@ -9,17 +9,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from feedwright import Site, storage
+from feedwright import Site
 from feedwright.plans.loader import Loader
 from feedwright.queries import duckdb_sql
+from feedwright.sinks import segments
 from feedwright.sinks.ledger import AppendOnlyTable
-from feedwright.sinks.partitioned import PartitionedTable
+from feedwright.sinks.segments import SegmentedTable
 from feedwright.sinks.text import Roll
+from feedwright.sources.tables import SPLIT_BYTES_SETTING
 from feedwright.streaming import monitors, spool
+from feedwright.streaming.batches import Batch
 from feedwright.streaming.files import FileFollower
-from feedwright.streaming.requests import serve_requests, served_requests
+from feedwright.streaming.requests import report_shifts, serve_requests, served_requests
 from tests.compare import assert_same_result
-from tests.installation import NIGHT, rows_of, write_part
+from tests.installation import NIGHT, NOON, rows_of, write_part
 
 
 @pytest.fixture
@@ -45,17 +48,19 @@ def collector_in(spark, folder: Path, **settings) -> spool.SpoolCollector:
     return spool.SpoolCollector(spark, *(str(folder / name) for name in ("spool", "out", "progress")), **settings)
 
 
-@pytest.mark.parametrize("last_step", [(spool, "write_rolled"), (storage, "move_into")], ids=["written", "archived"])
+@pytest.mark.parametrize("last_step", [(spool, "write_rolled"), (spool.SpoolCollector, "_copy")])
 def test_spooled_lines_are_collected_exactly_once(spark, tmp_path, stopped_after, last_step):
     collector = collector_in(spark, tmp_path, archive=str(tmp_path / "archive"), max_files=2)
-    files = [["a", "", " a ", "a"], ["é😀", "carriage\rreturn"], [], ["a", "x" * 100_000], ["late"]]
-    for number, lines in enumerate(files):
-        (tmp_path / "spool" / f"{number}.txt").write_bytes("".join(f"{line}\n" for line in lines).encode())
-        if number == 2:
+    files = [["\ufeffa", "", " a ", "a"], ["é😀", "carriage\rreturn"], [], ["a", "x" * 100_000], ["late"]]
+    names = ["export.txt", "_b 100%.txt", "empty.txt", ".d.txt", "export.txt"]
+    for name, lines in zip(names, files):
+        (tmp_path / "spool" / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
+        if not lines:
             stopped_after(*last_step, collector.start)
     collector.start().awaitTermination()
     assert Counter(line for (line,) in rows_of(collector.collected(), "line")) == Counter(sum(files, []))
-    assert {path.stem for path in (tmp_path / "archive").rglob("*.txt")} == {"0", "1", "3", "4"}
+    assert sorted(path.name.partition("-")[2] for path in (tmp_path / "archive").rglob("*.txt")) == sorted(names)
+    assert not list((tmp_path / "spool").rglob("*.txt"))
 
     written = set((tmp_path / "out").rglob("*"))
     collector.start().awaitTermination()
@@ -79,7 +84,7 @@ def test_output_rolls_as_soon_as_a_file_is_full(spark, configure, tmp_path, roll
 
 
 def test_a_large_spool_file_among_small_ones_is_shared_between_tasks(spark, configure, tmp_path):
-    configure("spark.sql.files.minPartitionNum", 8)
+    configure(SPLIT_BYTES_SETTING, 400_000)
     collector = collector_in(spark, tmp_path)
     (tmp_path / "spool" / "large.txt").write_text("large\n" * 500_000)
     for number in range(20):
@@ -89,10 +94,10 @@ def test_a_large_spool_file_among_small_ones_is_shared_between_tasks(spark, conf
     assert sum(count for (count,) in per_file) == 500_000 and max(per_file) < (150_000,)
 
 
-def test_requests_are_served_once_across_a_stop_and_a_second_arrival(shop, stopped_after):
+def test_requests_are_served_once_across_a_stop_and_a_restart_at_night(shop, stopped_after):
     shop.define(1, "SALES")
     shop.deliver("day1", "1|a")
-    shop.deliver("day2", "2|b", "3|c")
+    shop.deliver("day2", "2|b", "3|c", header="ID|TITLE")
     first = shop.request(1, "SALES", "day1")
     shop.request(2, "SALES", "day2", processing_priority="OFF-PEAK")
     site = shop.site()
@@ -102,11 +107,29 @@ def test_requests_are_served_once_across_a_stop_and_a_second_arrival(shop, stopp
     assert rows_of(served_requests(site)) == [(1, 1, "Completed", 1), (2, 1, "Received", None)]
     assert shop.stored("sales", "id") == [(1,)]
 
-    write_part(shop.data, "load_requests", [first], part="again")
     serve_requests(lambda: shop.reopen(NIGHT)).awaitTermination()
     assert rows_of(served_requests(site)) == [(1, 1, "Completed", 1), (2, 1, "Completed", 2)]
     assert shop.stored("sales", "id") == [(2,), (3,)]
+    assert rows_of(report_shifts(site, [NOON, NIGHT]).drop("dataset", "raw_table", "longest_seconds")) == [
+        (1, 1, 0, 1, 1, 0, 0),
+        (2, 1, 0, 0, 2, 0, 1),
+    ]
+
+    write_part(shop.data, "load_requests", [first], part="again")
+    serve_requests(lambda: shop.reopen(NIGHT)).awaitTermination()
     assert (site.status.read().count(), site.results.read().count()) == (8, 8)
+    assert SegmentedTable(shop.spark, site.folder("streams", "requests", "inbox"), "unique_id BIGINT").read().isEmpty()
+
+
+def test_a_running_collector_claims_files_that_come_while_it_is_idle(spark, tmp_path):
+    collector = collector_in(spark, tmp_path)
+    query = collector.start(every="1 second")
+    (tmp_path / "spool" / "late.txt").write_text("late\n")
+    for _ in range(120):
+        if query.awaitTermination(0.5) or list((tmp_path / "spool" / "completed").rglob("*.txt")):
+            break
+    query.stop()
+    assert rows_of(collector.collected(), "line") == [("late",)]
 
 
 def test_landing_files_are_appended_once_each(shop, configure, stopped_after):
@@ -139,9 +162,23 @@ def test_live_tables_absorb_late_and_repeated_rows(
     rows = pq.read_table(f"{odd_dir}/{ledger}.parquet").to_pylist()
     write_part(tmp_path, ledger, rows[::3], part="first")
     table = live_table(Site.sandbox(spark, str(tmp_path)), max_files=1)
-    stopped_after(PartitionedTable, "publish", table.start)
+    stopped_after(SegmentedTable, "append", table.start)
 
     write_part(tmp_path, ledger, rows[1::3] + rows[:90], part="second")
     write_part(tmp_path, ledger, rows[2::3], part="third")
     write_part(tmp_path, ledger, [], part="empty")
     assert_same_result(table.catch_up().drop("source_at", "target_at"), odd_dir, duckdb_sql.statement(statement))
+
+
+def test_small_batches_cost_little_however_large_the_live_table_is(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_SEGMENTS", 3)
+    table = monitors.RequestStatusTable(Site(spark, str(tmp_path), str(tmp_path)))
+    rows_in: dict[Path, int] = {}
+    for number, (requests, status) in enumerate([(20_000, "Received"), *[(1, "Completed")] * 12]):
+        rows = spark.range(0, requests, numPartitions=1).withColumnRenamed("id", "refid")
+        stamped = rows.selectExpr("*", f"'{status}' AS status", f"TIMESTAMP_NTZ '{NOON}' AS rec_insert_date")
+        table.update(stamped, Batch(number, str(number)))
+        rows_in |= {path: pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")}
+        assert len({path.parent for path in rows_in if path.exists()}) <= 8
+    assert sum(rows_in.values()) <= 20_000 + 2 * 12
+    assert rows_of(table.read().groupBy("status").count()) == [("Completed", 1), ("Received", 19_999)]

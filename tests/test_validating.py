@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from feedwright import schemas
-from feedwright.plans import validating
+from feedwright.plans import auditing, loading, reporting, validating
 from feedwright.sinks.ledger import AppendOnlyTable
 from feedwright.sinks.partitioned import PartitionedTable
 from tests.installation import NIGHT, NOON, rows_of
@@ -29,10 +29,59 @@ def test_each_fault_fails_its_own_check(shop, caplog):
     ]
     recorded = rows_of(site.results.read(), "refid", "check_name", "status", "rec_insert_date")
     assert recorded == [(*row, NOON) for row in rows_of(checks, "unique_id", "check_name", "status")]
-    assert site.metrics.read().count() == 3 * 5
+    assert site.metrics.read().count() == 3 * 6
+    headers = site.metrics.read().where(f"chk_type = '{schemas.HEADER_CHECK}'")
+    assert rows_of(headers, "refid", "chk_value") == [(0, "FAIL"), (1, "FAIL"), (2, "PASS")]
     assert "empty files" in caplog.text
 
 
+def test_a_table_that_is_short_of_rows_fails_validation(shop):
+    shop.define(1, "SALES")
+    shop.deliver("day1", "1|a")
+    shop.request(1, "SALES", "day1")
+    loading.load_all(shop.site())
+    shop.deliver("day1", "2|b", "3|c", name="late.txt")
+    failed = validating.validate_deliveries(shop.reopen()).where("status IN ('Failure', 'FAIL')")
+    assert rows_of(failed, "check_name", "source_value", "target_value") == [
+        (schemas.RECORD_COUNT_CHECK, 3, 1),
+        (schemas.FINAL_RESULT, None, None),
+    ]
+
+
+def test_an_audit_exposes_late_rewritten_and_unreadable_files(shop):
+    for number, table in enumerate(["KEPT", "LATE", "REWRITTEN", "EMPTY"]):
+        shop.define(number, table)
+        shop.deliver(table, *(["1|a", "1|a", "x|"] if table != "EMPTY" else []))
+        shop.request(number, table, table)
+    loading.load_all(shop.site())
+    shop.deliver("KEPT", "y|", "01|a", "1|a")
+    shop.deliver("LATE", "1|a", name="_late.txt")
+    shop.deliver("REWRITTEN", "1|a", "1|A", "2|b", "")
+    # Deliberately corrupt, made up for this test.
+    shop.deliver("EMPTY", "1|not really compressed", name="late.gz")
+    site = shop.reopen()
+    assert rows_of(auditing.audit_stored_tables(site).drop("final_db", "data_year", "data_source")) == [
+        ("EMPTY", 0, 0, 0, 0, 1, "Failure"),
+        ("KEPT", 3, 3, 0, 0, 0, "Success"),
+        ("LATE", 4, 3, 1, 0, 0, "Failure"),
+        ("REWRITTEN", 4, 3, 2, 1, 0, "Failure"),
+    ]
+    assert (site.metrics.read().count(), site.results.read().count()) == (8, 4)
+
+
+def test_load_statistics_are_recorded_only_for_new_or_changed_deliveries(shop):
+    shop.define(1, "SALES")
+    entry = {"sourceid": "TILLS", "dataset": "shop", "entity_table": "sales", "entity_field": "id"}
+    shop.tables["dataset_catalog"].append(entry)
+    shop.deliver("day1", "1|a", "01|b", "2|c", "x|d")
+    shop.request(1, "SALES", "day1")
+    assert rows_of(reporting.record_load_statistics(shop.site()), "ingestion_row_cnt", "entity_cnt") == [(4, 2)]
+    shop.deliver("day2", "5|e")
+    shop.request(2, "SALES", "day2")
+    reporting.record_load_statistics(site := shop.site(NIGHT))
+    assert rows_of(site.load_history.read(), "ingestion_ts", "ingestion_row_cnt") == [(NOON, 4), (NIGHT, 1)]
+
+
 def test_a_rerun_replaces_a_deliverys_quarantined_rows(shop):
     shop.define(1, "SALES")
 
