@@ -96,7 +96,7 @@ class Words:
         pieces = pc.ascii_split_whitespace(texts)
         filled = pc.binary_length(pieces.flatten()).to_numpy() > 0
         starts = starts_of(filled)[starts_of(pc.list_value_length(pieces).to_numpy())]
-        return cls._encoded(pieces.flatten().filter(filled), starts)
+        return cls.of(pieces.flatten().filter(filled), starts)
 
     @classmethod
     def cut(cls, texts: pa.Array) -> Words:
@@ -113,10 +113,11 @@ class Words:
         is_cut[spaces[np.isin(data[spaces], list(b" \t\n\r")) & ~doubtful]] = True
         is_cut[starts] = True
         cuts = np.flatnonzero(is_cut)
-        return cls._encoded(binaries(data, cuts, pa.string()), np.searchsorted(cuts, starts))
+        return cls.of(binaries(data, cuts, pa.string()), np.searchsorted(cuts, starts))
 
     @classmethod
-    def _encoded(cls, words: pa.Array, starts: np.ndarray) -> Words:
+    def of(cls, words: pa.Array, starts: np.ndarray) -> Words:
+        """Words that were cut already, as a ragged array."""
         encoded = words.dictionary_encode()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), starts)
 

@@ -4,21 +4,24 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from feedwright import storage
-from feedwright.llm.batches import Words
+from feedwright.llm.batches import Words, binaries, bytes_of
 
 ID_BYTES = 4
 _REMEMBERED_WORDS, _REMEMBERED_CHARS = 500_000, 40
 _LATIN_LETTERS = "".join(letter for letter in map(chr, range(0x100)) if letter.isalpha())
 _PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
+_CLOSING_MARKS = ".,;:!?\")]#$%&*"
 _PROBE = "It's  12.50  €, isn't it?\n\n Grüße aus Köln, McCoy\tand 日本 語 \r\nend "
 
 
@@ -42,7 +45,7 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._merge = self._tokenizer.model.tokenize
-        self._spelling = {ord(letter): self._spelled(letter) for letter in _LATIN_LETTERS}
+        self._spelling = [self._spelled(chr(point)) for point in range(0x100)]
         self._spelling[ord(" ")] = self._spelled(" a").removesuffix(self._spelled("a"))
         self._known: dict[str, bytes] = {}
 
@@ -53,29 +56,36 @@ class WordEncoder:
         return data.view("<u4"), starts // ID_BYTES
 
     def packed_ids(self, words: pa.Array) -> pa.Array:
-        """For each word of ``Words.cut``, its ids as little-endian unsigned 32-bit numbers."""
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        known = self._known.get
-        return pa.array([known(word) or self._learn(word) for word in words.to_numpy(False)], pa.binary())
+        """For each word of ``Words.cut``, its ids as little-endian unsigned 32-bit numbers.
+
+        The punctuation after a plain word is a pre-token of its own, so the two are encoded apart.
+        """
+        data, starts = bytes_of(words)
+        stems = pc.ascii_rtrim(words, _CLOSING_MARKS)
+        stem_ends = np.where(_is_plain(stems), starts[:-1] + pc.binary_length(stems).to_numpy(), starts[1:])
+        cuts = np.insert(starts, np.arange(1, len(starts)), stem_ends)
+        parts = Words.of(binaries(data, cuts, pa.string()), 2 * np.arange(len(starts)))
+        distinct = zip(parts.vocabulary.to_numpy(zero_copy_only=False), _is_plain(parts.vocabulary).tolist())
+        known, learn = self._known.get, self._learn
+        packed = pa.array([known(part) or learn(part, plain) for part, plain in distinct], pa.binary())
+        return binaries(*parts.joined(packed))
 
     def count(self, word: str) -> int:
         """The number of tokens of one such word."""
-        return len(self._known.get(word) or self._learn(word)) // ID_BYTES
+        return len(self._known.get(word) or self._learn(word, bool(_PLAIN_WORD.fullmatch(word)))) // ID_BYTES
 
     def agrees_with_tokenizer(self, text: str) -> bool:
         ids, _ = self.encode(pa.array([text]))
         return ids.tolist() == self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _learn(self, word: str) -> bytes:
-        plain = _PLAIN_WORD.match(word)
-        if plain and plain.end() == len(word):
-            # One pre-token, which can skip the tokenizer's normalising and splitting. They take most of its time.
-            ids = np.array([token.id for token in self._merge(word.translate(self._spelling))], "<u4").tobytes()
-        elif plain and word[plain.end()] in ".,;:!?":
-            ids = b"".join(self._known.get(part) or self._learn(part) for part in (plain[0], word[plain.end() :]))
+    def _learn(self, word: str, plain: bool) -> bytes:
+        """A plain word is one pre-token, and skips the tokenizer's normalising and splitting, which take longest."""
+        if plain:
+            ids = array("I", [token.id for token in self._merge(word.translate(self._spelling))]).tobytes()
         else:
-            ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        if len(self._known) >= _REMEMBERED_WORDS:
+            self._known.clear()
         if len(word) <= _REMEMBERED_CHARS:
             self._known[word] = ids
         return ids
@@ -85,3 +95,7 @@ class WordEncoder:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         text = text if normalizer is None else normalizer.normalize_str(text)
         return text if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
+
+
+def _is_plain(words: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(words, f"^{_PLAIN_WORD.pattern}$").to_numpy(zero_copy_only=False)
