@@ -63,7 +63,7 @@ class LineTableZone(LandingZone):
             "get(tail, footer_count - 1) AS footer_start",
         )
         return (
-            chosen.derive(bounds)
+            chosen.derive(bounds, growth=2)
             .attach(lines, ["file_id"], spread_by=["line_pos"])
             .where("(header_count = 0 OR line_pos > header_end) AND (footer_count = 0 OR line_pos < footer_start)")
             .drop("header_end", "footer_start")

@@ -66,7 +66,7 @@ class FolderZone(LandingZone):
         return self.numbered_lines(chosen).drop("line_no", "line_count")
 
     def numbered_lines(self, chosen: Lookup) -> DataFrame:
-        located = chosen if self._located(chosen.frame) is chosen.frame else Lookup.of(self._located(chosen.frame))
+        located = self._measured(chosen)
         places = _places(located.frame)
         if places and all(place.folder in self.counted_scans for place in places):
             scans = (self.counted_scans[place.folder] for place in places)
@@ -92,7 +92,7 @@ class FolderZone(LandingZone):
         return replace(self, counted_scans=by_folder)
 
     def without_unreadable(self, chosen: Lookup) -> tuple[FolderZone, DataFrame]:
-        located = chosen.derive(self._located(chosen.frame))
+        located = self._measured(chosen)
         found = Lookup.of(faults(located), paths="collect_set(path)")
         unreadable = found.attach(located.frame, ["path"], spread_by=["path"])
         zone = replace(self, avoided=self.avoided.union(found.facts["paths"]))
@@ -112,6 +112,10 @@ class FolderZone(LandingZone):
             return chosen
         return chosen.drop("path", "size_bytes").join(self.files.select("file_id", "path", "size_bytes"), "file_id")
 
+    def _measured(self, chosen: Lookup) -> Lookup:
+        located = self._located(chosen.frame)
+        return chosen if located is chosen.frame else Lookup.of(located)
+
     def _numbered(self, files: DataFrame, places: Collection[Row]) -> DataFrame:
         listed = files.where(one_of(_FOLDER_OF_PATH, (place.folder for place in places)))
         return number_lines(self._scan(listed, places), lambda splits: _all_found(splits, listed))
