@@ -13,6 +13,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +27,31 @@ _KEY = ["doc_id", "version"]
 _WHITE_SPACE = " \t\r\f\v"
 
 
+@dataclass(frozen=True)
+class BlockRule:
+    """A line is rare if at most ``rare_documents`` documents hold it. Two documents are aligned if they share
+    ``min_chars`` characters in rare lines, ``passage_chars`` in any lines, or all their lines. A block goes if it has
+    ``min_chars`` characters or is the whole of both documents.
+
+    Lines end at LF. With ``sentences`` they also end after each sentence, which finds passages that were pasted into
+    the middle of a paragraph.
+    """
+
+    rare_documents: int = 16
+    min_chars: int = 40
+    passage_chars: int = 200
+    sentences: bool = False
+
+    def lines(self, text: Column) -> Column:
+        return F.split(text, "(?<=\n|[.!?] )" if self.sentences else "\n", -1)
+
+    def text(self, lines: Column) -> Column:
+        return F.array_join(lines, "" if self.sentences else "\n")
+
+
 def remove_repeated_blocks(
     docs: DataFrame,
-    rare_documents: int = 16,
-    min_block_chars: int = 40,
-    passage_chars: int = 200,
+    rule: BlockRule = BlockRule(),
     id_column: str = "doc_id",
     text_column: str = "text",
     count_column: str | None = "lines_removed",
@@ -40,7 +61,7 @@ def remove_repeated_blocks(
     Their number is set as ``count_column``, unless that is None. All other columns stay. A copy of an earlier
     document is left with an empty text. Null and blank texts, and rows without an id, are unchanged.
     """
-    blocks = repeated_blocks(docs, rare_documents, min_block_chars, passage_chars, id_column, text_column)
+    blocks = repeated_blocks(docs, rule, id_column, text_column)
     numbers = F.array_distinct(F.flatten(F.collect_list(F.sequence("first_line", "last_line"))))
     deletions = Lookup.of(blocks.groupBy(*_KEY).agg(numbers.alias("deleted")))
 
@@ -52,38 +73,30 @@ def remove_repeated_blocks(
     text = F.col("row")[text_column]
     kept = "transform(array_except(sequence(0, size(lines) - 1), deleted), number -> lines[number])"
     edited = deletions.attach(rows, _KEY, "left", spread_by=["doc_id"]).withColumn(
-        "lines", F.when(F.col("deleted").isNotNull(), _lines(text))
+        "lines", F.when(F.col("deleted").isNotNull(), rule.lines(text))
     )
-    row = F.col("row").withField(text_column, F.coalesce(F.array_join(F.expr(kept), "\n"), text))
+    row = F.col("row").withField(text_column, F.coalesce(rule.text(F.expr(kept)), text))
     if count_column:
         row = row.withField(count_column, F.coalesce(F.array_size("deleted"), F.lit(0)))
     return edited.select(row.alias("row")).select("row.*")
 
 
 def repeated_blocks(
-    docs: DataFrame,
-    rare_documents: int = 16,
-    min_block_chars: int = 40,
-    passage_chars: int = 200,
-    id_column: str = "doc_id",
-    text_column: str = "text",
+    docs: DataFrame, rule: BlockRule = BlockRule(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """One row per aligned block: ``doc_id``, ``version``, ``earlier_id``, ``first_line`` and ``last_line`` (from 0).
 
-    Lines end at LF and are compared without the white space around them; blank ones are skipped. A line is rare
-    if at most ``rare_documents`` documents hold it. Two documents are aligned if they share ``min_block_chars``
-    characters in rare lines, ``passage_chars`` in any lines, or all their lines. A block counts if it has
-    ``min_block_chars`` characters or is the whole of both. Earlier means a smaller id, so rows that share an id
-    never delete from each other. Rows without an id take no part.
+    Lines are compared without the white space around them, and blank ones are skipped. Earlier means a smaller id,
+    so rows that share an id never delete from each other. Rows without an id take no part.
     """
-    trimmed = F.transform(_lines(F.col("text")), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
+    trimmed = F.transform(rule.lines(F.col("text")), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
     outlines = checkpointed(
         identified_texts(docs, id_column, text_column)
         .select(*_KEY, trimmed.alias("lines"))
         .selectExpr(*_KEY, "transform(lines, l -> xxhash64(l)) AS hashes", "transform(lines, l -> length(l)) AS chars")
         .distinct()
     )
-    pairs = Lookup.of(_overlapping_pairs(outlines, rare_documents, min_block_chars, passage_chars))
+    pairs = Lookup.of(_overlapping_pairs(outlines, rule))
     as_earlier = outlines.selectExpr("doc_id AS earlier_id", "hashes AS earlier_hashes", "chars AS earlier_chars")
     earlier = Lookup.of(pairs.distinct("earlier_id").attach(as_earlier, ["earlier_id"], "left_semi", ["earlier_id"]))
     both = earlier.attach(pairs.attach(outlines, _KEY, spread_by=["doc_id"]), ["earlier_id"], spread_by=["doc_id"])
@@ -91,7 +104,7 @@ def repeated_blocks(
     @F.arrow_udf("ARRAY<STRUCT<first_line: INT, last_line: INT>>")
     def align(hashes: pa.Array, chars: pa.Array, earlier_hashes: pa.Array, earlier_chars: pa.Array) -> pa.Array:
         columns = (column.to_numpy(zero_copy_only=False) for column in (hashes, chars, earlier_hashes, earlier_chars))
-        blocks = [list(_common_blocks(*pair, min_block_chars)) for pair in zip(*columns)]
+        blocks = [list(_common_blocks(*pair, rule.min_chars)) for pair in zip(*columns)]
         return pa.array(blocks, pa.list_(pa.struct({"first_line": pa.int32(), "last_line": pa.int32()})))
 
     aligned = both.select(*_KEY, "earlier_id", align("hashes", "chars", "earlier_hashes", "earlier_chars").alias("b"))
@@ -135,13 +148,9 @@ def patience_alignment(later: Sequence[int], earlier: Sequence[int]) -> dict[int
     return matched
 
 
-def _lines(text: Column) -> Column:
-    return F.split(text, "\n", -1)
-
-
-def _overlapping_pairs(outlines: DataFrame, rare_documents: int, min_chars: int, passage_chars: int) -> DataFrame:
+def _overlapping_pairs(outlines: DataFrame, rule: BlockRule) -> DataFrame:
     """The pairs to align. A document as a whole counts as one more line, with the weight of a passage."""
-    whole = f"struct(xxhash64(lines.hashes, size(lines)) AS hashes, {max(passage_chars, 1)} AS chars)"
+    whole = f"struct(xxhash64(lines.hashes, size(lines)) AS hashes, {max(rule.passage_chars, 1)} AS chars)"
     lines = (
         outlines.selectExpr(*_KEY, "filter(arrays_zip(hashes, chars), line -> line.chars > 0) AS lines")
         .where("size(lines) > 0")
@@ -150,13 +159,13 @@ def _overlapping_pairs(outlines: DataFrame, rare_documents: int, min_chars: int,
         .agg(F.max("chars").alias("chars"))
     )
     holders = lines.groupBy("line").agg(F.min("doc_id").alias("earlier_id"), F.count("*").alias("documents"))
-    rare_chars = F.sum(F.when(F.col("documents") <= rare_documents, F.col("chars")))
+    rare_chars = F.sum(F.when(F.col("documents") <= rule.rare_documents, F.col("chars")))
     return (
         Lookup.of(holders.where("documents > 1"))
         .attach(lines, ["line"], spread_by=["doc_id"])
         .where("earlier_id < doc_id")
         .groupBy(*_KEY, "earlier_id")
-        .agg(((rare_chars >= min_chars) | (F.sum("chars") >= passage_chars)).alias("overlaps"))
+        .agg(((rare_chars >= rule.min_chars) | (F.sum("chars") >= rule.passage_chars)).alias("overlaps"))
         .where("overlaps")
         .drop("overlaps")
     )

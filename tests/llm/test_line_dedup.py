@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from feedwright.llm import queries
-from feedwright.llm.line_dedup import patience_alignment, remove_repeated_blocks
+from feedwright.llm.line_dedup import BlockRule, patience_alignment, remove_repeated_blocks
 from tests.installation import rows_of
 from tests.llm.samples import documents, prose
 
@@ -54,6 +54,12 @@ def test_blocks_go_from_later_documents_only(spark):
     assert rows_of(result) == rows_of(documents(spark, expected, *extra))
 
 
+def test_sentences_find_a_passage_inside_a_paragraph(spark):
+    passage = f"{prose(1, 30)}. {prose(2, 30)}! "
+    docs = documents(spark, [(1, f"One. {passage}Two."), (2, f"Three.\nFour? {passage}Five.\n")])
+    assert rows_of(remove_repeated_blocks(docs, BlockRule(sentences=True)))[1] == (2, "Three.\nFour? Five.\n", 2)
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_blocks(documents(spark, [])).collect() == []
 
