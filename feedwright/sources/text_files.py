@@ -26,6 +26,7 @@ from feedwright.storage import escape_glob, exists
 from feedwright.task_files import COMPRESSED, HADOOP_COMPRESSED, line_blocks, locate
 
 _SCAN_COLUMNS = ("_metadata.file_path AS path", "_metadata.file_block_start AS split", "value AS line")
+_PATH_HASH = "xxhash64(path) AS path_hash"
 _STREAM_OPEN_COST = 64 * 2**10
 _FOLDER_OF_PATH = "regexp_replace(path, '/[^/]*$', '')"
 # Spark's scans pass over names that start with a dot, or with an underscore unless they hold an equals sign.
@@ -73,7 +74,8 @@ class FolderZone(LandingZone):
             lines = union_all(*{id(scan): scan for scan in scans}.values())
         else:
             lines = self._numbered(located.frame, places)
-        return located.attach(lines, ["path"], spread_by=["line_no"]).drop("path", "size_bytes")
+        settings = located.derive(located.frame.selectExpr("* EXCEPT (path, size_bytes)", _PATH_HASH))
+        return settings.attach(lines, ["path_hash"], spread_by=["line_no"]).drop("path_hash")
 
     def records(self, chosen: Lookup) -> DataFrame:
         return self.numbered_lines(chosen).where(IS_RECORD).drop("line_no", "line_count")
@@ -190,7 +192,7 @@ def hidden_from_spark(files: DataFrame) -> DataFrame:
 
 
 def number_lines(scan: DataFrame, describe: Callable[[DataFrame], Lookup]) -> DataFrame:
-    """Give the lines of a text scan their ``line_no``, ``line_pos`` and ``line_count``.
+    """Give the lines of a text scan their ``line_no``, ``line_pos`` and ``line_count``, and a ``path_hash``.
 
     ``describe`` stores the counts of the splits, and may add columns by their ``path``.
 
@@ -204,6 +206,7 @@ def number_lines(scan: DataFrame, describe: Callable[[DataFrame], Lookup]) -> Da
         .agg(F.expr("min(row_id) AS first_id"), F.expr("count(*) AS split_lines"))
         .selectExpr(
             "*",
+            _PATH_HASH,
             "sum(split_lines) OVER (PARTITION BY path ORDER BY split) - split_lines AS lines_before",
             "sum(split_lines) OVER (PARTITION BY path) AS line_count",
         )
@@ -216,7 +219,7 @@ def number_lines(scan: DataFrame, describe: Callable[[DataFrame], Lookup]) -> Da
         .attach(lines, ["path", "split"], "left", spread_by=["split"])
         .where(as_counted)
         .selectExpr(
-            "* EXCEPT (split, row_id, first_id, split_lines, lines_before)",
+            "* EXCEPT (path, split, row_id, first_id, split_lines, lines_before)",
             f"{line_no} AS line_no",
             f"{line_no} AS line_pos",
         )

@@ -21,6 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         # Tests run many short jobs, which the JVM's optimising compiler would only slow down.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -Xmn600m",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.checkpoint.dir": str(folder / "checkpoints"),
