@@ -30,6 +30,12 @@ def sliced(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> I
     return (batch[rows] for batch in batches for rows in text_slices(batch["text"], max_bytes))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Python workers outlive their tasks, and idle ones would keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def starts_of(lengths: np.ndarray) -> np.ndarray:
     """The ``starts`` of rows with these lengths."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

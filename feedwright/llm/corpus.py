@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwright.llm.batches import SLICE_BYTES, release_memory
+from feedwright.session import set_unless_given
 from feedwright.sources.tables import table_path
 from feedwright.storage import escape_glob
 
@@ -37,3 +42,19 @@ def identified_texts(docs: DataFrame, id_column: str, text_column: str) -> DataF
         version_of(text_column).alias("version"),
         text_or_empty(text_column).alias("text"),
     ).where("doc_id IS NOT NULL")
+
+
+def map_texts(
+    rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """``mapInArrow`` for rows that hold texts, with little memory outside the executor's heap.
+
+    Unless the session's owner has chosen otherwise, batches are cut at ``SLICE_BYTES`` instead of 64 MiB.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        release_memory()
+
+    set_unless_given(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", SLICE_BYTES)
+    return rows.mapInArrow(run, schema)

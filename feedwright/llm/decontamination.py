@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from feedwright.llm.batches import RollingHash, lists, ranges, row_of_each, sliced, starts_of
-from feedwright.llm.corpus import identified_texts
+from feedwright.llm.corpus import identified_texts, map_texts
 from feedwright.llm.templates import Canonicaliser
 from feedwright.scale.lookup import Lookup
 
@@ -138,7 +138,7 @@ def _windows(texts: DataFrame, width: int, wanted: Broadcast | None = None) -> D
                 )
 
     numbers = ("doc_id", "version", "form", "tokens", "window", "position", "start", "end")
-    return texts.mapInArrow(cut, "".join(f"{name} BIGINT, " for name in numbers) + "slots ARRAY<BIGINT>")
+    return map_texts(texts, cut, "".join(f"{name} BIGINT, " for name in numbers) + "slots ARRAY<BIGINT>")
 
 
 def _bit_filter(items: Lookup) -> Broadcast:

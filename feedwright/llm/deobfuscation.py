@@ -27,7 +27,7 @@ from feedwright.llm.batches import (
     starts_of,
     text_slices,
 )
-from feedwright.llm.corpus import text_or_empty
+from feedwright.llm.corpus import map_texts, text_or_empty
 
 # The letters that a character may stand for: leetspeak, a masked vowel, and Cyrillic and Greek look-alikes.
 LOOK_ALIKES = {
@@ -49,6 +49,8 @@ _DROP_SPACER, _KEEP_IN_SPACED = 7.0, 2.0
 _NOTHING = 0
 # A longer word is decoded in stretches of this many characters.
 _STRETCH = 128
+# The text that is decoded at once. Its lattices take about thirty times as much.
+DECODED_BYTES = 2**20
 
 
 def fit_character_model(docs: DataFrame, text_column: str = "text") -> Broadcast:
@@ -65,7 +67,7 @@ def fit_character_model(docs: DataFrame, text_column: str = "text") -> Broadcast
             grams = pa.table({"gram": _grams(_symbol_table(points)[points]), "uses": uses})
             yield from grams.group_by("gram", use_threads=False).aggregate([("uses", "sum")]).to_batches()
 
-    counted = docs.select(text_or_empty(text_column).alias("text")).mapInArrow(count, "gram INT, uses_sum BIGINT")
+    counted = map_texts(docs.select(text_or_empty(text_column).alias("text")), count, "gram INT, uses_sum BIGINT")
     totals = counted.where("gram != 0").groupBy("gram").agg(F.sum("uses_sum").alias("uses")).toArrow()
     return docs.sparkSession.sparkContext.broadcast(_surprisals(totals["gram"].to_numpy(), totals["uses"].to_numpy()))
 
@@ -76,7 +78,7 @@ def restored(text: Column | str, model: Broadcast) -> Column:
     @F.arrow_udf("STRING")
     def restore(texts: pa.Array) -> pa.Array:
         results = []
-        for rows in text_slices(texts):
+        for rows in text_slices(texts, DECODED_BYTES):
             words, points, starts = restore_words(texts[rows], model.value)
             lengths = np.diff(starts)[words.codes]
             whole = points[ranges(starts[words.codes], lengths)]

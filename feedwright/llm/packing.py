@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.llm.batches import binaries, ranges, sliced, starts_of
-from feedwright.llm.corpus import text_or_empty
+from feedwright.llm.corpus import map_texts, text_or_empty
 from feedwright.llm.tokenization import WordEncoder
 from feedwright.scale.lookup import checkpointed_with_facts
 from feedwright.sources.tables import union_all
@@ -64,7 +64,7 @@ def cut_into_pieces(
             )
 
     texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), text_or_empty(text_column).alias("text"))
-    return texts.mapInArrow(cut, "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY")
+    return map_texts(texts, cut, "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY")
 
 
 def pack(

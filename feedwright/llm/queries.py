@@ -17,7 +17,7 @@ from feedwright.llm.tokenization import share_tokenizer
 from feedwright.llm.toxicity import ToxicityModel, with_labels
 from feedwright.llm.url_filters import HostReputation, Rule, judge_urls
 from feedwright.llm.urls import path_of
-from feedwright.scale.lookup import Lookup
+from feedwright.scale.lookup import Lookup, checkpointed
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 TOXIC_FROM = 0.3
@@ -108,9 +108,12 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packing_plan(docs: DataFrame) -> DataFrame:
-    """The packed pieces of ``docs``, each with the checksum ``ids_crc32`` in place of its ids."""
+    """The packed pieces of ``docs``, each with the checksum ``ids_crc32`` in place of its ids.
+
+    The pieces are stored in between, so that a task needs one Python worker and not two.
+    """
     pieces = packing.cut_into_pieces(docs, share_tokenizer(docs.sparkSession, PACKING_TOKENIZER))
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.pack(checkpointed(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")))
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,7 @@ from feedwright.llm.batches import (
     sliced,
     starts_of,
 )
+from feedwright.llm.corpus import map_texts
 from feedwright.scale.lookup import Lookup, checkpointed_with_facts
 
 # A shingle is common if this many documents of one slice hold it. At most so many are broadcast, which is 8 MiB.
@@ -120,7 +121,7 @@ def _survey(texts: DataFrame, width: int) -> DataFrame:
             yield rows(common.sum(), shingle=distinct[common], holders=holders[common])
 
     schema = "doc_id BIGINT, version BIGINT, size BIGINT, shingle BIGINT, holders BIGINT, digest BINARY"
-    return texts.mapInArrow(survey, schema)
+    return map_texts(texts, survey, schema)
 
 
 def _common_shingles(survey: DataFrame) -> Broadcast:
@@ -157,7 +158,7 @@ def _shared_shingles(texts: DataFrame, width: int, common: Broadcast, buckets: i
         return pa.Table.from_batches([dealt(_bucket_of(doc_ids[shared], buckets), **columns)])
 
     packed = "bucket BIGINT, doc_ids BINARY, shingles BINARY"
-    return texts.mapInArrow(deal, packed).groupBy("bucket").applyInArrow(count, f"{packed}, ranks BINARY")
+    return map_texts(texts, deal, packed).groupBy("bucket").applyInArrow(count, f"{packed}, ranks BINARY")
 
 
 def _profiles(shared: DataFrame, documents: DataFrame, threshold: Fraction, buckets: int) -> DataFrame:

@@ -23,13 +23,14 @@ from feedwright.llm.batches import (
     character_table,
     lists,
     ranges,
+    release_memory,
     row_of_each,
     run_heads,
     sliced,
     text_slices,
 )
-from feedwright.llm.corpus import text_or_empty
-from feedwright.llm.deobfuscation import fit_character_model, restore_words
+from feedwright.llm.corpus import map_texts, text_or_empty
+from feedwright.llm.deobfuscation import DECODED_BYTES, fit_character_model, restore_words
 from feedwright.scale.lookup import Lookup
 
 STEM_LETTERS = (5, 7)
@@ -71,15 +72,14 @@ class ToxicityModel:
         lexicon = docs.sparkSession.sparkContext.broadcast(_lexicon(labelled, characters, base_rate, lexicon_terms))
 
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in sliced(batches):
+            for batch in sliced(batches, DECODED_BYTES):
                 terms = _Terms.of(batch["text"], characters.value)
                 features = _features(terms, lexicon.value, base_rate, own_labels=batch["label"].to_numpy())
                 starts = features.shape[1] * np.arange(len(batch) + 1)
                 yield batch.drop_columns("text").append_column("features", lists(features.ravel(), starts))
 
-        described = labelled.selectExpr("text", "int(label) AS label", "xxhash64(text) AS lot").mapInArrow(
-            describe, "label INT, lot BIGINT, features ARRAY<DOUBLE>"
-        )
+        with_lots = labelled.selectExpr("text", "int(label) AS label", "xxhash64(text) AS lot")
+        described = map_texts(with_lots, describe, "label INT, lot BIGINT, features ARRAY<DOUBLE>")
         sample = described.orderBy("lot", "label").limit(calibration_rows).toArrow()
         features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, STRONGEST_WORDS + 2)
         return cls(characters, lexicon, base_rate, _logistic_weights(features, sample["label"].to_numpy(), base_rate))
@@ -90,9 +90,10 @@ class ToxicityModel:
         @F.arrow_udf("DOUBLE")
         def toxicity(texts: pa.Array) -> pa.Array:
             scores = np.zeros(len(texts))
-            for rows in text_slices(texts):
+            for rows in text_slices(texts, DECODED_BYTES):
                 features = _features(_Terms.of(texts[rows], self.characters.value), self.lexicon.value, self.base_rate)
                 scores[rows] = _sigmoid((features * self.weights).sum(axis=1))
+            release_memory()
             return pa.array(scores)
 
         return toxicity(text_or_empty(text))
@@ -136,7 +137,7 @@ def _lexicon(labelled: DataFrame, characters: Broadcast, base_rate: float, size:
     """The ``documents`` and ``toxic`` documents of the terms that are most clearly more toxic than the corpus."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
+        for batch in sliced(batches, 2 * DECODED_BYTES):
             terms, is_toxic = _Terms.of(batch["text"], characters.value), batch["label"].to_numpy() == 1
             for hashes in terms.hashes.T:
                 codes, distinct = pd.factorize(hashes)
@@ -144,7 +145,7 @@ def _lexicon(labelled: DataFrame, characters: Broadcast, base_rate: float, size:
                 documents, toxic = (np.bincount(held, minlength=len(distinct)) for held in (used, used[is_toxic[rows]]))
                 yield pa.record_batch({"term": distinct, "documents": documents, "toxic": toxic})
 
-    counted = labelled.mapInArrow(count, "term BIGINT, documents BIGINT, toxic BIGINT")
+    counted = map_texts(labelled, count, "term BIGINT, documents BIGINT, toxic BIGINT")
     totals = counted.groupBy("term").agg(F.sum("documents").alias("documents"), F.sum("toxic").alias("toxic"))
     excess = F.try_divide(F.col("toxic") - (F.col("documents") - 1) * base_rate, F.sqrt("documents"))
     telling = totals.where((F.col("toxic") >= _MIN_TOXIC) & (excess > 0)).orderBy(excess.desc(), "term").limit(size)
