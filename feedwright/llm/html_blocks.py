@@ -20,6 +20,7 @@ UNSHOWN_TAGS = frozenset(
 )
 # Elements that mean nothing by themselves, so that their class is part of the path.
 GENERIC_TAGS = frozenset({"div", "section", "td"})
+_CONTAINER_TAGS = ("article", "div", "form", "section")
 # The open elements that a start tag ends, where end tags may be left out.
 _ENDED_BY = {
     "li": {"li"},
@@ -41,6 +42,10 @@ FURNITURE_WORDS = frozenset(
 )
 # Class names such as "has-sidebar" and "tag-social" describe an element's surroundings or topic, not the element.
 _NOT_ABOUT_ITSELF = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*")
+# Captions that give away the box that they open.
+_FURNITURE_CAPTION = re.compile(
+    r"(?:\d+ |reader |user )?(?:comments?|replies|responses|advertisement|sponsored|related(?: \w+)?)\W*\d*\W*", re.I
+)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _DIGITS = re.compile(r"\d+")
@@ -48,26 +53,29 @@ _DIGITS = re.compile(r"\d+")
 
 @dataclass(eq=False, slots=True)
 class TagPath:
-    """One step from ``parent``. Each distinct path of a page exists once."""
+    """One step from ``parent``. Each distinct path of a page exists once. ``headed`` means that a headline is next."""
 
     parent: TagPath | None
     tag: str
+    headed: bool = False
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An inline element has the ``path`` of the block around it. ``chars`` counts all visible text inside, and
-    ``holds_core`` tells whether a main element or a headline is there."""
+    """An inline element has the ``path`` of the block around it. ``chars`` counts all visible text inside, ``breaks``
+    the line breaks in its own, and ``holds_core`` tells whether a main element or a headline is there."""
 
     tag: str
     parent: Element | None
-    path: TagPath
+    kind: str = ""
     marked: bool = False
     unshown: bool = False
     in_link: bool = False
     chars: int = 0
+    breaks: int = 0
     holds_core: bool = False
     furniture: bool = False
+    path: TagPath | None = None
 
 
 @dataclass(slots=True)
@@ -82,8 +90,8 @@ class Block:
 def content_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
     """The blocks that are not marked as furniture, in page order, and all paths, parents first.
 
-    A marked form or generic element that holds the headline or main element and most of the text is a wrapper of the
-    layout, and no furniture.
+    A marked container that holds the headline or main element and most of the text is a wrapper of the layout, and
+    no furniture. Elements that hold those have paths of their own, even where no class tells them from the others.
     """
     parser = _BlockParser()
     # Marked sections are comments in HTML, and unknown ones would stop the parser.
@@ -94,11 +102,17 @@ def content_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
     for element in reversed(elements):
         element.parent.chars += element.chars
         element.parent.holds_core |= element.holds_core
+    paths: dict[tuple, TagPath] = {(): root.path}
     for element in elements:
-        wraps = element.tag in ("div", "form", "section") and element.holds_core and 2 * element.chars > root.chars
-        heads_article = element.holds_core and element.parent.path.tag in ("article", "main")
+        above = element.path = element.parent.path
+        if element.tag in BLOCK_TAGS:
+            step = (above, element.tag, element.kind, element.holds_core)
+            element.path = paths.setdefault(step, TagPath(above, element.tag))
+            above.headed |= element.tag == "h1"
+        wraps = element.tag in _CONTAINER_TAGS and element.holds_core and 2 * element.chars > root.chars
+        heads_article = element.holds_core and above.tag in ("article", "main")
         element.furniture = element.parent.furniture or (element.marked and not wraps and not heads_article)
-    return [block for block in parser.blocks if not block.element.furniture], [root.path, *parser.paths.values()]
+    return [block for block in parser.blocks if not block.element.furniture], list(paths.values())
 
 
 class _BlockParser(HTMLParser):
@@ -106,9 +120,9 @@ class _BlockParser(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__()
-        root = Element("", None, TagPath(None, ""))
+        root = Element("", None, path=TagPath(None, ""))
         self.elements, self.blocks = [root], []
-        self.paths: dict[tuple[TagPath, str, str], TagPath] = {}
+        self._blocks_before: dict[Element, int] = {}
         self._open, self._open_blocks, self._open_tags = [root], [root], Counter()
         self._texts: list[str] = []
         self._link_chars = 0
@@ -122,18 +136,21 @@ class _BlockParser(HTMLParser):
             if not self._open[-1].unshown:
                 self.end_block()
         if tag == "br":
+            self._open_blocks[-1].breaks += 1
             self.handle_data(" ")
         if tag in VOID_TAGS or tag in ("html", "head", "body"):
             return
 
         parent, given = self._open[-1], {name: value or "" for name, value in attrs}
-        element = Element(tag, parent, parent.path, holds_core=tag in ("h1", "main"))
+        element = Element(tag, parent, holds_core=tag in ("h1", "main"))
         element.marked = tag in FURNITURE_TAGS or (bool(given) and tag not in ("h1", "main") and _is_marked(given))
         element.unshown = parent.unshown or tag in UNSHOWN_TAGS or (bool(given) and _is_hidden(given))
         element.in_link = parent.in_link or (tag == "a" and "href" in given)
         if is_block:
-            kind = _DIGITS.sub("", given.get("class") or given.get("id", "")) if tag in GENERIC_TAGS else ""
-            element.path = self.paths.setdefault((parent.path, tag, kind), TagPath(parent.path, tag))
+            element.kind = _DIGITS.sub("", given.get("class") or given.get("id", "")) if tag in GENERIC_TAGS else ""
+            # By the HTML standard, an article within an article is a comment on it.
+            element.marked |= tag == "article" and self._open_tags[tag] > 0
+            self._blocks_before[element] = len(self.blocks)
             self._open_blocks.append(element)
         elif element.marked and not (self._open_tags["code"] or self._open_tags["pre"]):
             element.unshown = True
@@ -163,8 +180,11 @@ class _BlockParser(HTMLParser):
 
     def end_block(self) -> None:
         if self._texts and (text := " ".join("".join(self._texts).split())):
-            self.blocks.append(Block(self._open_blocks[-1], text, min(self._link_chars, len(text))))
-            self._open_blocks[-1].chars += len(text)
+            element = self._open_blocks[-1]
+            if self._blocks_before.get(element.parent) == len(self.blocks) and _FURNITURE_CAPTION.fullmatch(text):
+                element.parent.marked = True
+            self.blocks.append(Block(element, text, min(self._link_chars, len(text))))
+            element.chars += len(text)
         self._texts, self._link_chars = [], 0
 
 

@@ -28,7 +28,7 @@ from feedwright.llm.html_blocks import Element, TagPath, content_blocks
 _PUNCTUATION = re.compile("[.,;:!?…、。，；：！？،؟।]")
 # What is left of nearness after a step out of the article, into a nameless box within it, or into anything else.
 _STEP_OUT, _STEP_INTO_BOX, _STEP_IN = 0.3, 0.4, 0.97
-# How much more a path counts in the search for the strongest if the page calls it an article or its main part.
+# How much more a path counts in the search for the strongest if it lies in an article or under the headline.
 _DECLARED_CONTENT = 4
 
 
@@ -55,22 +55,31 @@ def extract(html: str, threshold: float = 0.25) -> str:
         total.chars += len(block.text)
         total.link_chars += block.link_chars
         total.punctuation += len(_PUNCTUATION.findall(block.text))
+        total.blocks += 1
+        total.breaks += block.element.breaks
         total.parents.add(block.element.parent)
     prose = [path for path, total in totals.items() if total.unlinked > threshold]
     if not prose:
         return ""
 
-    declared = {None: 1}
+    declared: dict[TagPath | None, bool] = {None: False}
     for path in paths:
-        declared[path] = _DECLARED_CONTENT if path.tag in ("article", "main") else declared[path.parent]
-    strongest = max(prose, key=lambda path: declared[path] * sqrt(totals[path].text_ratio * totals[path].mark_ratio))
-    nearness, peak = _nearness(strongest, paths), totals[strongest]
+        declared[path] = path.tag in ("article", "main") or declared[path.parent]
+
+    def strength(path: TagPath) -> float:
+        favoured = declared[path] or _container(path, totals[path]).headed
+        return sqrt(totals[path].text_ratio * totals[path].mark_ratio) * (_DECLARED_CONTENT if favoured else 1)
+
+    peak = totals[strongest := max(prose, key=strength)]
+    nearness = _nearness(strongest, _container(strongest, peak), paths)
 
     def score(path: TagPath, total: _Totals) -> float:
         text = nearness[path] * (1 + min(total.text_ratio / peak.text_ratio, 1)) / 2
         marks = nearness[path] * (1 + min(total.mark_ratio / peak.mark_ratio, 1)) / 2
-        # A headline is short by nature, so only its nearness counts.
-        return nearness[path] if path.tag == "h1" else sqrt(text * marks) * min(1, 1.5 * total.unlinked)
+        if path.tag == "h1":
+            # A headline is short by nature, and may link to itself.
+            return nearness[path] * (1 + total.unlinked) / 2
+        return sqrt(text * marks) * min(1, 1.5 * total.unlinked)
 
     kept = {path for path, total in totals.items() if score(path, total) >= threshold}
     return " ".join(block.text for block in blocks if block.element.path in kept)
@@ -81,6 +90,8 @@ class _Totals:
     chars: int = 0
     link_chars: int = 0
     punctuation: int = 0
+    blocks: int = 0
+    breaks: int = 0
     parents: set[Element | None] = field(default_factory=set)
 
     @property
@@ -96,16 +107,25 @@ class _Totals:
         return (self.punctuation + 1) / len(self.parents)
 
 
-def _nearness(strongest: TagPath, paths: list[TagPath]) -> dict[TagPath, float]:
-    """From 1 within the article down to 0. The article is the strongest path's nearest ``article`` element, or else
-    its parent, past any lists, quotations and sections."""
+def _container(path: TagPath, total: _Totals) -> TagPath:
+    """What holds a path's paragraphs together: the element itself if line breaks divide it, and otherwise its parent,
+    past lists, quotations, sections and wrappers of single paragraphs."""
+    if path.tag in ("", "main", "td") or (path.tag == "div" and total.breaks > 1):
+        return path
+    container = path.parent
+    if container.tag == "div" and 1 < len(total.parents) == total.blocks:
+        container = container.parent
+    while container.tag in ("blockquote", "dd", "dl", "li", "ol", "section", "ul") and not container.headed:
+        container = container.parent
+    return container
+
+
+def _nearness(strongest: TagPath, container: TagPath, paths: list[TagPath]) -> dict[TagPath, float]:
+    """From 1 within the article down to 0. The article is the nearest ``article`` element, or else ``container``."""
     lineage = [strongest]
     while lineage[-1].parent:
         lineage.append(lineage[-1].parent)
-    tags = [path.tag for path in lineage]
-    inner = ("blockquote", "dd", "dl", "li", "ol", "section", "ul")
-    enclosing = 0 if tags[0] in ("", "main", "td") else next(up for up in range(1, len(tags)) if tags[up] not in inner)
-    article = tags.index("article") if "article" in tags else enclosing
+    article = lineage.index(next((path for path in lineage if path.tag == "article"), container))
     nearness = {path: _STEP_OUT ** max(up - article, 0) for up, path in enumerate(lineage)}
     own_steps = {(path.parent, path.tag) for path in lineage}
     for path in paths:

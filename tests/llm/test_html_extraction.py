@@ -35,6 +35,14 @@ LAYOUTS = {
     "nameless boxes": f"""<div class="qa">{MENU}</div><div class="qb">{NOTICE}</div><div class="qc">
         <div class="qd">{BODY}<div class="qx">Buy now, pay later.</div></div>
         <div class="qe">{f'<div class="qf"><b>Reader</b><p>{REMARK}</p></div>' * 12}</div></div><div>© Daily</div>""",
+    "no classes": f"<div><div>{MENU}</div><div>{BODY}</div><div><p>{NOTICE}</p></div></div>",
+    "longer comments": f"""<div class=t><h1><a href=/>Daily</a></h1></div><div class=a>{BODY}</div>
+        <div class=b><div class=c><p>{REMARK * 6}</p></div></div>""",
+    "comments inside": f"""<article class="comments-open">{BODY}<article><p>{REMARK}</p></article>
+        <section><h2>2 Comments</h2><p>{REMARK}</p></section></article>""",
+    "line breaks": f"<div class=a>Flood<br>{ARTICLE.removeprefix('Flood')}<br></div><div class=b>{NOTICE}</div>",
+    "wrapped paragraphs": f"""<div class=s><h1>Flood</h1><div class=p><p>{FIRST}</div><div class=h><h2>Next</h2></div>
+        <div class=p><p>{SECOND} Boots Torch</div><div class=p><p>{THIRD}</div></div><div class=z>{NOTICE}</div>""",
     "table": f"""<table><tr><td colspan=2>Daily<tr><td class=l>{MENU}<td class=m>{BODY}
         <tr><td class=f>{NOTICE}</table>""",
     "wrapped in a form": f"<form id='page'><div class='menu'>{MENU}</div><div>{BODY}</div></form>",
