@@ -83,14 +83,14 @@ def find_leaks(
         .where(F.size("hits") * rule.width >= F.least(F.lit(rule.min_tokens), F.col("tokens") * rule.min_coverage))
     )
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matches = (batch.slice(row, 1).to_pylist()[0] for row in range(len(batch)))
             yield pa.RecordBatch.from_pylist([leak for match in matches for leak in _leaks(match, rule)], _LEAK)
 
     details = _LEAK.names[2:]
     best = F.max_by(F.struct(*details), F.struct("coverage", -F.col("changed_slots"), -F.col("start"), *details))
-    passages = matches.mapInArrow(judge, from_arrow_schema(_LEAK))
+    passages = matches.mapInArrow(chain, from_arrow_schema(_LEAK))
     return passages.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
 
 

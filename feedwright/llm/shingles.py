@@ -57,8 +57,8 @@ class ShingleSets:
     @classmethod
     def of(cls, texts: DataFrame, width: int, threshold: Fraction) -> ShingleSets:
         """Read ``identified_texts`` twice: to find equal sets and common shingles, and to count all the others."""
-        survey, facts = checkpointed_with_facts(_survey(texts, width), shingles="coalesce(sum(size), 0)")
-        rows = survey.where("doc_id IS NOT NULL")
+        census, facts = checkpointed_with_facts(_census(texts, width), shingles="coalesce(sum(size), 0)")
+        rows = census.where("doc_id IS NOT NULL")
         by_id = rows.groupBy("doc_id").agg(F.max(F.struct("size", "digest", "version")).alias("chosen"))
         by_id = by_id.select("doc_id", "chosen.*")
         classes = by_id.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
@@ -73,7 +73,7 @@ class ShingleSets:
         distinct_texts = copies.attach(texts, key, "left_anti", spread_by=["doc_id"])
 
         buckets = max(facts["shingles"] // BUCKET_SHINGLES, _shuffle_partitions(texts))
-        shared = _shared_shingles(distinct_texts, width, _common_shingles(survey), buckets)
+        shared = _shared_shingles(distinct_texts, width, _common_shingles(census), buckets)
         return cls(documents.drop("version"), Lookup.of(_profiles(shared, representatives, threshold, buckets)))
 
 
@@ -102,14 +102,14 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _survey(texts: DataFrame, width: int) -> DataFrame:
+def _census(texts: DataFrame, width: int) -> DataFrame:
     """A row per document with the ``size`` and ``digest`` of its set, and one per ``shingle`` common in a slice."""
     kinds = dict.fromkeys(["doc_id", "version", "size", "shingle", "holders"], pa.int64()) | {"digest": pa.binary()}
 
     def rows(count: int, **columns: object) -> pa.RecordBatch:
         return pa.record_batch([columns.get(name, pa.nulls(count)) for name in kinds], schema=pa.schema(kinds))
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def census(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = RollingHash()
         for batch in sliced(batches):
             shingles, starts = shingle_sets(batch["text"], width, hasher)
@@ -121,15 +121,15 @@ def _survey(texts: DataFrame, width: int) -> DataFrame:
             yield rows(common.sum(), shingle=distinct[common], holders=holders[common])
 
     schema = "doc_id BIGINT, version BIGINT, size BIGINT, shingle BIGINT, holders BIGINT, digest BINARY"
-    return map_texts(texts, survey, schema)
+    return map_texts(texts, census, schema)
 
 
-def _common_shingles(survey: DataFrame) -> Broadcast:
+def _common_shingles(census: DataFrame) -> Broadcast:
     """The most common shingles, the commonest last. Any beyond ``MAX_COMMON`` are counted in buckets like the rest."""
-    totals = survey.where("shingle IS NOT NULL").groupBy("shingle").agg(F.sum("holders").alias("holders"))
+    totals = census.where("shingle IS NOT NULL").groupBy("shingle").agg(F.sum("holders").alias("holders"))
     commonest = totals.orderBy(F.desc("holders"), "shingle").limit(MAX_COMMON).toArrow()
     ascending = commonest.sort_by([("holders", "ascending"), ("shingle", "ascending")])
-    return survey.sparkSession.sparkContext.broadcast(ascending["shingle"].to_numpy())
+    return census.sparkSession.sparkContext.broadcast(ascending["shingle"].to_numpy())
 
 
 def _bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:

@@ -36,7 +36,7 @@ from feedwright.scale.lookup import Lookup
 STEM_LETTERS = (5, 7)
 STRONGEST_WORDS = 3
 # Evidence is a Wilson lower bound at so many standard deviations, and needs so many toxic documents.
-_CERTAINTY, _MIN_TOXIC = 2.0, 2
+_CERTAINTY, _MIN_TOXIC = 3.0, 2
 _RIDGE = 0.01
 
 
