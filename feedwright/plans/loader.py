@@ -247,6 +247,10 @@ class Loader:
         for share in (share for share in filled if share.writer in folders):
             if (home := partitions.setdefault(share.partition, folders[share.writer])) != folders[share.writer]:
                 storage.move_into(spark, files_by_writer(spark, folders[share.writer])[share.writer], home)
+        if not refreshed:
+            # Partitions that no load accounts for were stored by other means, and stay as they are.
+            loaded = {share.partition for share in (*history_of(before), *history)}
+            partitions |= {key: folder for key, folder in before.partitions.items() if key not in loaded}
         version = table.publish(schema, partitions, before, **notes_on(*name, history))
         for folder in kept_folders:
             for writer, files in files_by_writer(spark, folder).items():

@@ -74,6 +74,17 @@ def test_an_incremental_load_replaces_only_its_own_partition(shop):
     assert rows_of(new_session.warehouse.read("CUR", "SALES")) == expected
 
 
+def test_an_incremental_load_keeps_partitions_that_were_stored_by_other_means(shop):
+    shop.define(1, "SALES")
+    shop.deliver("day1", "2|new")
+    shop.request(1, "SALES", "day1")
+    site = shop.site()
+    old = shop.spark.sql("VALUES (1, 'old', 2020, 'SHOP') AS old(id, name, data_year, data_source)")
+    site.warehouse.save("CUR", "SALES", old, ("data_year", "data_source"))
+    loading.load_all(site)
+    assert shop.stored("sales", "id", "data_year") == [(1, 2020), (2, 2024)]
+
+
 @pytest.mark.parametrize(("incremental", "expected"), [(True, [(2, 2023), (3, 2024)]), (False, [(3, 2024)])])
 def test_replayed_deliveries_replace_a_partition_or_the_whole_table(shop, incremental, expected):
     shop.define(1, "SALES")
