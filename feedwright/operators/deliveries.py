@@ -254,19 +254,26 @@ class Deliveries:
             .selectExpr("* EXCEPT (type_no)", *slots)
         )
 
-    def typed_fields(self, pieces: DataFrame) -> DataFrame:
-        """Each row of ``pieces()`` once per column ``c`` that is not text, and once if there is none.
+    def judged_fields(self, pieces: DataFrame, *keep: str) -> DataFrame:
+        """One row per ``field`` of ``pieces()``, and one for a line that has none, with the expressions ``keep``.
 
-        ``is_misfit`` judges that column's field, and ``is_first`` marks one row of each line, for counting lines.
-        All of it is compiled, and an aggregate above it never materialises the rows.
+        ``is_misfit`` judges the field by its column (``column_id``), and ``is_first`` marks one row of each line. The
+        check is compiled, and the rows leave their line behind, so a wide record costs no more than its fields.
         """
-        column_list, misfit = self._misfit_sql()
-        per_column = pieces.selectExpr("*", f"posexplode_outer({column_list}) AS (field_no, c)")
-        return per_column.selectExpr("*", "coalesce(field_no, 0) = 0 AS is_first", f"{misfit} AS is_misfit")
+        column_list, value_types = self._column_list_sql(None)
+        paired = pieces.selectExpr("*", f"{column_list} AS declared")
+        return paired.selectExpr(*keep, "posexplode_outer(arrays_zip(pieces, declared)) AS (field_no, c)").selectExpr(
+            "* EXCEPT (field_no, c)",
+            "c.pieces AS field",
+            "c.declared.column_id",
+            "coalesce(field_no, 0) = 0 AS is_first",
+            f"{_misfit_sql(value_types, 'c.declared.type_no', 'c.pieces')} AS is_misfit",
+        )
 
     def with_misfits(self, pieces: DataFrame) -> DataFrame:
         """Add ``misfit_columns`` to rows of ``pieces()``: the names, in order, of the columns whose field misfits."""
-        column_list, misfit = self._misfit_sql()
+        column_list, value_types = self._column_list_sql(lambda _, column: not column.value_type.is_text)
+        misfit = _misfit_sql(value_types, "c.type_no", "get(pieces, c.place)")
         names = computed_once(f"filter({column_list}, c -> {misfit}).name")
         return pieces.selectExpr("*", f"{names} AS misfit_columns")
 
@@ -283,12 +290,6 @@ class Deliveries:
     def _chosen(self) -> Lookup:
         return self.files.derive(self.files.frame.drop(*_NOT_NEEDED_PER_LINE))
 
-    def _misfit_sql(self) -> tuple[str, str]:
-        """SQL for the list of a record's typed columns, and for whether the field of one of them, ``c``, misfits."""
-        column_list, value_types = self._column_list_sql(lambda _, column: not column.value_type.is_text)
-        checks = ((f"c.type_no = {no}", kind.misfit_sql("get(pieces, c.place)")) for no, kind in enumerate(value_types))
-        return column_list, first_match(checks, "BOOLEAN")
-
     def _column_list_sql(self, wanted: ColumnFilter | None) -> tuple[str, list[ValueType]]:
         """SQL for the list of a record's wanted columns, and the types that their ``type_no`` stands for.
 
@@ -314,3 +315,8 @@ def _column_value_sql(column: ColumnSpec) -> str:
     if column.value_type.is_text:
         return fields.field_sql("pieces", column.index)
     return column.value_type.value_sql(f"get(pieces, {column.index})")
+
+
+def _misfit_sql(value_types: Sequence[ValueType], type_no: str, field: str) -> str:
+    checks = ((f"{type_no} = {no}", kind.misfit_sql(field)) for no, kind in enumerate(value_types) if not kind.is_text)
+    return first_match(checks, "BOOLEAN")

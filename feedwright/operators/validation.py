@@ -26,9 +26,8 @@ def column_types(deliveries: Deliveries) -> DataFrame:
         .agg(F.expr("count(*) AS records"), F.expr("count_if(coalesce(trim(field), '') = '') AS blanks"))
     )
     misfits = (
-        deliveries.typed_fields(deliveries.pieces(records))
+        deliveries.judged_fields(deliveries.pieces(records), *DELIVERY)
         .where("is_misfit")
-        .selectExpr(*DELIVERY, "c.column_id", "pieces[c.place] AS field")
         .groupBy(*COLUMN)
         .agg(F.expr("count(*) AS misfits"), F.expr("min(field) AS least_misfit"))
     )
@@ -50,17 +49,17 @@ def measure(deliveries: Deliveries) -> DataFrame:
     from ``declared_width``, if any does. ``misfits`` counts fields that do not fit, ``empty_files`` have no lines,
     and ``bad_headers`` are delimited files whose first line does not name the declared columns.
     """
-    heads = "is_first AND line_no = 1"
+    of_line_1 = {"first_pieces": "size(pieces)", "first_length": "length(line)", "header": _names_hash_sql("pieces")}
+    heads = (f"CASE WHEN line_no = 1 THEN {value} END AS {name}" for name, value in of_line_1.items())
+    lines = deliveries.pieces(deliveries.numbered_lines())
     per_file = (
-        deliveries.typed_fields(deliveries.pieces(deliveries.numbered_lines()))
+        deliveries.judged_fields(lines, *DELIVERY, "file_id", "line_count", "is_record", *heads)
         .groupBy(*DELIVERY, "file_id")
         .agg(
             F.expr("max(line_count) AS line_count"),
             F.expr("count_if(is_record AND is_first) AS rows_read"),
             F.expr("count_if(is_record AND is_misfit) AS misfits"),
-            F.expr(f"max(CASE WHEN {heads} THEN size(pieces) END) AS first_pieces"),
-            F.expr(f"max(CASE WHEN {heads} THEN length(line) END) AS first_length"),
-            F.expr(f"max(CASE WHEN {heads} THEN {_names_hash_sql('pieces')} END) AS header"),
+            *(F.max(name).alias(name) for name in of_line_1),
         )
     )
     declared = ("declared_width", "last_start", f"{_names_hash_sql('file_columns')} AS names")
