@@ -108,7 +108,8 @@ def repeated_blocks(
         return pa.array(blocks, pa.list_(pa.struct({"first_line": pa.int32(), "last_line": pa.int32()})))
 
     aligned = both.select(*_KEY, "earlier_id", align("hashes", "chars", "earlier_hashes", "earlier_chars").alias("b"))
-    return aligned.select(*_KEY, "earlier_id", F.inline("b"))
+    # Under a plain inline, Spark would align every pair a second time, just to filter out those without a block.
+    return aligned.select(*_KEY, "earlier_id", F.inline_outer("b")).where("first_line IS NOT NULL")
 
 
 def patience_alignment(later: Sequence[int], earlier: Sequence[int]) -> dict[int, int]:

@@ -18,7 +18,7 @@ from feedwright import storage
 from feedwright.llm.batches import Words, binaries, bytes_of
 
 ID_BYTES = 4
-_REMEMBERED_WORDS, _REMEMBERED_CHARS = 500_000, 40
+_REMEMBERED_WORDS, _REMEMBERED_CHARS = 340_000, 40
 _LATIN_LETTERS = "".join(letter for letter in map(chr, range(0x100)) if letter.isalpha())
 _PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
 _CLOSING_MARKS = ".,;:!?\")]#$%&*"
