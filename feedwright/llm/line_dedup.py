@@ -1,10 +1,12 @@
-"""Removes from each document the blocks of lines that it shares with an earlier one.
+"""Removes from each document the blocks of lines, and the longer passages, that it shares with an earlier one.
 
-1. Every document is reduced to an outline: the hash and length of each line. Only outlines are shuffled.
+1. Every document is reduced to outlines: the hash and length of each line, and of each sentence, since a passage
+   may have been pasted into the middle of a line. Only outlines are shuffled.
 2. A shared line pairs a document with the first document that holds it. So a line that a million documents share
-   makes a million pairs, not their square, and the first copy of every line always stays.
-3. A pair is worth aligning if it shares rare lines. A footer or a licence line alone is no sign of overlap, so
-   common lines count only where they add up to a passage, or to the whole document.
+   makes a million pairs, not their square, and the first copy of every line always stays. Lines that are too short
+   to be a block are looked up together with those that follow them.
+3. Only rare lines make pairs. A footer or a licence line alone is no sign of overlap, so common text counts only
+   where it runs on to a passage, or is the whole document.
 4. Patience diff aligns the two outlines, and the aligned blocks are deleted from the later document.
 """
 
@@ -12,58 +14,59 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.llm.corpus import identified_texts, version_of
+from feedwright.llm.batches import RollingHash, row_of_each, starts_of
+from feedwright.llm.corpus import identified_texts, map_texts, text_or_empty, version_of
 from feedwright.scale.lookup import Lookup, checkpointed
 
 _KEY = ["doc_id", "version"]
 _WHITE_SPACE = " \t\r\f\v"
+# Each matches one character.
+_LINE_END, _SENTENCE_END = "\n", "\n| (?<=[.!?] )"
 
 
 @dataclass(frozen=True)
 class BlockRule:
-    """A line is rare if at most ``rare_documents`` documents hold it. Two documents are aligned if they share
-    ``min_chars`` characters in rare lines, ``passage_chars`` in any lines, or all their lines. A block goes if it has
-    ``min_chars`` characters or is the whole of both documents.
+    """Two documents are aligned if they share ``min_chars`` characters of whole lines that at most ``rare_documents``
+    documents hold, a passage of ``passage_chars`` characters however common, or all their lines. Aligned lines go if
+    they have ``min_chars`` characters in a row or are the whole of both documents.
 
-    Lines end at LF. With ``sentences`` they also end after each sentence, which finds passages that were pasted into
-    the middle of a paragraph.
+    With ``sentences``, a passage may start and end at any sentence, and is cut out of its lines. ``near_copy_share``
+    spares the lines of near copies from that, for a later step that drops such documents whole: it is the share of
+    the longer document over which the aligned sentences must reach.
     """
 
     rare_documents: int = 16
     min_chars: int = 40
     passage_chars: int = 200
-    sentences: bool = False
-
-    def lines(self, text: Column) -> Column:
-        return F.split(text, "(?<=\n|[.!?] )" if self.sentences else "\n", -1)
-
-    def text(self, lines: Column) -> Column:
-        return F.array_join(lines, "" if self.sentences else "\n")
+    sentences: bool = True
+    near_copy_share: float | None = None
 
 
 def remove_repeated_blocks(
-    docs: DataFrame,
-    rule: BlockRule = BlockRule(),
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    count_column: str | None = "lines_removed",
+    docs: DataFrame, rule: BlockRule = BlockRule(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Every row of ``docs``, with the lines of ``repeated_blocks`` deleted from its text.
+    """Every row of ``docs``, with its ``repeated_blocks`` deleted from its text. All other columns stay.
 
-    Their number is set as ``count_column``, unless that is None. All other columns stay. A copy of an earlier
-    document is left with an empty text. Null and blank texts, and rows without an id, are unchanged.
+    What stood around a block is joined by a line feed if one was deleted with it, and otherwise by a space. A copy
+    of an earlier document is left with an empty text. Null and blank texts, and rows without an id, are unchanged.
     """
     blocks = repeated_blocks(docs, rule, id_column, text_column)
-    numbers = F.array_distinct(F.flatten(F.collect_list(F.sequence("first_line", "last_line"))))
-    deletions = Lookup.of(blocks.groupBy(*_KEY).agg(numbers.alias("deleted")))
+    deletions = Lookup.of(blocks.groupBy(*_KEY).agg(F.collect_set(F.array("start", "end")).alias("spans")))
+
+    @F.arrow_udf("STRING")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        edits = zip(texts, spans.to_pylist())
+        return pa.array([gone and _without(text.as_py(), gone) for text, gone in edits], pa.string())
 
     rows = docs.select(
         F.col(id_column).cast("bigint").alias("doc_id"),
@@ -71,45 +74,35 @@ def remove_repeated_blocks(
         F.struct("*").alias("row"),
     )
     text = F.col("row")[text_column]
-    kept = "transform(array_except(sequence(0, size(lines) - 1), deleted), number -> lines[number])"
-    edited = deletions.attach(rows, _KEY, "left", spread_by=["doc_id"]).withColumn(
-        "lines", F.when(F.col("deleted").isNotNull(), rule.lines(text))
-    )
-    row = F.col("row").withField(text_column, F.coalesce(rule.text(F.expr(kept)), text))
-    if count_column:
-        row = row.withField(count_column, F.coalesce(F.array_size("deleted"), F.lit(0)))
-    return edited.select(row.alias("row")).select("row.*")
+    # Spark would cut every text a second time for a filter on the result, if it knew that it may.
+    edited = cut.asNondeterministic()(F.when(F.col("spans").isNotNull(), text_or_empty(text)), "spans")
+    row = F.col("row").withField(text_column, F.coalesce(edited, text))
+    return deletions.attach(rows, _KEY, "left", spread_by=["doc_id"]).select(row.alias("row")).select("row.*")
 
 
 def repeated_blocks(
     docs: DataFrame, rule: BlockRule = BlockRule(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """One row per aligned block: ``doc_id``, ``version``, ``earlier_id``, ``first_line`` and ``last_line`` (from 0).
+    """One row per aligned block: ``doc_id``, ``version``, ``earlier_id``, and its ``start`` and ``end`` in code points.
 
-    Lines are compared without the white space around them, and blank ones are skipped. Earlier means a smaller id,
-    so rows that share an id never delete from each other. Rows without an id take no part.
+    Lines and sentences are compared without the white space around them, and blank ones are skipped. Earlier means a
+    smaller id, so rows that share an id never delete from each other. Rows without an id take no part.
     """
-    trimmed = F.transform(rule.lines(F.col("text")), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
-    outlines = checkpointed(
-        identified_texts(docs, id_column, text_column)
-        .select(*_KEY, trimmed.alias("lines"))
-        .selectExpr(*_KEY, "transform(lines, l -> xxhash64(l)) AS hashes", "transform(lines, l -> length(l)) AS chars")
-        .distinct()
-    )
+    outlines = checkpointed(_outlines(identified_texts(docs, id_column, text_column), rule).distinct())
     pairs = Lookup.of(_overlapping_pairs(outlines, rule))
-    as_earlier = outlines.selectExpr("doc_id AS earlier_id", "hashes AS earlier_hashes", "chars AS earlier_chars")
+    as_earlier = outlines.selectExpr("doc_id AS earlier_id", "lines AS earlier_lines", "sentences AS earlier_sentences")
     earlier = Lookup.of(pairs.distinct("earlier_id").attach(as_earlier, ["earlier_id"], "left_semi", ["earlier_id"]))
     both = earlier.attach(pairs.attach(outlines, _KEY, spread_by=["doc_id"]), ["earlier_id"], spread_by=["doc_id"])
 
-    @F.arrow_udf("ARRAY<STRUCT<first_line: INT, last_line: INT>>")
-    def align(hashes: pa.Array, chars: pa.Array, earlier_hashes: pa.Array, earlier_chars: pa.Array) -> pa.Array:
-        columns = (column.to_numpy(zero_copy_only=False) for column in (hashes, chars, earlier_hashes, earlier_chars))
-        blocks = [list(_common_blocks(*pair, rule.min_chars)) for pair in zip(*columns)]
-        return pa.array(blocks, pa.list_(pa.struct({"first_line": pa.int32(), "last_line": pa.int32()})))
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = map(_Outline.each_of, batch.select(["lines", "earlier_lines", "sentences", "earlier_sentences"]))
+            found = [(row, *span) for row, pair in enumerate(zip(*sides)) for span in _repeated_spans(*pair, rule)]
+            rows, starts, ends = map(pa.array, np.array(found, np.int64).reshape(-1, 3).T)
+            identity = batch.select([*_KEY, "earlier_id"]).take(rows)
+            yield identity.append_column("start", starts).append_column("end", ends)
 
-    aligned = both.select(*_KEY, "earlier_id", align("hashes", "chars", "earlier_hashes", "earlier_chars").alias("b"))
-    # Under a plain inline, Spark would align every pair a second time, just to filter out those without a block.
-    return aligned.select(*_KEY, "earlier_id", F.inline_outer("b")).where("first_line IS NOT NULL")
+    return map_texts(both, align, "doc_id BIGINT, version BIGINT, earlier_id BIGINT, start BIGINT, end BIGINT")
 
 
 def patience_alignment(later: Sequence[int], earlier: Sequence[int]) -> dict[int, int]:
@@ -149,44 +142,129 @@ def patience_alignment(later: Sequence[int], earlier: Sequence[int]) -> dict[int
     return matched
 
 
-def _overlapping_pairs(outlines: DataFrame, rule: BlockRule) -> DataFrame:
-    """The pairs to align. A document as a whole counts as one more line, with the weight of a passage."""
-    whole = f"struct(xxhash64(lines.hashes, size(lines)) AS hashes, {max(rule.passage_chars, 1)} AS chars)"
-    lines = (
-        outlines.selectExpr(*_KEY, "filter(arrays_zip(hashes, chars), line -> line.chars > 0) AS lines")
-        .where("size(lines) > 0")
-        .selectExpr(*_KEY, f"inline(array_append(lines, {whole})) AS (line, chars)")
-        .groupBy(*_KEY, "line")
-        .agg(F.max("chars").alias("chars"))
-    )
-    holders = lines.groupBy("line").agg(F.min("doc_id").alias("earlier_id"), F.count("*").alias("documents"))
-    rare_chars = F.sum(F.when(F.col("documents") <= rule.rare_documents, F.col("chars")))
-    return (
-        Lookup.of(holders.where("documents > 1"))
-        .attach(lines, ["line"], spread_by=["doc_id"])
-        .where("earlier_id < doc_id")
-        .groupBy(*_KEY, "earlier_id")
-        .agg(((rare_chars >= rule.min_chars) | (F.sum("chars") >= rule.passage_chars)).alias("overlaps"))
-        .where("overlaps")
-        .drop("overlaps")
+class _Outline(NamedTuple):
+    """The lines or sentences of a text: their ``hashes`` and ``chars`` once trimmed, and their whole ``widths``."""
+
+    hashes: np.ndarray
+    chars: np.ndarray
+    widths: np.ndarray
+
+    @classmethod
+    def each_of(cls, outlines: pa.StructArray) -> Iterator[_Outline]:
+        return map(cls, *(field.to_numpy(zero_copy_only=False) for field in outlines.flatten()))
+
+
+class _Block(NamedTuple):
+    start: int
+    end: int
+    chars: int
+
+
+def _outlines(texts: DataFrame, rule: BlockRule) -> DataFrame:
+    """The key of each text, and an ``_Outline`` of its ``lines`` and of its ``sentences``."""
+    outline = F.struct(
+        F.transform("trimmed", lambda part: F.xxhash64(part)).alias("hashes"),
+        F.transform("trimmed", F.length).alias("chars"),
+        F.transform("parts", F.length).alias("widths"),
     )
+    for name, end in (("lines", _LINE_END), ("sentences", _SENTENCE_END if rule.sentences else _LINE_END)):
+        texts = (
+            texts.withColumn("parts", F.split("text", end, -1))
+            .withColumn("trimmed", F.transform("parts", lambda part: F.btrim(part, F.lit(_WHITE_SPACE))))
+            .withColumn(name, outline)
+        )
+    return texts.select(*_KEY, "lines", "sentences")
+
+
+def _overlapping_pairs(outlines: DataFrame, rule: BlockRule) -> DataFrame:
+    """Each document with the first holder of each of its runs. A run's hash is odd if it counts however common."""
+
+    def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = RollingHash()
+        kinds = [("lines", rule.min_chars, 0), ("sentences", rule.passage_chars, 1), ("lines", None, 1)]
+        for batch in batches:
+            for outline, chars, however_common in kinds:
+                rows, hashes = _runs(batch[outline], chars, hasher)
+                yield batch.select(_KEY).take(rows).append_column("run", pa.array(hashes & ~1 | however_common))
+
+    runs = map_texts(outlines, list_runs, "doc_id BIGINT, version BIGINT, run BIGINT")
+    holders = runs.groupBy("run").agg(F.min("doc_id").alias("earlier_id"), F.count("*").alias("documents"))
+    telling = holders.where(f"documents > 1 AND (documents <= {rule.rare_documents} OR run & 1 = 1)").drop("documents")
+    paired = Lookup.of(telling).attach(runs, ["run"], spread_by=["doc_id"])
+    return paired.where("earlier_id < doc_id").select(*_KEY, "earlier_id").distinct()
 
 
-def _common_blocks(
-    hashes: np.ndarray, chars: np.ndarray, earlier_hashes: np.ndarray, earlier_chars: np.ndarray, min_chars: int
-) -> Iterator[tuple[int, int]]:
-    """The first and last line of each long enough run of lines that follow one another in both documents."""
-    numbers = np.flatnonzero(chars)
-    earlier = earlier_hashes[earlier_chars > 0].tolist()
-    matched = patience_alignment(hashes[numbers].tolist(), earlier)
+def _runs(outlines: pa.StructArray, min_chars: int | None, hasher: RollingHash) -> tuple[np.ndarray, np.ndarray]:
+    """The row and hash of each outline's distinct runs of ``min_chars`` characters, or, for None, of all its parts.
+
+    Only runs that can spare no part at either end are listed, since every longer one holds such a run.
+    """
+    hashes, chars = (outlines.field(name).flatten().to_numpy() for name in ("hashes", "chars"))
+    filled = chars > 0
+    starts = starts_of(filled)[starts_of(outlines.field("chars").value_lengths().to_numpy())]
+    if min_chars is None:
+        rows = np.flatnonzero(np.diff(starts))
+        firsts, ends = starts[rows], starts[rows + 1]
+    else:
+        rows, places = row_of_each(starts), starts_of(chars[filled] + 1)
+        ends = np.searchsorted(places, places[:-1] + min_chars + 1)
+        firsts = np.flatnonzero((ends <= starts[rows + 1]) & (np.diff(ends, append=-1) != 0))
+        rows, ends = rows[firsts], ends[firsts]
+    runs = hasher.spans(hashes[filled].view(np.uint64), firsts, ends).view(np.int64)
+    distinct = ~pd.Index(runs + rows).duplicated()
+    return rows[distinct], runs[distinct]
+
+
+def _repeated_spans(
+    lines: _Outline, earlier_lines: _Outline, sentences: _Outline, earlier_sentences: _Outline, rule: BlockRule
+) -> list[list[int]]:
+    """What one document loses to an earlier one."""
+    blocks = list(_common_blocks(lines, earlier_lines, rule.min_chars))
+    if passages := list(_common_blocks(sentences, earlier_sentences, rule.min_chars)):
+        longer = max(side.widths.sum() + len(side.widths) - 1 for side in (lines, earlier_lines))
+        if rule.near_copy_share is None or passages[-1].end - passages[0].start < rule.near_copy_share * longer:
+            blocks += [passage for passage in passages if passage.chars >= rule.passage_chars]
+    return _merged(block[:2] for block in blocks)
+
+
+def _common_blocks(later: _Outline, earlier: _Outline, min_chars: int) -> Iterator[_Block]:
+    """Each long enough run of parts that follow one another in both documents."""
+    numbers = np.flatnonzero(later.chars)
+    own, others = later.hashes[numbers], earlier.hashes[earlier.chars > 0]
+    # One part can stand for a whole stretch that matches nothing, so a long earlier document costs little.
+    shared = np.isin(others, own)
+    matched = patience_alignment(own.tolist(), others[shared | np.roll(shared, 1)].tolist())
+    offsets, places = starts_of(later.widths + 1), starts_of(later.chars[numbers] + 1)
     for first in sorted(matched):
         if matched.get(first - 1) == matched[first] - 1:
             continue
         last = first
         while matched.get(last + 1) == matched[last] + 1:
             last += 1
-        if chars[numbers[first : last + 1]].sum() >= min_chars or last - first + 1 == len(numbers) == len(earlier):
-            yield int(numbers[first]), int(numbers[last])
+        chars = places[last + 1] - places[first] - 1
+        if chars >= min_chars or last - first + 1 == len(own) == len(others):
+            yield _Block(offsets[numbers[first]], offsets[numbers[last] + 1] - 1, chars)
+
+
+def _merged(spans: Iterable[Sequence[int]]) -> list[list[int]]:
+    """``spans`` in order, as one where they overlap or have just a separator between them."""
+    merged: list[list[int]] = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1] + 1:
+            merged[-1][1] = max(merged[-1][1], end)
+        else:
+            merged.append([start, end])
+    return merged
+
+
+def _without(text: str, spans: Iterable[Sequence[int]]) -> str:
+    """``text`` without ``spans``, each of which takes one of the two separators around it along."""
+    kept, resume = [], 0
+    for start, end in [*_merged(spans), (len(text) + 1, len(text) + 1)]:
+        if start > resume:
+            kept += [text[resume : start - 1], "\n" if text.find("\n", start - 1, end + 1) >= 0 else " "]
+        resume = end + 1
+    return "".join(kept[:-1])
 
 
 def _anchors(later: Sequence[int], earlier: Sequence[int]) -> list[tuple[int, int]]:

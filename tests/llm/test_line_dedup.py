@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from feedwright.llm import queries
-from feedwright.llm.line_dedup import BlockRule, patience_alignment, remove_repeated_blocks
+from feedwright.llm.line_dedup import BlockRule, patience_alignment, remove_repeated_blocks, repeated_blocks
+from feedwright.scale.lookup import BROADCAST_BYTES_SETTING
 from tests.installation import rows_of
 from tests.llm.samples import documents, prose
 
@@ -48,16 +51,43 @@ def test_blocks_go_from_later_documents_only(spark):
         *((number, text, text.replace(f"{passage}\n", "")) for number, text in crowd[1:]),
         *((*row, None) for row in signed),
     ]
-    extra = ("lines", "deleted", "row", "version")
-    result = remove_repeated_blocks(documents(spark, [case[:2] for case in cases], *extra), count_column=None)
+    extra = ("lines", "sentences", "spans", "row", "version")
+    result = remove_repeated_blocks(documents(spark, [case[:2] for case in cases], *extra))
     expected = [(number, text if left is None else left) for number, text, left in cases]
     assert rows_of(result) == rows_of(documents(spark, expected, *extra))
 
 
-def test_sentences_find_a_passage_inside_a_paragraph(spark):
-    passage = f"{prose(1, 30)}. {prose(2, 30)}! "
-    docs = documents(spark, [(1, f"One. {passage}Two."), (2, f"Three.\nFour? {passage}Five.\n")])
-    assert rows_of(remove_repeated_blocks(docs, BlockRule(sentences=True)))[1] == (2, "Three.\nFour? Five.\n", 2)
+def test_passages_are_cut_out_of_their_lines(spark):
+    first, second = f"{prose(1, 30)} 😀.", f"{prose(2, 30)}!"
+    passage, remark = f"{first} {second}", f"{prose(3, 12)}."
+    cases = [
+        (1, f"One. {passage} Two. {remark} End.", None),
+        (2, f"Three.\nFour? {passage} Five.\n", "Three.\nFour? Five.\n"),
+        (3, f"😀 Six. {passage}\nSeven.", "😀 Six.\nSeven."),
+        (4, f"{passage} Eight.", "Eight."),
+        (5, f"Nine. {first}\n{second} Ten.", "Nine.\nTen."),
+        (6, f"Eleven. {remark} Twelve.", None),
+        *((100 + n, f"Copy {n}. {passage}", f"Copy {n}.") for n in range(20)),
+    ]
+    docs = documents(spark, [case[:2] for case in cases])
+    assert rows_of(remove_repeated_blocks(docs)) == [(number, left or text) for number, text, left in cases]
+    assert rows_of(repeated_blocks(docs).where("doc_id = 3"), "earlier_id", "start", "end") == [(1, 7, 7 + len(passage))]
+    assert rows_of(remove_repeated_blocks(docs, BlockRule(sentences=False))) == rows_of(docs)
+
+
+def test_near_copies_can_be_left_whole(spark):
+    sentences = [f"{prose(seed, 20)}." for seed in range(9)]
+    near_copy = " ".join([*sentences[:4], "Changed.", *sentences[5:]])
+    docs = documents(spark, [(1, " ".join(sentences)), (2, near_copy), (3, " ".join(["Quote.", *sentences[:3]]))])
+    assert rows_of(remove_repeated_blocks(docs))[1:] == [(2, "Changed."), (3, "Quote.")]
+    assert rows_of(remove_repeated_blocks(docs, BlockRule(near_copy_share=0.8)))[1:] == [(2, near_copy), (3, "Quote.")]
+
+
+def test_a_block_is_found_although_its_short_lines_first_occur_apart(spark, configure):
+    configure(BROADCAST_BYTES_SETTING, -1)
+    a, b = "a" * 25, "b" * 25
+    rows = [(1, f"{a}\nOne."), (2, f"{b}\nTwo."), (3, f"{a}\n{b}\nThree."), (4, f"Four.\n{a}\n{b}")]
+    assert rows_of(remove_repeated_blocks(documents(spark, rows))) == [*rows[:3], (4, "Four.")]
 
 
 def test_no_documents_give_no_rows(spark):
@@ -66,11 +96,26 @@ def test_no_documents_give_no_rows(spark):
 
 def test_the_sample_loses_its_copies_and_no_first_line(spark, corpus_dir, texts):
     seen_lines, seen_texts = set(), set()
-    for doc_id, text, removed in rows_of(queries.deduplicated_lines(spark, corpus_dir)):
+    whole_lines = remove_repeated_blocks(queries.documents_of(spark, corpus_dir), BlockRule(sentences=False))
+    for doc_id, text in rows_of(whole_lines, "doc_id", "text"):
         lines = texts[doc_id].split("\n")
         assert {line for line in lines if line.strip() and line.strip() not in seen_lines} <= set(text.split("\n"))
-        assert removed == len(lines) - (len(text.split("\n")) if text else 0)
         assert not text or texts[doc_id] not in seen_texts
         seen_lines.update(line.strip() for line in lines)
         seen_texts.add(texts[doc_id])
     assert seen_texts == set(texts.values())
+
+
+def test_the_sample_loses_no_first_sentence_and_counts_what_it_does_lose(spark, corpus_dir, texts):
+    def sentences_of(text: str) -> set[str]:
+        return {sentence.strip() for sentence in re.split(r"\n|(?<=[.!?]) ", text)} - {""}
+
+    seen_sentences, seen_texts = set(), set()
+    for doc_id, text, lines_removed, chars_removed in rows_of(queries.deduplicated_lines(spark, corpus_dir)):
+        assert sentences_of(texts[doc_id]) - seen_sentences <= sentences_of(text) <= sentences_of(texts[doc_id])
+        assert lines_removed == len(texts[doc_id].split("\n")) - (len(text.split("\n")) if text else 0)
+        assert chars_removed == len(texts[doc_id]) - len(text)
+        assert not text or texts[doc_id] not in seen_texts
+        seen_sentences |= sentences_of(texts[doc_id])
+        seen_texts.add(texts[doc_id])
+    assert seen_texts == set(texts.values())
