@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedwright import storage
 from feedwright.llm import queries
-from feedwright.llm.corpus import over_all_cores, read_corpus_table, version_of
+from feedwright.llm.corpus import over_all_cores, read_corpus_table
 from feedwright.llm.decontamination import drop_contaminated
 from feedwright.llm.jaccard_join import drop_near_duplicates
 from feedwright.llm.line_dedup import BlockRule, remove_repeated_blocks
@@ -27,13 +27,13 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete the blocks of lines and the passages that an earlier document has, and drop the documents of which that
     leaves nothing. The lines of near copies are not cut up, since the next stage drops such documents whole."""
-    original = f"original_{storage.unique_name()}"
-    edited = F.col(original) != version_of("text")
-    deduplicated = remove_repeated_blocks(docs.withColumn(original, version_of("text")), BlockRule(near_copy_share=0.8))
+    removed = f"removed_{storage.unique_name()}"
+    edited = F.col(removed)["chars_removed"] > 0
+    deduplicated = remove_repeated_blocks(docs, BlockRule(near_copy_share=0.8), count_column=removed)
     kept = deduplicated.where(~edited | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.when(edited, F.length("text")).otherwise(F.col("n_chars")))
-    return kept.drop(original)
+    return kept.drop(removed)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,25 +13,27 @@
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from feedwright.llm.batches import RollingHash, row_of_each, starts_of
+from feedwright.llm.batches import RollingHash, binaries, bytes_of, lists, row_of_each, sliced, starts_of
 from feedwright.llm.corpus import identified_texts, map_texts, text_or_empty, version_of
 from feedwright.scale.lookup import Lookup, checkpointed
 
 _KEY = ["doc_id", "version"]
-_WHITE_SPACE = " \t\r\f\v"
-# Each matches one character.
-_LINE_END, _SENTENCE_END = "\n", "\n| (?<=[.!?] )"
+_OUTLINE = "STRUCT<hashes: ARRAY<BIGINT>, chars: ARRAY<INT>, widths: ARRAY<INT>>"
+_EDIT = pa.struct({"text": pa.string(), "lines_removed": pa.int32(), "chars_removed": pa.int32()})
 
 
 @dataclass(frozen=True)
@@ -53,20 +55,25 @@ class BlockRule:
 
 
 def remove_repeated_blocks(
-    docs: DataFrame, rule: BlockRule = BlockRule(), id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    rule: BlockRule = BlockRule(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    count_column: str | None = None,
 ) -> DataFrame:
     """Every row of ``docs``, with its ``repeated_blocks`` deleted from its text. All other columns stay.
 
     What stood around a block is joined by a line feed if one was deleted with it, and otherwise by a space. A copy
     of an earlier document is left with an empty text. Null and blank texts, and rows without an id, are unchanged.
+    ``count_column`` names a struct to set to the ``lines_removed`` and ``chars_removed``.
     """
     blocks = repeated_blocks(docs, rule, id_column, text_column)
     deletions = Lookup.of(blocks.groupBy(*_KEY).agg(F.collect_set(F.array("start", "end")).alias("spans")))
 
-    @F.arrow_udf("STRING")
+    @F.arrow_udf(from_arrow_type(_EDIT))
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        edits = zip(texts, spans.to_pylist())
-        return pa.array([gone and _without(text.as_py(), gone) for text, gone in edits], pa.string())
+        edits = zip(texts.to_numpy(zero_copy_only=False), spans.to_pylist())
+        return pa.array([gone and _edited(text, gone) for text, gone in edits], _EDIT)
 
     rows = docs.select(
         F.col(id_column).cast("bigint").alias("doc_id"),
@@ -74,10 +81,14 @@ def remove_repeated_blocks(
         F.struct("*").alias("row"),
     )
     text = F.col("row")[text_column]
-    # Spark would cut every text a second time for a filter on the result, if it knew that it may.
-    edited = cut.asNondeterministic()(F.when(F.col("spans").isNotNull(), text_or_empty(text)), "spans")
-    row = F.col("row").withField(text_column, F.coalesce(edited, text))
-    return deletions.attach(rows, _KEY, "left", spread_by=["doc_id"]).select(row.alias("row")).select("row.*")
+    # If Spark knew this to be deterministic, it would cut each text a second time for any filter on the result.
+    edit = cut.asNondeterministic()(F.when(F.col("spans").isNotNull(), text_or_empty(text)), "spans")
+    edited = deletions.attach(rows, _KEY, "left", spread_by=["doc_id"]).withColumn("edit", edit)
+    row = F.col("row").withField(text_column, F.coalesce("edit.text", text))
+    if count_column:
+        counts = (F.coalesce(f"edit.{name}", F.lit(0)).alias(name) for name in ("lines_removed", "chars_removed"))
+        row = row.withField(count_column, F.struct(*counts))
+    return edited.select(row.alias("row")).select("row.*")
 
 
 def repeated_blocks(
@@ -127,11 +138,14 @@ def patience_alignment(later: Sequence[int], earlier: Sequence[int]) -> dict[int
         anchors = _longest_increasing(_anchors(later[first:end], earlier[other_first:other_end]))
         for here, there in [(first + here, other_first + there) for here, there in anchors]:
             matched[here] = there
-            gaps.append((first, here, other_first, there))
+            if first < here and other_first < there:
+                gaps.append((first, here, other_first, there))
             first, other_first = here + 1, there + 1
         if anchors:
             gaps.append((first, end, other_first, other_end))
 
+    if {line for here, line in enumerate(later) if here not in matched}.isdisjoint(earlier):
+        return matched
     for anchor, other in _anchors(later, earlier):
         for here, there, step in ((anchor, other, 1), (anchor - 1, other - 1, -1)):
             while 0 <= here < len(later) and 0 <= there < len(earlier) and here not in matched:
@@ -143,7 +157,7 @@ def patience_alignment(later: Sequence[int], earlier: Sequence[int]) -> dict[int
 
 
 class _Outline(NamedTuple):
-    """The lines or sentences of a text: their ``hashes`` and ``chars`` once trimmed, and their whole ``widths``."""
+    """A text's lines or sentences: their ``hashes`` and ``chars`` once trimmed, and ``widths`` with a separator."""
 
     hashes: np.ndarray
     chars: np.ndarray
@@ -162,18 +176,31 @@ class _Block(NamedTuple):
 
 def _outlines(texts: DataFrame, rule: BlockRule) -> DataFrame:
     """The key of each text, and an ``_Outline`` of its ``lines`` and of its ``sentences``."""
-    outline = F.struct(
-        F.transform("trimmed", lambda part: F.xxhash64(part)).alias("hashes"),
-        F.transform("trimmed", F.length).alias("chars"),
-        F.transform("parts", F.length).alias("widths"),
-    )
-    for name, end in (("lines", _LINE_END), ("sentences", _SENTENCE_END if rule.sentences else _LINE_END)):
-        texts = (
-            texts.withColumn("parts", F.split("text", end, -1))
-            .withColumn("trimmed", F.transform("parts", lambda part: F.btrim(part, F.lit(_WHITE_SPACE))))
-            .withColumn(name, outline)
-        )
-    return texts.select(*_KEY, "lines", "sentences")
+
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            data, starts = bytes_of(pc.binary_join_element_wise(batch["text"].cast(pa.string()), "", "\n"))
+            separators = data == ord("\n")
+            lines = sentences = _outline(data, starts, separators)
+            if rule.sentences:
+                marks = (data == ord(".")) | (data == ord("!")) | (data == ord("?"))
+                separators[1:] |= marks[:-1] & (data[1:] == ord(" "))
+                sentences = _outline(data, starts, separators)
+            yield batch.select(_KEY).append_column("lines", lines).append_column("sentences", sentences)
+
+    return map_texts(texts, outline, f"doc_id BIGINT, version BIGINT, lines {_OUTLINE}, sentences {_OUTLINE}")
+
+
+def _outline(data: np.ndarray, starts: np.ndarray, separators: np.ndarray) -> pa.StructArray:
+    """The outlines of a ragged array of texts in UTF-8, each of which ends with one of the ``separators``."""
+    cuts = np.append(0, np.flatnonzero(separators) + 1)
+    parts = binaries(data, cuts, pa.string())
+    trimmed = pc.ascii_trim_whitespace(parts)
+    contents = trimmed.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64, len(contents)).view(np.int64)
+    fields = (hashes, pc.utf8_length(trimmed), pc.utf8_length(parts))
+    firsts = np.searchsorted(cuts, starts)
+    return pa.StructArray.from_arrays([lists(values, firsts) for values in fields], _Outline._fields)
 
 
 def _overlapping_pairs(outlines: DataFrame, rule: BlockRule) -> DataFrame:
@@ -219,31 +246,31 @@ def _repeated_spans(
     lines: _Outline, earlier_lines: _Outline, sentences: _Outline, earlier_sentences: _Outline, rule: BlockRule
 ) -> list[list[int]]:
     """What one document loses to an earlier one."""
+    length = int(lines.widths.sum()) - 1
+    if np.array_equal(lines.hashes, earlier_lines.hashes):
+        return [[0, length]]
     blocks = list(_common_blocks(lines, earlier_lines, rule.min_chars))
-    if passages := list(_common_blocks(sentences, earlier_sentences, rule.min_chars)):
-        longer = max(side.widths.sum() + len(side.widths) - 1 for side in (lines, earlier_lines))
-        if rule.near_copy_share is None or passages[-1].end - passages[0].start < rule.near_copy_share * longer:
-            blocks += [passage for passage in passages if passage.chars >= rule.passage_chars]
+    if length - sum(block.end - block.start + 1 for block in blocks) > 0:
+        aligned = list(_common_blocks(sentences, earlier_sentences, rule.min_chars))
+        reach = aligned[-1].end - aligned[0].start if aligned else 0
+        if rule.near_copy_share is None or reach < rule.near_copy_share * max(length, earlier_lines.widths.sum() - 1):
+            blocks += [block for block in aligned if block.chars >= rule.passage_chars]
     return _merged(block[:2] for block in blocks)
 
 
 def _common_blocks(later: _Outline, earlier: _Outline, min_chars: int) -> Iterator[_Block]:
     """Each long enough run of parts that follow one another in both documents."""
-    numbers = np.flatnonzero(later.chars)
-    own, others = later.hashes[numbers], earlier.hashes[earlier.chars > 0]
-    # One part can stand for a whole stretch that matches nothing, so a long earlier document costs little.
-    shared = np.isin(others, own)
-    matched = patience_alignment(own.tolist(), others[shared | np.roll(shared, 1)].tolist())
-    offsets, places = starts_of(later.widths + 1), starts_of(later.chars[numbers] + 1)
-    for first in sorted(matched):
-        if matched.get(first - 1) == matched[first] - 1:
-            continue
-        last = first
-        while matched.get(last + 1) == matched[last] + 1:
-            last += 1
-        chars = places[last + 1] - places[first] - 1
-        if chars >= min_chars or last - first + 1 == len(own) == len(others):
-            yield _Block(offsets[numbers[first]], offsets[numbers[last] + 1] - 1, chars)
+    (numbers,) = later.chars.nonzero()
+    own, others = later.hashes[numbers].tolist(), earlier.hashes[earlier.chars > 0].tolist()
+    matched = patience_alignment(own, others)
+    offsets = [0, *accumulate(later.widths.tolist())] if matched else []
+    for first in sorted(here for here, there in matched.items() if matched.get(here - 1) != there - 1):
+        end = first + 1
+        while matched.get(end) == matched[end - 1] + 1:
+            end += 1
+        chars = sum(later.chars[numbers[first:end]].tolist()) + end - first - 1
+        if chars >= min_chars or end - first == len(own) == len(others):
+            yield _Block(offsets[numbers[first]], offsets[numbers[end - 1] + 1] - 1, chars)
 
 
 def _merged(spans: Iterable[Sequence[int]]) -> list[list[int]]:
@@ -257,23 +284,26 @@ def _merged(spans: Iterable[Sequence[int]]) -> list[list[int]]:
     return merged
 
 
-def _without(text: str, spans: Iterable[Sequence[int]]) -> str:
-    """``text`` without ``spans``, each of which takes one of the two separators around it along."""
+def _edited(text: str, spans: Iterable[Sequence[int]]) -> tuple[str, int, int]:
+    """``text`` without ``spans``, each of which takes one separator along, and the lines and characters it lost."""
     kept, resume = [], 0
     for start, end in [*_merged(spans), (len(text) + 1, len(text) + 1)]:
         if start > resume:
             kept += [text[resume : start - 1], "\n" if text.find("\n", start - 1, end + 1) >= 0 else " "]
         resume = end + 1
-    return "".join(kept[:-1])
+    rest = "".join(kept[:-1])
+    return rest, text.count("\n") - rest.count("\n") + (not rest), len(text) - len(rest)
 
 
 def _anchors(later: Sequence[int], earlier: Sequence[int]) -> list[tuple[int, int]]:
     """The places of the lines that occur once on each side or, failing any, of each shared line's first copy."""
-    here, there = Counter(later), Counter(earlier)
-    shared = [line for line in here if line in there]
-    chosen = [line for line in shared if here[line] == there[line] == 1] or shared
-    first_here, first_there = ({line: at for at, line in reversed([*enumerate(side)])} for side in (later, earlier))
-    return [(first_here[line], first_there[line]) for line in chosen]
+    if not (shared := set(later).intersection(earlier)):
+        return []
+    here, there = ([(line, at) for at, line in enumerate(side) if line in shared] for side in (later, earlier))
+    first_here, first_there = dict(reversed(here)), dict(reversed(there))
+    last_here, last_there = dict(here), dict(there)
+    firsts = [(at, first_there[line]) for line, at in here if first_here[line] == at]
+    return [(at, to) for at, to in firsts if last_here[later[at]] == at and last_there[later[at]] == to] or firsts
 
 
 def _longest_increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:

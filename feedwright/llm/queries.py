@@ -100,11 +100,8 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's ``text`` without the blocks of lines and the passages that an earlier one has, and the
     ``lines_removed`` and ``chars_removed``."""
-    chars = "coalesce(length(text), 0)"
-    lines = "if(text != '', octet_length(text) - octet_length(replace(text, '\\n')) + 1, 0)"
-    docs = documents_of(spark, data_dir).selectExpr("doc_id", "text", f"{lines} AS lines", f"{chars} AS chars")
-    removed = (f"lines - {lines} AS lines_removed", f"chars - {chars} AS chars_removed")
-    return line_dedup.remove_repeated_blocks(docs).selectExpr("doc_id", "text", *removed)
+    docs = documents_of(spark, data_dir).select("doc_id", "text")
+    return line_dedup.remove_repeated_blocks(docs, count_column="removed").select("doc_id", "text", "removed.*")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,7 +71,8 @@ def test_passages_are_cut_out_of_their_lines(spark):
     ]
     docs = documents(spark, [case[:2] for case in cases])
     assert rows_of(remove_repeated_blocks(docs)) == [(number, left or text) for number, text, left in cases]
-    assert rows_of(repeated_blocks(docs).where("doc_id = 3"), "earlier_id", "start", "end") == [(1, 7, 7 + len(passage))]
+    blocks = repeated_blocks(docs).where("doc_id = 3")
+    assert rows_of(blocks, "earlier_id", "start", "end") == [(1, 7, 7 + len(passage))]
     assert rows_of(remove_repeated_blocks(docs, BlockRule(sentences=False))) == rows_of(docs)
 
 
