@@ -53,20 +53,15 @@ def resemblance(one: Column, other: Column) -> Column:
 
 
 def matches(one: Column, other: Column) -> Column:
-    """Where two texts agree: the first ``position`` and ``other_position`` of each hash that they share."""
+    """Where two texts agree: the first ``position`` and ``other_position`` of each hash that they share, in the
+    order of ``one``. Hashes are matched by sorting, so very long texts are fine. A null fingerprint gives null."""
 
-    def place(fingerprint: Column, shared: Column) -> Column:
-        return F.element_at(fingerprint["positions"], F.array_position(fingerprint["hashes"], shared).cast("int"))
+    @F.arrow_udf("ARRAY<STRUCT<position: INT, other_position: INT>>")
+    def agreements(ones: pa.Array, others: pa.Array) -> pa.Array:
+        found = [_shared_places(a, b) if a.is_valid and b.is_valid else None for a, b in zip(ones, others)]
+        return pa.array(found, pa.list_(pa.struct({"position": pa.int32(), "other_position": pa.int32()})))
 
-    def places(pair: Column) -> Column:
-        a, b = pair["one"], pair["other"]
-        return F.transform(
-            F.array_intersect(a["hashes"], b["hashes"]),
-            lambda shared: F.struct(place(a, shared).alias("position"), place(b, shared).alias("other_position")),
-        )
-
-    # Both are passed in as an argument, since a lambda may not hold the call of ``winnow`` itself.
-    return F.transform(F.array(F.struct(one.alias("one"), other.alias("other"))), places)[0]
+    return agreements(one, other)
 
 
 def rightmost_minima(hashes: np.ndarray, window: int) -> np.ndarray:
@@ -81,3 +76,9 @@ def rightmost_minima(hashes: np.ndarray, window: int) -> np.ndarray:
         step = min(covered, window - covered)
         keys, covered = np.minimum(keys[:-step], keys[step:]), covered + step
     return (~keys[run_heads(keys)] & _LOW_HALF).astype(np.int32)
+
+
+def _shared_places(one: pa.StructScalar, other: pa.StructScalar) -> list[tuple[int, int]]:
+    _, here, there = np.intersect1d(one["hashes"].values, other["hashes"].values, return_indices=True)
+    positions, other_positions = (side["positions"].values.to_numpy() for side in (one, other))
+    return sorted(zip(positions[here].tolist(), other_positions[there].tolist()))

@@ -54,3 +54,14 @@ def test_null_short_repetitive_and_very_long_texts(spark):
     assert whole == again and whole[3] == 1.0 and abs(half[3] - 0.5) < 0.01
     assert abs(whole[2] / len(long) - 2 / 25) < 0.002
     assert documents(spark, []).select(winnow("text")).collect() == []
+
+
+def test_a_very_long_text_is_matched_with_its_shifted_copy(spark):
+    docs = documents(spark, [(1, prose(1, 200_000))]).selectExpr("text", "concat('Preface. ', text) AS shifted")
+    prints = docs.select(winnow("text").alias("one"), winnow("shifted").alias("other"))
+    absent = F.when(F.lit(False), prints.one)
+    found, kept, none = prints.select(
+        matches(prints.one, prints.other), F.size("one.hashes"), matches(absent, prints.other)
+    ).first()
+    assert len(found) > 0.99 * kept and found == sorted(found) and none is None
+    assert all(place.other_position - place.position == len("Preface. ") for place in found)
