@@ -16,7 +16,7 @@ from feedwright.llm import queries
 from feedwright.llm.corpus import over_all_cores, read_corpus_table
 from feedwright.llm.decontamination import drop_contaminated
 from feedwright.llm.jaccard_join import drop_near_duplicates
-from feedwright.llm.line_dedup import BlockRule, remove_repeated_blocks
+from feedwright.llm.line_dedup import remove_repeated_blocks
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,10 +26,10 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete the blocks of lines and the passages that an earlier document has, and drop the documents of which that
-    leaves nothing. The lines of near copies are not cut up, since the next stage drops such documents whole."""
+    leaves nothing. Near copies are cut like any other, as the next stage sees only edited texts and may keep them."""
     removed = f"removed_{storage.unique_name()}"
     edited = F.col(removed)["chars_removed"] > 0
-    deduplicated = remove_repeated_blocks(docs, BlockRule(near_copy_share=0.8), count_column=removed)
+    deduplicated = remove_repeated_blocks(docs, count_column=removed)
     kept = deduplicated.where(~edited | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.when(edited, F.length("text")).otherwise(F.col("n_chars")))

@@ -43,8 +43,8 @@ class BlockRule:
     they have ``min_chars`` characters in a row or are the whole of both documents.
 
     With ``sentences``, a passage may start and end at any sentence, and is cut out of its lines. ``near_copy_share``
-    spares the lines of near copies from that, for a later step that drops such documents whole: it is the share of
-    the longer document over which the aligned sentences must reach.
+    spares a pair from that if its aligned sentences reach over that share of the longer document, gaps included. This
+    is no measure of similarity and equal lines still go, so a later search for near duplicates may keep such a pair.
     """
 
     rare_documents: int = 16

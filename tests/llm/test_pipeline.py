@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from tests.installation import rows_of
-from tests.llm.samples import prose
+from tests.llm.samples import documents, prose
 
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "score": pa.string(), "n_chars": pa.int64()})
 
@@ -47,5 +47,23 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert rows_of(before.where("doc_id = 82")) == [(82, prose(82, 80), "kept", len(prose(82, 80)))]
 
 
+def test_passages_go_from_documents_that_are_alike_only_in_part(spark, tmp_path):
+    def sentences(*seeds: int) -> str:
+        return " ".join(f"{prose(seed, 20)}." for seed in seeds)
+
+    line = prose(99, 400)
+    cases = [
+        (1, sentences(0, 1, 2, 3, 4, 5, 6), None),
+        # The same first and last sentence, and a passage between them, make no near copy.
+        (2, sentences(0, 7, 2, 3, 4, 8, 6), sentences(0, 7, 8, 6)),
+        (3, f"{line}\n{sentences(10, 11, 12, 13, 14)}", None),
+        # This is a near copy only until its first line is deleted.
+        (4, f"{line}\n{sentences(15, 11, 12, 13, 14)}", sentences(15)),
+    ]
+    docs = documents(spark, [case[:2] for case in cases])
+    result = corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path))
+    assert rows_of(result) == [(number, left or text) for number, text, left in cases]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], {}, [])).collect() == []
