@@ -5,8 +5,7 @@
 2. A shared line pairs a document with the first document that holds it. So a line that a million documents share
    makes a million pairs, not their square, and the first copy of every line always stays. Lines that are too short
    to be a block are looked up together with those that follow them.
-3. Only rare lines make pairs. A footer or a licence line alone is no sign of overlap, so common text counts only
-   where it runs on to a passage, or is the whole document.
+3. Lines make pairs however many documents hold them, so a footer or a licence line stays only in the first.
 4. Patience diff aligns the two outlines, and the aligned blocks are deleted from the later document.
 """
 
@@ -38,16 +37,15 @@ _EDIT = pa.struct({"text": pa.string(), "lines_removed": pa.int32(), "chars_remo
 
 @dataclass(frozen=True)
 class BlockRule:
-    """Two documents are aligned if they share ``min_chars`` characters of whole lines that at most ``rare_documents``
-    documents hold, a passage of ``passage_chars`` characters however common, or all their lines. Aligned lines go if
-    they have ``min_chars`` characters in a row or are the whole of both documents.
+    """Two documents are aligned if they share ``min_chars`` characters of whole lines, a passage of
+    ``passage_chars`` characters, or all their lines, and the earlier one is the first to hold that text. Aligned lines
+    go if they have ``min_chars`` characters in a row or are the whole of both documents.
 
     With ``sentences``, a passage may start and end at any sentence, and is cut out of its lines. ``near_copy_share``
     spares a pair from that if its aligned sentences reach over that share of the longer document, gaps included. This
     is no measure of similarity and equal lines still go, so a later search for near duplicates may keep such a pair.
     """
 
-    rare_documents: int = 16
     min_chars: int = 40
     passage_chars: int = 200
     sentences: bool = True
@@ -204,20 +202,20 @@ def _outline(data: np.ndarray, starts: np.ndarray, separators: np.ndarray) -> pa
 
 
 def _overlapping_pairs(outlines: DataFrame, rule: BlockRule) -> DataFrame:
-    """Each document with the first holder of each of its runs. A run's hash is odd if it counts however common."""
+    """Each document with the first holder of each of its runs."""
 
     def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = RollingHash()
-        kinds = [("lines", rule.min_chars, 0), ("sentences", rule.passage_chars, 1), ("lines", None, 1)]
+        kinds = [("lines", rule.min_chars), ("sentences", rule.passage_chars), ("lines", None)]
         for batch in batches:
-            for outline, chars, however_common in kinds:
+            for outline, chars in kinds:
                 rows, hashes = _runs(batch[outline], chars, hasher)
-                yield batch.select(_KEY).take(rows).append_column("run", pa.array(hashes & ~1 | however_common))
+                yield batch.select(_KEY).take(rows).append_column("run", pa.array(hashes))
 
     runs = map_texts(outlines, list_runs, "doc_id BIGINT, version BIGINT, run BIGINT")
-    holders = runs.groupBy("run").agg(F.min("doc_id").alias("earlier_id"), F.count("*").alias("documents"))
-    telling = holders.where(f"documents > 1 AND (documents <= {rule.rare_documents} OR run & 1 = 1)").drop("documents")
-    paired = Lookup.of(telling).attach(runs, ["run"], spread_by=["doc_id"])
+    holders = runs.groupBy("run").agg(F.min("doc_id").alias("earlier_id"), F.max("doc_id").alias("last_id"))
+    shared = holders.where("earlier_id < last_id").drop("last_id")
+    paired = Lookup.of(shared).attach(runs, ["run"], spread_by=["doc_id"])
     return paired.where("earlier_id < doc_id").select(*_KEY, "earlier_id").distinct()
 
 
@@ -263,6 +261,11 @@ def _common_blocks(later: _Outline, earlier: _Outline, min_chars: int) -> Iterat
     (numbers,) = later.chars.nonzero()
     own, others = later.hashes[numbers].tolist(), earlier.hashes[earlier.chars > 0].tolist()
     matched = patience_alignment(own, others)
+    # A diff may align just one copy of a part. The other copies of one that is a block by itself are repeats too.
+    places = dict(zip(others, range(len(others))))
+    for here in np.flatnonzero(later.chars[numbers] >= min_chars).tolist():
+        if own[here] in places:
+            matched.setdefault(here, places[own[here]])
     offsets = [0, *accumulate(later.widths.tolist())] if matched else []
     for first in sorted(here for here, there in matched.items() if matched.get(here - 1) != there - 1):
         end = first + 1

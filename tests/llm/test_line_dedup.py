@@ -49,7 +49,8 @@ def test_blocks_go_from_later_documents_only(spark):
         (None, f"{a}\n{b}", None),
         (*crowd[0], None),
         *((number, text, text.replace(f"{passage}\n", "")) for number, text in crowd[1:]),
-        *((*row, None) for row in signed),
+        (*signed[0], None),
+        *((number, text, text.removesuffix(f"\n{footer}")) for number, text in signed[1:]),
     ]
     extra = ("lines", "sentences", "spans", "row", "version")
     result = remove_repeated_blocks(documents(spark, [case[:2] for case in cases], *extra))
@@ -57,6 +58,14 @@ def test_blocks_go_from_later_documents_only(spark):
     assert rows_of(result) == rows_of(documents(spark, expected, *extra))
 
 
+def test_common_lines_stay_only_in_their_first_holder(spark):
+    line, block = "a" * 40, f"{'b' * 25}\n{'c' * 25}"
+    rows = [(n, f"{line}\nText {n}.\n{block}") for n in range(50)]
+    twice = (50, f"{line}\nText 50.\n{line}")
+    result = remove_repeated_blocks(documents(spark, [*rows, twice]))
+    assert dict(rows_of(result)) == dict([rows[0], *((n, f"Text {n}.") for n in range(1, 51))])
+
+
 def test_passages_are_cut_out_of_their_lines(spark):
     first, second = f"{prose(1, 30)} 😀.", f"{prose(2, 30)}!"
     passage, remark = f"{first} {second}", f"{prose(3, 12)}."
