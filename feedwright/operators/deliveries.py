@@ -23,7 +23,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.functions import fields
+from feedwright.functions import fields, screening
 from feedwright.functions.sql import computed_once, first_match, identifier, literal, one_of
 from feedwright.functions.values import Family, ValueType
 from feedwright.operators.requests import FEED, with_feed, with_targets
@@ -49,6 +49,8 @@ NUMBER_VALUE = "coalesce(real_value, CAST(whole_value AS DOUBLE), CAST(decimal_v
 ColumnFilter = Callable[[TableSpec, ColumnSpec], bool]
 
 _NOT_NEEDED_PER_LINE = ("folder", *FEED, "table_name", "separator", "is_current", "modified_at")
+# The ways of reading one target, or one file, that are screened. Any further ones are judged field by field.
+_SCREENED_READERS = 4
 
 
 class Reading(NamedTuple):
@@ -167,6 +169,27 @@ class Deliveries:
         """Like ``records``, but every line, with ``line_no``, ``line_count`` and ``is_record``."""
         return self.zone.numbered_lines(self._chosen).withColumn("is_record", F.expr(IS_RECORD))
 
+    def screened_lines(self) -> DataFrame:
+        """``numbered_lines`` with ``is_clean``, true only if a line is certain to hold no misfit.
+
+        The patterns are data, so the generated code does not grow with the targets. An expression keeps the pattern
+        that it compiled last, and so each reader of a file has its own.
+        """
+        usage = self.files.frame.groupBy("tableid", "file_kind", "separator").count()
+        rank = "row_number() OVER (PARTITION BY tableid ORDER BY count DESC, file_kind, separator) AS rank"
+        usual = usage.selectExpr("* EXCEPT (count)", rank).where(f"rank <= {_SCREENED_READERS}").drop("rank")
+        shapes, numbers = [], []
+        for number, (tableid, kind, separator) in enumerate(sorted(usual.collect())):
+            shapes.append(literal(_clean_shape(self.specs[tableid].columns, kind, separator)))
+            reading = f"tableid = {tableid} AND file_kind = '{kind}' AND separator <=> {literal(separator)}"
+            numbers.append((reading, str(number)))
+        reader_no = "row_number() OVER (PARTITION BY file_id ORDER BY unique_id DESC, tableid) AS reader_no"
+        files = self.files.frame.selectExpr("*", f"{first_match(numbers, 'INT')} AS shape_no", reader_no)
+        matches = f"regexp_instr(line, get(array({', '.join(shapes)}), shape_no)) = 1"
+        is_clean = first_match(((f"reader_no = {no + 1}", matches) for no in range(_SCREENED_READERS)), "BOOLEAN")
+        lines = replace(self, files=self.files.derive(files)).numbered_lines()
+        return lines.selectExpr("* EXCEPT (shape_no, reader_no)", f"{computed_once(f'{is_clean} IS TRUE')} AS is_clean")
+
     def first_lines(self) -> DataFrame:
         """Like ``records``, but line 1 of each file that has one."""
         return self.zone.first_lines(self._chosen.frame)
@@ -176,12 +199,13 @@ class Deliveries:
         records = "greatest(line_count - header_count - footer_count, 0) AS record_count"
         return self.zone.line_counts(self.files.frame).selectExpr("*", records)
 
-    def pieces(self, records: DataFrame | None = None) -> DataFrame:
-        """``records`` with the array ``pieces``, which is null only for XML that is not well-formed."""
+    def pieces(self, records: DataFrame | None = None, unless: str = "false") -> DataFrame:
+        """``records`` with the array ``pieces``: null for XML that is not well-formed, and where ``unless`` holds."""
         records = self.records() if records is None else records
-        kinds, branches = {reading.file_kind for reading in self.readings}, []
+        kinds, branches = {reading.file_kind for reading in self.readings}, [(unless, "NULL")]
         if fields.XML in kinds:
-            parsed = f"CASE WHEN file_kind = '{fields.XML}' THEN {fields.xml_rows_sql('line')} END"
+            rows = fields.xml_rows_sql("line")
+            parsed = f"CASE WHEN {unless} THEN NULL WHEN file_kind = '{fields.XML}' THEN {rows} END"
             records = records.selectExpr("*", f"{parsed} AS parsed")
         if fields.DELIMITED in kinds:
             cut = fields.delimited_pieces_sql("line", "separator_pattern")
@@ -317,6 +341,17 @@ def _column_value_sql(column: ColumnSpec) -> str:
     return column.value_type.value_sql(f"get(pieces, {column.index})")
 
 
+def _clean_shape(columns: Sequence[ColumnSpec], file_kind: str, separator: str | None) -> str | None:
+    types = [column.value_type for column in columns]
+    if len(columns) > screening.MAX_COLUMNS:
+        return None
+    if file_kind == fields.FIXED:
+        return screening.fixed_shape([column.span for column in columns], types)
+    if file_kind == fields.XML:
+        return screening.xml_shape([column.name for column in columns], types)
+    return screening.delimited_shape(separator, types)
+
+
 def _misfit_sql(value_types: Sequence[ValueType], type_no: str, field: str) -> str:
     checks = ((f"{type_no} = {no}", kind.misfit_sql(field)) for no, kind in enumerate(value_types) if not kind.is_text)
     return first_match(checks, "BOOLEAN")

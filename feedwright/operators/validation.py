@@ -48,10 +48,12 @@ def measure(deliveries: Deliveries) -> DataFrame:
     ``with_stored_rows`` corrects where they have been stored. ``file_width`` is that of the first file that differs
     from ``declared_width``, if any does. ``misfits`` counts fields that do not fit, ``empty_files`` have no lines,
     and ``bad_headers`` are delimited files whose first line does not name the declared columns.
+
+    Every line is counted and screened. Only first lines, and those that may hold a misfit, are cut into fields.
     """
     of_line_1 = {"first_pieces": "size(pieces)", "first_length": "length(line)", "header": _names_hash_sql("pieces")}
     heads = (f"CASE WHEN line_no = 1 THEN {value} END AS {name}" for name, value in of_line_1.items())
-    lines = deliveries.pieces(deliveries.numbered_lines())
+    lines = deliveries.pieces(deliveries.screened_lines(), unless="is_clean AND line_no > 1")
     per_file = (
         deliveries.judged_fields(lines, *DELIVERY, "file_id", "line_count", "is_record", *heads)
         .groupBy(*DELIVERY, "file_id")

@@ -16,6 +16,7 @@ from feedwright.storage import as_uri
 from feedwright.task_files import entries, fault_of, files_in
 
 FILES_PER_TASK = 64
+_MAX_FILES_PER_TASK = 4096
 _FOLDERS_PER_CORE = 8
 
 
@@ -70,8 +71,10 @@ def faults(files: Lookup) -> DataFrame:
 
 
 def in_tasks(files: Lookup, *columns: str) -> DataFrame:
-    """Each ``path`` once, with ``columns``, dealt out to tasks that open a few dozen files each."""
-    return files.distinct("path", *columns).frame.repartition(files.facts["rows"] // FILES_PER_TASK + 1)
+    """Each ``path`` once, with ``columns``, in tasks of a few dozen files, or of more once all cores are busy."""
+    count, cores = files.facts["rows"], files.frame.sparkSession.sparkContext.defaultParallelism
+    per_task = min(_MAX_FILES_PER_TASK, max(FILES_PER_TASK, count // (2 * cores) + 1))
+    return files.distinct("path", *columns).frame.repartition(count // per_task + 1)
 
 
 def _decoded_sql(uri: str) -> str:

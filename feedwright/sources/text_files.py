@@ -27,6 +27,7 @@ from feedwright.task_files import COMPRESSED, HADOOP_COMPRESSED, line_blocks, lo
 
 _SCAN_COLUMNS = ("_metadata.file_path AS path", "_metadata.file_block_start AS split", "value AS line")
 _PATH_HASH = "xxhash64(path) AS path_hash"
+_OPEN_COST = 16 * 2**10
 _STREAM_OPEN_COST = 64 * 2**10
 _FOLDER_OF_PATH = "regexp_replace(path, '/[^/]*$', '')"
 # Spark's scans pass over names that start with a dot, or with an underscore unless they hold an equals sign.
@@ -127,17 +128,20 @@ class FolderZone(LandingZone):
 
         Splits are sized here. By default they would follow the number of live executors, and so could differ between
         two passes, and a crowd of small files would make them so large that one task gets all of a big file.
+        Small files are packed by their bytes, so that more of them make fuller tasks before they make more tasks.
         """
         spark = files.sparkSession
-        split_bytes = split_size(spark, sum(place.bytes for place in places))
+        split_bytes = split_size(spark, sum(place.bytes + place.files * _OPEN_COST for place in places))
         splitting = {
             "spark.sql.files.maxPartitionBytes": split_bytes,
-            "spark.sql.files.openCostInBytes": split_bytes // FILES_PER_TASK,
+            "spark.sql.files.openCostInBytes": min(_OPEN_COST, split_bytes // FILES_PER_TASK),
             "spark.sql.files.minPartitionNum": 1,
         }
         if paths := [escape_glob(unquote(place.opened)) for place in places if place.opened]:
             lines = opened_with(spark, splitting, lambda session: session.read.text(paths).selectExpr(*_SCAN_COLUMNS))
-            lines = lines.where(f"NOT {one_of('path', sorted(self.avoided))}")
+            folders = {place.folder for place in places}
+            avoided = sorted(path for path in self.avoided if path.rpartition("/")[0] in folders)
+            lines = lines.where(f"NOT {one_of('path', avoided)}")
         else:
             lines = no_rows(spark, "path STRING, split BIGINT, line STRING")
         if hidden_bytes := sum(place.hidden_bytes for place in places):
@@ -257,12 +261,13 @@ def _all_found(counts: DataFrame, listed: DataFrame) -> Lookup:
 
 
 def _places(files: DataFrame) -> list[Row]:
-    """Per ``folder``: the ``bytes`` wanted from it, the ``hidden_bytes`` of those that Spark's scan would pass over,
-    and the path to be ``opened`` for the others, which is the file itself if there is only one."""
+    """Per ``folder``: the ``files`` and ``bytes`` wanted from it, the ``hidden_bytes`` that Spark's scan would pass
+    over, and the path to be ``opened`` for the others, which is the file itself if there is only one."""
     shown = f"if({_HIDDEN_FROM_SPARK}, NULL, path)"
     places = files.selectExpr("path", "size_bytes", f"{_FOLDER_OF_PATH} AS folder").groupBy("folder")
     return sorted(
         places.agg(
+            F.expr("count(*) AS files"),
             F.expr("sum(size_bytes) AS bytes"),
             F.expr(f"sum(if({_HIDDEN_FROM_SPARK}, size_bytes, 0)) AS hidden_bytes"),
             F.expr(f"if(min({shown}) != max({shown}), folder, min({shown})) AS opened"),

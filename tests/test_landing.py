@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from feedwright import FolderZone
 from feedwright.scale.lookup import BROADCAST_BYTES_SETTING, Lookup
 from feedwright.sources.line_table import LineTableZone
+from feedwright.sources.listing import in_tasks
 from feedwright.sources.tables import SPLIT_BYTES_SETTING
 from tests.installation import rows_of
 
@@ -107,6 +108,29 @@ def test_a_large_file_among_small_ones_is_split_and_stays_split_alike(spark, con
     assert sum(per_task) == 50_100 and max(per_task) < 12_000
 
 
+def test_many_small_files_make_fuller_tasks_before_they_make_more(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(200 * cores):
+        (tmp_path / f"{number}.txt").write_text("1\n")
+    zone = FolderZone.under(spark, str(tmp_path))
+    files = Lookup.of(zone.files)
+    for rows in (zone.numbered_lines(files), in_tasks(files)):
+        per_task = [count for (count,) in rows_of(rows.groupBy(F.spark_partition_id()).count(), "count")]
+        assert sum(per_task) == 200 * cores and cores <= len(per_task) <= 2 * cores + 1
+
+
+def test_a_scan_is_not_burdened_with_the_unreadable_files_of_other_folders(shop, capsys):
+    shop.deliver("sound", "1|a")
+    shop.deliver("mixed", "2|b")
+    # Deliberately corrupt, made up for this test.
+    shop.deliver("mixed", "3|not really compressed", name="damaged.gz")
+    zone = FolderZone.under(shop.spark, str(shop.landing))
+    zone, _ = zone.without_unreadable(Lookup.of(zone.files))
+    zone.numbered_lines(Lookup.of(zone.files.where("endswith(folder, '/sound/')"))).explain("extended")
+    assert "damaged.gz" not in capsys.readouterr().out
+    assert rows_of(zone.numbered_lines(Lookup.of(zone.files)).where("line_no = 2"), "line") == [("1|a",), ("2|b",)]
+
+
 def test_a_file_that_changes_or_vanishes_fails_the_read(spark, tmp_path):
     (tmp_path / "a.txt").write_text("one\ntwo\n")
     (tmp_path / "b.txt.gz").write_bytes(gzip.compress(b"three\n"))
