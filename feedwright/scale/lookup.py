@@ -51,6 +51,11 @@ class Lookup:
         """A table made from this one that cannot be more than ``growth`` times as large. Measure any other anew."""
         return replace(self, frame=frame, size=self.size * growth)
 
+    def narrow(self, *expressions: str) -> Lookup:
+        """Fewer or shorter columns. If the bound rules out a broadcast, they are measured, as they may allow one."""
+        frame = self.frame.selectExpr(*expressions)
+        return self.derive(frame) if self.small else Lookup.of(frame)
+
     def select(self, *columns: Column | str) -> Lookup:
         return self.derive(self.frame.select(*columns))
 

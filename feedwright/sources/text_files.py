@@ -75,7 +75,7 @@ class FolderZone(LandingZone):
             lines = union_all(*{id(scan): scan for scan in scans}.values())
         else:
             lines = self._numbered(located.frame, places)
-        settings = located.derive(located.frame.selectExpr("* EXCEPT (path, size_bytes)", _PATH_HASH))
+        settings = located.narrow("* EXCEPT (path, size_bytes)", _PATH_HASH)
         return settings.attach(lines, ["path_hash"], spread_by=["line_no"]).drop("path_hash")
 
     def records(self, chosen: Lookup) -> DataFrame:
@@ -220,7 +220,8 @@ def number_lines(scan: DataFrame, describe: Callable[[DataFrame], Lookup]) -> Da
     line_no = "lines_before + row_id - first_id + 1"
     return (
         describe(splits)
-        .attach(lines, ["path", "split"], "left", spread_by=["split"])
+        .narrow("* EXCEPT (path)")
+        .attach(lines.selectExpr("*", _PATH_HASH), ["path_hash", "split"], "left", spread_by=["split"])
         .where(as_counted)
         .selectExpr(
             "* EXCEPT (path, split, row_id, first_id, split_lines, lines_before)",

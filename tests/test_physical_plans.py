@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from feedwright import Site
 from feedwright.bank import feeds
 from feedwright.operators import validation
+from feedwright.scale.lookup import BROADCAST_BYTES_SETTING
+from tests.installation import rows_of
 
 
 def plan_steps(frame: DataFrame, capsys) -> list[str]:
@@ -33,6 +35,20 @@ def test_loading_from_folders_shuffles_no_lines(shop, configure, capsys):
     assert_lines_stay_in_place(plan_steps(rows, capsys))
 
 
+def test_a_listing_too_large_to_broadcast_still_shuffles_no_lines(shop, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(BROADCAST_BYTES_SETTING, 2000)
+    shop.define(1, "SALES")
+    for number in range(10):
+        shop.deliver("day1", f"{number}|a", name=f"{number:0200}.txt")
+    shop.request(1, "SALES", "day1")
+    deliveries = shop.site().deliveries
+    rows = deliveries.values({"id": "INT", "name": "STRING"})
+    assert not deliveries.files.small
+    assert_lines_stay_in_place(plan_steps(rows, capsys))
+    assert rows_of(rows) == [(number, "a") for number in range(10)]
+
+
 def test_all_feeds_of_a_line_table_are_read_in_one_scan_without_a_shuffle(spark, configure, capsys, data_root):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     deliveries = Site.sandbox(spark, str(data_root / "sf0.001")).deliveries
